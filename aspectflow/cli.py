@@ -1,0 +1,362 @@
+"""The command line: ``python -m aspectflow <command>``. Each command is one job that a scheduler can call."""
+
+import argparse
+import dataclasses
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aspectflow import schema
+from aspectflow.cluster import spread
+from aspectflow.functions.clock import utc_now
+from aspectflow.jobs import deployment, ingest
+from aspectflow.jobs import results as result_jobs
+from aspectflow.jobs.training import RECIPES, Recipe, train_and_register
+from aspectflow.models.classifiers import ModelLoadError
+from aspectflow.models.store import ModelStore
+from aspectflow.operators import dashboard, evaluation
+from aspectflow.plans.catalog import ready_made_queries
+from aspectflow.session import build_session
+from aspectflow.sources import annotations
+from aspectflow.sources.database import ResultDatabase
+from aspectflow.sources.registry import Registry, RegistryError
+from aspectflow.sources.snapshots import SnapshotTable
+from aspectflow.sources.tables import read_checked, stream_parquet
+from aspectflow.sources.topic import FolderTopic, KafkaTopic, Topic
+from aspectflow.streaming import accuracy, reports, scoring
+from aspectflow.streaming import topic as topic_streams
+from aspectflow.streaming.runtime import StreamRun
+
+logger = logging.getLogger("aspectflow")
+
+Arguments = argparse.Namespace
+Handler = Callable[[SparkSession, Arguments], DataFrame | None]
+Option = tuple[str, dict]
+
+DATABASE = "jdbc"
+_SHOWN_ROWS = 50
+_COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
+
+
+def option(flag: str, description: str, **settings: object) -> Option:
+    return flag, {"help": description, **settings}
+
+
+def command(*options: Option) -> Callable[[Handler], Handler]:
+    """Offer a function as the command of the same name. The DataFrame it returns, if any, is printed."""
+
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[handler.__name__.replace("_", "-")] = handler, options
+        return handler
+
+    return register
+
+
+FILES = (
+    option("--files", "Parquet table of whole CSV files (file_id, dataset, content)"),
+    option("--train-csv", "CSV file or folder of training data, in place of --files"),
+    option("--test-csv", "CSV file or folder of test data, in place of --files"),
+)
+TOPIC = (
+    option("--topic", "Kafka topic, or without --kafka the folder that stands in for it", required=True),
+    option("--kafka", "Kafka bootstrap servers"),
+)
+STREAM = (
+    option("--checkpoint", "folder from which the stream resumes", required=True),
+    option("--interval", "time between micro-batches (default: %(default)s)", default=StreamRun.interval),
+    option("--drain", "work through the input that is there, then end", action="store_true"),
+    option("--max-per-batch", "most Kafka messages, or files, in a micro-batch", type=int),
+)
+MODELS = option("--models", "folder with the model_artifacts and model_weights tables of imported models")
+MODEL = option("--model", "path of a model, in the artifact table or as a folder", required=True)
+SCORER = (
+    MODELS,
+    option("--model", "path of the model to serve"),
+    option("--registry", "in place of --model, serve whichever model this registry has in production"),
+    option("--results", f"folder of the result table, or '{DATABASE}' for the session's database", required=True),
+    option("--rejects", "folder for messages without a review", required=True),
+    option("--on-error", "what to do when the network fails on a review", choices=["raise", "fallback"], default="raise"),
+)
+TRAINING = (
+    option("--recipe", "kind of model (default: %(default)s)", choices=list(RECIPES), default="linear"),
+    option("--epochs", "passes over the training data", type=int),
+    option("--batch-size", "reviews per gradient step", type=int),
+)
+RESULTS = option("--results", f"Parquet result table, or '{DATABASE}' for the session's database", required=True)
+RESULT_FILES = option("--results", "Parquet result table", required=True)
+REVIEWS = option("--reviews", "labelled reviews: a Parquet table, or CSV files if the path ends in .csv", required=True)
+REGISTRY = option("--registry", "folder of the model registry", required=True)
+REFUSED = option("--refused", "folder in which refused files are listed", required=True)
+OUTPUT = option("--output", "folder to write to", required=True)
+AS_OF = option("--as-of", "the run's time, in UTC unless it has a zone (default: now)", type=datetime.fromisoformat)
+
+
+class UsageError(ValueError):
+    """The options given do not go together."""
+
+
+def _review_files(spark: SparkSession, args: Arguments) -> DataFrame:
+    locations = {"train": args.train_csv, "test": args.test_csv}
+    deliveries = [annotations.read_csv_files(spark, path, dataset) for dataset, path in locations.items() if path]
+    if bool(args.files) == bool(deliveries):
+        raise UsageError("give either --files, or --train-csv and/or --test-csv")
+    if args.files:
+        return spread(read_checked(spark, args.files, schema.REVIEW_FILES))
+    return deliveries[0] if len(deliveries) == 1 else deliveries[0].union(deliveries[1])
+
+
+def _labelled_reviews(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.reviews.endswith(".csv"):
+        return spread(annotations.read_reviews_csv(spark, args.reviews))
+    return spread(read_checked(spark, args.reviews, schema.LABELLED_REVIEWS))
+
+
+def _results(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.results == DATABASE:
+        return ResultDatabase.from_session(spark).read()
+    return schema.require_columns(spark.read.parquet(args.results), schema.RESULTS.names)
+
+
+def _result_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    return stream_parquet(spark, args.results, schema.RESULTS, args.max_per_batch)
+
+
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(spark, args.topic)
+
+
+def _deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    return _topic(spark, args).stream(args.max_per_batch)
+
+
+def _store(spark: SparkSession, args: Arguments) -> ModelStore:
+    return ModelStore.from_tables(spark, args.models) if args.models else ModelStore.of_folders(spark)
+
+
+def _stream_run(args: Arguments) -> StreamRun:
+    return StreamRun(args.checkpoint, args.interval, args.drain)
+
+
+def _scorer(spark: SparkSession, args: Arguments) -> scoring.Scorer:
+    if bool(args.model) == bool(args.registry):
+        raise UsageError("give either --model or --registry")
+    if args.model:
+        models = scoring.fixed_model(_store(spark, args), args.model)
+    else:
+        models = scoring.ProductionFollower(Registry(spark, args.registry), _store(spark, args))
+    in_database = args.results == DATABASE
+    results = ResultDatabase.from_session(spark) if in_database else scoring.scored_message_folder(spark, args.results)
+    return scoring.Scorer(models, results, scoring.reject_folder(spark, args.rejects), args.on_error)
+
+
+def _recipe(args: Arguments) -> Recipe:
+    chosen = {name: getattr(args, name) for name in ("epochs", "batch_size") if getattr(args, name) is not None}
+    return dataclasses.replace(RECIPES[args.recipe], **chosen)
+
+
+@command(*FILES)
+def check_datasets(spark: SparkSession, args: Arguments) -> None:
+    """Count the training and test records; fail if either dataset has none."""
+    logger.info("records: %s", deployment.require_records(_review_files(spark, args)))
+
+
+@command(*FILES, OUTPUT)
+def load_csv(spark: SparkSession, args: Arguments) -> None:
+    """Load labelled CSV files into one typed table and list the refused ones beside it."""
+    ingest.load_labelled_files(_review_files(spark, args), args.output)
+
+
+@command(*FILES, *TOPIC, REFUSED)
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish every review of the CSV files to the topic."""
+    ingest.publish_files(_review_files(spark, args), _topic(spark, args), args.refused)
+
+
+@command(*TOPIC, *SCORER, *STREAM)
+def score_stream(spark: SparkSession, args: Arguments) -> None:
+    """Rate the reviews on the topic and append them to the result table."""
+    _scorer(spark, args).start(_deliveries(spark, args), _stream_run(args)).awaitTermination()
+
+
+@command(*FILES, *TOPIC, REFUSED, *SCORER, *STREAM)
+def publish_and_score(spark: SparkSession, args: Arguments) -> None:
+    """Publish the test files and score the topic."""
+    test_files = _review_files(spark, args).where(F.col("dataset") == "test")
+    ingest.publish_and_score(
+        test_files, _topic(spark, args), args.refused, _scorer(spark, args), _stream_run(args), args.max_per_batch
+    ).awaitTermination()
+
+
+@command(RESULTS, OUTPUT, AS_OF, option("--lookback", "a preset such as '7 days'; others mean 24 hours", default="24 hours"))
+def refresh_dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Compute every dashboard panel, replacing the last refresh."""
+    result_jobs.refresh_dashboard(_results(spark, args), SnapshotTable(spark, args.output), args.lookback, args.as_of)
+
+
+@command(
+    RESULTS,
+    AS_OF,
+    option("--aspect", "aspects to count (default: all)", nargs="+", choices=schema.ASPECTS, default=schema.ASPECTS),
+    option("--hours", "lookbacks in hours (default: 1)", nargs="+", type=int, default=[1]),
+)
+def distribution(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count reviews per sentiment."""
+    counts = dashboard.sentiment_distribution(_results(spark, args), args.aspect, args.hours, args.as_of)
+    return counts.orderBy("hours", "aspect", F.asc_nulls_last("sentiment"))
+
+
+@command(RESULTS, OUTPUT)
+def merge_daily_summary(spark: SparkSession, args: Arguments) -> None:
+    """Merge the results stored since the last run into the daily summary. Their ids must be serial numbers."""
+    result_jobs.merge_daily_summary(_results(spark, args), SnapshotTable(spark, args.output))
+
+
+@command(RESULT_FILES, OUTPUT, *STREAM)
+def live_counts(spark: SparkSession, args: Arguments) -> None:
+    """Keep the counts by minute, aspect and sentiment current."""
+    table = SnapshotTable(spark, args.output)
+    reports.maintain_dashboard_counts(_result_stream(spark, args), table, _stream_run(args)).awaitTermination()
+
+
+@command(RESULT_FILES, OUTPUT, *STREAM)
+def live_trend(spark: SparkSession, args: Arguments) -> None:
+    """Keep the sliding sentiment trend current."""
+    table = SnapshotTable(spark, args.output)
+    reports.maintain_sentiment_trend(_result_stream(spark, args), table, _stream_run(args)).awaitTermination()
+
+
+@command(RESULT_FILES, OUTPUT, *STREAM)
+def live_complaints(spark: SparkSession, args: Arguments) -> None:
+    """Keep the list of each aspect's latest complaints current."""
+    table = SnapshotTable(spark, args.output)
+    reports.maintain_latest_complaints(_result_stream(spark, args), table, _stream_run(args)).awaitTermination()
+
+
+@command(RESULT_FILES, OUTPUT, *STREAM, option("--threshold", "complaints in a minute (default: 5)", type=int, default=5))
+def live_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Append an alert when an aspect collects many complaints within a minute."""
+    log, results = reports.alert_log(spark, args.output), _result_stream(spark, args)
+    reports.raise_complaint_alerts(results, log, _stream_run(args), args.threshold).awaitTermination()
+
+
+@command(*TOPIC, MODELS, MODEL, OUTPUT, *STREAM)
+def live_hourly_sentiment(spark: SparkSession, args: Arguments) -> None:
+    """Score the topic and keep sentiment counts by the hour of sending."""
+    model, table = _store(spark, args).load(args.model), SnapshotTable(spark, args.output)
+    query = topic_streams.maintain_event_time_sentiment(_deliveries(spark, args), model, table, _stream_run(args))
+    query.awaitTermination()
+
+
+@command(*TOPIC, OUTPUT, *STREAM)
+def live_topic_health(spark: SparkSession, args: Arguments) -> None:
+    """Keep each topic partition's volume, redeliveries, rejects and lost offsets current."""
+    table = SnapshotTable(spark, args.output)
+    topic_streams.maintain_topic_health(_deliveries(spark, args), table, _stream_run(args)).awaitTermination()
+
+
+@command(
+    option("--outputs", "Parquet log of model outputs", required=True),
+    option("--reviews", "Parquet table of labelled reviews", required=True),
+    OUTPUT,
+    *STREAM,
+)
+def live_accuracy(spark: SparkSession, args: Arguments) -> None:
+    """Keep each model's accuracy current as outputs and labels arrive."""
+    outputs = stream_parquet(spark, args.outputs, schema.MODEL_OUTPUTS, args.max_per_batch)
+    labelled = stream_parquet(spark, args.reviews, schema.LABELLED_REVIEWS, args.max_per_batch)
+    table = SnapshotTable(spark, args.output)
+    accuracy.maintain_live_accuracy(outputs, labelled, table, _stream_run(args)).awaitTermination()
+
+
+@command(*TOPIC, OUTPUT, *STREAM)
+def drop_resends(spark: SparkSession, args: Arguments) -> None:
+    """Copy the topic's reviews to a table, leaving out the publisher's retries."""
+    log = topic_streams.send_log(spark, args.output)
+    topic_streams.drop_resends(_deliveries(spark, args), log, _stream_run(args)).awaitTermination()
+
+
+@command(REGISTRY, option("--versions", "Parquet table of model versions to start from"))
+def init_registry(spark: SparkSession, args: Arguments) -> None:
+    """Create the model registry."""
+    Registry(spark, args.registry).create(spark.read.parquet(args.versions) if args.versions else None)
+
+
+@command(REVIEWS, REGISTRY, OUTPUT, AS_OF, *TRAINING)
+def train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train a model, save it in the output folder and register it as a candidate."""
+    registry, trained_at = Registry(spark, args.registry), args.as_of or utc_now()
+    version = train_and_register(_labelled_reviews(spark, args), registry, args.output, trained_at, _recipe(args))
+    return registry.entry(version).select("version", "model_path", "avg_accuracy", "avg_f1_score")
+
+
+@command(REVIEWS, MODELS, MODEL)
+def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Measure a saved model on labelled reviews."""
+    return evaluation.evaluate_model(_labelled_reviews(spark, args), _store(spark, args).load(args.model))
+
+
+@command(
+    REVIEWS,
+    REGISTRY,
+    MODELS,
+    option("--candidate", "version to test (default: the newest)"),
+    option("--auto-deploy", "promote the candidate if it wins", action="store_true"),
+)
+def deploy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Test a candidate against the production model."""
+    labelled, registry = _labelled_reviews(spark, args), Registry(spark, args.registry)
+    return deployment.evaluate_and_deploy(labelled, registry, _store(spark, args), args.candidate, args.auto_deploy)
+
+
+@command(REGISTRY, MODEL)
+def promote(spark: SparkSession, args: Arguments) -> None:
+    """Make a registered model the only one in production."""
+    Registry(spark, args.registry).promote_path(args.model)
+
+
+@command(*FILES, REGISTRY, MODELS, OUTPUT, AS_OF, *TRAINING)
+def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Check the data, train, register, compare and promote. Pass the same --as-of to retry a stopped run."""
+    review_files, registry = _review_files(spark, args), Registry(spark, args.registry)
+    trained_at = args.as_of or utc_now()
+    return deployment.retrain(review_files, registry, _store(spark, args), args.output, trained_at, _recipe(args))
+
+
+@command(
+    option("name", "one of: %(choices)s", choices=sorted(ready_made_queries()), metavar="name"),
+    option("--data", "folder of Parquet tables", required=True),
+    option("--output", "new Parquet table for the whole result; without it, the first rows are printed"),
+)
+def query(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    """Run a ready-made query over a data folder."""
+    result = ready_made_queries()[args.name](spark, args.data)
+    return result.write.parquet(args.output) if args.output else result
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("aspectflow", description="Aspect-based sentiment analysis of product reviews.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (handler, options) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        subparser.set_defaults(handler=handler)
+        for flag, settings in options:
+            subparser.add_argument(flag, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a command and return the exit status: 1 if the job refused its input."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
+    try:
+        report = args.handler(spark or build_session(), args)
+    except (UsageError, schema.MissingColumnsError, deployment.DataNotReadyError, ModelLoadError, RegistryError) as error:
+        logger.error("%s", error)
+        return 1
+    if report is not None:
+        report.show(_SHOWN_ROWS, truncate=False)
+    return 0

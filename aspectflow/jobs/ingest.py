@@ -8,13 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aspectflow.operators.messages import encode_messages
 from aspectflow.sources.annotations import labelled_records, refused_files
-from aspectflow.sources.database import ResultDatabase
 from aspectflow.sources.files import append_parquet
-from aspectflow.sources.keyed import KeyedFolder
 from aspectflow.sources.tables import write_table
 from aspectflow.sources.topic import Topic
 from aspectflow.streaming.runtime import StreamRun
-from aspectflow.streaming.scoring import ModelSource, score_stream
+from aspectflow.streaming.scoring import Scorer
 
 logger = logging.getLogger(__name__)
 
@@ -44,12 +42,10 @@ def publish_and_score(
     review_files: DataFrame,
     topic: Topic,
     refused_path: str,
-    models: ModelSource,
-    results: KeyedFolder | ResultDatabase,
-    rejects: KeyedFolder,
+    scorer: Scorer,
     run: StreamRun,
     max_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Publish the files and start the scorer, which also picks up whatever was published while it was stopped."""
     publish_files(review_files, topic, refused_path)
-    return score_stream(topic.stream(max_per_batch), models, results, rejects, run)
+    return scorer.start(topic.stream(max_per_batch), run)

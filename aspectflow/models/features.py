@@ -83,6 +83,11 @@ class IdBatch:
     def chunks(self, size: int) -> Iterator[Self]:
         return (self.rows(start, start + size) for start in range(0, len(self), size))
 
+    def known(self) -> Self:
+        """The same reviews without their unknown ids."""
+        is_known = self.ids != UNKNOWN_ID
+        return type(self)(self.ids[is_known], np.append(0, np.cumsum(is_known))[self.offsets])
+
     def owners(self) -> np.ndarray:
         """For every id, the number of the review it belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))

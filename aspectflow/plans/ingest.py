@@ -14,7 +14,7 @@ from aspectflow.sources import annotations
 from aspectflow.sources.tables import read_table, read_texts
 from aspectflow.sources.topic import FolderTopic
 from aspectflow.streaming.runtime import StreamRun
-from aspectflow.streaming.scoring import fixed_model, reject_folder, scored_message_folder
+from aspectflow.streaming.scoring import Scorer, fixed_model, reject_folder, scored_message_folder
 
 
 def validate_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +54,12 @@ def publish_and_score_files(spark: SparkSession, data_dir: str, output: str | No
     """Send the test files through the topic and the served network, and count the stored results per text."""
     output = output or new_work_folder(spark, "publish-and-score")
     results = scored_message_folder(spark, f"{output}/results")
+    models = fixed_model(ModelStore.from_tables(spark, data_dir), NETWORK)
     ingest.publish_and_score(
         read_texts(spark, data_dir, "review_files").where(F.col("dataset") == "test"),
         FolderTopic(spark, f"{output}/topic"),
         f"{output}/refused",
-        fixed_model(ModelStore.from_tables(spark, data_dir), NETWORK),
-        results,
-        reject_folder(spark, f"{output}/rejects"),
+        Scorer(models, results, reject_folder(spark, f"{output}/rejects")),
         StreamRun(f"{output}/checkpoint", drain=True),
     ).awaitTermination()
     return results.read().groupBy("review", *PRED_COLUMNS).agg(F.count("*").alias("stored_rows"))

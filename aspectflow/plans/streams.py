@@ -26,7 +26,7 @@ def score_review_stream(
     results, rejects = scoring.scored_message_folder(spark, path), scoring.reject_folder(spark, f"{path}-rejected")
     models = scoring.fixed_model(ModelStore.from_tables(spark, data_dir), NETWORK)
     deliveries = stream_table(spark, data_dir, "review_messages", max_files)
-    scoring.score_stream(deliveries, models, results, rejects, run).awaitTermination()
+    scoring.Scorer(models, results, rejects).start(deliveries, run).awaitTermination()
     return results.read().select(*POSITION, *RESULTS.names)
 
 

@@ -60,7 +60,7 @@ def stream_parquet(spark: SparkSession, path: str, layout: StructType, max_files
 
     A micro-batch takes at most ``max_files`` files, or by default about one input split per core.
     """
-    reader = spark.readStream.schema(layout)
+    reader = spark.readStream.schema(layout).option("recursiveFileLookup", "true")
     if max_files is None:
         reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     else:

@@ -60,29 +60,30 @@ def reject_folder(spark: SparkSession, path: str) -> KeyedFolder:
     return message_folder(spark, path, MESSAGES["sent_at"], MESSAGES["payload"], StructField("status", StringType()))
 
 
-def score_stream(
-    deliveries: DataFrame,
-    models: ModelSource,
-    results: KeyedFolder | ResultDatabase,
-    rejects: KeyedFolder,
-    run: StreamRun,
-    on_error: OnError = "raise",
-    clock: Callable[[], datetime] = utc_now,
-) -> StreamingQuery:
-    """Append one result per message that has a review, and one reject per message that has none.
+@dataclass(frozen=True)
+class Scorer:
+    """Appends one result per message that has a review, and one reject per message that has none.
 
     Both tables skip positions that they hold, which covers redeliveries and replays alike and needs no state store.
     A failed write or a model that does not load stops the stream before the batch is committed, so nothing is lost.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        version, model = models()
-        with cached(distinct_messages(batch)) as messages:
-            reviews = stamp_rows(messages.where("status = 'ok'"), clock()).withColumn("model_version", F.lit(version))
-            scored = score_reviews(reviews, model, on_error)
-            if on_error == "raise":
+    models: ModelSource
+    results: KeyedFolder | ResultDatabase
+    rejects: KeyedFolder
+    on_error: OnError = "raise"
+    clock: Callable[[], datetime] = utc_now
+
+    def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.start(deliveries, lambda batch, _: self.score_batch(batch))
+
+    def score_batch(self, deliveries: DataFrame) -> None:
+        """Score a micro-batch, or a dump of the topic. All of its rows get the same model and ``processed_at``."""
+        version, model = self.models()
+        with cached(distinct_messages(deliveries)) as messages:
+            reviews = stamp_rows(messages.where("status = 'ok'"), self.clock())
+            scored = score_reviews(reviews.withColumn("model_version", F.lit(version)), model, self.on_error)
+            if self.on_error == "raise":
                 scored = scored.withColumn("error_message", F.lit(None).cast("string"))
-            results.append(scored)
-            rejects.append(messages.where("status != 'ok'"))
-
-    return run.start(deliveries, write)
+            self.results.append(scored)
+            self.rejects.append(messages.where("status != 'ok'"))

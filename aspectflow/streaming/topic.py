@@ -82,7 +82,9 @@ def maintain_topic_health(deliveries: DataFrame, table: SnapshotTable, run: Stre
     )
 
     def write(changed: DataFrame, _: int) -> None:
-        blocks.merge(changed, upsert_by("topic_partition", "block"), F.shiftright("block", _BLOCK_GROUP_BITS))
+        # The bitmap aggregation emits sorted rows, and Spark cannot cache a micro-batch that carries a sort order.
+        unsorted = changed.repartition("block")
+        blocks.merge(unsorted, upsert_by("topic_partition", "block"), F.shiftright("block", _BLOCK_GROUP_BITS))
         figures = [
             "sum(deliveries) AS deliveries",
             "sum(messages) AS messages",

@@ -43,7 +43,8 @@ def _feature_moments(sizes: tuple[int, int], batches: Batches) -> np.ndarray:
     """A shard's number of reviews with each feature, and with each two of the most frequent ones."""
     features, frequent = sizes
     singles, together = np.zeros(features), np.zeros((frequent, frequent))
-    for batch, _ in batches:
+    for reviews, _ in batches:
+        batch = reviews.known()
         singles += np.bincount(batch.ids, minlength=features)
         is_frequent = batch.ids < frequent
         present = np.zeros((len(batch), frequent), np.float32)
@@ -56,7 +57,8 @@ def _loss_and_gradient(state: tuple[np.ndarray, np.ndarray], batches: Batches) -
     """A shard's summed loss per aspect, then its summed curvature per output, then its summed gradient."""
     weights, bias = state
     loss, curvature, gradient = np.zeros(HEADS[0]), np.zeros(HEADS), np.zeros((OUTPUTS, len(weights)))
-    for batch, targets in batches:
+    for reviews, targets in batches:
+        batch = reviews.known()
         sums = np.concatenate([chunk.pool(weights[chunk.ids]) for chunk in batch.chunks(_CHUNK_ROWS)])
         probabilities = softmax((sums + bias).reshape(targets.shape)) * targets.sum(axis=2, keepdims=True)
         loss -= (targets * np.log(np.maximum(probabilities, np.finfo(float).tiny))).sum(axis=(0, 2))
@@ -120,7 +122,8 @@ def fit_logistic_heads(
     """Per aspect, minimise the mean cross-entropy plus ``penalty`` times the squared weights; intercepts are free.
 
     The penalty makes the objective strongly convex, so the gradient bounds the distance to the minimum. A head is
-    done once that bound is within the relative ``tolerance``. A code that never occurs gets probability 0.
+    done once that bound is within the relative ``tolerance``. A code that never occurs gets probability 0, and a
+    token outside the vocabulary is no feature.
     """
     reviews = np.maximum(examples.class_counts.reshape(HEADS).sum(axis=1, keepdims=True), 1)
     priors = log_shares(examples.class_counts)
