@@ -3,10 +3,11 @@
 import pickle
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,11 @@ from aspectflow.sources import files
 BROADCAST_LIMIT_SETTING = "spark.aspectflow.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 128 * 2**20
 _ROW_GROUP_BYTES = 128 * 2**20
+_MAX_FILES_MEASURED = 256
+
+# Vectors are added up in blocks of this many numbers. Those of more partitions than this are added on the executors.
+_BLOCK_LENGTH = 1_024
+_MAX_PARTITIONS_FETCHED = 8
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -63,17 +69,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few row groups to keep every core busy with text work.
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Repartition a scan by its unique ``key`` if its files are too few or too uneven to keep every core busy.
 
     A large input is returned as it is, so this never shuffles more than about one row group per core.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = rows.inputFiles()
-    if not 0 < len(paths) < cores or sum(files.size(spark, path) for path in paths) >= cores * _ROW_GROUP_BYTES:
-        return rows
-    return rows.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = files.scanned_sizes(rows, _MAX_FILES_MEASURED)
+    fair_share = sum(sizes) / cores
+    is_uneven = 0 < fair_share < _ROW_GROUP_BYTES and max(sizes) >= 2 * fair_share
+    return rows.repartition(cores, key) if is_uneven else rows
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str | StructType) -> DataFrame:
@@ -89,15 +94,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars and numeric lists against the ``broadcast_limit``."""
-    widths = [str(8 * len(table.columns))]
+    """Measure a table of scalars and flat numeric lists against the ``broadcast_limit``."""
+    row_bytes = F.lit(8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            widths.append(f"coalesce(octet_length(`{field.name}`), 0L)")
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
-            numbers = f"flatten(`{field.name}`)" if isinstance(field.dataType.elementType, ArrayType) else f"`{field.name}`"
-            widths.append(f"8L * coalesce(array_size({numbers}), 0)")
-    return (table.selectExpr(f"sum({' + '.join(widths)})").first()[0] or 0) <= broadcast_limit(table.sparkSession)
+            row_bytes += 8 * F.zeroifnull(F.array_size(field.name))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -106,16 +110,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def join_frequent_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str], most_frequent_first: Column, head_rows: int = 100_000
+    rows: DataFrame, table: DataFrame, keys: list[str], most_frequent_first: Column, head_rows: int = 200_000
 ) -> DataFrame:
-    """Inner-join ``rows`` to a materialised table with unique keys whose popularity is skewed, as that of words is.
+    """Inner-join ``rows`` to a stored lookup table on keys whose popularity is skewed, as that of words is.
 
-    A table that fits is broadcast. Otherwise only its most frequent keys are, so that their rows never move,
-    and the rest, none of which can be hot, go through an ordinary shuffle join.
+    A table that fits is broadcast. Otherwise only the keys of its first ``head_rows`` are, so that their rows never
+    move, and the rest, none of which can be hot, go through an ordinary shuffle join.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
-    head = broadcast_if_small(materialize(table.orderBy(most_frequent_first, *keys).limit(head_rows)))
+    frequent = table.orderBy(most_frequent_first, *keys).limit(head_rows).select(*keys)
+    head = broadcast_if_small(materialize(table.join(frequent, keys, "semi")))
     return rows.join(head, keys).unionByName(rows.join(head.select(*keys), keys, "left_anti").join(table, keys))
 
 
@@ -132,3 +137,45 @@ class _Pickled:
 def share(spark: SparkSession, value: Any) -> Broadcast:
     """Send a model to the Python workers, each of which unpacks it once. The caller bounds its size."""
     return spark.sparkContext.broadcast(_Pickled(value))
+
+
+def sum_partitions(
+    rows: DataFrame, partitions: int, compute: Callable[[Any, Iterator[pa.RecordBatch]], np.ndarray], state: Any
+) -> np.ndarray:
+    """One pass of an iterative fit: run ``compute(state, batches)`` on every partition and add up its vectors.
+
+    ``state`` and the vectors have the size of a model, which the caller bounds. Beyond a few ``partitions``, the
+    vectors are shuffled block by block, so that no task and no machine receives them all.
+    """
+    shared = share(rows.sparkSession, state)
+
+    def compute_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = compute(shared.value, batches).astype(np.float64).ravel()
+        starts = range(0, len(vector), _BLOCK_LENGTH)
+        yield _to_batch({start: vector[start : start + _BLOCK_LENGTH] for start in starts})
+
+    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _to_batch(_add_by_block(batches))
+
+    layout = "start bigint, numbers binary"
+    blocks = rows.mapInArrow(compute_blocks, layout)
+    if partitions > _MAX_PARTITIONS_FETCHED:
+        blocks = blocks.repartition("start").mapInArrow(add_blocks, layout)
+    try:
+        sums = _add_by_block(blocks.toArrow().to_batches())
+    finally:
+        shared.destroy()
+    return np.concatenate([sums[start] for start in sorted(sums)])
+
+
+def _to_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
+    numbers = pa.array([block.tobytes() for block in blocks.values()], pa.binary())
+    return pa.record_batch({"start": pa.array(list(blocks), pa.int64()), "numbers": numbers})
+
+
+def _add_by_block(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block in batch.to_pylist():
+            sums[block["start"]] = sums.get(block["start"], 0) + np.frombuffer(block["numbers"])
+    return sums

@@ -50,14 +50,11 @@ def expand_predictions(codes: str) -> list[Column]:
     return [F.expr(f"get({codes}, {index}) AS pred_{aspect}") for index, aspect in enumerate(ASPECTS)]
 
 
-def per_aspect(aspects: Sequence[str] = ASPECTS, **fields: str) -> Column:
-    """A generator that turns a wide row into one row per aspect, with an ``aspect`` column and ``fields``.
+def per_aspect(**lists: Column | str | Sequence[Column | str]) -> Column:
+    """A generator that turns a row into eight, with an ``aspect`` column and one column for each of ``lists``.
 
-    Each field is a SQL expression in which ``{aspect}`` and ``{index}`` stand for the aspect's name and position,
-    as in ``per_aspect(label="label_{aspect}", pred="codes[{index}]")``.
+    Each is in aspect order, and is either a list column or eight columns, as in
+    ``per_aspect(pred="codes", label=LABEL_COLUMNS)``.
     """
-    structs = []
-    for aspect in aspects:
-        values = [f"{sql.format(aspect=aspect, index=ASPECTS.index(aspect))} AS {name}" for name, sql in fields.items()]
-        structs.append(f"struct({', '.join([f'{aspect!r} AS aspect', *values])})")
-    return F.expr(f"inline(array({', '.join(structs)}))")
+    columns = [values if isinstance(values, Column | str) else F.array(*values) for values in lists.values()]
+    return F.inline(F.arrays_zip(F.lit(list(ASPECTS)), *columns)).alias("aspect", *lists)

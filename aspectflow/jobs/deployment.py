@@ -19,20 +19,22 @@ class DataNotReadyError(RuntimeError):
 
 
 def evaluate_and_deploy(
-    labelled: DataFrame, registry: Registry, store: ModelStore, version: str | None = None, auto_deploy: bool = False
+    labelled: DataFrame, registry: Registry, store: ModelStore, candidate: str | None = None, auto_deploy: bool = False
 ) -> DataFrame:
-    """Measure a version, by default the newest, against the champion, and promote it if the gate says ``deploy``.
+    """Measure a candidate against the champion, and promote it if the gate says ``deploy``.
 
-    Both are measured afresh on ``labelled``; stored metrics play no role. Returns the decision, or no row for an empty
-    registry. After a deployment the candidate ties with itself, so a rerun changes nothing.
+    ``candidate`` is a registered version or model path, by default the newest. Both models are measured afresh on
+    ``labelled``; stored metrics play no role. Returns the decision, or no row for an empty registry. After a
+    deployment the candidate ties with itself, so a rerun changes nothing.
     """
     versions = registry.read()
-    candidate = latest_candidate(versions if version is None else versions.where(F.col("version") == version)).first()
-    if version is not None and candidate is None:
-        raise RegistryError(f"version {version} is not registered")
-    decision = materialize(gate_candidate(labelled, candidate, production_version(versions).first(), store, auto_deploy))
+    is_named = F.lit(candidate is None) | F.lit(candidate).isin(F.col("version"), F.col("model_path"))
+    challenger, champion = latest_candidate(versions.where(is_named)).first(), production_version(versions).first()
+    if candidate is not None and challenger is None:
+        raise RegistryError(f"{candidate} is not registered")
+    decision = materialize(gate_candidate(labelled, challenger, champion, store, auto_deploy))
     if not decision.where("action = 'deploy'").isEmpty():
-        registry.promote_version(candidate.version)
+        registry.promote_version(challenger.version)
     return decision
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import materialize
-from aspectflow.functions.splits import TRAIN, VALIDATION
-from aspectflow.models.features import VOCABULARY_SIZE, TextSettings, fit_vocabulary
+from aspectflow.functions.splits import VALIDATION
+from aspectflow.models.features import VOCABULARY_SIZE, TextSettings, Vocabulary, fit_vocabulary
 from aspectflow.models.store import save_model
 from aspectflow.operators.corpus import encode_sequences
 from aspectflow.operators.metrics import metric_row
@@ -21,7 +21,7 @@ from aspectflow.sources.files import create_file
 from aspectflow.sources.registry import Registry
 from aspectflow.sources.tables import write_table
 from aspectflow.training.epochs import Learner, LinearLearner, epoch_report, sample_counts, train_epochs
-from aspectflow.training.examples import class_list, holdout_split, prepare_examples
+from aspectflow.training.examples import class_list, holdout_split, prepare_examples, training_side
 from aspectflow.training.logistic import fit_logistic_heads, fit_report
 from aspectflow.training.shared_network import SharedNetworkLearner
 
@@ -76,7 +76,8 @@ def train_with_history(labelled: DataFrame, model_path: str, recipe: Recipe = Re
 
 def train_logistic(labelled: DataFrame, model_path: str, text: TextSettings = TextSettings(binary=True)) -> DataFrame:
     """Fit regularised logistic classifiers to convergence and save them as one model. Returns one row per aspect."""
-    with prepare_examples(labelled, text) as examples:
+    vocabulary = fit_vocabulary(text.with_tokens(training_side(require_labels(labelled))))
+    with prepare_examples(labelled, text, vocabulary) as examples:
         fit = fit_logistic_heads(examples)
         save_model(labelled.sparkSession, fit.model, model_path)
         return materialize(fit_report(examples, fit))
@@ -102,11 +103,11 @@ def export_training_set(
 
     The settings are written last and so mark a complete export.
     """
-    split = holdout_split(require_labels(labelled))
-    fitted = fit_vocabulary(text.with_tokens(split.where(F.col("side") == TRAIN)), vocabulary_size)
-    vocabulary = write_table(fitted, f"{output}/vocabulary")
-    encoded = encode_sequences(split, text, vocabulary)
+    fitted = fit_vocabulary(text.with_tokens(training_side(require_labels(labelled))), vocabulary_size)
+    vocabulary = Vocabulary.measure(write_table(fitted, f"{output}/vocabulary"))
+    encoded = encode_sequences(holdout_split(labelled), text, vocabulary)
     examples = encoded.select("review_id", "side", "input_ids", class_list().alias("classes"))
     written = write_table(examples, f"{output}/examples", partition_by=["side"])
-    create_file(labelled.sparkSession, f"{output}/settings.json", json.dumps(text.to_dict(), ensure_ascii=False).encode())
+    settings = json.dumps(text.to_dict(), ensure_ascii=False)
+    create_file(labelled.sparkSession, f"{output}/settings.json", settings.encode())
     return written

@@ -108,6 +108,9 @@ class NetworkModel:
             raise ModelLoadError(f"the network cannot be opened: {error}") from error
         if len(session.get_inputs()) != 1 or len(session.get_outputs()) != len(ASPECTS):
             raise ModelLoadError(f"a network must have one input and {len(ASPECTS)} outputs")
+        length = session.get_inputs()[0].shape[-1]
+        if isinstance(length, int) and length != self.text.max_length:
+            raise ModelLoadError(f"the network takes {length} ids per review, not {self.text.max_length}")
         return session
 
     @cached_property

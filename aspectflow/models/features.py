@@ -53,6 +53,22 @@ class TextSettings:
         return rows.withColumn(name, F.array_distinct(name)) if self.binary else rows
 
 
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
+    """A table of ``token`` and ``token_id``, and whether it was measured to be small enough to broadcast."""
+
+    table: DataFrame
+    fits_broadcast: bool
+
+    @classmethod
+    def measure(cls, table: DataFrame) -> Self:
+        table = table.select("token", "token_id")
+        return cls(table, fits_broadcast(table))
+
+    def for_join(self) -> DataFrame:
+        return F.broadcast(self.table) if self.fits_broadcast else self.table
+
+
 @dataclass(frozen=True)
 class IdBatch:
     """The token ids of several reviews inside a task, end to end; review ``i`` spans ``offsets[i:i + 2]``."""
@@ -110,6 +126,11 @@ def pack(features: Column | str) -> Column:
     return F.array_join(features, _SEPARATOR)
 
 
+def unpack(packed: str) -> Column:
+    """The list that ``pack`` joined; null if it was empty."""
+    return F.split(F.nullif(packed, F.lit("")), _SEPARATOR)
+
+
 def vocabulary_table(artifacts: DataFrame) -> DataFrame:
     """``model_path, token, token_id`` from saved token lists. A token listed twice keeps its last position."""
     positions = artifacts.select("model_path", F.posexplode("vocab").alias("position", "token"))
@@ -123,9 +144,9 @@ def rank_vocabulary(token_counts: DataFrame, size: int = VOCABULARY_SIZE) -> Dat
     return kept.withColumn("token_id", F.row_number().over(Window.orderBy(*order)) + (FIRST_TOKEN_ID - 1))
 
 
-def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE, column: str = "tokens") -> DataFrame:
-    """``token, token_id, freq`` for the most frequent entries of a list column."""
-    counts = explode_tokens(tokenized, column).groupBy("token").agg(F.count("*").alias("freq"))
+def fit_vocabulary(tokenized: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """``token, token_id, freq`` for the most frequent entries of the ``tokens`` column."""
+    counts = explode_tokens(tokenized, "tokens").groupBy("token").agg(F.count("*").alias("freq"))
     return rank_vocabulary(counts, size).select("token", "token_id", "freq")
 
 
@@ -162,13 +183,12 @@ def number_rows(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("row_key", F.monotonically_increasing_id()))
 
 
-def encode_tokens(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add ``ids``, the ids of ``features`` in order, from a ``token, token_id`` table of any size."""
-    vocabulary = materialize(vocabulary.select("token", "token_id"))
-    if fits_broadcast(vocabulary):
-        return look_up_ids(rows, token_list(vocabulary.toArrow()))
-    keyed = number_rows(rows)
-    known = join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), vocabulary, ["token"], F.asc("token_id"))
+def encode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add ``ids``, the ids of ``features`` in order, from a vocabulary of any size."""
+    if vocabulary.fits_broadcast:
+        return look_up_ids(rows, token_list(vocabulary.table.toArrow()))
+    keyed, table = number_rows(rows), materialize(vocabulary.table)
+    known = join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), table, ["token"], F.asc("token_id"))
     # A group holds the features of one review, which max_length bounds.
     by_review = known.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("position", "token_id"))).alias("known_ids")

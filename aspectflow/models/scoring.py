@@ -4,7 +4,8 @@ Text is tokenised in the JVM. A model that fits in memory is then broadcast and
 scoring is a single map stage. A weight table too large for that is joined to the features instead.
 """
 
-from collections.abc import Mapping
+import itertools
+from collections.abc import Iterator, Mapping
 from typing import Literal
 
 import numpy as np
@@ -31,18 +32,30 @@ OnError = Literal["raise", "fallback"]
 
 _PREDICTION = "struct<codes: array<int>, probs: array<array<double>>, error: string>"
 
+# Where failures are expected, each costs a second try for no more reviews than this.
+_FALLBACK_CHUNK_ROWS = 8
 
-def _scores_with_fallback(model: LinearModel | NetworkModel, batch: IdBatch) -> tuple[np.ndarray, list[str | None]]:
-    """Halve a failing batch until the reviews at fault stand alone. Their zero scores decode to "not mentioned"."""
+
+def _scores_or_errors(model: LinearModel | NetworkModel, batch: IdBatch) -> Iterator[tuple[np.ndarray, str | None]]:
+    """Each review's scores and error. If the batch fails, its reviews are tried one by one.
+
+    A failed review gets zero scores, which decode to "not mentioned".
+    """
     try:
-        return model.scores(batch), [None] * len(batch)
+        yield from zip(model.scores(batch), itertools.repeat(None))
     except (ModelLoadError, ImportError, MemoryError):
         raise
     except Exception as error:
         if len(batch) == 1:
-            return np.zeros((1, *HEADS)), [f"{type(error).__name__}: {error}"]
-    halves = [_scores_with_fallback(model, half) for half in batch.chunks((len(batch) + 1) // 2)]
-    return np.concatenate([scores for scores, _ in halves]), [error for _, errors in halves for error in errors]
+            yield np.zeros(HEADS), f"{type(error).__name__}: {error}"
+        else:
+            for review in batch.chunks(1):
+                yield from _scores_or_errors(model, review)
+
+
+def _scores_with_fallback(model: LinearModel | NetworkModel, batch: IdBatch) -> tuple[np.ndarray, list[str | None]]:
+    outcomes = [outcome for chunk in batch.chunks(_FALLBACK_CHUNK_ROWS) for outcome in _scores_or_errors(model, chunk)]
+    return np.array([scores for scores, _ in outcomes]), [error for _, error in outcomes]
 
 
 def predict_packed(
@@ -140,7 +153,7 @@ def score_reviews(reviews: DataFrame, model: Model | None, on_error: OnError = "
 
 def aspect_probabilities(reviews: DataFrame, model: Model | None, key: str = "review_id") -> DataFrame:
     """One row per review and aspect, with its four ``probabilities`` and the likeliest code, ``pred``."""
-    by_aspect = per_aspect(probabilities="prediction.probs[{index}]", pred="prediction.codes[{index}]")
+    by_aspect = per_aspect(probabilities="prediction.probs", pred="prediction.codes")
     return predict(reviews, model, probabilities=True).select(key, by_aspect)
 
 

@@ -4,6 +4,7 @@ A model path names either a row of the artifact tables, where models trained els
 ``save_model`` wrote. Either way, a model comes with its own vocabulary and text settings.
 """
 
+import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -12,12 +13,12 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import broadcast_limit, fits_broadcast, literal_table, materialize
 from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, Model, ModelLoadError, NetworkModel, WeightTable
-from aspectflow.models.features import FIRST_TOKEN_ID, TextSettings, token_list, vocabulary_table
+from aspectflow.models.features import FIRST_TOKEN_ID, TextSettings, Vocabulary, token_list, vocabulary_table
 from aspectflow.schema import ASPECTS, MODEL_ARTIFACTS, MODEL_WEIGHTS, WEIGHT_COLUMNS
 from aspectflow.sources import files
 from aspectflow.sources.snapshots import SnapshotTable
@@ -56,17 +57,28 @@ def load_model(spark: SparkSession, path: str) -> Model:
     return model.in_memory() if isinstance(model, WeightTable) and fits_broadcast(model.table) else model
 
 
+def import_network(spark: SparkSession, network_path: str, vocabulary_path: str, text: TextSettings) -> NetworkModel:
+    """A network trained elsewhere, from its ONNX file and a JSON file that lists its tokens by id."""
+    vocab = pa.array(json.loads(files.read_bytes(spark, vocabulary_path)), pa.string())
+    return _checked(NetworkModel(text, vocab, files.read_bytes(spark, network_path)))
+
+
 def _checked(model: NetworkModel) -> NetworkModel:
     model.open()
     return model
 
 
-class SavedVocabulary(NamedTuple):
-    """A model's text settings and ``token, token_id`` table, which is empty unless the model ``exists``."""
+class Encoder(NamedTuple):
+    """A model's text settings and its vocabulary, which is empty unless the model ``exists``."""
 
     exists: bool
     text: TextSettings
-    table: DataFrame
+    vocabulary: Vocabulary
+
+
+def _vocab_bytes(bytes_per_token: int) -> Column:
+    """The size of an artifact's ``vocab`` with a fixed amount of data for each token."""
+    return F.expr(f"aggregate(vocab, 0L, (sum, token) -> sum + {bytes_per_token} + zeroifnull(octet_length(token)))")
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,9 +91,10 @@ class ModelStore:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
         """The models of a data folder. One that holds only networks needs no weight table."""
-        has_weights = files.exists(spark, table_path(data_dir, "model_weights"))
-        weights = read_table(spark, data_dir, "model_weights") if has_weights else literal_table(spark, [], MODEL_WEIGHTS)
-        return cls(read_table(spark, data_dir, "model_artifacts"), weights)
+        artifacts = read_table(spark, data_dir, "model_artifacts")
+        if files.exists(spark, table_path(data_dir, "model_weights")):
+            return cls(artifacts, read_table(spark, data_dir, "model_weights"))
+        return cls(artifacts, literal_table(spark, [], MODEL_WEIGHTS))
 
     @classmethod
     def of_folders(cls, spark: SparkSession) -> Self:
@@ -110,12 +123,15 @@ class ModelStore:
         linear = listed.where("NOT is_network").join(self.weights.select("model_path").distinct(), "model_path", "semi")
         return listed.where("is_network").unionByName(linear)
 
-    def vocabulary(self, path: str | None) -> SavedVocabulary:
-        """The vocabulary of an imported model, whether or not the model loads."""
+    def encoder(self, path: str | None) -> Encoder:
+        """How an imported model turns text into ids, whether or not the model loads."""
         artifact = self.artifacts.where(F.col("model_path") == F.lit(path))
-        row = artifact.select("max_length").first()
-        text = TextSettings(row.max_length) if row else TextSettings()
-        return SavedVocabulary(row is not None, text, vocabulary_table(artifact).drop("model_path"))
+        table = vocabulary_table(artifact).drop("model_path")
+        row = artifact.select("max_length", _vocab_bytes(16).alias("size")).first()
+        if row is None:
+            return Encoder(False, TextSettings(), Vocabulary(table, fits_broadcast=True))
+        fits = row.size <= broadcast_limit(table.sparkSession)
+        return Encoder(True, TextSettings(row.max_length), Vocabulary(table, fits))
 
     def _try_loading(self, paths: list[str]) -> dict[str, Model | ModelLoadError]:
         imported = self._imported(paths) if paths else {}
@@ -131,10 +147,10 @@ class ModelStore:
     def _imported(self, paths: list[str]) -> dict[str, Model]:
         """Read imported models in two scans. Linear ones come into memory only if together they fit a broadcast.
 
-        A network is a single value, which its file format bounds.
+        A network has to be whole wherever it runs. Its file format limits it to 2 GB.
         """
-        size = F.expr(f"aggregate(vocab, 0L, (sum, token) -> sum + {8 * OUTPUTS} + coalesce(octet_length(token), 0))")
-        fits = F.col("network_file").isNotNull() | (size <= broadcast_limit(self.artifacts.sparkSession) // len(paths))
+        allowance = broadcast_limit(self.artifacts.sparkSession) // len(paths)
+        fits = F.col("network_file").isNotNull() | (_vocab_bytes(8 * OUTPUTS) <= allowance)
         wanted = self.artifacts.where(F.col("model_path").isin(paths))
         artifacts = wanted.withColumn("vocab", F.when(fits, F.col("vocab"))).toArrow()
 
@@ -149,12 +165,22 @@ class ModelStore:
                 small[path] = text, pa.concat_arrays([vocab.values, reserved])
             elif not self.weights.where(F.col("model_path") == path).isEmpty():
                 models[path] = WeightTable(text, self._weight_table(path))
-        if small:
-            weights = self.weights.where(F.col("model_path").isin(*small)).toArrow()
-            for path in weights["model_path"].unique().to_pylist():
-                text, vocab = small[path]
-                matrix = _weight_matrix(weights.filter(pc.field("model_path") == path), len(vocab))
-                models[path] = LinearModel(text, vocab, matrix)
+        return {**models, **self._linear_models(small)} if small else models
+
+    def _linear_models(self, encoders: dict[str, tuple[TextSettings, pa.Array]]) -> dict[str, LinearModel]:
+        """The models that have weights. Only the rows that their vocabularies can reach are fetched."""
+        longest = max(len(vocab) for _, vocab in encoders.values())
+        is_reachable = F.col("aspect").isin(*ASPECTS) & F.col("token_index").between(0, longest - 1)
+        rows = self.weights.where(F.col("model_path").isin(*encoders))
+        weights = rows.where(is_reachable).toArrow()
+        weighted = weights["model_path"].unique().to_pylist()
+        if len(weighted) < len(encoders):
+            weighted = [row.model_path for row in rows.select("model_path").distinct().collect()]
+        models = {}
+        for path in weighted:
+            text, vocab = encoders[path]
+            matrix = _weight_matrix(weights.filter(pc.field("model_path") == path), len(vocab))
+            models[path] = LinearModel(text, vocab, matrix)
         return models
 
     def _weight_table(self, path: str) -> DataFrame:
@@ -169,9 +195,8 @@ class ModelStore:
 
 
 def _weight_matrix(rows: pa.Table, vocabulary_size: int) -> np.ndarray:
-    """Fill a dense matrix from sparse weight rows, leaving out those that no review can reach."""
-    token_index = pc.field("token_index")
-    rows = rows.filter(pc.field("aspect").isin(ASPECTS) & (token_index >= 0) & (token_index < vocabulary_size))
+    """Fill a dense matrix from sparse weight rows, leaving out those beyond the vocabulary."""
+    rows = rows.filter(pc.field("token_index") < vocabulary_size)
     aspect_index = pc.index_in(rows["aspect"], pa.array(ASPECTS)).to_numpy()
     matrix = np.zeros((vocabulary_size, *HEADS))
     matrix[rows["token_index"].to_numpy(), aspect_index] = np.column_stack([rows[name] for name in WEIGHT_COLUMNS])

@@ -1,4 +1,4 @@
-"""When customers complain, in which words, and which opinions go together."""
+"""When customers complain, and in which words."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from aspectflow.functions.clock import floor_hour, hour_number
 from aspectflow.functions.lexicon import VIETNAMESE, Lexicon
 from aspectflow.functions.text import tokens, word_pairs
-from aspectflow.operators.tallies import COUNTERS, tally, top_per_group
+from aspectflow.operators.tallies import tally, top_per_group
 from aspectflow.operators.trends import dated
-from aspectflow.schema import ASPECTS, CODES, PRED_COLUMNS, SENTIMENT_LABELS
+from aspectflow.schema import PRED_COLUMNS
 
 
 def complaint_spikes(
@@ -48,43 +48,3 @@ def complaint_phrases(
     rated = counts.withColumn("typicality", F.col("negative") / (F.col("reviews") + damping))
     ranked = top_per_group(rated, ["aspect"], [F.desc("typicality"), F.desc("negative"), F.asc("phrase")], limit)
     return ranked.select("aspect", "position", "phrase", "reviews", "negative", "typicality")
-
-
-def frequent_opinion_sets(results: DataFrame, one_in: int = 200) -> DataFrame:
-    """Every set of opinions that at least one in ``one_in`` reviews holds, with its support and lift.
-
-    A review's opinions fit into two bits per aspect. However large the table is, it thus reduces to at most 4^8
-    pattern counts, and all subsets are counted from those.
-    """
-    shifts = range(0, 2 * len(ASPECTS), 2)
-    pattern = " + ".join(
-        f"if({name} {COUNTERS['mentions']}, shiftleft({name} + 1, {shift}), 0)"
-        for name, shift in zip(PRED_COLUMNS, shifts)
-    )
-    members = f"array_remove(array({', '.join(f'pattern & {3 << shift}' for shift in shifts)}), 0)"
-    subsets = f"aggregate({members}, array(0), (sets, member) -> sets || transform(sets, other -> other + member))"
-    patterns = results.groupBy(F.expr(pattern).alias("pattern")).count()
-
-    # Each single opinion by its bits: the number of reviews that hold it, and its name. Key 0 counts all reviews.
-    singles, names = ["0, sum(count)"], []
-    for aspect, shift in zip(ASPECTS, shifts):
-        for code in CODES[1:]:
-            bits = (code + 1) << shift
-            singles.append(f"{bits}, sum(if(pattern & {3 << shift} = {bits}, count, 0))")
-            names.append(f"{bits}, '{aspect}={SENTIMENT_LABELS[code]}'")
-
-    return (
-        patterns.selectExpr(f"explode({subsets}) AS pattern", "count")
-        .groupBy("pattern")
-        .agg(F.sum("count").alias("reviews"))
-        .withColumn("singles", patterns.selectExpr(f"map({', '.join(singles)})").scalar())
-        .where(f"pattern != 0 AND reviews * {one_in:d} >= singles[0]")
-        .withColumns({"members": F.expr(members), "support": F.expr("reviews / singles[0]")})
-        .selectExpr(
-            f"array_join(transform(members, member -> map({', '.join(names)})[member]), ',') AS opinions",
-            "size(members) AS set_size",
-            "reviews",
-            "support",
-            "aggregate(members, support, (lift, member) -> lift / (singles[member] / singles[0])) AS lift",
-        )
-    )

@@ -3,11 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import broadcast_if_small, literal_table, materialize
+from aspectflow.cluster import literal_table
 from aspectflow.functions.clock import day_of
 from aspectflow.functions.lexicon import VIETNAMESE, Lexicon
-from aspectflow.functions.text import pad_sequence, tokens, words
-from aspectflow.models.features import TextSettings, encode_tokens
+from aspectflow.functions.text import (
+    drop_stopwords,
+    expand_slang,
+    fold_case,
+    keep_letters,
+    pad_sequence,
+    squeeze_spaces,
+    tokenize,
+    tokens,
+    words,
+)
+from aspectflow.models.features import TextSettings, Vocabulary, encode_tokens
 from aspectflow.operators.trends import dated
 
 
@@ -23,7 +33,19 @@ def normalize_texts(rows: DataFrame, key: str, text: str = "review", lexicon: Le
     return split.select(key, F.array_join("tokens", " ").alias("normalized"), F.size("tokens").alias("token_count"))
 
 
-def encode_sequences(reviews: DataFrame, text: TextSettings, vocabulary: DataFrame) -> DataFrame:
+def trace_text_steps(rows: DataFrame, key: str, text: str = "review", lexicon: Lexicon = VIETNAMESE) -> DataFrame:
+    """Each text after every step of the normaliser, to see where a word was lost or changed its meaning."""
+    steps = (
+        rows.select(key, fold_case(text).alias("folded"))
+        .withColumn("letters", keep_letters("folded", lexicon))
+        .withColumn("cleaned", squeeze_spaces("letters"))
+        .withColumn("expanded", expand_slang(tokenize("cleaned"), lexicon))
+    )
+    normalized = F.array_join(drop_stopwords("expanded", lexicon), " ")
+    return steps.withColumns({"expanded": F.array_join("expanded", " "), "normalized": normalized})
+
+
+def encode_sequences(reviews: DataFrame, text: TextSettings, vocabulary: Vocabulary) -> DataFrame:
     """Add ``input_ids``, the padded id sequence that a network takes, ``token_count`` and ``is_truncated``."""
     encoded = encode_tokens(text.with_features(text.with_tokens(reviews)), vocabulary)
     return encoded.select(
@@ -59,47 +81,51 @@ def lexicon_rule_usage(reviews: DataFrame, lexicon: Lexicon = VIETNAMESE) -> Dat
     usage = firings.groupBy("number").agg(
         F.expr("count_if(position >= rules) AS occurrences"), F.expr("count_if(position < rules) AS reviews")
     )
-    listed = literal_table(
-        reviews.sparkSession, [(*rule, number) for rule, number in numbers.items()], "kind string, word string, number int"
-    )
+    numbered = [(*rule, number) for rule, number in numbers.items()]
+    listed = literal_table(reviews.sparkSession, numbered, "kind string, word string, number int")
     return listed.join(usage, "number", "left").drop("number").fillna(0)
 
 
-def vocabulary_coverage(results: DataFrame, text: TextSettings, vocabulary: DataFrame) -> DataFrame:
-    """Per day, how much text a model cannot see because tokens are unknown or lie beyond its length."""
-    known = broadcast_if_small(materialize(vocabulary.select("token", F.lit(True).alias("is_known"))))
+def vocabulary_coverage(results: DataFrame, text: TextSettings, vocabulary: Vocabulary) -> DataFrame:
+    """Per day, how much text a model cannot see because tokens are unknown or lie beyond its length.
+
+    A vocabulary that cannot be broadcast is joined to each day's token counts, in which no token is hot.
+    """
     kept = text.with_tokens(dated(results)).select(
         day_of("processed_at").alias("processed_date"),
         F.size("tokens").alias("length"),
         F.slice("tokens", 1, text.max_length).alias("kept"),
     )
-    occurrences = kept.select("processed_date", "length", F.posexplode_outer("kept").alias("position", "token"))
+    exploded = kept.select("processed_date", "length", F.posexplode_outer("kept").alias("position", "token"))
     # A review's first row stands for the review, which saves regrouping the tokens by review.
-    length = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("length"))
-    daily = (
-        occurrences.join(known, "token", "left")
-        .groupBy("processed_date")
-        .agg(
-            F.count(length).alias("reviews"),
-            F.count_if(length == 0).alias("empty_reviews"),
-            F.count_if(length > text.max_length).alias("truncated_reviews"),
-            F.count("token").alias("kept_tokens"),
-            F.sum(F.greatest(length - text.max_length, F.lit(0))).alias("cut_tokens"),
-            (F.count("token") - F.count("is_known")).alias("unknown_tokens"),
-        )
-    )
+    is_first, length = F.zeroifnull("position") == 0, F.col("length")
+    counters = {
+        "reviews": is_first.cast("int"),
+        "empty_reviews": (length == 0).cast("int"),
+        "truncated_reviews": (is_first & (length > text.max_length)).cast("int"),
+        "kept_tokens": (length > 0).cast("int"),
+        "cut_tokens": is_first.cast("int") * F.greatest(length - text.max_length, F.lit(0)),
+    }
+    totals = [F.sum(name).alias(name) for name in counters]
+    counts = exploded.withColumns(counters)
+    if not vocabulary.fits_broadcast:
+        counts = counts.groupBy("processed_date", "token").agg(*totals)
+    unknown = F.expr("sum(if(token_id IS NULL, kept_tokens, 0)) AS unknown_tokens")
+    daily = counts.join(vocabulary.for_join(), "token", "left").groupBy("processed_date").agg(*totals, unknown)
     return daily.withColumn("unknown_share", F.try_divide("unknown_tokens", "kept_tokens"))
 
 
 def frequent_unknown_tokens(
-    reviews: DataFrame, text: TextSettings, vocabulary: DataFrame, one_in: int = 1000
+    reviews: DataFrame, text: TextSettings, vocabulary: Vocabulary, one_in: int = 1000
 ) -> DataFrame:
     """The tokens outside a vocabulary that make up at least one in ``one_in`` of all such occurrences.
 
-    The counts are exact: next to tokenising the reviews, counting their few unknown tokens costs little.
+    The counts are exact: next to tokenising the reviews, counting their tokens costs little. Tokens are counted
+    before they are looked up, so the join sees each of them once.
     """
-    known = broadcast_if_small(materialize(vocabulary.select("token")))
     occurrences = reviews.select(F.explode(tokens("review", text.lexicon)).alias("token"))
-    counts = occurrences.join(known, "token", "left_anti").groupBy("token").agg(F.count("*").alias("occurrences"))
+    by_token = occurrences.groupBy("token").agg(F.count("*").alias("occurrences"))
+    # Catalyst would push an anti join below the aggregation; it leaves an outer join where it is.
+    counts = by_token.join(vocabulary.for_join(), "token", "left").where("token_id IS NULL").drop("token_id")
     with_total = counts.withColumn("total_unknown", counts.select(F.sum("occurrences")).scalar())
     return with_total.where(F.col("occurrences") * one_in >= F.col("total_unknown"))

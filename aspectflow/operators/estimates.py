@@ -46,10 +46,11 @@ def length_quantiles(
     Lengths take few distinct values. Their histogram is smaller than a quantile sketch would be, and exact.
     """
     length = F.size(tokens("review", lexicon)).alias("token_count")
-    lengths = reduce(DataFrame.union, (rows.select(F.lit(name).alias("source"), length) for name, rows in sources.items()))
+    lengths = [rows.select(F.lit(name).alias("source"), length) for name, rows in sources.items()]
     whole_source = Window.partitionBy("source")
     return (
-        lengths.groupBy("source", "token_count")
+        reduce(DataFrame.union, lengths)
+        .groupBy("source", "token_count")
         .count()
         .withColumn("reviews", F.sum("count").over(whole_source))
         .withColumn("up_to_here", F.sum("count").over(whole_source.orderBy("token_count")))

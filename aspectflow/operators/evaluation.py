@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aspectflow.functions.codes import per_aspect
 from aspectflow.models.classifiers import Model
 from aspectflow.models.scoring import predict, predict_with_each
-from aspectflow.operators.metrics import aspect_scores, labelled_pairs, metric_row, pair_loss
+from aspectflow.operators.metrics import aspect_scores, label_probability, labelled_pairs, metric_row, pair_loss
 from aspectflow.operators.tallies import CODE_COUNTERS, tally
 from aspectflow.schema import LABEL_COLUMNS, require_labels
 
@@ -24,9 +24,8 @@ def audit_labels(labelled: DataFrame) -> DataFrame:
 def model_scores(labelled: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """``aspect_scores`` per ``model_path``, from a single pass over the reviews."""
     scored = predict_with_each(require_labels(labelled).select("review", *LABEL_COLUMNS), models)
-    by_model = scored.select(*LABEL_COLUMNS, F.explode(F.map_entries("codes")).alias("entry"))
-    pairs = labelled_pairs(by_model, [F.col("entry.key").alias("model_path")], pred="entry.value[{index}]")
-    return aspect_scores(pairs, ["model_path"])
+    by_model = scored.select(*LABEL_COLUMNS, F.inline(F.map_entries("codes")).alias("model_path", "model_codes"))
+    return aspect_scores(labelled_pairs(by_model, ["model_path"], pred="model_codes"), ["model_path"])
 
 
 def evaluate_models(labelled: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -36,18 +35,14 @@ def evaluate_models(labelled: DataFrame, models: Mapping[str, Model]) -> DataFra
 
 def evaluate_model(labelled: DataFrame, model: Model | None) -> DataFrame:
     """One row of 18 metrics, or none without a model."""
-    pairs = labelled_pairs(predict(require_labels(labelled), model), pred="prediction.codes[{index}]")
+    pairs = labelled_pairs(predict(require_labels(labelled), model), pred="prediction.codes")
     return metric_row(aspect_scores(pairs)).where(F.lit(model is not None))
 
 
 def scores_with_loss(predicted: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``aspect_scores`` and the mean cross-entropy, ``loss``, of labelled rows predicted with probabilities."""
-    pairs = labelled_pairs(
-        predicted,
-        keys,
-        pred="prediction.codes[{index}]",
-        label_probability="get(prediction.probs[{index}], try_add(label_{aspect}, 1))",
-    )
+    pairs = labelled_pairs(predicted, keys, pred="prediction.codes", probabilities="prediction.probs")
+    pairs = pairs.withColumn("label_probability", label_probability())
     return aspect_scores(pairs, keys, also=[F.avg(pair_loss()).alias("loss")])
 
 
@@ -66,8 +61,9 @@ def accuracy_by_length(
         F.when(F.size("tokens") <= end, str(end) if start == end else f"{start}-{end}")
         for start, end in zip(starts, band_ends)
     ]
-    banded = predict(require_labels(labelled), model).withColumn("length_band", F.coalesce(*bands, F.lit(f"{starts[-1]}+")))
-    pairs = labelled_pairs(banded, ["length_band"], pred="prediction.codes[{index}]")
+    length_band = F.coalesce(*bands, F.lit(f"{starts[-1]}+"))
+    banded = predict(require_labels(labelled), model).withColumn("length_band", length_band)
+    pairs = labelled_pairs(banded, ["length_band"], pred="prediction.codes")
     return aspect_scores(pairs, ["length_band"]).withColumnRenamed("pairs", "reviews").drop("f1_score")
 
 
@@ -75,8 +71,6 @@ def shadow_comparison(reviews: DataFrame, production: Model | None, candidate: M
     """How often each code of the production model meets each of the candidate; no rows unless both are given."""
     models = {"production": production, "candidate": candidate} if production and candidate else {}
     scored = predict_with_each(reviews.select("review").where(F.lit(bool(models))), models)
-    codes = scored.select(
-        per_aspect(production_code="codes['production'][{index}]", candidate_code="codes['candidate'][{index}]")
-    )
+    codes = scored.select(per_aspect(production_code="codes.production", candidate_code="codes.candidate"))
     counts = codes.groupBy("aspect", "production_code", "candidate_code").agg(F.count("*").alias("messages"))
     return counts.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("aspect")))

@@ -1,20 +1,21 @@
-"""Judging models by the probabilities they logged (``schema.MODEL_OUTPUTS``), without running them again."""
+"""Judging models by the probabilities they logged (``schema.MODEL_OUTPUTS``), without running them again.
 
-from collections.abc import Sequence
+An output may be logged many times. Every operator drops the copies, first within each task, and joins the labels
+while there is still one row per review; only then are the eight aspects spread over rows.
+"""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import broadcast_if_small, materialize
+from aspectflow.functions.codes import decode_scores, expand_predictions, is_valid, likeliest_code
 from aspectflow.functions.splits import DEFAULT_SEED
-from aspectflow.operators.metrics import labelled_pairs
+from aspectflow.operators.metrics import label_probability, labelled_pairs
 from aspectflow.operators.tallies import top_per_group
-from aspectflow.schema import ASPECTS, CODES, LABEL_COLUMNS, PRED_COLUMNS
+from aspectflow.schema import ASPECTS, CODES, LABEL_COLUMNS
 
 OUTPUT_KEY = ("model_name", "review_id")
-PROBABILITY_COLUMNS = ("p_none", "p_negative", "p_positive", "p_neutral")
 
 # The 95% point of the chi-square distribution with one degree of freedom.
 _CHI_SQUARE_95 = 3.841
@@ -22,94 +23,80 @@ _CHI_SQUARE_95 = 3.841
 
 def is_complete() -> Column:
     """Whether ``probs`` holds exactly eight lists of four numbers from 0 to 1; never null."""
-    in_range = " AND ".join(f"head[{index}] BETWEEN 0 AND 1" for index in range(len(CODES)))
-    heads = f"forall(probs, head -> if(array_size(head) = {len(CODES)}, {in_range}, false))"
-    return F.expr(f"coalesce(array_size(probs) = {len(ASPECTS)} AND {heads}, false)")
+    has_shape = F.transform("probs", F.array_size) == F.array_repeat(F.lit(len(CODES)), len(ASPECTS))
+    in_range = F.forall(F.flatten("probs"), lambda probability: probability.between(0, 1))
+    return F.coalesce(has_shape & in_range, F.lit(False))
 
 
-def _first_highest(probabilities: Sequence[str]) -> str:
-    """SQL for the code of the first highest of four values."""
-    cases = " ".join(f"WHEN {probability} THEN {code}" for probability, code in zip(probabilities, CODES))
-    return f"CASE greatest({', '.join(probabilities)}) {cases} END"
+def decode_outputs(outputs: DataFrame) -> DataFrame:
+    """``is_complete`` and the eight ``pred_`` codes of every distinct output; an incomplete one has null codes."""
+    decoded = outputs.select(*OUTPUT_KEY, F.when(is_complete(), decode_scores("probs")).alias("codes")).distinct()
+    return decoded.select(*OUTPUT_KEY, F.isnotnull("codes").alias("is_complete"), *expand_predictions("codes"))
 
 
-def _head(index: int) -> list[str]:
-    return [f"probs[{index}][{position}]" for position in range(len(CODES))]
+def complete_codes(outputs: DataFrame) -> DataFrame:
+    """The complete rows, copies included, with a list of eight ``codes`` in place of the probabilities."""
+    return outputs.where(is_complete()).select(*OUTPUT_KEY, decode_scores("probs").alias("codes"))
 
 
-def decode_outputs(outputs: DataFrame) -> DataFrame:
-    """``is_complete`` and the eight ``pred_`` codes of every logged row; an incomplete output has null codes."""
-    codes = [f"if(is_complete, {_first_highest(_head(index))}, NULL) AS {name}" for index, name in enumerate(PRED_COLUMNS)]
-    return outputs.withColumn("is_complete", is_complete()).selectExpr(*OUTPUT_KEY, "is_complete", *codes)
+def align_codes(outputs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The pairs of every distinct, complete output and its review's labels. Only codes are shuffled."""
+    return labelled_pairs(complete_codes(outputs).distinct().join(labelled, "review_id"), OUTPUT_KEY, pred="codes")
 
 
 def align_labels(outputs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The pairs of every distinct, complete output and its review's labels, with all four probabilities.
-
-    Outputs are deduplicated and joined while there is still one row per review. They are flattened first, since
-    plain numbers can be aggregated by hashing where lists would have to be sorted.
-    """
-    flattened = [
-        F.expr(f"any_value({value}) AS {name}_{aspect}")
-        for index, aspect in enumerate(ASPECTS)
-        for name, value in zip(PROBABILITY_COLUMNS, _head(index))
-    ]
-    distinct = outputs.where(is_complete()).groupBy(*OUTPUT_KEY).agg(*flattened)
-    joined = distinct.join(labelled.select("review_id", *LABEL_COLUMNS), "review_id")
-    pairs = labelled_pairs(joined, OUTPUT_KEY, **{name: f"{name}_{{aspect}}" for name in PROBABILITY_COLUMNS})
-    of_label = " ".join(f"WHEN {code} THEN {name}" for code, name in zip(CODES, PROBABILITY_COLUMNS))
-    return pairs.selectExpr(
-        "*",
-        f"{_first_highest(PROBABILITY_COLUMNS)} AS pred",
-        f"greatest({', '.join(PROBABILITY_COLUMNS)}) AS confidence",
-        f"CASE label {of_label} END AS label_probability",
+    """Like ``align_codes``, with the ``review``, its ``probabilities``, ``confidence`` and ``label_probability``."""
+    joined = outputs.where(is_complete()).dropDuplicates(["review_id", "model_name"]).join(labelled, "review_id")
+    return labelled_pairs(joined, [*OUTPUT_KEY, "review"], probabilities="probs").withColumns(
+        {
+            "pred": likeliest_code(F.col("probabilities")),
+            "confidence": F.array_max("probabilities"),
+            "label_probability": label_probability(),
+        }
     )
 
 
-def align_codes(outputs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Like ``align_labels``, but without probabilities, which makes the shuffled rows four times smaller."""
-    distinct = decode_outputs(outputs).where("is_complete").drop("is_complete").distinct()
-    joined = distinct.join(labelled.select("review_id", *LABEL_COLUMNS), "review_id")
-    return labelled_pairs(joined, OUTPUT_KEY, pred="pred_{aspect}")
-
-
 def most_confident_errors(outputs: DataFrame, labelled: DataFrame, limit: int = 10) -> DataFrame:
-    """Each model's most confident mistakes per aspect. Texts are fetched for the winners only."""
-    mistakes = align_labels(outputs, labelled).where("pred != label")
-    narrow = mistakes.select(*OUTPUT_KEY, "aspect", "label", "pred", "confidence")
-    worst = top_per_group(narrow, ["model_name", "aspect"], [F.desc("confidence"), F.asc("review_id")], limit)
-    with_text = labelled.select("review_id", "review").join(broadcast_if_small(materialize(worst)), "review_id")
-    return with_text.select("model_name", "aspect", "position", "review_id", "review", "label", "pred", "confidence")
+    """Each model's most confident mistakes per aspect, with their texts."""
+    shown = ["review_id", "review", "label", "pred", "confidence"]
+    mistakes = align_labels(outputs, labelled).where("pred != label").select("model_name", "aspect", *shown)
+    worst = top_per_group(mistakes, ["model_name", "aspect"], [F.desc("confidence"), F.asc("review_id")], limit)
+    return worst.select("model_name", "aspect", "position", *shown)
 
 
 def _head_to_head(outputs: DataFrame, labelled: DataFrame, baseline: str, challenger: str) -> DataFrame:
-    """Labels, ``baseline_<aspect>`` and ``challenger_<aspect>`` for the reviews that both models answered in full."""
-    codes = decode_outputs(outputs.where(F.col("model_name").isin(baseline, challenger)))
-    codes = codes.withColumns({"baseline": F.col("model_name") == baseline, "challenger": F.col("model_name") == challenger})
-    side_by_side = codes.groupBy("review_id").agg(
-        *(F.expr(f"max(if({role}, pred_{a}, NULL)) AS {role}_{a}") for role in ("baseline", "challenger") for a in ASPECTS)
+    """The labelled reviews that both models answered in full, with the code lists ``baseline`` and ``challenger``."""
+
+    def codes_of(model_name: str) -> Column:
+        return F.first(F.when(F.col("model_name") == model_name, F.col("codes")), ignorenulls=True)
+
+    side_by_side = (
+        complete_codes(outputs.where(F.col("model_name").isin(baseline, challenger)))
+        .groupBy("review_id")
+        .agg(codes_of(baseline).alias("baseline"), codes_of(challenger).alias("challenger"))
     )
-    return side_by_side.dropna().join(labelled.select("review_id", *LABEL_COLUMNS), "review_id")
+    return side_by_side.dropna().join(labelled, "review_id")
 
 
 def compare_logged_models(outputs: DataFrame, labelled: DataFrame, baseline: str, challenger: str) -> DataFrame:
     """Per aspect, who is right on the same reviews, and McNemar's test of the difference."""
-    pairs = labelled_pairs(
-        _head_to_head(outputs, labelled, baseline, challenger),
-        baseline="baseline_{aspect} = label_{aspect}",
-        challenger="challenger_{aspect} = label_{aspect}",
-    )
+    reviews = _head_to_head(outputs, labelled, baseline, challenger)
+    pairs = labelled_pairs(reviews, baseline="baseline", challenger="challenger")
     counts = pairs.groupBy("aspect").agg(
         F.expr("count(*) AS reviews"),
-        F.expr("count_if(baseline AND challenger) AS both_right"),
-        F.expr("count_if(baseline AND NOT challenger) AS only_baseline"),
-        F.expr("count_if(challenger AND NOT baseline) AS only_challenger"),
-        F.expr("count_if(NOT baseline AND NOT challenger) AS both_wrong"),
+        F.expr("count_if(baseline = label AND challenger = label) AS both_right"),
+        F.expr("count_if(baseline = label AND challenger != label) AS only_baseline"),
+        F.expr("count_if(baseline != label AND challenger = label) AS only_challenger"),
+        F.expr("count_if(baseline != label AND challenger != label) AS both_wrong"),
     )
     lead = F.expr("double(only_challenger - only_baseline)")
-    chi_square = F.coalesce(F.try_divide(lead * lead, F.expr("only_challenger + only_baseline")), F.lit(0.0))
+    chi_square = F.zeroifnull(F.try_divide(lead * lead, F.expr("only_challenger + only_baseline")))
     return counts.withColumns(
-        {"accuracy_gain": lead / F.col("reviews"), "chi_square": chi_square, "is_significant": chi_square > _CHI_SQUARE_95}
+        {
+            "accuracy_gain": lead / F.col("reviews"),
+            "chi_square": chi_square,
+            "is_significant": chi_square > _CHI_SQUARE_95,
+        }
     )
 
 
@@ -126,22 +113,24 @@ def bootstrap_accuracy_gain(
     A review's gain takes one of 17 values. Resampling n reviews is therefore the same as one multinomial draw from
     the histogram of gains, and a resample costs the same however many reviews there are.
     """
+    labels = F.array(*LABEL_COLUMNS)
+
+    def aspects_right(codes: str) -> Column:
+        return F.size(F.array_remove(F.zip_with(codes, labels, lambda code, label: code == label), False))
+
+    def interval(histogram: pa.ListScalar) -> np.ndarray:
+        gains, counts = (values.to_numpy() for values in histogram.values.flatten())
+        draws = np.random.default_rng(seed).multinomial(counts.sum(), counts / counts.sum(), resamples)
+        return np.quantile(draws @ gains / counts.sum(), [0.025, 0.975])
 
     @F.arrow_udf("array<double>")
-    def interval(histograms: pa.Array) -> pa.Array:
-        bounds = []
-        for histogram in histograms:
-            gains, counts = (values.to_numpy() for values in histogram.values.flatten())
-            total = counts.sum()
-            draws = np.random.default_rng(seed).multinomial(total, counts / total, resamples) if total else None
-            bounds.append(None if draws is None else np.quantile(draws @ gains / total, [0.025, 0.975]))
-        return pa.array(bounds, pa.list_(pa.float64()))
+    def intervals(histograms: pa.Array) -> pa.Array:
+        return pa.array([interval(one) if len(one) else None for one in histograms], pa.list_(pa.float64()))
 
-    reviews = _head_to_head(outputs, labelled, baseline, challenger)
-    lead = " + ".join(f"int(challenger_{a} = label_{a}) - int(baseline_{a} = label_{a})" for a in ASPECTS)
-    gains = reviews.where(" AND ".join(f"{name} IN {CODES}" for name in LABEL_COLUMNS))
+    gain = (aspects_right("challenger") - aspects_right("baseline")) / len(ASPECTS)
     summary = (
-        gains.groupBy(F.expr(f"({lead}) / {len(ASPECTS)} AS gain"))
+        _head_to_head(outputs, labelled.where(F.forall(labels, is_valid)), baseline, challenger)
+        .groupBy(gain.alias("gain"))
         .count()
         .agg(
             F.expr("sum(count) AS reviews"),
@@ -149,5 +138,5 @@ def bootstrap_accuracy_gain(
             F.expr("sort_array(collect_list(struct(gain, count))) AS histogram"),
         )
     )
-    with_bounds = summary.where("reviews > 0").withColumn("bounds", interval("histogram"))
+    with_bounds = summary.where("reviews > 0").withColumn("bounds", intervals("histogram"))
     return with_bounds.selectExpr("reviews", "accuracy_gain", "bounds[0] AS lower_bound", "bounds[1] AS upper_bound")

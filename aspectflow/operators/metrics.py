@@ -11,26 +11,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.functions.codes import is_valid, per_aspect
-from aspectflow.schema import ACCURACY_COLUMNS, ASPECTS, CODES, F1_COLUMNS, METRIC_COLUMNS
+from aspectflow.schema import ACCURACY_COLUMNS, ASPECTS, CODES, F1_COLUMNS, LABEL_COLUMNS, METRIC_COLUMNS
 
 # Probabilities are raised to this floor before their logarithm is taken.
 MIN_PROBABILITY = 1e-7
 
 
-def labelled_pairs(rows: DataFrame, keep: Sequence[Column | str] = (), **fields: str) -> DataFrame:
-    """Pairs from rows with the eight ``label_`` columns; ``fields`` are as in ``per_aspect``.
+def labelled_pairs(rows: DataFrame, keep: Sequence[Column | str] = (), **lists: Column | str) -> DataFrame:
+    """Pairs from rows with the eight ``label_`` columns and ``lists`` that hold one value per aspect.
 
     A null or invalid label drops the review for that aspect only.
     """
-    return rows.select(*keep, per_aspect(label="label_{aspect}", **fields)).where(is_valid(F.col("label")))
+    return rows.select(*keep, per_aspect(label=LABEL_COLUMNS, **lists)).where(is_valid(F.col("label")))
+
+
+def label_probability() -> Column:
+    """The entry of a pair's four ``probabilities`` that belongs to its label."""
+    return F.get("probabilities", F.col("label") + 1)
 
 
 def pair_loss() -> Column:
+    """A pair's cross-entropy."""
     return -F.ln(F.greatest("label_probability", F.lit(MIN_PROBABILITY)))
 
 
 def aspect_scores(pairs: DataFrame, keys: Sequence[str] = (), also: Sequence[Column] = ()) -> DataFrame:
-    """``pairs``, ``correct``, ``accuracy`` and support-weighted ``f1_score`` per aspect; -1 is a class like the others."""
+    """``pairs``, ``correct``, ``accuracy`` and support-weighted ``f1_score`` per aspect; -1 counts as a class."""
 
     def weighted_f1(code: int) -> str:
         support, predicted = f"count_if(label = {code})", f"count_if(pred = {code})"
@@ -86,21 +92,20 @@ def validation_loss(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def confusion_matrix(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """All sixteen cells per aspect. On the diagonal, the two shares are a code's recall and precision."""
-    counts = pairs.groupBy(*keys, "aspect", "label", "pred").count()
-
-    def total(condition: str) -> str:
-        return f"sum(if({condition}, count, 0))"
+    seen = pairs.groupBy(*keys, "aspect", F.col("label").alias("seen_label"), F.col("pred").alias("seen_pred")).count()
+    cells = (
+        seen.withColumn("label", F.explode(F.lit(list(CODES))))
+        .withColumn("pred", F.explode(F.lit(list(CODES))))
+        .repartition(*keys, "aspect")
+        .groupBy(*keys, "aspect", "label", "pred")
+        .agg(F.expr("sum(if(label = seen_label AND pred = seen_pred, count, 0)) AS pairs"))
+    )
 
-    def cell(label: int, pred: int) -> str:
-        hits = total(f"label = {label} AND pred = {pred}")
-        return (
-            f"struct({label} AS label, {pred} AS pred, {hits} AS pairs, "
-            f"coalesce(try_divide({hits}, {total(f'label = {label}')}), 0) AS share_of_label, "
-            f"coalesce(try_divide({hits}, {total(f'pred = {pred}')}), 0) AS share_of_pred)"
-        )
+    def share_of(column: str) -> Column:
+        total = F.sum("pairs").over(Window.partitionBy(*keys, "aspect", column))
+        return F.zeroifnull(F.try_divide("pairs", total))
 
-    cells = F.expr(f"array({', '.join(cell(label, pred) for label in CODES for pred in CODES)})")
-    return counts.groupBy(*keys, "aspect").agg(cells.alias("cells")).select(*keys, "aspect", F.inline_outer("cells"))
+    return cells.withColumns({"share_of_label": share_of("label"), "share_of_pred": share_of("pred")})
 
 
 def confidence_calibration(pairs: DataFrame, keys: Sequence[str] = (), bands: int = 10) -> DataFrame:

@@ -159,7 +159,7 @@ def deployment_decisions(labelled: DataFrame, versions: DataFrame, store: ModelS
     def gain(measure: str) -> Column:
         return F.when(use_champion, F.col(measure) - averages.where(is_champion).select(F.max(measure)).scalar())
 
-    has_champion = use_champion & F.lit(champion is not None)
+    has_champion, loads = use_champion & F.lit(champion is not None), F.col("model_path").isin(list(models))
     return (
         versions.select("version", "model_path")
         .join(F.broadcast(averages), "model_path", "left")
@@ -167,6 +167,6 @@ def deployment_decisions(labelled: DataFrame, versions: DataFrame, store: ModelS
         .withColumn("auto_deploy", F.explode(F.lit([True, False])))
         .withColumns({"accuracy_gain": gain("avg_accuracy"), "f1_gain": gain("avg_f1_score")})
         .withColumn("is_better", is_better())
-        .withColumn("action", deployment_action(has_champion, F.col("model_path").isin(list(models)), F.col("auto_deploy")))
+        .withColumn("action", deployment_action(has_champion, loads, F.col("auto_deploy")))
         .drop("model_path", "avg_accuracy", "avg_f1_score")
     )

@@ -34,8 +34,9 @@ def wide_counters(counters: Sequence[str], prefix: str = "pred") -> list[Column]
 
 def counters_by_aspect(wide: DataFrame, counters: Sequence[str]) -> DataFrame:
     """Turn each row of ``wide_counters`` into eight, keeping all other columns."""
-    kept = wide.drop(*(f"{aspect}_{counter}" for aspect in ASPECTS for counter in counters)).columns
-    return wide.select(*kept, per_aspect(**{counter: f"{{aspect}}_{counter}" for counter in counters}))
+    names = {counter: [f"{aspect}_{counter}" for aspect in ASPECTS] for counter in counters}
+    kept = [column for column in wide.columns if column not in set().union(*names.values())]
+    return wide.select(*kept, per_aspect(**names))
 
 
 def tally(

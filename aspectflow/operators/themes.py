@@ -1,96 +1,139 @@
 """Themes among each aspect's complaints, found by spherical k-means (Dhillon and Modha, 2001).
 
 A review talks about several aspects, so a complaint is described only by the terms, tokens and word pairs, that are
-typical of complaints about its aspect. All aspects are clustered in the same passes. Every table that is broadcast
-here has at most ``terms_per_aspect`` entries per aspect and theme.
+typical of complaints about its aspect. All aspects are clustered in the same passes, and complaints never move:
+a pass exchanges one number per aspect, theme and term.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import cached, materialize
-from aspectflow.functions.codes import per_aspect
+from aspectflow.cluster import cached, literal_table, materialize, sum_partitions
 from aspectflow.functions.lexicon import VIETNAMESE, Lexicon
 from aspectflow.functions.text import tokens, word_pairs
-from aspectflow.models.features import explode_tokens
+from aspectflow.models.features import FIRST_TOKEN_ID, UNKNOWN_ID, IdBatch, explode_tokens, look_up_ids
 from aspectflow.operators.tallies import tally, top_per_group
-from aspectflow.schema import NEGATIVE, PRED_COLUMNS
+from aspectflow.schema import ASPECTS, NEGATIVE, PRED_COLUMNS
 
 NO_THEME = 0
 
 # A term is typical if, even with this many ordinary reviews added to its own, complaints are this much more frequent.
 _DAMPING, _MIN_LIFT = 10, 2.0
 
+# A token is not listed beside a pair that holds it and has this share of its weight in the theme.
+_COMPOUND_SHARE = 0.6
+
 
 def _typical_terms(reviews: DataFrame, terms_per_aspect: int) -> DataFrame:
     """Each aspect's typical terms, by ``position`` from the strongest evidence; ``weight`` is the log of the lift."""
     rates = tally(reviews, [], ["negative"]).where("negative > 0").selectExpr("aspect", "negative / reviews AS rate")
-    counts = tally(explode_tokens(reviews, "terms", PRED_COLUMNS), ["token"], ["negative"]).where("negative > 1")
+    counts = tally(explode_tokens(reviews, "features", PRED_COLUMNS), ["token"], ["negative"]).where("negative > 1")
     lift = (F.col("negative") / F.col("rate") + _DAMPING) / (F.col("reviews") + _DAMPING)
+    # The rates have one row per aspect.
     typical = counts.join(F.broadcast(rates), "aspect").where(lift >= _MIN_LIFT).withColumn("weight", F.ln(lift))
     evidence = [F.expr("negative * weight * weight").desc(), F.asc("token")]
-    return top_per_group(typical, ["aspect"], evidence, terms_per_aspect).select("aspect", "token", "position", "weight")
-
-
-def _profiles(reviews: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each distinct ``profile``, a complaint's typical terms with their weights, and the ``reviews`` that have it."""
-    complaining = reviews.where(F.array_contains(F.array(*PRED_COLUMNS), NEGATIVE))
-    complaints = complaining.select("id", "terms", per_aspect(code="pred_{aspect}")).where(F.col("code") == NEGATIVE)
-    entry = F.when(F.col("position").isNotNull(), F.struct("position", "weight"))
-    return (
-        complaints.select("id", "aspect", F.explode_outer("terms").alias("token"))
-        .join(F.broadcast(terms), ["aspect", "token"], "left")
-        .groupBy("id", "aspect")
-        .agg(F.sort_array(F.collect_list(entry)).alias("profile"))
-        .groupBy("aspect", "profile")
-        .agg(F.count("*").alias("reviews"))
-    )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _term_mass(assigned: DataFrame) -> DataFrame:
-    """Per theme and term, the sum of the unit-length profiles, and the ``reviews`` whose first term it is."""
-    length = F.sqrt(_total(F.transform("profile", lambda term: term.weight * term.weight)))
-    entries = assigned.withColumn("length", length).select(
-        "aspect", "theme", "reviews", "length", F.posexplode_outer("profile").alias("index", "term")
-    )
-    return entries.groupBy("aspect", "theme", F.col("term.position").alias("position")).agg(
-        F.expr("sum(reviews * term.weight / length) AS mass"), F.expr("sum(if(index > 0, 0, reviews)) AS reviews")
-    )
-
-
-def _centres(assigned: DataFrame, themes: int) -> DataFrame:
-    """One row per aspect with the ``centres`` of its largest themes, each a unit-length map from term to weight."""
-    by_theme = (
-        _term_mass(assigned.where(F.col("theme") != NO_THEME))
-        .groupBy("aspect", "theme")
-        .agg(
-            F.expr("sum(reviews) AS reviews"),
-            F.expr("sqrt(sum(mass * mass)) AS length"),
-            F.expr("collect_list(struct(position, mass)) AS entries"),
-        )
-    )
-    largest = F.expr(f"slice(sort_array(collect_list(struct(-reviews, theme, length, entries))), 1, {themes:d})")
-
-    def unit_map(theme: Column) -> Column:
-        return F.transform_values(F.map_from_entries(theme.entries), lambda _, mass: mass / theme.length)
-
-    return by_theme.groupBy("aspect").agg(F.transform(largest, unit_map).alias("centres"))
-
-
-def _assign(profiles: DataFrame, centres: DataFrame) -> DataFrame:
-    """Give each profile the ``theme`` of the most similar centre, or none if it shares no term with any."""
-
-    def similarity(centre: Column) -> Column:
-        return _total(F.transform("profile", lambda term: term.weight * F.coalesce(centre[term.position], F.lit(0.0))))
-
-    best = F.array_max("similarities")
-    theme = F.when(best > 0, F.array_position("similarities", best).cast("int")).otherwise(NO_THEME)
-    compared = profiles.join(F.broadcast(centres), "aspect", "left").withColumn("similarities", F.transform("centres", similarity))
-    return compared.select(*profiles.columns, theme.alias("theme"))
+    return top_per_group(typical, ["aspect"], evidence, terms_per_aspect)
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+class _TermSpace:
+    """Each aspect's typical terms as the axes of a vector space. Axis 0 stands for all other terms and weighs 0."""
+
+    def __init__(self, terms: Sequence[Row]):
+        ids = {token: number for number, token in enumerate(sorted({term.token for term in terms}), FIRST_TOKEN_ID)}
+        self.vocab = pa.array([None] * FIRST_TOKEN_ID + list(ids), pa.string())
+        self.width = max((term.position for term in terms), default=0) + 1
+        self._axes = np.zeros((len(ASPECTS), len(self.vocab)), int)
+        self._weights = np.zeros((len(ASPECTS), self.width))
+        self._names = np.full(self._weights.shape, "", object)
+        for term in terms:
+            aspect = ASPECTS.index(term.aspect)
+            self._axes[aspect, ids[term.token]] = term.position
+            self._weights[aspect, term.position], self._names[aspect, term.position] = term.weight, term.token
+
+    def vectors(self, aspects: pa.Array, ids: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per aspect, the places of its complaints in a batch and their unit-length vectors."""
+        for aspect in range(len(ASPECTS)):
+            places = np.flatnonzero(aspects.to_numpy() == aspect)
+            batch = IdBatch.from_arrow(ids.take(places))
+            axes = self._axes[aspect, batch.ids]
+            vectors = np.zeros((len(batch), self.width))
+            vectors[batch.owners(), axes] = self._weights[aspect, axes]
+            yield aspect, places, _unit_length(vectors)
+
+    def describe(self, aspect: int, centre: np.ndarray) -> list[str]:
+        """The terms of a centre, heaviest first."""
+        weights = {name: weight for name, weight in zip(self._names[aspect], centre) if weight > 0}
+        parts = [(part, weight) for name, weight in weights.items() if " " in name for part in name.split()]
+        covered = {part for part, weight in parts if weight >= _COMPOUND_SHARE * weights.get(part, 0)}
+        return sorted(weights.keys() - covered, key=lambda name: (-round(weights[name], 9), name))
+
+
+def _term_products(space: _TermSpace, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    products = np.zeros((len(ASPECTS), space.width, space.width))
+    for batch in batches:
+        for aspect, _, vectors in space.vectors(*batch.columns):
+            products[aspect] += vectors.T @ vectors
+    return products
+
+
+def _first_centres(products: np.ndarray, themes: int) -> np.ndarray:
+    """Start each theme from the term that the earlier themes explain least, and the terms that occur beside it.
+
+    The centre of ``NO_THEME`` stays zero, so it is nearest only to complaints that share no term with any other.
+    """
+    centres = np.zeros((themes + 1, len(products)))
+    for theme in range(1, themes + 1):
+        term = products.diagonal().argmax()
+        if products[term, term] > 1e-6:
+            centres[theme] = products[term].round(9).clip(0)
+            products = products - np.outer(products[term], products[term]) / products[term, term]
+    return _unit_length(centres)
+
+
+def _theme_sums(state: tuple[_TermSpace, np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    space, centres = state
+    sums = np.zeros_like(centres)
+    for batch in batches:
+        for aspect, _, vectors in space.vectors(*batch.columns):
+            nearest = (vectors @ centres[aspect].T).argmax(axis=1)
+            sums[aspect] += np.eye(centres.shape[1])[nearest].T @ vectors
+    sums[:, NO_THEME] = 0
+    return sums
+
+
+def _fit_centres(complaints: DataFrame, space: _TermSpace, themes: int, iterations: int) -> np.ndarray:
+    """Unit-length centres by aspect, theme and axis."""
+    rows, partitions = complaints.select("aspect_no", "ids"), complaints.rdd.getNumPartitions()
+    products = sum_partitions(rows, partitions, _term_products, space).reshape(-1, space.width, space.width)
+    centres = np.array([_first_centres(of_aspect, themes) for of_aspect in products])
+    for _ in range(iterations):
+        centres = _unit_length(sum_partitions(rows, partitions, _theme_sums, (space, centres)).reshape(centres.shape))
+    return centres
+
+
+def _theme_sizes(complaints: DataFrame, space: _TermSpace, centres: np.ndarray) -> DataFrame:
+    """Per aspect and theme, its ``reviews`` and as ``example`` the shortest of those nearest to its centre."""
+
+    @F.arrow_udf("struct<theme: int, distance: double>")
+    def nearest_centre(aspects: pa.Array, ids: pa.Array) -> pa.Array:
+        similarities = np.zeros((len(aspects), centres.shape[1]))
+        for aspect, places, vectors in space.vectors(aspects, ids):
+            similarities[places] = vectors @ centres[aspect].T
+        nearest = [similarities.argmax(axis=1).astype(np.int32), 1 - similarities.max(axis=1).round(2)]
+        return pa.StructArray.from_arrays(nearest, ["theme", "distance"])
+
+    example = F.min(F.struct("nearest.distance", F.length("review"), "review")).review
+    assigned = complaints.withColumn("nearest", nearest_centre("aspect_no", "ids"))
+    return assigned.groupBy("aspect_no", "nearest.theme").agg(F.count("*").alias("reviews"), example.alias("example"))
 
 
 def discover_complaint_themes(
@@ -98,37 +141,38 @@ def discover_complaint_themes(
     themes: int = 8,
     iterations: int = 4,
     terms_per_aspect: int = 200,
-    words_per_theme: int = 6,
+    words_per_theme: int = 5,
     lexicon: Lexicon = VIETNAMESE,
 ) -> DataFrame:
-    """Up to ``themes`` themes per aspect, numbered from the largest, with their size and ``typical_words``.
+    """Up to ``themes`` themes per aspect, numbered from the largest, with size, ``typical_words`` and an example.
 
     Theme 0 holds the complaints that fit no theme, so an aspect's ``reviews`` add up to all of its complaints.
-    The first centres are the largest groups of complaints with the same strongest term; nothing is random.
+    Nothing is random.
     """
     reviews = results.withColumn("tokens", tokens("review", lexicon))
-    reviews = reviews.withColumn("terms", F.array_distinct(F.concat("tokens", word_pairs("tokens"))))
-    terms = materialize(_typical_terms(reviews, terms_per_aspect))
-    with cached(_profiles(reviews, terms)) as profiles:
-        assigned = profiles.withColumn("theme", F.coalesce(F.get("profile", 0).position, F.lit(NO_THEME)))
-        for _ in range(iterations):
-            assigned = _assign(profiles, materialize(_centres(assigned, themes)))
-        heaviest_first = F.expr("array_compact(sort_array(collect_list(struct(-float(mass), token))).token)")
-        described = (
-            _term_mass(assigned)
-            .join(F.broadcast(terms), ["aspect", "position"], "left")
-            .groupBy("aspect", "theme")
-            .agg(F.sum("reviews").alias("reviews"), F.slice(heaviest_first, 1, words_per_theme).alias("typical_words"))
-        )
-        in_aspect = Window.partitionBy("aspect")
-        has_theme = F.col("theme") != NO_THEME
-        number = F.row_number().over(in_aspect.orderBy(has_theme.desc(), F.desc("reviews"), "theme"))
-        return materialize(
-            described.select(
-                "aspect",
-                F.when(has_theme, number).otherwise(NO_THEME).alias("theme"),
-                "reviews",
-                (F.col("reviews") / F.sum("reviews").over(in_aspect)).alias("share"),
-                "typical_words",
-            )
-        )
+    reviews = reviews.withColumn("features", F.array_distinct(F.concat("tokens", word_pairs("tokens"))))
+    space = _TermSpace(_typical_terms(reviews, terms_per_aspect).collect())
+
+    codes = F.array(*PRED_COLUMNS)
+    opinions = look_up_ids(reviews.where(F.array_contains(codes, NEGATIVE)), space.vocab).select(
+        "review", F.array_remove("ids", UNKNOWN_ID).alias("ids"), F.posexplode(codes).alias("aspect_no", "code")
+    )
+    with cached(opinions.where(F.col("code") == NEGATIVE)) as complaints:
+        centres = _fit_centres(complaints, space, themes, iterations)
+        sizes = materialize(_theme_sizes(complaints, space, centres))
+
+    words = [
+        (number, ASPECTS[number], theme, space.describe(number, centres[number, theme])[:words_per_theme])
+        for number, theme in np.ndindex(centres.shape[:2])
+    ]
+    layout = "aspect_no int, aspect string, theme int, typical_words array<string>"
+    in_aspect, has_theme = Window.partitionBy("aspect"), F.col("theme") != NO_THEME
+    by_size = F.row_number().over(in_aspect.orderBy(has_theme.desc(), F.desc("reviews"), "theme"))
+    return sizes.join(literal_table(results.sparkSession, words, layout), ["aspect_no", "theme"]).select(
+        "aspect",
+        F.when(has_theme, by_size).otherwise(NO_THEME).alias("theme"),
+        "reviews",
+        (F.col("reviews") / F.sum("reviews").over(in_aspect)).alias("share"),
+        "typical_words",
+        "example",
+    )

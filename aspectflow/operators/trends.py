@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.functions.clock import as_utc, day_of, floor_hour, hour_number, hour_text, time_literal, utc_now
-from aspectflow.functions.codes import per_aspect
 from aspectflow.operators.dashboard import lookback
 from aspectflow.operators.tallies import CODE_COUNTERS, COUNTERS, OPINIONS, tally, wide_counters
 from aspectflow.schema import ASPECTS
@@ -78,7 +77,8 @@ def rolling_net_sentiment(
     series = results.sparkSession.range(hours).select(
         (time_literal(last - timedelta(hours=hours - 1)) + F.col("id") * one_hour).alias("hour_end"),
         F.lit(True).alias("is_reported"),
-        per_aspect(**dict.fromkeys(counters, "0L")),
+        F.explode(F.lit(list(ASPECTS))).alias("aspect"),
+        *(F.lit(0).alias(counter) for counter in counters),
     )
     trailing = Window.partitionBy("aspect").orderBy(hour_number("hour_end")).rangeBetween(1 - window_hours, 0)
     return (

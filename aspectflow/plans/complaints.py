@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectflow.operators import complaints, themes
+from aspectflow.operators import complaints, opinion_sets, themes
 from aspectflow.sources.tables import read_table, read_texts
 
 
@@ -18,7 +18,7 @@ def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_opinion_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which opinions occur together, and how much more often than by chance."""
-    return complaints.frequent_opinion_sets(read_table(spark, data_dir, "scored_reviews"))
+    return opinion_sets.frequent_opinion_sets(read_table(spark, data_dir, "scored_reviews"))
 
 
 def discover_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:

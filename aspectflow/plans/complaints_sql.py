@@ -25,7 +25,8 @@ counts AS (
     SELECT aspect, phrase, count(*) AS reviews, {sql.count_where("code = 0")} AS negative,
            negative / (reviews + 20) AS typicality
     FROM (SELECT phrase, {sql.by_aspect(code="pred_{a}")} FROM phrases) GROUP BY aspect, phrase HAVING negative >= 2)
-SELECT aspect, (row_number() OVER (PARTITION BY aspect ORDER BY typicality DESC, negative DESC, phrase))::INT AS position,
+SELECT aspect,
+       (row_number() OVER (PARTITION BY aspect ORDER BY typicality DESC, negative DESC, phrase))::INT AS position,
        phrase, reviews, negative, typicality
 FROM counts QUALIFY position <= 20
 """

@@ -35,13 +35,13 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn logged probabilities into the eight code columns of the result table."""
-    return logged.decode_outputs(read_table(spark, data_dir, "model_outputs")).distinct()
+    return logged.decode_outputs(read_table(spark, data_dir, "model_outputs"))
 
 
 def align_labels_and_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each logged prediction with the true label, per review and aspect."""
     pairs = logged.align_labels(*_outputs_and_labels(spark, data_dir))
-    return pairs.drop(*logged.PROBABILITY_COLUMNS).withColumn("is_correct", pairs.pred == pairs.label)
+    return pairs.drop("review", "probabilities").withColumn("is_correct", pairs.pred == pairs.label)
 
 
 def aspect_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,11 +35,12 @@ def load_labelled_csv(spark: SparkSession, data_dir: str, output: str | None = N
 
 def audit_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show class balance and unusable labels per aspect in the training and the test set."""
-    train, test = (
-        evaluation.audit_labels(read_table(spark, data_dir, f"{name}_reviews")).select(F.lit(name).alias("dataset"), "*")
-        for name in annotations.DATASETS
-    )
-    return train.union(test)
+
+    def audit(dataset: str) -> DataFrame:
+        counts = evaluation.audit_labels(read_table(spark, data_dir, f"{dataset}_reviews"))
+        return counts.select(F.lit(dataset).alias("dataset"), "*")
+
+    return audit("train").union(audit("test"))
 
 
 def publish_review_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,13 +3,15 @@
 from aspectflow.plans.sql_fragments import MESSAGES, by_aspect, count_where
 
 AUDIT_LABELS = f"""
-SELECT dataset, aspect, count(*) AS reviews, {count_where("label = -1")} AS not_mentioned,
+SELECT dataset, aspect, count(review_id) AS reviews, {count_where("label = -1")} AS not_mentioned,
        {count_where("label = 0")} AS negative, {count_where("label = 1")} AS positive,
-       {count_where("label = 2")} AS neutral, {count_where("label IS NULL")} AS missing,
+       {count_where("label = 2")} AS neutral, count(review_id) - count(label) AS missing,
        {count_where("label NOT BETWEEN -1 AND 2")} AS invalid,
        greatest(not_mentioned, negative, positive, neutral) / nullif(reviews - missing - invalid, 0) AS majority_share
-FROM (SELECT dataset, {by_aspect(label="label_{a}")}
-      FROM (SELECT 'train' AS dataset, * FROM train_reviews UNION ALL SELECT 'test', * FROM test_reviews))
+FROM (SELECT dataset, review_id, {by_aspect(label="label_{a}")}
+      FROM (VALUES ('train'), ('test')) datasets(dataset)
+      LEFT JOIN (SELECT 'train' AS dataset, * FROM train_reviews UNION ALL SELECT 'test', * FROM test_reviews)
+      USING (dataset))
 GROUP BY dataset, aspect
 """
 

@@ -42,16 +42,16 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per day how much text the production model cannot see."""
     champion = production_version(read_table(spark, data_dir, "model_versions")).first()
-    vocabulary = ModelStore.from_tables(spark, data_dir).vocabulary(champion and champion.model_path)
-    results = read_texts(spark, data_dir, "scored_reviews").where(F.lit(vocabulary.exists))
-    return corpus.vocabulary_coverage(results, vocabulary.text, vocabulary.table)
+    encoder = ModelStore.from_tables(spark, data_dir).encoder(champion and champion.model_path)
+    results = read_texts(spark, data_dir, "scored_reviews").where(F.lit(encoder.exists))
+    return corpus.vocabulary_coverage(results, encoder.text, encoder.vocabulary)
 
 
 def approx_frequent_unknown_tokens(spark: SparkSession, data_dir: str, model_path: str = SERVED_MODEL) -> DataFrame:
     """Find the commonest tokens in traffic that the served vocabulary lacks."""
-    vocabulary = ModelStore.from_tables(spark, data_dir).vocabulary(model_path)
-    results = read_texts(spark, data_dir, "scored_reviews").where(F.lit(vocabulary.exists))
-    return corpus.frequent_unknown_tokens(results, vocabulary.text, vocabulary.table)
+    encoder = ModelStore.from_tables(spark, data_dir).encoder(model_path)
+    results = read_texts(spark, data_dir, "scored_reviews").where(F.lit(encoder.exists))
+    return corpus.frequent_unknown_tokens(results, encoder.text, encoder.vocabulary)
 
 
 def approx_distinct_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ _PRODUCTION_PATH = f"SELECT model_path FROM ({sql.PRODUCTION})"
 RECONCILE_TOPIC_AND_RESULTS = f"""
 SELECT review, count(*) AS published, coalesce(any_value(kept), 0) AS stored_rows, published - stored_rows AS missing,
        min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at
-FROM ({sql.TOPIC_REVIEWS}) LEFT JOIN (SELECT review, count(*) AS kept FROM scored_reviews GROUP BY review) USING (review)
+FROM ({sql.TOPIC_REVIEWS})
+LEFT JOIN (SELECT review, count(*) AS kept FROM scored_reviews GROUP BY review) USING (review)
 GROUP BY review HAVING missing > 0
 """
 
@@ -34,7 +35,8 @@ WITH suspects AS (
         SELECT processed_at FROM ({sql.DATED_CODES})
         GROUP BY processed_at HAVING count(DISTINCT id) >= 5 AND count(*) = {sql.count_where("code = -1")})),
 opinions AS (
-    SELECT text, bool_or(pred != -1) AS has_opinion FROM ({sql.linear_codes("suspects", _PRODUCTION_PATH)}) GROUP BY text)
+    SELECT text, bool_or(pred != -1) AS has_opinion
+    FROM ({sql.linear_codes("suspects", _PRODUCTION_PATH)}) GROUP BY text)
 SELECT processed_at, count(*) AS reviews, min(id) AS min_id, max(id) AS max_id,
        sum(has_opinion::INT)::BIGINT AS recoverable
 FROM suspects LEFT JOIN opinions ON text = review GROUP BY processed_at

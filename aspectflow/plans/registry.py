@@ -15,7 +15,7 @@ from aspectflow.operators import logged, metrics
 from aspectflow.operators import registry as versions
 from aspectflow.plans.defaults import CHALLENGER, REPORT_TIME
 from aspectflow.schema import METRIC_COLUMNS
-from aspectflow.sources.registry import Registry, RegistryError
+from aspectflow.sources.registry import FolderRegistry, Registry, RegistryError
 from aspectflow.sources.tables import read_table, read_texts
 
 logger = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ PROMOTION_REQUESTS = (
 
 
 def _registry_copy(spark: SparkSession, data_dir: str, output: str) -> Registry:
-    registry = Registry(spark, f"{output}/registry")
+    registry = FolderRegistry(spark, f"{output}/registry")
     if not registry.exists():
         registry.create(read_table(spark, data_dir, "model_versions"))
     return registry
@@ -37,7 +37,8 @@ def _registry_copy(spark: SparkSession, data_dir: str, output: str) -> Registry:
 
 def resolve_registry_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the newest candidate and the production model, and tell whether each can be loaded."""
-    return versions.resolve_roles(read_table(spark, data_dir, "model_versions"), ModelStore.from_tables(spark, data_dir))
+    store = ModelStore.from_tables(spark, data_dir)
+    return versions.resolve_roles(read_table(spark, data_dir, "model_versions"), store)
 
 
 def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def register_model_version(
     """Register the logged challenger with its test metrics. Every attempt after the first is refused and logged."""
     registry = _registry_copy(spark, data_dir, output or new_work_folder(spark, "register"))
     outputs = read_table(spark, data_dir, "model_outputs").where(F.col("model_name") == CHALLENGER)
-    summary = metrics.metric_row(metrics.aspect_scores(logged.align_codes(outputs, read_table(spark, data_dir, "test_reviews"))))
+    pairs = logged.align_codes(outputs, read_table(spark, data_dir, "test_reviews"))
+    summary = metrics.metric_row(metrics.aspect_scores(pairs))
     entry = materialize(versions.registry_entry(summary, versions.candidate_path(CANDIDATE_DIR, as_of), as_of))
     for _ in range(attempts):
         try:
@@ -103,7 +105,8 @@ def train_and_register_model(
     """Train the eight classifiers, measure them on the holdout, save them and return their new registry entry."""
     output = output or new_work_folder(spark, "train")
     registry = _registry_copy(spark, data_dir, output)
-    version = train_and_register(read_texts(spark, data_dir, "train_reviews"), registry, f"{output}/{CANDIDATE_DIR}", as_of)
+    labelled = read_table(spark, data_dir, "train_reviews")
+    version = train_and_register(labelled, registry, f"{output}/{CANDIDATE_DIR}", as_of)
     entry = versions.with_run_figures(registry.entry(version))
     return entry.select("version", "model_path", *versions.RUN_FIGURES, *METRIC_COLUMNS, "is_production", "created_at")
 

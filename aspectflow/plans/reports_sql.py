@@ -8,7 +8,8 @@ def _within(hours: int | str) -> str:
 
 
 def _totals(condition: str) -> str:
-    kinds = {"total": "true", "positive": "pred_general = 1", "negative": "pred_general = 0", "neutral": "pred_general = 2"}
+    codes = {"positive": 1, "negative": 0, "neutral": 2}
+    kinds = {"total": "true", **{kind: f"pred_general = {code}" for kind, code in codes.items()}}
     return ", ".join(
         f"(SELECT count(*) FROM scored_reviews WHERE {condition} AND {matches}) AS {kind}_reviews"
         for kind, matches in kinds.items()

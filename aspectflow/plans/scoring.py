@@ -9,11 +9,10 @@ from aspectflow.cluster import new_work_folder
 from aspectflow.models.scoring import aspect_probabilities, score_reviews
 from aspectflow.models.store import ModelStore
 from aspectflow.operators import dashboard, estimates, evaluation
-from aspectflow.operators.logged import PROBABILITY_COLUMNS
 from aspectflow.operators.messages import topic_reviews
 from aspectflow.operators.registry import latest_candidate, production_model, production_version
 from aspectflow.plans.defaults import NETWORK, REPORT_TIME, STALE_NETWORK
-from aspectflow.schema import PRED_COLUMNS
+from aspectflow.schema import PRED_COLUMNS, PROBABILITY_COLUMNS
 from aspectflow.sources.tables import read_table, read_texts, write_table
 
 

@@ -14,7 +14,8 @@ def each(template: str, separator: str = ", ") -> str:
 
 def by_aspect(**columns: str) -> str:
     """Select-list entries that turn a row into one per ``aspect``; the values are templates for ``each``."""
-    return ", ".join(f"unnest([{each(template)}]) AS {name}" for name, template in {"aspect": "'{a}'", **columns}.items())
+    templates = {"aspect": "'{a}'", **columns}
+    return ", ".join(f"unnest([{each(template)}]) AS {name}" for name, template in templates.items())
 
 
 def count_where(condition: str) -> str:
@@ -93,7 +94,8 @@ def linear_codes(reviews: str, model_paths: str) -> str:
     """``model_path, text, aspect, pred`` for the distinct texts of a table under the linear models that load."""
     sums = ", ".join(f"coalesce(sum(w_{name}), 0)" for name in ("none", "negative", "positive", "neutral"))
     return f"""
-    WITH texts AS (SELECT text, {tokens("text")} AS tokens FROM (SELECT DISTINCT coalesce(review, '') AS text FROM {reviews})),
+    WITH texts AS (SELECT text, {tokens("text")} AS tokens
+                   FROM (SELECT DISTINCT coalesce(review, '') AS text FROM {reviews})),
     models AS (SELECT model_path, max_length FROM model_artifacts
                WHERE network_file IS NULL AND model_path IN ({LOADABLE}) AND model_path IN ({model_paths})),
     features AS (SELECT model.model_path, text, unnest(list_append(tokens[1:model.max_length], NULL)) AS token
@@ -101,7 +103,8 @@ def linear_codes(reviews: str, model_paths: str) -> str:
     ids AS (SELECT model_path, text, if(token IS NULL, NULL, coalesce(token_id, 1)) AS token_index, {by_aspect()}
             FROM features LEFT JOIN ({SAVED_VOCABULARIES}) USING (model_path, token)),
     scored AS (SELECT model_path, text, aspect, [{sums}] AS scores
-               FROM ids LEFT JOIN model_weights USING (model_path, aspect, token_index) GROUP BY model_path, text, aspect)
+               FROM ids LEFT JOIN model_weights USING (model_path, aspect, token_index)
+               GROUP BY model_path, text, aspect)
     SELECT model_path, text, aspect, (list_position(scores, list_max(scores)) - 2)::INT AS pred FROM scored
     """
 
@@ -133,8 +136,8 @@ def aspect_scores(pairs: str, key: str) -> str:
     SELECT {key}, aspect, sum(support)::BIGINT AS pairs, sum(hits)::BIGINT AS correct,
            sum(hits) / sum(support) AS accuracy,
            sum(if(support = 0, 0, support * 2 * hits / (support + predicted)) ORDER BY code) / sum(support) AS f1_score
-    FROM (SELECT {key}, aspect, code, {count_where("label = code")} AS support, {count_where("pred = code")} AS predicted,
-                 {count_where("label = code AND pred = code")} AS hits
+    FROM (SELECT {key}, aspect, code, {count_where("label = code")} AS support,
+                 {count_where("pred = code")} AS predicted, {count_where("label = code AND pred = code")} AS hits
           FROM (SELECT *, unnest([-1, 0, 1, 2]) AS code FROM ({pairs})) GROUP BY ALL)
     GROUP BY ALL
     """

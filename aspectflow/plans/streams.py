@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aspectflow.cluster import new_work_folder
 from aspectflow.models.store import ModelStore
+from aspectflow.operators.dashboard import distribution_from_minute_counts
 from aspectflow.plans.defaults import NETWORK, SERVED_MODEL
 from aspectflow.schema import POSITION, RESULTS
+from aspectflow.sources.keyed import KeyedFolder
 from aspectflow.sources.snapshots import SnapshotTable
-from aspectflow.sources.tables import stream_table
+from aspectflow.sources.tables import stream_parquet, stream_table
 from aspectflow.streaming import accuracy, reports, scoring, topic
 from aspectflow.streaming.runtime import StreamRun
 
@@ -18,16 +20,34 @@ def _drain_into(spark: SparkSession, output: str | None, name: str) -> tuple[str
     return f"{folder}/{name}", StreamRun(f"{folder}/checkpoint", drain=True)
 
 
-def score_review_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
-) -> DataFrame:
-    """Rate every review on the topic with the served network, keeping bad messages in a reject table."""
+def _score_topic(
+    spark: SparkSession, data_dir: str, output: str | None, max_files: int | None, model_path: str
+) -> KeyedFolder:
     path, run = _drain_into(spark, output, "results")
     results, rejects = scoring.scored_message_folder(spark, path), scoring.reject_folder(spark, f"{path}-rejected")
-    models = scoring.fixed_model(ModelStore.from_tables(spark, data_dir), NETWORK)
+    models = scoring.fixed_model(ModelStore.from_tables(spark, data_dir), model_path)
     deliveries = stream_table(spark, data_dir, "review_messages", max_files)
     scoring.Scorer(models, results, rejects).start(deliveries, run).awaitTermination()
-    return results.read().select(*POSITION, *RESULTS.names)
+    return results
+
+
+def score_review_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Rate every review on the topic with the served network, keeping bad messages in a reject table."""
+    return _score_topic(spark, data_dir, output, max_files, NETWORK).read().select(*POSITION, *RESULTS.names)
+
+
+def stream_topic_to_dashboard(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Run the whole live path: score the topic, count its results by minute, and sum the last 24 hours of counts."""
+    output = output or new_work_folder(spark, "live-path")
+    results = _score_topic(spark, data_dir, f"{output}/scoring", max_files, SERVED_MODEL)
+    path, run = _drain_into(spark, f"{output}/counting", "minute-counts")
+    counts = SnapshotTable(spark, path)
+    reports.maintain_dashboard_counts(stream_parquet(spark, results.path, RESULTS), counts, run).awaitTermination()
+    return distribution_from_minute_counts(counts.read_or_empty(reports.MINUTE_COUNTS))
 
 
 def stream_event_time_sentiment(

@@ -3,11 +3,19 @@
 from aspectflow.plans import sql_fragments as sql
 from aspectflow.plans.defaults import SERVED_MODEL
 
+_SERVED_CODES = f"""
+WITH reviews AS ({sql.TOPIC_REVIEWS})
+SELECT sent_at, aspect, pred AS code
+FROM reviews JOIN ({sql.linear_codes("reviews", f"'{SERVED_MODEL}'")}) ON text = review
+"""
+
+STREAM_TOPIC_TO_DASHBOARD = f"""
+SELECT aspect, {sql.label_of("code")} AS sentiment_label, count(*) AS reviews FROM ({_SERVED_CODES}) GROUP BY ALL
+"""
+
 STREAM_EVENT_TIME_SENTIMENT = f"""
-WITH reviews AS ({sql.TOPIC_REVIEWS}),
-codes AS (SELECT text, aspect, pred AS code FROM ({sql.linear_codes("reviews", f"'{SERVED_MODEL}'")}))
 SELECT date_trunc('hour', sent_at) AS hour_start, aspect, count(*) AS reviews, {sql.OPINION_COUNTS}
-FROM reviews JOIN codes ON text = review GROUP BY 1, 2
+FROM ({_SERVED_CODES}) GROUP BY 1, 2
 """
 
 STREAM_TOPIC_HEALTH = f"""
@@ -32,7 +40,8 @@ FROM (SELECT *, unnest([0, 5, 10]) AS back FROM scored_reviews WHERE processed_a
 """
 
 STREAM_LATEST_COMPLAINTS = f"""
-SELECT aspect, (row_number() OVER (PARTITION BY aspect ORDER BY processed_at DESC NULLS LAST, id DESC))::INT AS position,
+SELECT aspect,
+       (row_number() OVER (PARTITION BY aspect ORDER BY processed_at DESC NULLS LAST, id DESC))::INT AS position,
        id, review, processed_at
 FROM ({sql.STORED_CODES}) WHERE code = 0 QUALIFY position <= 20
 """

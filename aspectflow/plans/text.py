@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from aspectflow.cluster import new_work_folder
 from aspectflow.functions.lexicon import Lexicon
-from aspectflow.functions.splits import TRAIN
 from aspectflow.jobs.training import export_training_set
 from aspectflow.models import features
 from aspectflow.models.store import ModelStore
@@ -39,6 +38,11 @@ def normalize_with_custom_lexicon(spark: SparkSession, data_dir: str, lexicon: L
     return corpus.normalize_texts(read_texts(spark, data_dir, "documents"), "doc_id", "text", lexicon)
 
 
+def trace_text_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every test review after each step of the normaliser, to explain what a model saw of it."""
+    return corpus.trace_text_steps(read_texts(spark, data_dir, "test_reviews"), "review_id")
+
+
 def lexicon_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each slang and stopword rule fires on the stored reviews."""
     return corpus.lexicon_rule_usage(read_texts(spark, data_dir, "scored_reviews"))
@@ -56,15 +60,15 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the vocabulary from the most frequent tokens of the training side."""
-    training = examples.holdout_split(read_texts(spark, data_dir, "train_reviews")).where(F.col("side") == TRAIN)
+    training = examples.training_side(read_texts(spark, data_dir, "train_reviews"))
     return features.fit_vocabulary(features.TextSettings().with_tokens(training))
 
 
 def encode_review_ids(spark: SparkSession, data_dir: str, model_path: str = NETWORK) -> DataFrame:
     """Encode the test reviews as the fixed-length id sequences that the served network takes."""
-    vocabulary = ModelStore.from_tables(spark, data_dir).vocabulary(model_path)
-    reviews = read_texts(spark, data_dir, "test_reviews").select("review_id", "review").where(F.lit(vocabulary.exists))
-    return corpus.encode_sequences(reviews, vocabulary.text, vocabulary.table).drop("review")
+    encoder = ModelStore.from_tables(spark, data_dir).encoder(model_path)
+    reviews = read_texts(spark, data_dir, "test_reviews").select("review_id", "review").where(F.lit(encoder.exists))
+    return corpus.encode_sequences(reviews, encoder.text, encoder.vocabulary).drop("review")
 
 
 def encode_label_targets(spark: SparkSession, data_dir: str) -> DataFrame:

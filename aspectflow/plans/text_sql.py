@@ -28,6 +28,15 @@ NORMALIZE_WITH_CUSTOM_LEXICON = f"""
 SELECT doc_id, {_NORMALIZED} FROM (SELECT doc_id, {sql.tokens("text", WESTERN_EUROPEAN)} AS tokens FROM documents)
 """
 
+TRACE_TEXT_STEPS = f"""
+SELECT review_id, lower(replace(coalesce(review, ''), 'İ', 'i' || chr(775))) AS folded,
+       regexp_replace(folded, '[^{VIETNAMESE.alphabet}]', ' ', 'g') AS letters,
+       trim(regexp_replace(letters, ' +', ' ', 'g')) AS cleaned,
+       array_to_string(list_transform(split(cleaned, ' '), lambda w: {sql.replace_slang("w")}), ' ') AS expanded,
+       coalesce(array_to_string({sql.tokens("review")}, ' '), '') AS normalized
+FROM test_reviews
+"""
+
 LEXICON_RULE_USAGE = f"""
 WITH used AS (SELECT id, unnest({sql.words("review")}) AS word FROM scored_reviews),
 firings AS (SELECT id, 'slang' AS kind, word FROM used

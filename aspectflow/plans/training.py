@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import new_work_folder
-from aspectflow.functions.splits import TRAIN
 from aspectflow.jobs.training import RECIPES, Recipe, fit_and_save, train_logistic, train_model, train_with_history
 from aspectflow.models.scoring import aspect_probabilities
 from aspectflow.models.store import load_model, read_saved_model, save_model
-from aspectflow.sources.tables import read_texts
-from aspectflow.training import naive_bayes
-from aspectflow.training.examples import holdout_split
+from aspectflow.sources.tables import read_table, read_texts
+from aspectflow.training import cross_validation, naive_bayes
+from aspectflow.training.examples import training_side
 
 
 def _save_naive_bayes(spark: SparkSession, data_dir: str, output: str | None) -> str:
     model_path = output or new_work_folder(spark, "naive-bayes")
-    training = holdout_split(read_texts(spark, data_dir, "train_reviews")).where(F.col("side") == TRAIN)
+    training = training_side(read_texts(spark, data_dir, "train_reviews"))
     save_model(spark, naive_bayes.fit_naive_bayes(training), model_path)
     return model_path
 
@@ -33,7 +32,7 @@ def score_naive_bayes(spark: SparkSession, data_dir: str, output: str | None = N
 
 def cross_validate_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each aspect's naive Bayes smoothing by five-fold cross-validation."""
-    return naive_bayes.cross_validate_smoothing(read_texts(spark, data_dir, "train_reviews"))
+    return cross_validation.cross_validate_smoothing(read_texts(spark, data_dir, "train_reviews"))
 
 
 def fit_logistic_heads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,18 +43,18 @@ def fit_logistic_heads(spark: SparkSession, data_dir: str, output: str | None =
 def predict_with_word_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train classifiers that also see word pairs, and so negation, and let the saved model rate the test reviews."""
     model_path = output or new_work_folder(spark, "word-pairs")
-    fit_and_save(read_texts(spark, data_dir, "train_reviews"), model_path, RECIPES["word_pairs"])
+    fit_and_save(read_table(spark, data_dir, "train_reviews"), model_path, RECIPES["word_pairs"])
     return aspect_probabilities(read_texts(spark, data_dir, "test_reviews"), load_model(spark, model_path))
 
 
 def train_by_epochs(spark: SparkSession, data_dir: str, output: str | None = None, epochs: int = 5) -> DataFrame:
     """Train the linear classifiers epoch by epoch, reporting loss and validation accuracy after each."""
     model_path = output or new_work_folder(spark, "epochs")
-    return train_with_history(read_texts(spark, data_dir, "train_reviews"), model_path, Recipe(epochs=epochs))
+    return train_with_history(read_table(spark, data_dir, "train_reviews"), model_path, Recipe(epochs=epochs))
 
 
 def train_shared_network(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train one network with shared layers and eight heads, save it as ONNX and report its holdout metrics."""
     model_path = output or new_work_folder(spark, "network")
-    summary = train_model(read_texts(spark, data_dir, "train_reviews"), model_path, RECIPES["network"])
+    summary = train_model(read_table(spark, data_dir, "train_reviews"), model_path, RECIPES["network"])
     return summary.select(F.lit(model_path).alias("model_path"), "*")

@@ -22,7 +22,8 @@ terms AS (
     SELECT review_id, aspect, code, log_likelihood AS term
     FROM (SELECT review_id, unnest({sql.tokens("review")}[1:100]) AS token FROM test_reviews) JOIN weights USING (token)
     UNION ALL
-    SELECT review_id, unnest((SELECT list(DISTINCT struct_pack(aspect, code, log_prior)) FROM weights), recursive := true)
+    SELECT review_id,
+           unnest((SELECT list(DISTINCT struct_pack(aspect, code, log_prior)) FROM weights), recursive := true)
     FROM test_reviews),
 scores AS (
     SELECT review_id, aspect, code, sum(term) - max(sum(term)) OVER (PARTITION BY review_id, aspect) AS behind
@@ -42,7 +43,8 @@ classes AS (
     FROM ({sql.valid_labels("fitting")}) GROUP BY held_out, aspect, label),
 counts AS (
     SELECT *, count(*) AS seen
-    FROM (SELECT held_out AS fold, aspect, label AS code, unnest(features) AS token FROM ({sql.valid_labels("fitting")}))
+    FROM (SELECT held_out AS fold, aspect, label AS code, unnest(features) AS token
+          FROM ({sql.valid_labels("fitting")}))
     GROUP BY ALL),
 cases AS (
     SELECT review_id, fold, aspect, label, unnest(['0.1', '0.3', '1', '3']) AS smoothing

@@ -1,11 +1,10 @@
-"""The result table in a relational database, over JDBC."""
+"""A relational database over JDBC, and the result table in it."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Self
 
-from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,37 +12,91 @@ from pyspark.sql import functions as F
 from aspectflow.schema import PRED_COLUMNS, RESULTS
 
 URL_SETTING = "spark.aspectflow.jdbc.url"
+RESULT_TABLE = "sentiment_analysis"
 
 # No task reads more ids than this, however they cluster.
 _IDS_PER_BLOCK = 2**24
 
+_APPEND_ATTEMPTS = 3
+
 # SQL states for "no such table" in PostgreSQL, Derby and the ODBC family.
 _UNKNOWN_TABLE_STATES = ("42P01", "42X05", "42S02")
 
 
 @dataclass(frozen=True)
-class ResultDatabase:
-    """An append skips the ids that are already stored. Failed reads and writes raise.
+class Database:
+    """Where a database is and how to talk to it. Failed reads and writes raise.
 
-    ``properties`` are JDBC connection properties such as ``user`` and ``password``. ``max_connections`` limits how
+    ``properties`` are JDBC properties such as ``user``, ``password`` and ``driver``. ``max_connections`` limits how
     many tasks talk to the database at once.
     """
 
     spark: SparkSession
     url: str
-    table: str = "sentiment_analysis"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self:
-        """Connect as the settings ``spark.aspectflow.jdbc.url`` and ``.table`` say; others there are properties."""
+        """Connect as ``spark.aspectflow.jdbc.url`` and ``.maxConnections`` say; other settings there are properties."""
         prefix = URL_SETTING.removesuffix("url")
         names = [name for name in spark.conf.getAll if name.startswith(prefix)]
         settings = {name.removeprefix(prefix): spark.conf.get(name) for name in names}
         if "url" not in settings:
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, settings.pop("url"), settings.pop("table", cls.table), settings)
+        url, max_connections = settings.pop("url"), int(settings.pop("maxConnections", cls.max_connections))
+        return cls(spark, url, settings, max_connections)
+
+    @property
+    def text_type(self) -> str:
+        """The column type for text of any length."""
+        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
+
+    def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table or a subquery with an alias, read by one task per predicate."""
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=self._options())
+
+    def insert(self, rows: DataFrame, table: str) -> None:
+        """Append rows, in one transaction per partition."""
+        rows.write.jdbc(self.url, table, "append", self._options())
+
+    def has_table(self, table: str) -> bool:
+        try:
+            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() not in _UNKNOWN_TABLE_STATES:
+                raise
+            return False
+        return True
+
+    def create_table(self, table: str, columns: Mapping[str, str]) -> None:
+        """Create a table with constraints, which Spark's writer cannot declare."""
+        definitions = ", ".join(f'"{name}" {definition}' for name, definition in columns.items())
+        self.execute(f"CREATE TABLE {table} ({definitions})")
+
+    def execute(self, statement: str, parameters: Sequence[str] = ()) -> None:
+        """Run one statement as a transaction of its own."""
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        properties = jvm.java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            prepared = connection.prepareStatement(statement)
+            for position, value in enumerate(parameters, 1):
+                prepared.setString(position, value)
+            prepared.execute()
+
+    def _options(self) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
+
+
+@dataclass(frozen=True)
+class ResultDatabase:
+    """The result table, keyed by ``id``. An append skips the ids that are already stored."""
+
+    database: Database
+    table: str = RESULT_TABLE
 
     def read(self) -> DataFrame:
         """All stored rows, read in parallel by ranges of the primary key."""
@@ -51,57 +104,50 @@ class ResultDatabase:
             f'(SELECT MIN("id") AS "low", MAX("id") AS "high" '
             f'FROM (SELECT "id", "id" / {_IDS_PER_BLOCK} AS "block" FROM {self.table}) ids GROUP BY "block") blocks'
         )
-        return self._read_ranges(self.spark.read.jdbc(self.url, blocks, properties=self._options()).collect())
+        return self._read_ranges(self.database.read(blocks).collect())
 
     def append(self, rows: DataFrame) -> None:
-        """Store the rows whose ids are new, creating the table if it is missing. Ids must be distinct."""
+        """Store the rows whose ids are new, creating the table if it is missing. Ids must be distinct.
+
+        If an executor is lost just after its commit, the retried task runs into its own rows. The append then starts
+        again with the rows that are still missing.
+        """
         rows = rows.select(*RESULTS.names)
-        if not self._create_if_missing():
-            blocks = rows.groupBy(F.expr(f"id DIV {_IDS_PER_BLOCK}"))
-            ranges = blocks.agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
-            rows = rows.join(self._read_ranges(ranges).select("id"), "id", "left_anti")
-        rows.repartition(self.max_connections, "id").write.jdbc(self.url, self.table, "append", self._options())
+        pending = rows if self._create_if_missing() else self._unseen(rows)
+        for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
+            # Each connection fills its own part of the key's index, in order.
+            ordered = pending.repartitionByRange(self.database.max_connections, "id").sortWithinPartitions("id")
+            try:
+                self.database.insert(ordered, self.table)
+                return
+            except Py4JJavaError as error:
+                if not attempts_left or "duplicate key" not in str(error):
+                    raise
+            pending = self._unseen(rows)
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        blocks = rows.groupBy(F.expr(f"id DIV {_IDS_PER_BLOCK}"))
+        ranges = blocks.agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
+        return rows.join(self._read_ranges(ranges).select("id"), "id", "left_anti")
 
     def _read_ranges(self, blocks: list[Row]) -> DataFrame:
-        pieces = -(-self.max_connections // max(len(blocks), 1))
+        connections = self.database.max_connections
+        pieces = -(-connections // max(len(blocks), 1))
         predicates = []
         for block in blocks:
             width = (block.high - block.low) // pieces + 1
             for low in range(block.low, block.high + 1, width):
                 predicates.append(f'"id" BETWEEN {low} AND {min(low + width - 1, block.high)}')
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=predicates or ["1 = 0"], properties=self._options())
-        return rows.to(RESULTS).coalesce(self.max_connections)
+        return self.database.read(self.table, predicates or ["1 = 0"]).to(RESULTS).coalesce(connections)
 
     def _create_if_missing(self) -> bool:
-        """Create the table with its constraints, which Spark's writer cannot declare; tell whether it was missing."""
-        text_type = "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
-        columns = [
-            '"id" BIGINT NOT NULL PRIMARY KEY',
-            f'"review" {text_type} NOT NULL',
-            *(f'"{name}" INTEGER' for name in PRED_COLUMNS),
-            '"processed_at" TIMESTAMP',
-        ]
-        with self._statement() as statement:
-            try:
-                statement.execute(f"SELECT 1 FROM {self.table} WHERE 1 = 0")
-                return False
-            except Py4JJavaError as error:
-                if error.java_exception.getSQLState() not in _UNKNOWN_TABLE_STATES:
-                    raise
-            statement.execute(f"CREATE TABLE {self.table} ({', '.join(columns)})")
-            return True
-
-    @contextmanager
-    def _statement(self) -> Iterator[JavaObject]:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection.createStatement()
-        finally:
-            connection.close()
-
-    def _options(self) -> dict[str, str]:
-        return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.properties}
+        if self.database.has_table(self.table):
+            return False
+        columns = {
+            "id": "BIGINT NOT NULL PRIMARY KEY",
+            "review": f"{self.database.text_type} NOT NULL",
+            **dict.fromkeys(PRED_COLUMNS, "INTEGER"),
+            "processed_at": "TIMESTAMP",
+        }
+        self.database.create_table(self.table, columns)
+        return True

@@ -23,10 +23,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length of a file named as ``DataFrame.inputFiles`` names it."""
-    system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return system.getFileStatus(location).getLen()
+def reads_files(rows: DataFrame) -> bool:
+    return len(rows._jdf.inputFiles()) > 0
+
+
+def scanned_sizes(rows: DataFrame, max_files: int) -> list[int]:
+    """The lengths of the files that a scan reads; empty if they are more than ``max_files``."""
+    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    if len(uris) > max_files:
+        return []
+    located = (_locate(spark, getattr(spark._jvm, "java.net.URI")(uri)) for uri in uris)
+    return [system.getFileStatus(location).getLen() for system, location in located]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,11 +41,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -1,64 +1,136 @@
-"""The stored model registry. Every change is a new snapshot, so readers see the old rows or the new, never a mix."""
+"""The stored model registry, in a folder or in a database. Readers see the old rows or the new, never a mix."""
 
+from abc import ABC, abstractmethod
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
-from aspectflow.schema import MODEL_VERSIONS, require_columns
+from aspectflow.schema import METRIC_COLUMNS, MODEL_VERSIONS, require_columns
+from aspectflow.sources.database import Database
 from aspectflow.sources.snapshots import Snapshot, SnapshotTable
 
+REGISTRY_TABLE = "model_versions"
+
 
 class RegistryError(RuntimeError):
     """The registry refuses a request, or holds nothing to answer it with."""
 
 
-class Registry:
-    """Model versions in the layout ``schema.MODEL_VERSIONS``. Of two concurrent changes, the later one raises."""
+class Registry(ABC):
+    """Model versions in the layout ``schema.MODEL_VERSIONS``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SnapshotTable(spark, path)
+    spark: SparkSession
 
+    @abstractmethod
     def exists(self) -> bool:
-        return self._table.current().number > 0
+        """Whether the registry has been created."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The current rows. A missing or unreadable registry raises; it never reads as an empty one."""
+
+    @abstractmethod
+    def register(self, entry: DataFrame) -> None:
+        """Append a row from ``registry_entry``. Raises ``RegistryError`` if its version is registered already."""
+
+    @abstractmethod
+    def _start_with(self, versions: DataFrame) -> None: ...
+
+    @abstractmethod
+    def _promote(self, column: str, value: str) -> None: ...
 
     def create(self, versions: DataFrame | None = None) -> Self:
         """Start the registry, empty or as a copy of ``versions``. Raises if it exists."""
         if self.exists():
-            raise RegistryError(f"there already is a registry at {self._table.path}")
-        rows = literal_table(self._table.spark, [], MODEL_VERSIONS) if versions is None else versions
-        self._table.replace(require_columns(rows, MODEL_VERSIONS.names).to(MODEL_VERSIONS), Snapshot())
+            raise RegistryError("the registry exists already")
+        rows = literal_table(self.spark, [], MODEL_VERSIONS) if versions is None else versions
+        self._start_with(require_columns(rows, MODEL_VERSIONS.names).to(MODEL_VERSIONS))
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. A missing or unreadable registry raises; it never reads as an empty one."""
-        return self._table.read()
-
     def entry(self, version: str) -> DataFrame:
+        """The row of a version, if it is registered."""
         return self.read().where(F.col("version") == version)
 
-    def register(self, entry: DataFrame) -> None:
-        """Append a row from ``registry_entry``. Raises ``RegistryError`` if its version is registered already."""
-        base = self._table.current()
-        versions = self._table.read(base)
-        taken = entry.select("version").join(versions, "version", "semi").first()
-        if taken:
-            raise RegistryError(f"version {taken.version} is already registered")
-        self._table.replace(versions.unionByName(entry.to(MODEL_VERSIONS)).hint("rebalance"), base)
-
     def promote_version(self, version: str) -> None:
         """Make a version the only one in production."""
-        self._promote(F.col("version") == version, f"version {version}")
+        self._promote("version", version)
 
     def promote_path(self, model_path: str) -> None:
         """Make a model the only one in production. Raises ``RegistryError`` unless exactly one version has the path."""
-        self._promote(F.col("model_path") == model_path, f"model path {model_path}")
+        self._promote("model_path", model_path)
+
+
+class FolderRegistry(Registry):
+    """A registry in which every change is a new snapshot. Of two concurrent changes, the later one raises."""
 
-    def _promote(self, is_chosen: Column, description: str) -> None:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self._table = spark, SnapshotTable(spark, path)
+
+    def exists(self) -> bool:
+        return self._table.current().number > 0
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def register(self, entry: DataFrame) -> None:
+        base = self._table.current()
+        versions = self._table.read(base)
+        _require_new_version(versions, entry)
+        self._table.replace(versions.unionByName(entry.to(MODEL_VERSIONS)), base)
+
+    def _start_with(self, versions: DataFrame) -> None:
+        self._table.replace(versions, Snapshot())
+
+    def _promote(self, column: str, value: str) -> None:
         base = self._table.current()
         versions = self._table.read(base)
-        matches = versions.where(is_chosen).count()
-        if matches != 1:
-            raise RegistryError(f"cannot promote {description}: it matches {matches} rows of the registry")
-        self._table.replace(versions.withColumn("is_production", is_chosen), base)
+        _require_one_match(versions, column, value)
+        self._table.replace(versions.withColumn("is_production", F.col(column) == value), base)
+
+
+class DatabaseRegistry(Registry):
+    """A registry in a relational table, keyed by ``version``. A promotion is a single ``UPDATE``."""
+
+    def __init__(self, database: Database, table: str = REGISTRY_TABLE):
+        self.spark, self._database, self._table = database.spark, database, table
+
+    def exists(self) -> bool:
+        return self._database.has_table(self._table)
+
+    def read(self) -> DataFrame:
+        return self._database.read(self._table).to(MODEL_VERSIONS)
+
+    def register(self, entry: DataFrame) -> None:
+        _require_new_version(self.read(), entry)
+        self._database.insert(entry.to(MODEL_VERSIONS), self._table)
+
+    def _start_with(self, versions: DataFrame) -> None:
+        columns = {
+            "version": "VARCHAR(50) NOT NULL PRIMARY KEY",
+            "model_path": "VARCHAR(4096) NOT NULL",
+            **dict.fromkeys(METRIC_COLUMNS, "DOUBLE PRECISION"),
+            "is_production": "BOOLEAN",
+            "notes": self._database.text_type,
+            "created_at": "TIMESTAMP",
+        }
+        self._database.create_table(self._table, columns)
+        self._database.insert(versions, self._table)
+
+    def _promote(self, column: str, value: str) -> None:
+        _require_one_match(self.read(), column, value)
+        self._database.execute(f'UPDATE {self._table} SET "is_production" = ("{column}" = ?)', [value])
+
+
+def _require_new_version(versions: DataFrame, entry: DataFrame) -> None:
+    version = entry.select("version").first().version
+    if not versions.where(F.col("version") == version).isEmpty():
+        raise RegistryError(f"version {version} is already registered")
+
+
+def _require_one_match(versions: DataFrame, column: str, value: str) -> None:
+    matches = versions.where(F.col(column) == value).select("version").take(2)
+    if len(matches) != 1:
+        problem = "several versions have" if matches else "no registered row has"
+        raise RegistryError(f"cannot promote {value}: {problem} that {column}")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aspectflow.cluster import cached
+from aspectflow.cluster import cached, literal_table
 from aspectflow.sources import files
 
 UNDATED = "undated"
@@ -60,6 +60,11 @@ class SnapshotTable:
         folders = [f"{self.path}/{snapshot.folders[period]}" for period in sorted(wanted)]
         return self.spark.read.schema(StructType.fromJson(snapshot.schema)).parquet(*folders)
 
+    def read_or_empty(self, layout: StructType) -> DataFrame:
+        """The current rows of a table that a stream maintains; none until its first micro-batch."""
+        snapshot = self.current()
+        return self.read(snapshot) if snapshot.number else literal_table(self.spark, [], layout)
+
     def replace(self, rows: DataFrame, base: Snapshot | None = None, **properties: Any) -> None:
         """Make ``rows`` the whole table. Raise if it has changed since ``base``, the snapshot they derive from."""
         base = base or self.current()

@@ -45,8 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for heavy work on every row, using all cores even if it is a single small file."""
-    return spread(read_table(spark, data_dir, name))
+    """Read a table whose first column is its key for heavy work on every row, on all cores even if it is one file."""
+    return spread(read_table(spark, data_dir, name), SCHEMAS[name].names[0])
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -62,7 +62,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A dump of a topic, or a folder that stands in for one where there is no broker. It has one publisher at a time."""
+    """A dump of a topic, or a folder that stands in for one without a broker. It has one publisher at a time."""
 
     spark: SparkSession
     path: str

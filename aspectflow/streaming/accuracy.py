@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aspectflow.operators.logged import OUTPUT_KEY, decode_outputs
+from aspectflow.operators.logged import OUTPUT_KEY, complete_codes
 from aspectflow.operators.metrics import aspect_scores, labelled_pairs
 from aspectflow.schema import LABEL_COLUMNS
 from aspectflow.sources.snapshots import SnapshotTable, add_up_by
@@ -17,10 +18,14 @@ from aspectflow.streaming.runtime import StreamRun, is_merged
 def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication has no partial step; this keeps a flood of copies from reaching one task."""
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+        numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+        firsts = numbered.group_by(OUTPUT_KEY, use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].combine_chunks())
 
 
-def maintain_live_accuracy(outputs: DataFrame, labelled: DataFrame, table: SnapshotTable, run: StreamRun) -> StreamingQuery:
+def maintain_live_accuracy(
+    outputs: DataFrame, labelled: DataFrame, table: SnapshotTable, run: StreamRun
+) -> StreamingQuery:
     """Keep ``pairs``, ``correct`` and ``accuracy`` per model and aspect.
 
     Either side may come first by any margin, so the join never drops a row from its state. Outputs are reduced to
@@ -36,9 +41,11 @@ def maintain_live_accuracy(outputs: DataFrame, labelled: DataFrame, table: Snaps
             # The join commits its state only when the whole batch is read.
             matches.write.format("noop").mode("append").save()
             return
-        scores = aspect_scores(labelled_pairs(matches, ["model_name"], pred="pred_{aspect}"), ["model_name"])
+        scores = aspect_scores(labelled_pairs(matches, ["model_name"], pred="codes"), ["model_name"])
         table.merge(scores.drop("f1_score"), with_accuracy, batch_id=batch_id)
 
-    codes = decode_outputs(outputs).where("is_complete").drop("is_complete")
-    distinct = codes.mapInArrow(_drop_local_copies, codes.schema).dropDuplicates(list(OUTPUT_KEY))
-    return run.start(distinct.join(labelled.select("review_id", *LABEL_COLUMNS), "review_id"), write)
+    codes = complete_codes(outputs)
+    # Both stateful steps work on this one partitioning.
+    by_review = codes.mapInArrow(_drop_local_copies, codes.schema).repartition("review_id")
+    matches = by_review.dropDuplicates(list(OUTPUT_KEY)).join(labelled.select("review_id", *LABEL_COLUMNS), "review_id")
+    return run.start(matches, write, large_state=True)

@@ -15,11 +15,15 @@ from aspectflow.functions.codes import per_aspect, sentiment_label
 from aspectflow.operators.dashboard import newest_first, trend_measures
 from aspectflow.operators.tallies import CODE_COUNTERS, tally, top_per_group
 from aspectflow.operators.trends import dated
-from aspectflow.schema import NEGATIVE, table_schema
+from aspectflow.schema import NEGATIVE, PRED_COLUMNS, table_schema
 from aspectflow.sources.keyed import KeyedFolder
 from aspectflow.sources.snapshots import SnapshotTable
 from aspectflow.streaming.runtime import StreamRun, upsert_sink
 
+MINUTE_COUNTS = table_schema(
+    minute_start=TimestampNTZType(), aspect=StringType(), sentiment_label=StringType(), reviews=LongType()
+)
+
 
 def maintain_dashboard_counts(results: DataFrame, table: SnapshotTable, run: StreamRun) -> StreamingQuery:
     """Keep ``reviews`` per minute, aspect and label. Null and unknown codes count as ``'Invalid'``."""
@@ -42,7 +46,9 @@ def maintain_sentiment_trend(
     return run.start(trend, upsert_sink(table, ["window_start"], day_of("window_start")), "update")
 
 
-def maintain_latest_complaints(results: DataFrame, table: SnapshotTable, run: StreamRun, limit: int = 20) -> StreamingQuery:
+def maintain_latest_complaints(
+    results: DataFrame, table: SnapshotTable, run: StreamRun, limit: int = 20
+) -> StreamingQuery:
     """Keep the newest negative reviews of each aspect. The published lists are all the state there is."""
 
     def newest(complaints: DataFrame) -> DataFrame:
@@ -52,8 +58,9 @@ def maintain_latest_complaints(results: DataFrame, table: SnapshotTable, run: St
     def merge_lists(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return newest(arrived.unionByName(stored).drop("position").distinct())
 
-    opinions = results.select("id", "review", "processed_at", per_aspect(code="pred_{aspect}"))
-    return run.start(opinions.where(F.col("code") == NEGATIVE), lambda batch, _: table.merge(newest(batch), merge_lists))
+    opinions = results.select("id", "review", "processed_at", per_aspect(code=PRED_COLUMNS))
+    complaints = opinions.where(F.col("code") == NEGATIVE)
+    return run.start(complaints, lambda batch, _: table.merge(newest(batch), merge_lists))
 
 
 def alert_log(spark: SparkSession, path: str) -> KeyedFolder:
@@ -74,5 +81,5 @@ def raise_complaint_alerts(results: DataFrame, log: KeyedFolder, run: StreamRun,
             log.append(alerts)
 
     minutes = tally(dated(results), [floor_minute("processed_at").alias("minute_start")], ["negative"])
-    due = minutes.where(F.col("negative") >= threshold).selectExpr("minute_start", "aspect", "negative AS complaints_seen")
-    return run.start(due, write, "update")
+    due = minutes.where(F.col("negative") >= threshold)
+    return run.start(due.selectExpr("minute_start", "aspect", "negative AS complaints_seen"), write, "update")

@@ -1,24 +1,39 @@
 """Starting streaming queries, and the sinks that make a replayed micro-batch harmless."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aspectflow.sources.snapshots import SnapshotTable, upsert_by
 
 BatchSink = Callable[[DataFrame, int], None]
 
-# State that must outlast any delay belongs on disk, not on the heap. The session's own choice takes precedence.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session does not make itself."""
+    added = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """How a stream runs. Started again with the same ``checkpoint``, it resumes where it stopped.
@@ -30,19 +45,15 @@ class StreamRun:
     interval: str = "10 seconds"
     drain: bool = False
 
-    def start(self, stream: DataFrame, sink: BatchSink, output_mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, sink: BatchSink, output_mode: str = "append", large_state: bool = False
+    ) -> StreamingQuery:
+        """Start a query. With ``large_state``, for state that grows with the traffic, it is kept off the heap."""
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
-        conf = stream.sparkSession.conf
-        defaults = {name: value for name, value in _STATE_ON_DISK.items() if conf.get(name, None) is None}
-        try:
-            # A query copies the session's settings when it starts.
-            for name, value in defaults.items():
-                conf.set(name, value)
+        # A query copies the session's settings when it starts.
+        with _session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
             return writer.start(checkpointLocation=self.checkpoint)
-        finally:
-            for name in defaults:
-                conf.unset(name)
 
 
 def upsert_sink(table: SnapshotTable, keys: list[str], period: Column) -> BatchSink:

@@ -97,4 +97,4 @@ def maintain_topic_health(deliveries: DataFrame, table: SnapshotTable, run: Stre
         ]
         table.replace(blocks.read().groupBy("topic_partition").agg(*map(F.expr, figures)))
 
-    return run.start(per_block, write, "update")
+    return run.start(per_block, write, "update", large_state=True)

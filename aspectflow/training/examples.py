@@ -7,26 +7,20 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import cached, share
+from aspectflow.cluster import cached, sum_partitions
 from aspectflow.functions.codes import code_to_class, one_hot, per_aspect
-from aspectflow.functions.splits import TRAIN, VALIDATION, holdout_side
-from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, NetworkModel
-from aspectflow.models.features import VOCABULARY_SIZE, IdBatch, TextSettings, fit_vocabulary, pack, token_list
+from aspectflow.functions.splits import TRAIN, holdout_side
+from aspectflow.models.classifiers import HEADS, LinearModel, NetworkModel
+from aspectflow.models.features import VOCABULARY_SIZE, IdBatch, TextSettings, fit_vocabulary, pack, token_list, unpack
 from aspectflow.models.scoring import predict_packed
 from aspectflow.operators.evaluation import scores_with_loss
 from aspectflow.operators.tallies import CODE_COUNTERS, wide_counters
 from aspectflow.schema import CODES, LABEL_COLUMNS, require_labels
 
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1_000, 1_000_000
-
-# Vectors are added up in blocks of this many numbers, from at most this many tasks at a time.
-_BLOCK_LENGTH = 8_192
-_FAN_IN = 1_000
+_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1_250, 1_250_000
 
 Batches = Iterator[tuple[IdBatch, np.ndarray]]
 
@@ -36,6 +30,10 @@ def holdout_split(labelled: DataFrame, key: str = "review_id", fraction: float =
     return labelled.withColumn("side", holdout_side(key, fraction))
 
 
+def training_side(labelled: DataFrame) -> DataFrame:
+    return holdout_split(labelled).where(F.col("side") == TRAIN)
+
+
 def class_list() -> Column:
     """The eight class numbers of a review, null where the label is null or invalid."""
     return F.transform(F.array(*LABEL_COLUMNS), code_to_class)
@@ -43,7 +41,7 @@ def class_list() -> Column:
 
 def label_targets(labelled: DataFrame) -> DataFrame:
     """Per review and aspect, the class number and its one-hot target."""
-    labels = labelled.select("review_id", per_aspect(label="label_{aspect}"))
+    labels = labelled.select("review_id", per_aspect(label=LABEL_COLUMNS))
     classes = labels.select("review_id", "aspect", code_to_class(F.col("label")).alias("class_index"))
     return classes.withColumn("target", one_hot(F.col("class_index")))
 
@@ -80,31 +78,15 @@ class Examples:
         """One pass: run ``compute(state, batches)`` on the training rows of every shard and add up the vectors.
 
         A batch is the token ids of some reviews and their one-hot targets, all zero where a label is unusable.
-        ``state`` and the vectors have the size of a model, which the vocabulary bounds. Spark adds the vectors block
-        by block, so that no task receives them all.
+        ``state`` and the vectors have the size of a model, which the vocabulary bounds.
         """
-        shared = share(self.rows.sparkSession, (self.vocab, state))
 
-        def run_shard(record_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocab, local_state = shared.value
-            batches = ((IdBatch.look_up(rows["packed"], vocab), _targets(rows)) for rows in record_batches)
-            vector = compute(local_state, batches).astype(np.float64)
-            cuts = np.append(np.arange(0, len(vector), _BLOCK_LENGTH), len(vector)).astype(np.int32)
-            blocks = pa.ListArray.from_arrays(cuts, vector)
-            yield pa.record_batch({"block": np.arange(len(blocks)), "values": blocks})
+        def run_shard(shared: tuple[pa.Array, Any], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            vocab, local_state = shared
+            return compute(local_state, ((IdBatch.look_up(rows["packed"], vocab), _targets(rows)) for rows in batches))
 
         training = self.rows.where(F.col("side") == TRAIN).select("packed", *LABEL_COLUMNS)
-        parts = training.mapInArrow(run_shard, "block bigint, values array<double>")
-        parts = parts.withColumn("values", array_to_vector("values"))
-        total = Summarizer.sum(F.col("values")).alias("values")
-        if self.shards > _FAN_IN:
-            grouped = parts.withColumn("group", F.floor(F.spark_partition_id() / _FAN_IN))
-            parts = grouped.groupBy("block", "group").agg(total)
-        try:
-            sums = parts.groupBy("block").agg(vector_to_array(total).alias("values")).toArrow()
-        finally:
-            shared.destroy()
-        return sums.sort_by("block")["values"].combine_chunks().flatten().to_numpy().copy()
+        return sum_partitions(training, self.shards, run_shard, (self.vocab, state))
 
     def measure(self, model: LinearModel | NetworkModel, side: str | None = None) -> DataFrame:
         """``aspect_scores`` and ``loss`` of a model per ``side``, or for one side only."""
@@ -119,27 +101,23 @@ def _targets(rows: pa.RecordBatch) -> np.ndarray:
 
 
 @contextmanager
-def prepare_examples(labelled: DataFrame, text: TextSettings, vocabulary_size: int = VOCABULARY_SIZE) -> Iterator[Examples]:
-    """Split the reviews, fit the vocabulary and keep the examples on the executors for the length of a block.
+def prepare_examples(
+    labelled: DataFrame, text: TextSettings, vocabulary: DataFrame | int = VOCABULARY_SIZE
+) -> Iterator[Examples]:
+    """Split and tokenise the reviews once, and keep the examples on the executors for the length of a block.
 
-    Without word pairs, tokens are counted in whole reviews, so that the vocabulary is the same for every length.
+    ``vocabulary`` is a table from ``fit_vocabulary``, or the number of ids to give to the most frequent features.
+    A hash of the id decides a review's shard and its place there, so a lost shard is rebuilt exactly as it was.
     """
-    split = holdout_split(require_labels(labelled))
-    sides = {row.side: row for row in split.groupBy("side").agg(*label_counters()).collect()}
-    training_samples, validation_samples = (sides[side].reviews if side in sides else 0 for side in (TRAIN, VALIDATION))
-    class_counts = np.array(sides[TRAIN].counts if training_samples else [0] * OUTPUTS)
-
-    featured = text.with_features(text.with_tokens(split))
-    counted = "features" if text.word_pairs else "tokens"
-    vocab = token_list(fit_vocabulary(featured.where(F.col("side") == TRAIN), vocabulary_size, counted).toArrow())
-
+    reviews = require_labels(labelled).count()
     cores = labelled.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(cores, training_samples // _MIN_SHARD_ROWS + 1), training_samples // _MAX_SHARD_ROWS)
-    rows = (
-        featured.select(F.xxhash64("review_id").alias("lot"), "side", pack("features").alias("packed"), *LABEL_COLUMNS)
-        .repartition(shards, "lot")
-        .sortWithinPartitions("lot")
-        .drop("lot")
-    )
-    with cached(rows):
-        yield Examples(rows, shards, text, vocab, class_counts, training_samples, validation_samples)
+    shards = max(min(cores, reviews // _MIN_SHARD_ROWS + 1), reviews // _MAX_SHARD_ROWS)
+    shuffled = labelled.repartition(shards, "review_id").sortWithinPartitions(F.xxhash64("review_id"))
+    featured = text.with_features(text.with_tokens(holdout_split(shuffled)))
+    with cached(featured.select("side", pack("features").alias("packed"), *LABEL_COLUMNS)) as rows:
+        training = rows.where(F.col("side") == TRAIN)
+        labels = training.agg(*label_counters()).first()
+        if isinstance(vocabulary, int):
+            vocabulary = fit_vocabulary(training.select(unpack("packed").alias("tokens")), vocabulary)
+        vocab = token_list(vocabulary.toArrow())
+        yield Examples(rows, shards, text, vocab, np.array(labels.counts), labels.reviews, reviews - labels.reviews)

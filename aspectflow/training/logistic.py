@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
 from aspectflow.functions.splits import VALIDATION

@@ -1,17 +1,13 @@
 """Multinomial naive Bayes for all eight aspects at once. Fitting is counting, so it needs no iterations."""
 
-from collections.abc import Sequence
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import join_frequent_keys, literal_table, materialize
-from aspectflow.functions.splits import hash_bucket
+from aspectflow.cluster import materialize
 from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, WeightTable
 from aspectflow.models.features import VOCABULARY_SIZE, TextSettings, explode_tokens, rank_vocabulary
 from aspectflow.models.scoring import aspect_probabilities
-from aspectflow.operators.metrics import labelled_pairs, pair_loss
 from aspectflow.schema import ASPECTS, CODES, LABEL_COLUMNS, require_labels
 from aspectflow.training.examples import label_counters, log_shares
 
@@ -28,8 +24,8 @@ def fit_naive_bayes(
         raise ValueError("naive Bayes is fitted on plain token counts")
     occurrences = explode_tokens(text.with_tokens(require_labels(training)), "tokens", LABEL_COLUMNS)
     visible = {name: F.expr(f"if(position < {text.max_length:d}, {name}, NULL)") for name in LABEL_COLUMNS}
-    counts = occurrences.withColumns(visible).groupBy("token").agg(*label_counters()).toDF("token", "freq", "occurrences")
-    vocabulary = materialize(rank_vocabulary(counts, size))
+    counts = occurrences.withColumns(visible).groupBy("token").agg(*label_counters())
+    vocabulary = materialize(rank_vocabulary(counts.toDF("token", "freq", "occurrences"), size))
 
     totals = ", ".join(f"sum(occurrences[{output}] + double({smoothing}))" for output in range(OUTPUTS))
     weights = F.zip_with("occurrences", "totals", lambda count, total: F.ln((count + smoothing) / total))
@@ -40,13 +36,11 @@ def fit_naive_bayes(
 
 def list_weights(model: WeightTable) -> DataFrame:
     """A fitted model as one row per aspect, trained code and token."""
-    heads = [(aspect, code) for aspect in ASPECTS for code in CODES]
-    structs = [
-        f"struct('{aspect}' AS aspect, {code} AS code, token, occurrences[{output}] AS occurrences, "
-        f"weights[{output}] AS log_likelihood, double('{prior}') AS log_prior)"
-        for output, ((aspect, code), prior) in enumerate(zip(heads, model.bias.tolist()))
-    ]
-    return model.table.selectExpr(f"inline(array({', '.join(structs)}))").where(F.col("log_prior") > -np.inf)
+    aspects, codes = F.lit([aspect for aspect in ASPECTS for _ in CODES]), F.lit(list(CODES * len(ASPECTS)))
+    outputs = F.inline(F.arrays_zip(aspects, codes, "occurrences", "weights", F.lit(model.bias.tolist())))
+    figures = ["occurrences", "log_likelihood", "log_prior"]
+    listed = model.table.select("token", outputs.alias("aspect", "code", *figures))
+    return listed.where(F.col("log_prior") > -np.inf).select("aspect", "code", "token", *figures)
 
 
 def classify(reviews: DataFrame, model: LinearModel | WeightTable) -> DataFrame:
@@ -54,88 +48,3 @@ def classify(reviews: DataFrame, model: LinearModel | WeightTable) -> DataFrame:
     trained = [aspect for aspect, priors in zip(ASPECTS, model.bias.reshape(HEADS)) if np.isfinite(priors).any()]
     answers = aspect_probabilities(reviews, model).where(F.col("aspect").isin(trained))
     return answers.select("review_id", "aspect", "pred", F.array_max("probabilities").alias("confidence"))
-
-
-# Every review is given this token once; its weights are the log priors.
-_PRIOR_TOKEN = ""
-
-
-def _held_out_weights(occurrences: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-    """Per ``fold`` and ``token``, the weights under each smoothing of the model that the other folds give.
-
-    The counts without a fold are the total less that fold's, so one aggregation serves all folds.
-    """
-    by_fold = occurrences.groupBy("token", "fold").agg(*label_counters())
-    all_folds = Window.partitionBy("token")
-    others = [F.expr(f"sum(counts[{output}]) OVER (PARTITION BY token) - counts[{output}]") for output in range(OUTPUTS)]
-    counts = materialize(
-        by_fold.select("*", F.count("*").over(all_folds).alias("folds"), F.array(*others).alias("other_counts"))
-    )
-
-    # One row per fold, number of folds that a token occurs in, and kind of token.
-    sums = F.array(*(F.expr(f"sum(counts[{output}])") for output in range(OUTPUTS))).alias("counts")
-    groups = counts.groupBy("fold", "folds", (F.col("token") == _PRIOR_TOKEN).alias("is_prior"))
-    totals = groups.agg(F.count("*").alias("tokens"), sums).collect()
-    words = [row for row in totals if not row.is_prior]
-    distinct_tokens = round(sum(row.tokens / row.folds for row in words))
-    denominators, priors = [], []
-    for fold in {row.fold for row in totals}:
-        known = distinct_tokens - sum(row.tokens for row in words if row.fold == fold and row.folds == 1)
-        token_totals = sum((np.array(row.counts) for row in words if row.fold != fold), np.zeros(OUTPUTS))
-        reviews = sum((np.array(row.counts) for row in totals if row.is_prior and row.fold != fold), np.zeros(OUTPUTS))
-        denominators.append((fold, [(token_totals + smoothing * known).tolist() for smoothing in smoothings]))
-        priors.append((_PRIOR_TOKEN, fold, None, [log_shares(reviews).tolist()] * len(smoothings)))
-
-    spark = occurrences.sparkSession
-    weights = ", ".join(
-        f"zip_with(other_counts, denominators[{index}], (count, total) -> ln((count + double({smoothing})) / total))"
-        for index, smoothing in enumerate(smoothings)
-    )
-    per_fold = F.broadcast(literal_table(spark, denominators, "fold int, denominators array<array<double>>"))
-    known_tokens = counts.where((F.col("folds") > 1) & (F.col("token") != _PRIOR_TOKEN)).join(per_fold, "fold")
-    return known_tokens.selectExpr("token", "fold", "reviews AS freq", f"array({weights}) AS weights").union(
-        literal_table(spark, priors, "token string, fold int, freq bigint, weights array<array<double>>")
-    )
-
-
-def cross_validate_smoothing(
-    labelled: DataFrame,
-    smoothings: Sequence[float] = (0.1, 0.3, 1, 3),
-    folds: int = 5,
-    text: TextSettings = TextSettings(),
-) -> DataFrame:
-    """The held-out loss of each smoothing per aspect, with the best one marked.
-
-    All models come from one pass that counts and one that scores. The vocabulary is not capped here, so the weights
-    stay in a table and are joined to the tokens.
-    """
-    reviews = text.with_features(text.with_tokens(require_labels(labelled))).withColumns(
-        {"fold": hash_bucket("review_id", folds), "features": F.array_append("features", _PRIOR_TOKEN)}
-    )
-    occurrences = explode_tokens(reviews, "features", ["review_id", "fold", *LABEL_COLUMNS])
-    weights = materialize(_held_out_weights(occurrences, smoothings))
-    scores = (
-        join_frequent_keys(occurrences, weights, ["token", "fold"], F.desc_nulls_first("freq"))
-        .select("review_id", *LABEL_COLUMNS, F.posexplode("weights").alias("choice", "weights"))
-        .groupBy("review_id", *LABEL_COLUMNS, "choice")
-        .agg(F.array(*(F.expr(f"sum(weights[{output}])") for output in range(OUTPUTS))).alias("scores"))
-    )
-
-    pairs = labelled_pairs(scores, ["choice"], head=f"slice(scores, {{index}} * {len(CODES)} + 1, {len(CODES)})")
-    odds = " + ".join(f"exp(head[{index}] - head[label + 1])" for index in range(len(CODES)))
-    posterior = F.expr(f"if(head[label + 1] = double('-inf'), 0, 1 / ({odds}))")
-    losses = (
-        pairs.withColumn("label_probability", posterior)
-        .groupBy("aspect", "choice")
-        .agg(F.count("*").alias("reviews"), F.avg(pair_loss()).alias("loss"))
-    )
-    # Losses that differ only by the order of summation are ties, which the smallest smoothing wins.
-    value = F.lit([float(smoothing) for smoothing in smoothings])[F.col("choice")]
-    best_first = Window.partitionBy("aspect").orderBy(F.round("loss", 12), value)
-    return losses.select(
-        "aspect",
-        F.lit([f"{smoothing:g}" for smoothing in smoothings])[F.col("choice")].alias("smoothing"),
-        "reviews",
-        "loss",
-        (F.row_number().over(best_first) == 1).alias("is_best"),
-    )

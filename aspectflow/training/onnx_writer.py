@@ -47,8 +47,8 @@ class Graph:
     def constant(self, values: np.ndarray) -> str:
         name = f"constant_{len(self._fields)}"
         element_type, layout = (FLOAT, "<f4") if values.dtype.kind == "f" else (INT64, "<i8")
-        content = values.astype(layout).tobytes()
-        self._fields.append(_field(5, _field(1, *values.shape) + _field(2, element_type) + _field(8, name) + _field(9, content)))
+        header = _field(1, *values.shape) + _field(2, element_type) + _field(8, name)
+        self._fields.append(_field(5, header + _field(9, values.astype(layout).tobytes())))
         return name
 
     def apply(self, operator: str, *inputs: str | np.ndarray, name: str = "", **attributes: int | list[int]) -> str:

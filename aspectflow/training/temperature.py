@@ -1,52 +1,59 @@
 """Temperature scaling: one number per model and aspect that corrects its confidence (Guo et al., 2017)."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import cached, fits_broadcast, materialize
-from aspectflow.operators.logged import PROBABILITY_COLUMNS
 from aspectflow.operators.metrics import MIN_PROBABILITY
+from aspectflow.schema import CODES
 
 MIN_TEMPERATURE, MAX_TEMPERATURE = 0.1, 10.0
 
-_GRID_STEPS = 20
+_GRID_STEPS = 16
 
-# Each code's log-probability less the label's.
-_MARGINS = [f"margin_{index}" for index in range(len(PROBABILITY_COLUMNS))]
+# The log-probability of each of the three wrong codes, less that of the label.
+_MARGINS = [f"margin_{rival}" for rival in range(1, len(CODES))]
 
 
-def _odds(temperature: str) -> list[str]:
-    return [f"exp({margin} / {temperature})" for margin in _MARGINS]
+def _margins() -> list[Column]:
+    def floored(distance_from_label: int) -> Column:
+        position = (F.col("label") + 1 + distance_from_label) % len(CODES)
+        return F.greatest(F.get("probabilities", position), F.lit(MIN_PROBABILITY))
 
+    return [F.ln(floored(rival) / floored(0)).alias(name) for rival, name in enumerate(_MARGINS, 1)]
 
-def _loss(temperature: str) -> str:
-    return f"avg(ln({' + '.join(_odds(temperature))}))"
 
+def _odds(temperature: Column | float) -> list[Column]:
+    return [F.exp(F.col(margin) / temperature) for margin in _MARGINS]
 
-def _slope(temperature: str) -> str:
-    """SQL for a positive multiple of the loss's derivative by the temperature."""
-    odds = _odds(temperature)
-    return f"-sum(({' + '.join(map('{} * {}'.format, _MARGINS, odds))}) / ({' + '.join(odds)}))"
+
+def _loss(temperature: Column | float) -> Column:
+    return F.avg(F.log1p(sum(_odds(temperature))))
 
 
 def _narrow(rows: DataFrame, keys: list[str], factor: float) -> DataFrame:
-    """Probe the temperatures ``low * factor^k`` in one aggregation, and keep the step in which the slope turns.
+    """Probe the temperatures ``low * factor^k`` in one pass, and keep the step in which the loss starts to rise.
 
     The result has that step's ``low`` and, interpolated within it, the ``temperature`` at which the slope is zero.
     """
-    slopes = ", ".join(_slope(f"(low * {factor**step}D)") for step in range(_GRID_STEPS + 1))
+    odds = _odds(F.col("low") * F.col("multiple"))
+    # A positive multiple of the loss's derivative by the temperature.
+    slope = -F.sum(sum(F.col(margin) * one for margin, one in zip(_MARGINS, odds)) / (1 + sum(odds)))
     return (
-        rows.groupBy(*keys, "low")
-        .agg(F.expr(f"array({slopes}) AS slopes"))
-        .withColumn("step", F.expr(f"size(filter(slice(slopes, 2, {_GRID_STEPS - 1}), slope -> slope < 0))"))
-        .withColumn("within", F.expr("try_divide(slopes[step], slopes[step] - slopes[step + 1])"))
-        .selectExpr(
+        rows.withColumn("multiple", F.explode(F.lit([factor**step for step in range(_GRID_STEPS + 1)])))
+        .groupBy(*keys, "low", "multiple")
+        .agg(slope.alias("slope"))
+        .groupBy(*keys, "low")
+        .agg(F.expr("sort_array(collect_list(struct(multiple, slope))).slope AS slopes"))
+        .withColumn("step", F.size(F.filter(F.slice("slopes", 2, _GRID_STEPS - 1), lambda value: value < 0)))
+        .withColumns({"before": F.expr("slopes[step]"), "after": F.expr("slopes[step + 1]")})
+        .withColumn("within", F.expr("if(before >= 0, 0, if(after <= 0, 1, before / (before - after)))"))
+        .select(
             *keys,
-            f"low * power({factor}D, step) AS low",
-            f"low * power({factor}D, step + least(greatest(within, 0), 1)) AS temperature",
+            (F.col("low") * factor ** F.col("step")).alias("low"),
+            F.least(F.col("low") * factor ** F.expr("step + within"), F.lit(MAX_TEMPERATURE)).alias("temperature"),
         )
     )
 
@@ -58,20 +65,16 @@ def fit_temperatures(pairs: DataFrame, keys: Sequence[str] = ("model_name",)) ->
     measures it. The temperature stays 1 unless another is strictly better.
     """
     keys = [*keys, "aspect"]
-    margins = [
-        f"ln(greatest({name}, {MIN_PROBABILITY}) / greatest(label_probability, {MIN_PROBABILITY})) AS {margin}"
-        for name, margin in zip(PROBABILITY_COLUMNS, _MARGINS)
-    ]
-    factor = math.exp(math.log(MAX_TEMPERATURE / MIN_TEMPERATURE) / _GRID_STEPS)
-    with cached(pairs.selectExpr(*keys, *margins)) as rows:
+    factor = (MAX_TEMPERATURE / MIN_TEMPERATURE) ** (1 / _GRID_STEPS)
+    with cached(pairs.select(*keys, *_margins())) as rows:
         coarse = materialize(_narrow(rows.withColumn("low", F.lit(MIN_TEMPERATURE)), keys, factor))
         # Both tables have one row per group, so one measurement covers them.
-        hinted = F.broadcast if fits_broadcast(coarse) else lambda table: table
-        fine = _narrow(rows.join(hinted(coarse), keys), keys, factor ** (1 / _GRID_STEPS))
+        strategy = "broadcast" if fits_broadcast(coarse) else "merge"
+        fine = _narrow(rows.join(coarse.hint(strategy), keys), keys, factor ** (1 / _GRID_STEPS))
         losses = (
-            rows.join(hinted(fine), keys)
+            rows.join(fine.hint(strategy), keys)
             .groupBy(*keys, "temperature")
-            .agg(F.count("*").alias("pairs"), F.expr(f"{_loss('1')} AS loss_before"), F.expr(f"{_loss('temperature')} AS loss"))
+            .agg(F.count("*").alias("pairs"), _loss(1.0).alias("before"), _loss(F.col("temperature")).alias("after"))
         )
-        best = f"if(loss < loss_before, least(temperature, {MAX_TEMPERATURE}D), 1) AS temperature"
-        return materialize(losses.selectExpr(*keys, "pairs", best, "loss_before", "least(loss, loss_before) AS loss_after"))
+        best = ["if(after < before, temperature, 1) AS temperature", "before AS loss_before"]
+        return materialize(losses.selectExpr(*keys, "pairs", *best, "least(before, after) AS loss_after"))
