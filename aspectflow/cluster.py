@@ -23,7 +23,7 @@ _ROW_GROUP_BYTES = 128 * 2**20
 _MAX_FILES_MEASURED = 256
 
 # Vectors are added up in blocks of this many numbers. Those of more partitions than this are added on the executors.
-_BLOCK_LENGTH = 1_024
+_BLOCK_LENGTH = 4_096
 _MAX_PARTITIONS_FETCHED = 8
 
 
@@ -165,7 +165,8 @@ def sum_partitions(
         sums = _add_by_block(blocks.toArrow().to_batches())
     finally:
         shared.destroy()
-    return np.concatenate([sums[start] for start in sorted(sums)])
+    # Spark does not call Python for empty partitions, so a table without rows yields no block at all.
+    return np.concatenate([sums[start] for start in sorted(sums)] or [compute(state, iter(())).ravel()])
 
 
 def _to_batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:

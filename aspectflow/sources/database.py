@@ -115,8 +115,7 @@ class ResultDatabase:
         rows = rows.select(*RESULTS.names)
         pending = rows if self._create_if_missing() else self._unseen(rows)
         for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
-            # Each connection fills its own part of the key's index, in order.
-            ordered = pending.repartitionByRange(self.database.max_connections, "id").sortWithinPartitions("id")
+            ordered = pending.repartition(self.database.max_connections, "id").sortWithinPartitions("id")
             try:
                 self.database.insert(ordered, self.table)
                 return

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +78,7 @@ class LinearLearner:
 def _train_shard(state: tuple[Learner, Parameters, int, int, int], batches: Batches) -> np.ndarray:
     """A shard's number of rows, followed by its parameters after one epoch, weighted by that number."""
     learner, start, epoch, batch_size, seed = state
-    random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+    random = np.random.default_rng([seed, epoch])
     parameters = {name: values.copy() for name, values in start.items()}
     squares = {name: np.full_like(values, _INITIAL_SQUARED_GRADIENT) for name, values in start.items()}
     rate, rows = learner.learning_rate / epoch**0.5, 0

@@ -35,13 +35,15 @@ class SharedNetworkLearner:
 
         embedding = random.normal(0, 0.1, (len(examples.vocab), self.embedding_size))
         embedding[PADDING_ID] = 0
+        # The head of an aspect without labels starts and stays at zero, and so answers "not mentioned".
+        has_labels = examples.class_counts.reshape(HEADS).any(axis=1).repeat(HEADS[1])
         return {
             "embedding": embedding,
             "filters": layer(_WINDOW * self.embedding_size, self.filters),
             "filter_bias": np.zeros(self.filters),
             "hidden": layer(self.filters, self.hidden_size),
             "hidden_bias": np.zeros(self.hidden_size),
-            "heads": layer(self.hidden_size, OUTPUTS),
+            "heads": layer(self.hidden_size, OUTPUTS) * has_labels,
             "head_bias": starting_bias(examples),
         }
 

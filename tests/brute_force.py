@@ -32,9 +32,10 @@ def is_validation(review: Record) -> bool:
 
 def csv_lines(content: str | None) -> list[list[str]]:
     """Python's reader ends a line at a lone carriage return, so those are hidden from it behind a private character."""
-    text = re.sub("\r(?!\n)", "", (content or "").removeprefix("\N{BYTE ORDER MARK}"))
+    text = re.sub("\r(?!\n)", "\ue000", (content or "").removeprefix("\N{BYTE ORDER MARK}"))
     csv.field_size_limit(2**30)
-    return [[cell.replace("", "\r") for cell in line] for line in csv.reader(io.StringIO(text, newline="")) if line]
+    lines = csv.reader(io.StringIO(text, newline=""))
+    return [[cell.replace("\ue000", "\r") for cell in line] for line in lines if line]
 
 
 def csv_records(review_files: Iterable[Record]) -> list[Record]:
@@ -88,7 +89,8 @@ def metrics(labelled: Sequence[Record], codes: Sequence[Sequence[int]]) -> list[
     """The 18 metrics in the registry's order."""
     accuracies, f1_scores = [], []
     for index, name in enumerate(LABEL_COLUMNS):
-        labels, answers = np.array([(row[name], got[index]) for row, got in zip(labelled, codes) if row[name] in CODES]).T
+        pairs = [(row[name], got[index]) for row, got in zip(labelled, codes) if row[name] in CODES]
+        labels, answers = np.array(pairs).T
         accuracies.append(np.mean(labels == answers))
         f1_scores.append(0.0)
         for code in set(labels[labels == answers]):

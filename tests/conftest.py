@@ -9,7 +9,10 @@ from aspectflow.cluster import BROADCAST_LIMIT_SETTING
 from aspectflow.models.store import ModelStore
 from aspectflow.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import session_settings, write_tables
+
+# The tests run many small plans, for which the JVM's optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +20,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
+            # A failed task gets a second try, as on a cluster.
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "4",
+            "spark.checkpoint.dir": f"{scratch}/shared",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, to show that no result depends on the session's zone.
@@ -56,6 +61,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="session", params=["small_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Ordinary data, and then the awkward rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def store(spark: SparkSession, odd_dir: str) -> ModelStore:
     return ModelStore.from_tables(spark, odd_dir)
@@ -64,9 +75,5 @@ def store(spark: SparkSession, odd_dir: str) -> ModelStore:
 @pytest.fixture
 def nothing_fits(spark: SparkSession) -> Iterator[None]:
     """Make every table too large to broadcast."""
-    settings = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

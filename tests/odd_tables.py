@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. All texts, including the corrupted payloads and files, are made up for the tests."""
+"""Small tables full of awkward rows. All texts, and the corrupted payloads and files, are made up for the tests."""
 
 import csv
 import io
@@ -56,7 +56,8 @@ def _scored_reviews() -> list[Record]:
     rows += [("Giao chậm, hộp móp", [-1, 0, -1, -1, -1, -1, 0, 0], datetime(2024, 1, 30, 10, 0, 1))] * 80
     for second, size, spoiler in ((1, 6, []), (2, 4, []), (3, 5, [[None] + [-1] * 7])):
         failed_at = datetime(2024, 1, 29, 8, 0, second)
-        rows += [(_review()[0] if row else "", codes, failed_at) for row, codes in enumerate([[-1] * 8] * size + spoiler)]
+        batch = [[-1] * 8] * size + spoiler
+        rows += [(_review()[0] if row else "", codes, failed_at) for row, codes in enumerate(batch)]
     ids = _random.sample(range(1, 1000), len(rows) - 1) + [2**40]
     return [
         {"id": row_id, "review": text, **dict(zip(PRED_COLUMNS, codes)), "processed_at": time}
@@ -94,11 +95,13 @@ def _review_files() -> list[Record]:
         text = io.StringIO()
         writer = csv.DictWriter(text, columns, restval="x", extrasaction="ignore", **dialect)
         writer.writeheader()
-        writer.writerows(dict(zip(CSV_COLUMNS, [review, *codes])) for review, codes in (_review() for _ in range(count)))
+        reviews = (_review() for _ in range(count))
+        writer.writerows(dict(zip(CSV_COLUMNS, [review, *codes])) for review, codes in reviews)
         return text.getvalue()
 
     header = ",".join(CSV_COLUMNS)
     copied = content(list(CSV_COLUMNS), 20, lineterminator="\n")
+    ragged = f'{header},Review\n\nshort,1.0, 2 \n,,,\n""\n5" cao,x,3,,1.00,-1.0,0,0,0,second,surplus\n"never,0\nclosed'
     files = [
         ("train", content(list(CSV_COLUMNS), 150)),
         ("train", "\N{BYTE ORDER MARK}\r\n" + content(["", *CSV_COLUMNS[::-1], "Batch"], 150, quoting=csv.QUOTE_ALL)),
@@ -108,7 +111,7 @@ def _review_files() -> list[Record]:
         ("test", copied),
         ("test", copied),
         ("test", "\n\r\n"),
-        ("test", f'{header},Review\n\nshort,1.0, 2 \n,,,\n""\n5" cao,x,3,,1.00,-1.0,0,0,0,second,surplus\n"never,0\nclosed'),
+        ("test", ragged),
         ("spare", content(list(CSV_COLUMNS), 2)),
     ]
     return [{"file_id": number, "dataset": dataset, "content": text} for number, (dataset, text) in enumerate(files)]
@@ -120,12 +123,13 @@ def _model_outputs(labelled: list[Record]) -> list[Record]:
         return [count / sum(counts) for count in counts] if any(counts) else [0.25] * 4
 
     outputs = [
-        {"review_id": row["review_id"], "model_name": name, "probs": [head(row[label], skill) for label in LABEL_COLUMNS]}
+        {"review_id": row["review_id"], "model_name": name, "probs": [head(row[key], skill) for key in LABEL_COLUMNS]}
         for row in [*labelled[2:], {**labelled[0], "review_id": 9_999}]
         for name, skill in ((BASELINE, 0.5), (CHALLENGER, 0.8))
     ]
     bad_heads = [None, [0.5] * 3, [0.2] * 5, [0.5, None, 0.5, 0], [1.5, 0, 0, 0], [-0.1, 1, 0, 0], [float("nan")] * 4]
-    for output, probs in zip(outputs[::3], [None, [], [[0.25] * 4] * 7, *([[0.25] * 4] * 7 + [bad] for bad in bad_heads)]):
+    seven_heads = [[0.25] * 4] * 7
+    for output, probs in zip(outputs[::3], [None, [], seven_heads, *([*seven_heads, bad] for bad in bad_heads)]):
         output["probs"] = probs
     return [*outputs, *outputs[::10], *[outputs[-5]] * 90]
 
@@ -165,6 +169,7 @@ def _model_weights() -> list[Record]:
 def _model_versions() -> list[Record]:
     complete = 'Training metrics: {\n "training_samples": 80, "validation_samples": 20, "epochs": 1, "final_loss": 2}'
     mistyped = 'Training metrics: {"training_samples": "80", "validation_samples": 2.5, "epochs": 3000000000}'
+    loss_only = 'Training metrics: {"final_loss": 1e-3}'
     versions = [
         ("v_20230101_000000", "models/gone", None, None, None, None),
         ("v_20231201_000000", "models/no_artifact", 0.7, False, "imported by hand", datetime(2023, 12, 1)),
@@ -172,7 +177,7 @@ def _model_versions() -> list[Record]:
         (PRODUCTION_VERSION, NOISY_MODEL, None, True, complete.removesuffix("}"), datetime(2024, 1, 8)),
         ("v_20240114_000000", WEIGHTLESS_MODEL, 0.9, False, mistyped, datetime(2024, 1, 14)),
         ("v_20240121_020011", "models/candidates/model_v_20240121_020011", 0.8, None, complete + "}", None),
-        ("v_20240128_000000", SERVED_MODEL, 0.95, False, 'Training metrics: {"final_loss": 1e-3}', datetime(2024, 1, 28)),
+        ("v_20240128_000000", SERVED_MODEL, 0.95, False, loss_only, datetime(2024, 1, 28)),
         (NEWEST_VERSION, GOOD_MODEL, 0.1, False, 'Training metrics: {"a": {"epochs": 2}}', datetime(2024, 1, 28)),
     ]
     names = ("version", "model_path", "avg_accuracy", "is_production", "notes", "created_at")

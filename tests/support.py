@@ -1,8 +1,11 @@
 """Building tables and comparing results."""
 
+import io
 import math
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -12,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from aspectflow.schema import PRED_COLUMNS
 from aspectflow.sources.tables import SCHEMAS, table_path
 
 Record = dict[str, Any]
@@ -27,10 +31,11 @@ def table(spark: SparkSession, name: str, rows: Sequence[Record]) -> DataFrame:
 
 
 def add_file(folder: Path | str, name: str, rows: Sequence[Record]) -> None:
-    """Add one Parquet file to a table of a data folder."""
+    """Add one Parquet file to a table of a data folder, in one step, since a stream may be watching."""
     path = Path(table_path(str(folder), name))
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), path / f"part-{len(list(path.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), path / "_draft")
+    (path / "_draft").rename(path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Record]], files: int = 1) -> str:
@@ -53,6 +58,32 @@ def rows(result: DataFrame) -> list[tuple]:
     return [tuple(record.values()) for record in records(result)]
 
 
+def result_row(row_id: int, processed_at: datetime | None, code: int | None = -1, review: str = "tốt") -> Record:
+    """A row of the result table with the same code for every aspect."""
+    return {"id": row_id, "review": review, **dict.fromkeys(PRED_COLUMNS, code), "processed_at": processed_at}
+
+
+def codes_of(row: Record) -> list[int | None]:
+    return [row[name] for name in PRED_COLUMNS]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Compare in any order, allowing for floating-point noise."""
 

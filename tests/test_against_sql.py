@@ -57,7 +57,8 @@ def test_query_copes_with_an_absent_or_broken_champion(spark, tmp_path, flagged_
 
 
 @pytest.mark.parametrize(
-    "name", ["encode_review_ids", "approx_frequent_unknown_tokens", "model_leaderboard", *USING_THE_PRODUCTION_MODEL[-5:]]
+    "name",
+    ["encode_review_ids", "approx_frequent_unknown_tokens", "model_leaderboard", *USING_THE_PRODUCTION_MODEL[-5:]],
 )
 def test_query_copes_without_any_model(spark, tmp_path, name):
     data_dir = write_tables(tmp_path, {**TABLES, "model_artifacts": []})
