@@ -16,7 +16,6 @@ HEADS = (len(ASPECTS), len(CODES))
 OUTPUTS = HEADS[0] * HEADS[1]
 
 # Rows per call inside a task, small enough for the intermediate arrays to stay in the processor's cache.
-_LINEAR_CHUNK_ROWS = 256
 _NETWORK_CHUNK_ROWS = 16
 
 
@@ -54,8 +53,7 @@ class LinearModel:
     bias: np.ndarray = field(default_factory=lambda: np.zeros(OUTPUTS))
 
     def scores(self, batch: IdBatch) -> np.ndarray:
-        sums = [chunk.pool(self.weights[chunk.ids]) for chunk in batch.chunks(_LINEAR_CHUNK_ROWS)]
-        return (np.concatenate(sums) + usable_bias(self.bias)).reshape(-1, *HEADS)
+        return (batch.sum_of(self.weights) + usable_bias(self.bias)).reshape(-1, *HEADS)
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         return softmax(scores)

@@ -89,6 +89,9 @@ class IdBatch:
         ids = pc.subtract(len(vocab) - 1, from_end).fill_null(UNKNOWN_ID)
         return cls(ids.to_numpy().astype(np.int32), features.offsets.to_numpy())
 
+    def to_arrow(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self.offsets, self.ids)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -108,12 +111,24 @@ class IdBatch:
         """For every id, the number of the review it belongs to."""
         return np.repeat(np.arange(len(self)), np.diff(self.offsets))
 
-    def pool(self, values: np.ndarray, operation: np.ufunc = np.add) -> np.ndarray:
-        """Reduce one row of ``values`` per id to one per review; a review without ids gets zeros."""
-        pooled = np.zeros((len(self), values.shape[1]), values.dtype)
+    def sum_of(self, table: np.ndarray) -> np.ndarray:
+        """Per review, the sum of the rows of ``table`` that its ids name.
+
+        With the longest reviews first, each step adds one position to all reviews that are long enough to have it.
+        """
+        lengths = np.diff(self.offsets)
+        order = np.argsort(-lengths)
+        starts, sums = self.offsets[order], np.zeros((len(self), *table.shape[1:]), table.dtype)
+        for position, reviews in enumerate(len(self) - np.cumsum(np.bincount(lengths))):
+            sums[:reviews] += table.take(self.ids[starts[:reviews] + position], axis=0)
+        return sums[np.argsort(order)]
+
+    def max_of(self, values: np.ndarray) -> np.ndarray:
+        """Per review, the maximum of ``values``, which has one entry per id; zero for a review without ids."""
+        maxima = np.zeros((len(self), *values.shape[1:]), values.dtype)
         filled = np.flatnonzero(np.diff(self.offsets))
-        pooled[filled] = operation.reduceat(values, self.offsets[filled])
-        return pooled
+        maxima[filled] = np.maximum.reduceat(values, self.offsets[filled])
+        return maxima
 
     def padded(self, length: int) -> np.ndarray:
         matrix = np.full((len(self), length), PADDING_ID, np.int64)
@@ -172,8 +187,7 @@ def look_up_ids(rows: DataFrame, vocab: pa.Array) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(packed: pa.Array) -> pa.Array:
-        batch = IdBatch.look_up(packed, shared.value)
-        return pa.ListArray.from_arrays(batch.offsets, batch.ids)
+        return IdBatch.look_up(packed, shared.value).to_arrow()
 
     return rows.withColumn("ids", token_ids(pack("features")))
 

@@ -33,7 +33,7 @@ OnError = Literal["raise", "fallback"]
 _PREDICTION = "struct<codes: array<int>, probs: array<array<double>>, error: string>"
 
 # Where failures are expected, each costs a second try for no more reviews than this.
-_FALLBACK_CHUNK_ROWS = 8
+_FALLBACK_CHUNK_ROWS = 32
 
 
 def _scores_or_errors(model: LinearModel | NetworkModel, batch: IdBatch) -> Iterator[tuple[np.ndarray, str | None]]:
@@ -54,8 +54,12 @@ def _scores_or_errors(model: LinearModel | NetworkModel, batch: IdBatch) -> Iter
 
 
 def _scores_with_fallback(model: LinearModel | NetworkModel, batch: IdBatch) -> tuple[np.ndarray, list[str | None]]:
-    outcomes = [outcome for chunk in batch.chunks(_FALLBACK_CHUNK_ROWS) for outcome in _scores_or_errors(model, chunk)]
-    return np.array([scores for scores, _ in outcomes]), [error for _, error in outcomes]
+    """Networks mostly fail on ids beyond their embedding, so ordering by highest id keeps failures together."""
+    order = np.argsort(batch.max_of(batch.ids))
+    chunks = IdBatch.from_arrow(batch.to_arrow().take(order)).chunks(_FALLBACK_CHUNK_ROWS)
+    outcomes = [outcome for chunk in chunks for outcome in _scores_or_errors(model, chunk)]
+    scores, errors = zip(*(outcomes[place] for place in np.argsort(order)))
+    return np.array(scores), list(errors)
 
 
 def predict_packed(

@@ -1,86 +1,132 @@
 """Choosing the smoothing of naive Bayes by cross-validation.
 
 The counts without a fold are the total less that fold's. One pass that counts and one that scores therefore serve
-all folds, smoothings and aspects. The vocabulary is not capped, so the weights stay in a table that is joined to
-the tokens.
+all folds, smoothings and aspects. The vocabulary is not capped. The counts of as many frequent tokens as fit are
+broadcast; those of any others, none of which can be hot, are joined to the reviews that have them.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import join_frequent_keys, materialize
-from aspectflow.functions.codes import is_valid
+from aspectflow.cluster import broadcast_limit, materialize, share
 from aspectflow.functions.splits import hash_bucket
-from aspectflow.models.features import TextSettings, explode_tokens
-from aspectflow.operators.metrics import pair_loss
-from aspectflow.operators.tallies import CODE_COUNTERS, tally
-from aspectflow.schema import ASPECTS, CODES, LABEL_COLUMNS, require_labels
+from aspectflow.models.classifiers import HEADS, OUTPUTS, nested_lists, softmax, usable_bias
+from aspectflow.models.features import FIRST_TOKEN_ID, IdBatch, TextSettings, explode_tokens, pack
+from aspectflow.operators.metrics import label_probability, labelled_pairs, pair_loss
+from aspectflow.schema import LABEL_COLUMNS, require_labels
+from aspectflow.training.examples import label_counters, log_shares
 
-_CLASSES = list(CODE_COUNTERS.values())
 
-# Every review is given this token once. Its counts are the class sizes, and its weights the log priors.
-_PRIOR_TOKEN = ""
+@dataclass(frozen=True, eq=False)
+class _HeldOutModels:
+    """For every fold and smoothing, the model that the other folds give."""
 
+    smoothings: np.ndarray
+    vocab: pa.Array
+    counts: np.ndarray  # by token id, fold and output
+    totals: np.ndarray  # by fold, smoothing and output
+    log_priors: np.ndarray  # by fold and output
 
-def _held_out_counts(occurrences: DataFrame) -> DataFrame:
-    """What the other folds know of each token of a ``fold``, per aspect and class.
+    def probabilities(self, folds: np.ndarray, features: pa.Array, rare_counts: pa.ListArray) -> np.ndarray:
+        """Posteriors by review, aspect, smoothing and code; 0 for a code that the other folds lack."""
+        frequent = IdBatch.look_up(features, self.vocab).known()
+        cells, places = np.unique(frequent.ids * len(self.totals) + folds[frequent.owners()], return_inverse=True)
+        ids, cell_folds = np.divmod(cells, len(self.totals))
+        scores = IdBatch(places, frequent.offsets).sum_of(self._weights(self.counts[ids, cell_folds], cell_folds))
 
-    That is its count, ``other_<class>``, the count of all tokens, ``total_<class>``, and the ``vocabulary_size``.
-    A token that no other fold has gets no row.
-    """
-    same_token, same_aspect = Window.partitionBy("token", "aspect"), Window.partitionBy("aspect")
-    counts = materialize(
-        tally(occurrences, ["token", "fold"], _CLASSES, prefix="label").select(
-            "*",
-            F.count("*").over(same_token).alias("folds"),
-            *((F.sum(name).over(same_token) - F.col(name)).alias(f"other_{name}") for name in _CLASSES),
-        )
-    )
-    is_word = F.col("token") != _PRIOR_TOKEN
-    per_fold = counts.groupBy("fold", "aspect").agg(
-        F.sum(is_word.cast("int") / F.col("folds")).alias("share_of_vocabulary"),
-        F.count_if(is_word & (F.col("folds") == 1)).alias("only_here"),
-        *(F.sum(is_word.cast("int") * F.col(name)).alias(name) for name in _CLASSES),
-    )
-    totals = per_fold.select(
-        "fold",
-        "aspect",
-        (F.round(F.sum("share_of_vocabulary").over(same_aspect)) - F.col("only_here")).alias("vocabulary_size"),
-        *((F.sum(name).over(same_aspect) - F.col(name)).alias(f"total_{name}") for name in _CLASSES),
+        counts = rare_counts.flatten().flatten().to_numpy().reshape(-1, OUTPUTS)
+        rare = IdBatch(np.arange(len(counts)), np.append(0, np.cumsum(rare_counts.value_lengths())))
+        scores += rare.sum_of(self._weights(counts, folds[rare.owners()]))
+
+        scores += np.array([usable_bias(priors) for priors in self.log_priors])[folds, None]
+        is_trained = np.isfinite(self.log_priors)[folds].reshape(-1, 1, *HEADS)
+        return (softmax(scores.reshape(len(folds), -1, *HEADS)) * is_trained).swapaxes(1, 2)
+
+    def _weights(self, counts: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        return np.log((counts[:, None] + self.smoothings[:, None]) / self.totals[folds])
+
+
+def _token_counts(reviews: DataFrame) -> DataFrame:
+    """Per token and fold, its ``counts`` by aspect and code; and over all folds, its ``freq`` and its ``folds``."""
+    occurrences = explode_tokens(reviews, "features", ["fold", *LABEL_COLUMNS])
+    same_token = Window.partitionBy("token")
+    overall = {"freq": F.sum("reviews").over(same_token), "folds": F.count("*").over(same_token)}
+    return occurrences.groupBy("token", "fold").agg(*label_counters()).withColumns(overall)
+
+
+def _in_other_folds(per_fold: Sequence[Row], folds: int) -> np.ndarray:
+    counts = np.zeros((folds, OUTPUTS))
+    for row in per_fold:
+        counts[row.fold] = row.counts
+    return counts.sum(axis=0) - counts
+
+
+def _fit(
+    reviews: DataFrame, counts: DataFrame, frequent: DataFrame, folds: int, smoothings: np.ndarray
+) -> _HeldOutModels:
+    per_fold = counts.groupBy("fold").agg(
+        F.array(*(F.expr(f"sum(counts[{output}])") for output in range(OUTPUTS))).alias("counts"),
+        F.expr("sum(1 / folds) AS share_of_vocabulary"),
+        F.expr("count_if(folds = 1) AS only_here"),
     )
-    # The totals have one row per fold and aspect.
-    return counts.where(~is_word | (F.col("folds") > 1)).join(F.broadcast(totals), ["fold", "aspect"])
-
-
-def _weight(name: str, smoothing: float) -> Column:
-    """A token's log likelihood under a class, or the class's log prior; minus infinity for an untrained class."""
-    likelihood = F.expr(f"(other_{name} + {smoothing}D) / (total_{name} + {smoothing}D * vocabulary_size)")
-    prior = F.try_divide(f"other_{name}", F.expr(" + ".join(f"other_{other}" for other in _CLASSES)))
-    return F.coalesce(F.ln(F.when(F.col("token") == _PRIOR_TOKEN, prior).otherwise(likelihood)), F.lit(-math.inf))
-
-
-def _held_out_scores(occurrences: DataFrame, smoothings: Sequence[float]) -> DataFrame:
-    """Per review, aspect with a valid label and ``choice`` of smoothing, the four class ``scores``."""
-    weights = {f"{name}_{choice}": _weight(name, s) for choice, s in enumerate(smoothings) for name in _CLASSES}
-    table = _held_out_counts(occurrences).select(
-        "token",
-        "fold",
-        F.col("reviews").alias("freq"),
-        F.array_position(F.lit(list(ASPECTS)), F.col("aspect")).cast("int").alias("aspect_no"),
-        *(weight.alias(name) for name, weight in weights.items()),
+    sums = per_fold.collect()
+    sizes = np.full((folds, 1, 1), round(sum(row.share_of_vocabulary for row in sums)))
+    for row in sums:
+        sizes[row.fold] -= row.only_here
+    totals = _in_other_folds(sums, folds)[:, None] + smoothings[:, None] * sizes
+    class_sizes = _in_other_folds(reviews.groupBy("fold").agg(*label_counters()).collect(), folds)
+
+    fetched = frequent.select("token", "fold", "counts").toArrow()
+    tokens, fold, by_output = (column.combine_chunks() for column in fetched.columns)
+    numbered = tokens.dictionary_encode()
+    vocab = pa.concat_arrays([pa.nulls(FIRST_TOKEN_ID, tokens.type), numbered.dictionary])
+    own = np.zeros((len(vocab), folds, OUTPUTS))
+    own[numbered.indices.to_numpy() + FIRST_TOKEN_ID, fold.to_numpy()] = np.reshape(by_output.flatten(), (-1, OUTPUTS))
+    log_priors = np.array([log_shares(of_fold) for of_fold in class_sizes])
+    return _HeldOutModels(smoothings, vocab, own.sum(axis=1, keepdims=True) - own, totals, log_priors)
+
+
+def _frequent_and_rare(counts: DataFrame, folds: int) -> tuple[DataFrame, DataFrame | None]:
+    """Split the tokens of several folds into those to broadcast and the rest, if there is any.
+
+    If not all fit, a token is broadcast only if its share of all occurrences pays for its share of the limit.
+    """
+    shared = counts.where("folds > 1")
+    size, limit = F.octet_length("token") + 8 * OUTPUTS * folds, broadcast_limit(counts.sparkSession)
+    total_size, total_freq = shared.agg(F.sum(size / F.col("folds")), F.sum("reviews")).first()
+    if (total_size or 0) <= limit:
+        return shared, None
+    is_frequent = F.col("freq") / total_freq * limit >= size
+    return shared.where(is_frequent), shared.where(~is_frequent)
+
+
+def _with_rare_counts(reviews: DataFrame, frequent: DataFrame, rare: DataFrame | None) -> DataFrame:
+    """Add ``rare_counts``: for each rare token of a review, its counts in the other folds."""
+    none = F.array().cast("array<array<bigint>>")
+    if rare is None:
+        return reviews.withColumn("rare_counts", none)
+
+    def add(first: Column, second: Column) -> Column:
+        return F.zip_with(first, second, lambda one, other: one + other)
+
+    own_negated = F.transform("counts", F.negative)
+    table = rare.withColumn("all_folds", F.collect_list("counts").over(Window.partitionBy("token"))).select(
+        "token", "fold", F.aggregate("all_folds", own_negated.cast("array<bigint>"), add).alias("other_counts")
     )
-    by_choice = [F.array(*(f"{name}_{choice}" for name in _CLASSES)) for choice in range(len(smoothings))]
-    return (
-        join_frequent_keys(occurrences, table, ["token", "fold"], F.desc("freq"))
-        .withColumn("label", F.element_at("labels", F.col("aspect_no")))
-        .groupBy("review_id", "aspect_no", "label")
-        .agg(*(F.sum(name).alias(name) for name in weights))
-        .where(is_valid(F.col("label")))
-        .select("aspect_no", "label", F.posexplode(F.array(*by_choice)).alias("choice", "scores"))
+    # A group holds features of one review, which max_length bounds.
+    by_review = (
+        explode_tokens(reviews, "features", ["review_id", "fold"])
+        .join(F.broadcast(frequent.select("token").distinct()), "token", "left_anti")
+        .join(table, ["token", "fold"])
+        .groupBy("review_id")
+        .agg(F.collect_list("other_counts").alias("rare_counts"))
     )
+    return reviews.join(by_review, "review_id", "left").withColumn("rare_counts", F.coalesce("rare_counts", none))
 
 
 def cross_validate_smoothing(
@@ -91,25 +137,28 @@ def cross_validate_smoothing(
 ) -> DataFrame:
     """The held-out loss of each smoothing per aspect, with the best one marked; the smallest wins a tie."""
     smoothings = sorted(smoothings)
-    reviews = text.with_features(text.with_tokens(require_labels(labelled))).withColumns(
-        {
-            "fold": hash_bucket("review_id", folds),
-            "labels": F.array(*LABEL_COLUMNS),
-            "features": F.array_append("features", _PRIOR_TOKEN),
-        }
-    )
-    occurrences = explode_tokens(reviews, "features", ["review_id", "fold", "labels", *LABEL_COLUMNS])
-    odds = " + ".join(f"exp(scores[{index}] - scores[label + 1])" for index in range(len(CODES)))
+    featured = text.with_features(text.with_tokens(require_labels(labelled)))
+    reviews = featured.withColumns({"fold": hash_bucket("review_id", folds), "packed": pack("features")})
+    counts = materialize(_token_counts(reviews))
+    frequent, rare = _frequent_and_rare(counts, folds)
+    models = share(labelled.sparkSession, _fit(reviews, counts, frequent, folds, np.array(smoothings)))
+
+    @F.arrow_udf("array<array<array<double>>>")
+    def held_out(fold: pa.Array, packed: pa.Array, rare_counts: pa.Array) -> pa.Array:
+        return nested_lists(models.value.probabilities(fold.to_numpy(), packed, rare_counts))
+
+    scored = _with_rare_counts(reviews, frequent, rare).withColumn("probs", held_out("fold", "packed", "rare_counts"))
     losses = (
-        _held_out_scores(occurrences, smoothings)
-        .withColumn("label_probability", F.expr(f"if(scores[label + 1] = double('-inf'), 0, 1 / ({odds}))"))
-        .groupBy("aspect_no", "choice")
+        labelled_pairs(scored, by_smoothing="probs")
+        .select("aspect", "label", F.posexplode_outer("by_smoothing").alias("choice", "probabilities"))
+        .withColumn("label_probability", label_probability())
+        .groupBy("aspect", "choice")
         .agg(F.count("*").alias("reviews"), F.avg(pair_loss()).alias("loss"))
     )
     # Losses that differ only by the order of summation are ties.
-    best_first = Window.partitionBy("aspect_no").orderBy(F.round("loss", 12), "choice")
+    best_first = Window.partitionBy("aspect").orderBy(F.round("loss", 12), "choice")
     return losses.select(
-        F.element_at(F.lit(list(ASPECTS)), F.col("aspect_no")).alias("aspect"),
+        "aspect",
         F.get(F.lit([f"{smoothing:g}" for smoothing in smoothings]), F.col("choice")).alias("smoothing"),
         "reviews",
         "loss",

@@ -87,8 +87,8 @@ def _train_shard(state: tuple[Learner, Parameters, int, int, int], batches: Batc
         for first, chunk in zip(range(0, len(batch), batch_size), batch.chunks(batch_size)):
             chunk_targets = targets[first : first + batch_size]
             for name, touched, gradient in learner.gradients(parameters, chunk, chunk_targets, random):
-                squares[name][touched] += gradient * gradient
-                parameters[name][touched] -= rate * gradient / np.sqrt(squares[name][touched])
+                squares[name][touched] = so_far = squares[name][touched] + gradient * gradient
+                parameters[name][touched] -= rate * gradient / np.sqrt(so_far)
     return rows * np.concatenate([[1.0], *(values.ravel() for values in parameters.values())])
 
 

@@ -22,7 +22,6 @@ _INTERCEPT = PADDING_ID
 
 _CORRELATED_FEATURES = 384
 _REMEMBERED_STEPS = 10
-_CHUNK_ROWS = 1_024
 
 
 class ConvergenceError(RuntimeError):
@@ -58,13 +57,13 @@ def _loss_and_gradient(state: tuple[np.ndarray, np.ndarray], batches: Batches) -
     loss, curvature, gradient = np.zeros(HEADS[0]), np.zeros(HEADS), np.zeros((OUTPUTS, len(weights)))
     for reviews, targets in batches:
         batch = reviews.known()
-        sums = np.concatenate([chunk.pool(weights[chunk.ids]) for chunk in batch.chunks(_CHUNK_ROWS)])
-        probabilities = softmax((sums + bias).reshape(targets.shape)) * targets.sum(axis=2, keepdims=True)
-        loss -= (targets * np.log(np.maximum(probabilities, np.finfo(float).tiny))).sum(axis=(0, 2))
+        scores = (batch.sum_of(weights) + bias).reshape(targets.shape)
+        probabilities = softmax(scores) * targets.sum(axis=2, keepdims=True)
+        loss -= np.einsum("rac,rac->a", targets, np.log(np.maximum(probabilities, np.finfo(float).tiny)))
         curvature += (probabilities * (1 - probabilities)).sum(axis=0)
-        lengths = np.diff(batch.offsets)
-        for output, errors in enumerate((probabilities - targets).reshape(-1, OUTPUTS).T):
-            gradient[output] += np.bincount(batch.ids, np.repeat(errors, lengths), len(weights))
+        ids, owners = batch.ids.astype(np.intp), batch.owners()
+        for output, errors in enumerate((probabilities - targets).reshape(-1, OUTPUTS).T.copy()):
+            gradient[output] += np.bincount(ids, errors.take(owners), len(weights))
             gradient[output, _INTERCEPT] += errors.sum()
     return np.concatenate([loss, curvature.ravel(), gradient.T.ravel()])
 

@@ -60,7 +60,7 @@ class SharedNetworkLearner:
         windows = parameters["embedding"][window_ids].reshape(len(owners), _WINDOW * self.embedding_size)
 
         responses = windows @ parameters["filters"] + parameters["filter_bias"]
-        peaks = batch.pool(responses, np.maximum)
+        peaks = batch.max_of(responses)
         passes = ((peaks > 0) & (random.random(peaks.shape) >= self.dropout)).astype(peaks.dtype) / (1 - self.dropout)
         pooled = peaks * passes
         hidden = np.tanh(pooled @ parameters["hidden"] + parameters["hidden_bias"])

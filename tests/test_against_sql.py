@@ -4,9 +4,10 @@ import importlib
 
 import pytest
 
+from aspectflow.cluster import BROADCAST_LIMIT_SETTING
 from aspectflow.plans.catalog import ready_made_queries
 from tests.odd_tables import TABLES, WEIGHTLESS_MODEL
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, session_settings, write_tables
 
 QUERIES = ready_made_queries()
 STATEMENTS = {
@@ -68,3 +69,9 @@ def test_query_copes_without_any_model(spark, tmp_path, name):
 @pytest.mark.parametrize("name", BROADCASTING)
 def test_query_gives_the_same_rows_when_nothing_can_be_broadcast(spark, odd_dir, nothing_fits, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["cross_validate_smoothing", "score_naive_bayes"])
+def test_query_gives_the_same_rows_when_only_a_part_can_be_broadcast(spark, small_dir, name):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "200000"}):
+        assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, STATEMENTS[name])
