@@ -9,7 +9,7 @@ from aspectflow.cli.inputs import Inputs
 from aspectflow.cli.options import command, option
 from aspectflow.jobs import deployment
 from aspectflow.jobs.training import train_and_register
-from aspectflow.models import store
+from aspectflow.models import folders
 from aspectflow.models.features import TextSettings
 from aspectflow.operators.evaluation import evaluate_model
 from aspectflow.operators.registry import registry_entry
@@ -46,8 +46,8 @@ def train(given: Inputs) -> DataFrame:
 def import_network(given: Inputs) -> None:
     """Save a network that was trained elsewhere as a model folder."""
     text = TextSettings(given.args.max_length)
-    model = store.import_network(given.spark, given.args.network, given.args.vocabulary, text)
-    store.save_model(given.spark, model, given.args.output)
+    model = folders.import_network(given.spark, given.args.network, given.args.vocabulary, text)
+    folders.save_model(given.spark, model, given.args.output)
 
 
 @command(options.REVIEWS, options.MODELS, options.MODEL)

@@ -9,7 +9,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, SparkContext, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -93,15 +93,15 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars and flat numeric lists against the ``broadcast_limit``."""
+def fits_broadcast(table: DataFrame, one_of: int = 1) -> bool:
+    """Measure a table of scalars and flat numeric lists against the ``broadcast_limit``, which ``one_of`` share."""
     row_bytes = F.lit(8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += 8 * F.zeroifnull(F.array_size(field.name))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession) // one_of
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -134,9 +134,9 @@ class _Pickled:
         return pickle.loads, (self._payload,)
 
 
-def share(spark: SparkSession, value: Any) -> Broadcast:
+def share(context: SparkContext, value: Any) -> Broadcast:
     """Send a model to the Python workers, each of which unpacks it once. The caller bounds its size."""
-    return spark.sparkContext.broadcast(_Pickled(value))
+    return context.broadcast(_Pickled(value))
 
 
 def sum_partitions(
@@ -147,7 +147,7 @@ def sum_partitions(
     ``state`` and the vectors have the size of a model, which the caller bounds. Beyond a few ``partitions``, the
     vectors are shuffled block by block, so that no task and no machine receives them all.
     """
-    shared = share(rows.sparkSession, state)
+    shared = share(rows.sparkSession.sparkContext, state)
 
     def compute_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = compute(shared.value, batches).astype(np.float64).ravel()

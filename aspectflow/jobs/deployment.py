@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import cached, materialize
+from aspectflow.cluster import materialize
 from aspectflow.jobs.training import Recipe, train_and_register
 from aspectflow.models.store import ModelStore
 from aspectflow.operators.registry import gate_candidate, latest_candidate, production_version
@@ -66,8 +66,7 @@ def retrain(
     Returns one row about the run. Repeated with the same ``trained_at``, it registers and promotes at most once.
     """
     records = require_records(review_files)
-    with cached(dataset_reviews(review_files, "train")) as training:
-        version = train_and_register(training, registry, model_dir, trained_at, recipe)
+    version = train_and_register(dataset_reviews(review_files, "train"), registry, model_dir, trained_at, recipe)
     decision = evaluate_and_deploy(dataset_reviews(review_files, "test"), registry, store, version, auto_deploy)
     return decision.select(
         F.col("candidate_version").alias("version"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aspectflow.cluster import materialize
 from aspectflow.functions.splits import VALIDATION
 from aspectflow.models.features import VOCABULARY_SIZE, TextSettings, Vocabulary, fit_vocabulary
-from aspectflow.models.store import save_model
+from aspectflow.models.folders import save_model
 from aspectflow.operators.corpus import encode_sequences
 from aspectflow.operators.metrics import metric_row
 from aspectflow.operators.registry import candidate_path, registry_entry, version_name

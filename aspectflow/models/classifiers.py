@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectflow.models.features import IdBatch, TextSettings, token_list
+from aspectflow.models.features import IdBatch, TextSettings, token_list, token_table
 from aspectflow.schema import ASPECTS, CODES
 
 # Weights and scores are laid out by aspect, then by code.
@@ -59,13 +59,7 @@ class LinearModel:
         return softmax(scores)
 
     def to_table(self, spark: SparkSession) -> "WeightTable":
-        rows = pa.table(
-            {
-                "token_id": np.arange(len(self.vocab), dtype=np.int32),
-                "token": self.vocab,
-                "weights": nested_lists(self.weights.astype(np.float64)),
-            }
-        )
+        rows = token_table(self.vocab).append_column("weights", nested_lists(self.weights.astype(np.float64)))
         return WeightTable(self.text, spark.createDataFrame(rows), self.bias)
 
 
@@ -93,8 +87,13 @@ class NetworkModel:
     vocab: pa.Array
     network: bytes = field(repr=False)
 
-    def open(self) -> Any:
-        """Start an inference session, or raise ``ModelLoadError``. It uses one thread, since it has one core."""
+    def checked(self) -> Self:
+        """The same model; raises ``ModelLoadError`` if its network is not usable."""
+        self._open()
+        return self
+
+    def _open(self) -> Any:
+        """Start an inference session. It uses one thread, since a task has one core."""
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
@@ -113,7 +112,7 @@ class NetworkModel:
 
     @cached_property
     def session(self) -> Any:
-        return self.open()
+        return self._open()
 
     def scores(self, batch: IdBatch) -> np.ndarray:
         name = self.session.get_inputs()[0].name

@@ -69,6 +69,15 @@ class Vocabulary:
         return F.broadcast(self.table) if self.fits_broadcast else self.table
 
 
+@dataclass(frozen=True)
+class Encoder:
+    """A model's text settings and its vocabulary, which is empty unless the model ``exists``."""
+
+    text: TextSettings
+    vocabulary: Vocabulary
+    exists: bool = True
+
+
 @dataclass(frozen=True)
 class IdBatch:
     """The token ids of several reviews inside a task, end to end; review ``i`` spans ``offsets[i:i + 2]``."""
@@ -181,9 +190,16 @@ def token_list(vocabulary: pa.Table) -> pa.Array:
     return pa.array(by_id, pa.string())
 
 
+def token_table(vocab: pa.Array) -> pa.Table:
+    """The reverse of ``token_list``. A token that is listed twice is null under all but its last id."""
+    token_ids = pa.array(np.arange(len(vocab), dtype=np.int32))
+    is_last = pc.equal(pc.subtract(len(vocab) - 1, pc.index_in(vocab, value_set=vocab[::-1])), token_ids)
+    return pa.table({"token_id": token_ids, "token": pc.if_else(is_last, vocab, None)})
+
+
 def look_up_ids(rows: DataFrame, vocab: pa.Array) -> DataFrame:
     """Add ``ids``, the ids of ``features`` in order, from a token list that fits in memory. Nothing is shuffled."""
-    shared = share(rows.sparkSession, vocab)
+    shared = share(rows.sparkSession.sparkContext, vocab)
 
     @F.arrow_udf("array<int>")
     def token_ids(packed: pa.Array) -> pa.Array:

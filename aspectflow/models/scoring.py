@@ -4,12 +4,14 @@ Text is tokenised in the JVM. A model that fits in memory is then broadcast and
 scoring is a single map stage. A weight table too large for that is joined to the features instead.
 """
 
+import functools
 import itertools
 from collections.abc import Iterator, Mapping
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,12 @@ _PREDICTION = "struct<codes: array<int>, probs: array<array<double>>, error: str
 _FALLBACK_CHUNK_ROWS = 32
 
 
+@functools.lru_cache(maxsize=2)
+def _share_model(context: SparkContext, model: LinearModel | NetworkModel) -> Broadcast:
+    """A stream scores every micro-batch with the same model, which is sent and opened only once."""
+    return share(context, model)
+
+
 def _scores_or_errors(model: LinearModel | NetworkModel, batch: IdBatch) -> Iterator[tuple[np.ndarray, str | None]]:
     """Each review's scores and error. If the batch fails, its reviews are tried one by one.
 
@@ -70,7 +78,7 @@ def predict_packed(
     on_error: OnError = "raise",
 ) -> Column:
     """The ``prediction`` of an in-memory model, as ``predict`` describes it, for features that are already packed."""
-    shared = share(spark, model)
+    shared = _share_model(spark.sparkContext, model)
 
     @F.arrow_udf(_PREDICTION)
     def predict_batch(packed: pa.Array) -> pa.Array:

@@ -1,203 +1,79 @@
-"""Saving and loading models.
+"""Finding models by the paths that the registry holds."""
 
-A model path names either a row of the artifact tables, where models trained elsewhere are imported, or a folder that
-``save_model`` wrote. Either way, a model comes with its own vocabulary and text settings.
-"""
-
-import json
-import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import broadcast_limit, fits_broadcast, literal_table, materialize
-from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, Model, ModelLoadError, NetworkModel, WeightTable
-from aspectflow.models.features import FIRST_TOKEN_ID, TextSettings, Vocabulary, token_list, vocabulary_table
-from aspectflow.schema import ASPECTS, MODEL_ARTIFACTS, MODEL_WEIGHTS, WEIGHT_COLUMNS
+from aspectflow.cluster import literal_table
+from aspectflow.models import folders
+from aspectflow.models.artifacts import ArtifactTables
+from aspectflow.models.classifiers import Model, ModelLoadError, NetworkModel
+from aspectflow.models.features import Encoder, TextSettings, Vocabulary
+from aspectflow.schema import MODEL_ARTIFACTS, MODEL_WEIGHTS
 from aspectflow.sources import files
-from aspectflow.sources.snapshots import SnapshotTable
 from aspectflow.sources.tables import read_table, table_path
 
 
-def save_model(spark: SparkSession, model: Model, path: str) -> None:
-    """Write a model to a folder. It becomes loadable in one step, so a stopped save leaves no half model."""
-    if isinstance(model, NetworkModel):
-        details = {"network": f"network-{uuid.uuid4().hex}.onnx"}
-        files.create_file(spark, f"{path}/{details['network']}", model.network)
-        token_ids = np.arange(len(model.vocab), dtype=np.int32)
-        table = spark.createDataFrame(pa.table({"token_id": token_ids, "token": model.vocab}))
-    else:
-        details = {"bias": [None if np.isneginf(bias) else bias for bias in model.bias.tolist()]}
-        table = (model if isinstance(model, WeightTable) else model.to_table(spark)).table
-    SnapshotTable(spark, path).replace(table, text=model.text.to_dict(), **details)
-
-
-def read_saved_model(spark: SparkSession, path: str) -> WeightTable | NetworkModel:
-    """The model in a folder as it was written, a linear one as its weight table."""
-    folder = SnapshotTable(spark, path)
-    snapshot = folder.current()
-    if "text" not in snapshot.properties:
-        raise ModelLoadError(f"no model is saved at {path}")
-    text, table = TextSettings.from_dict(snapshot.properties["text"]), folder.read(snapshot)
-    if "network" in snapshot.properties:
-        network = files.read_bytes(spark, f"{path}/{snapshot.properties['network']}")
-        return _checked(NetworkModel(text, token_list(table.toArrow()), network))
-    return WeightTable(text, table, np.array([-np.inf if b is None else b for b in snapshot.properties["bias"]]))
-
-
-def load_model(spark: SparkSession, path: str) -> Model:
-    """The model in a folder, ready to score: in memory if it is small enough to broadcast."""
-    model = read_saved_model(spark, path)
-    return model.in_memory() if isinstance(model, WeightTable) and fits_broadcast(model.table) else model
-
-
-def import_network(spark: SparkSession, network_path: str, vocabulary_path: str, text: TextSettings) -> NetworkModel:
-    """A network trained elsewhere, from its ONNX file and a JSON file that lists its tokens by id."""
-    vocab = pa.array(json.loads(files.read_bytes(spark, vocabulary_path)), pa.string())
-    return _checked(NetworkModel(text, vocab, files.read_bytes(spark, network_path)))
-
-
-def _checked(model: NetworkModel) -> NetworkModel:
-    model.open()
-    return model
-
-
-class Encoder(NamedTuple):
-    """A model's text settings and its vocabulary, which is empty unless the model ``exists``."""
-
-    exists: bool
-    text: TextSettings
-    vocabulary: Vocabulary
-
-
-def _vocab_bytes(bytes_per_token: int) -> Column:
-    """The size of an artifact's ``vocab`` with a fixed amount of data for each token."""
-    return F.expr(f"aggregate(vocab, 0L, (sum, token) -> sum + {bytes_per_token} + zeroifnull(octet_length(token)))")
-
-
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class ModelStore:
-    """Finds models by path: first in the artifact and weight tables, then as folders."""
+    """A path names a row of the artifact tables or, failing that, a folder that ``save_model`` wrote."""
 
-    artifacts: DataFrame
-    weights: DataFrame
+    spark: SparkSession
+    imported: ArtifactTables
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
         """The models of a data folder. One that holds only networks needs no weight table."""
-        artifacts = read_table(spark, data_dir, "model_artifacts")
         if files.exists(spark, table_path(data_dir, "model_weights")):
-            return cls(artifacts, read_table(spark, data_dir, "model_weights"))
-        return cls(artifacts, literal_table(spark, [], MODEL_WEIGHTS))
+            weights = read_table(spark, data_dir, "model_weights")
+        else:
+            weights = literal_table(spark, [], MODEL_WEIGHTS)
+        return cls(spark, ArtifactTables(read_table(spark, data_dir, "model_artifacts"), weights))
 
     @classmethod
     def of_folders(cls, spark: SparkSession) -> Self:
         """A store without imported models."""
-        return cls(literal_table(spark, [], MODEL_ARTIFACTS), literal_table(spark, [], MODEL_WEIGHTS))
+        artifacts, weights = (literal_table(spark, [], layout) for layout in (MODEL_ARTIFACTS, MODEL_WEIGHTS))
+        return cls(spark, ArtifactTables(artifacts, weights))
 
     def load(self, path: str) -> Model:
         """The model at ``path``; raises ``ModelLoadError`` with the reason if it does not load."""
-        outcome = self._try_loading([path])[path]
-        if isinstance(outcome, ModelLoadError):
-            raise outcome
-        return outcome
+        return self._ready(path, self.imported.models([path]).get(path), one_of=1)
 
-    def find(self, path: str | None) -> Model | None:
+    def find(self, path: str) -> Model | None:
         """The model at ``path``, or None if it does not load."""
-        return None if path is None else self.find_all([path]).get(path)
+        return self.find_all([path]).get(path)
 
     def find_all(self, paths: Iterable[str]) -> dict[str, Model]:
-        """The models at those ``paths`` that load."""
-        outcomes = self._try_loading(sorted(set(paths)))
-        return {path: model for path, model in outcomes.items() if not isinstance(model, ModelLoadError)}
-
-    def inventory(self) -> DataFrame:
-        """``model_path`` and ``is_network`` for every imported model that has a network or at least one weight."""
-        listed = self.artifacts.select("model_path", F.col("network_file").isNotNull().alias("is_network"))
-        linear = listed.where("NOT is_network").join(self.weights.select("model_path").distinct(), "model_path", "semi")
-        return listed.where("is_network").unionByName(linear)
-
-    def encoder(self, path: str | None) -> Encoder:
-        """How an imported model turns text into ids, whether or not the model loads."""
-        artifact = self.artifacts.where(F.col("model_path") == F.lit(path))
-        table = vocabulary_table(artifact).drop("model_path")
-        row = artifact.select("max_length", _vocab_bytes(16).alias("size")).first()
-        if row is None:
-            return Encoder(False, TextSettings(), Vocabulary(table, fits_broadcast=True))
-        fits = row.size <= broadcast_limit(table.sparkSession)
-        return Encoder(True, TextSettings(row.max_length), Vocabulary(table, fits))
-
-    def _try_loading(self, paths: list[str]) -> dict[str, Model | ModelLoadError]:
-        imported = self._imported(paths) if paths else {}
-        outcomes: dict[str, Model | ModelLoadError] = {}
+        """The models at those ``paths`` that load. They share one broadcast limit."""
+        paths = sorted(set(paths))
+        imported, models = self.imported.models(paths), {}
         for path in paths:
-            try:
-                model = imported.get(path) or load_model(self.artifacts.sparkSession, path)
-                outcomes[path] = _checked(model) if isinstance(model, NetworkModel) else model
-            except ModelLoadError as error:
-                outcomes[path] = error
-        return outcomes
-
-    def _imported(self, paths: list[str]) -> dict[str, Model]:
-        """Read imported models in two scans. Linear ones come into memory only if together they fit a broadcast.
-
-        A network has to be whole wherever it runs. Its file format limits it to 2 GB.
-        """
-        allowance = broadcast_limit(self.artifacts.sparkSession) // len(paths)
-        fits = F.col("network_file").isNotNull() | (_vocab_bytes(8 * OUTPUTS) <= allowance)
-        wanted = self.artifacts.where(F.col("model_path").isin(paths))
-        artifacts = wanted.withColumn("vocab", F.when(fits, F.col("vocab"))).toArrow()
-
-        models: dict[str, Model] = {}
-        small: dict[str, tuple[TextSettings, pa.Array]] = {}
-        for row, vocab in zip(artifacts.drop_columns("vocab").to_pylist(), artifacts["vocab"]):
-            path, text = row["model_path"], TextSettings(row["max_length"])
-            if row["network_file"] is not None:
-                models[path] = NetworkModel(text, pa.concat_arrays([vocab.values]), row["network_file"])
-            elif vocab.is_valid:
-                reserved = pa.nulls(max(FIRST_TOKEN_ID - len(vocab), 0), vocab.values.type)
-                small[path] = text, pa.concat_arrays([vocab.values, reserved])
-            elif not self.weights.where(F.col("model_path") == path).isEmpty():
-                models[path] = WeightTable(text, self._weight_table(path))
-        return {**models, **self._linear_models(small)} if small else models
-
-    def _linear_models(self, encoders: dict[str, tuple[TextSettings, pa.Array]]) -> dict[str, LinearModel]:
-        """The models that have weights. Only the rows that their vocabularies can reach are fetched."""
-        longest = max(len(vocab) for _, vocab in encoders.values())
-        is_reachable = F.col("aspect").isin(*ASPECTS) & F.col("token_index").between(0, longest - 1)
-        rows = self.weights.where(F.col("model_path").isin(*encoders))
-        weights = rows.where(is_reachable).toArrow()
-        weighted = weights["model_path"].unique().to_pylist()
-        if len(weighted) < len(encoders):
-            weighted = [row.model_path for row in rows.select("model_path").distinct().collect()]
-        models = {}
-        for path in weighted:
-            text, vocab = encoders[path]
-            matrix = _weight_matrix(weights.filter(pc.field("model_path") == path), len(vocab))
-            models[path] = LinearModel(text, vocab, matrix)
+            with suppress(ModelLoadError):
+                models[path] = self._ready(path, imported.get(path), one_of=len(paths))
         return models
 
-    def _weight_table(self, path: str) -> DataFrame:
-        is_model = F.col("model_path") == path
-        cells = ", ".join(f"double(sum(if(aspect = '{a}', {name}, 0)))" for a in ASPECTS for name in WEIGHT_COLUMNS)
-        by_id = self.weights.where(is_model).groupBy(F.col("token_index").alias("token_id"))
-        table = vocabulary_table(self.artifacts.where(is_model)).join(
-            by_id.agg(F.expr(f"array({cells})").alias("weights")), "token_id", "full"
-        )
-        weights = F.coalesce("weights", F.array_repeat(F.lit(0.0), OUTPUTS))
-        return materialize(table.select("token_id", "token", weights.alias("weights")))
-
+    def present(self, paths: Collection[str]) -> list[str]:
+        """Those of ``paths`` that have a network or weights, without loading them."""
+        listed = self.imported.inventory().where(F.col("model_path").isin(list(paths)))
+        imported = {row.model_path for row in listed.collect()}
+        return [path for path in paths if path in imported or folders.holds_model(self.spark, path)]
 
-def _weight_matrix(rows: pa.Table, vocabulary_size: int) -> np.ndarray:
-    """Fill a dense matrix from sparse weight rows, leaving out those beyond the vocabulary."""
-    rows = rows.filter(pc.field("token_index") < vocabulary_size)
-    aspect_index = pc.index_in(rows["aspect"], pa.array(ASPECTS)).to_numpy()
-    matrix = np.zeros((vocabulary_size, *HEADS))
-    matrix[rows["token_index"].to_numpy(), aspect_index] = np.column_stack([rows[name] for name in WEIGHT_COLUMNS])
-    return matrix.reshape(-1, OUTPUTS)
+    def encoder(self, path: str | None) -> Encoder:
+        """How the model at ``path`` turns text into ids."""
+        if path is not None:
+            if encoder := self.imported.encoder(path):
+                return encoder
+            if folders.holds_model(self.spark, path):
+                return folders.load_encoder(self.spark, path)
+        no_tokens = literal_table(self.spark, [], "token string, token_id int")
+        return Encoder(TextSettings(), Vocabulary(no_tokens, fits_broadcast=True), exists=False)
+
+    def _ready(self, path: str, imported: Model | None, one_of: int) -> Model:
+        if imported is None:
+            return folders.load_model(self.spark, path, one_of)
+        return imported.checked() if isinstance(imported, NetworkModel) else imported

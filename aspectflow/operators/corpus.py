@@ -1,6 +1,6 @@
 """Text work on whole tables of reviews, and how well the lexicon and a vocabulary fit them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
@@ -61,29 +61,25 @@ def lexicon_rule_usage(reviews: DataFrame, lexicon: Lexicon = VIETNAMESE) -> Dat
 
     A spelling whose replacement is a stopword fires both rules.
     """
-    rules = [*(("slang", word) for word in lexicon.slang), *(("stopword", word) for word in lexicon.stopwords)]
-    numbers = {rule: number for number, rule in enumerate(rules)}
-
-    def fired_by(word: str) -> Column:
-        candidates = ("slang", word), ("stopword", lexicon.slang.get(word, word))
-        return F.expr(f"array({', '.join(str(numbers[rule]) for rule in candidates if rule in numbers)})")
-
-    triggers = list(dict.fromkeys(word for _, word in rules))
-    rules_of = F.create_map(*(entry for word in triggers for entry in (F.lit(word), fired_by(word))))
-    hits = F.filter(words("review", lexicon), lambda word: word.isin(triggers))
-    fired = F.flatten(F.transform(hits, lambda word: rules_of.cast("map<string, array<int>>")[word]))
-    # A review's distinct rules are listed ahead of its firings, so that one explode serves both counts.
-    firings = (
-        reviews.select(fired.alias("fired"))
-        .withColumn("once", F.array_distinct("fired"))
-        .select(F.size("once").alias("rules"), F.posexplode(F.concat("once", "fired")).alias("position", "number"))
+    hits = (
+        reviews.select(words("review", lexicon).alias("words"))
+        .select(
+            F.filter("words", lambda word: word.isin(list(lexicon.slang))).alias("slang"),
+            F.filter(expand_slang("words", lexicon), lambda word: word.isin(list(lexicon.stopwords))).alias("stopword"),
+        )
+        .unpivot([], ["slang", "stopword"], "kind", "hits")
+    )
+    # A review's distinct hits are listed ahead of all its hits, so that one explode serves both counts.
+    listed = hits.withColumn("once", F.array_distinct("hits")).select(
+        "kind", F.size("once").alias("distinct_hits"), F.posexplode(F.concat("once", "hits")).alias("position", "word")
     )
-    usage = firings.groupBy("number").agg(
-        F.expr("count_if(position >= rules) AS occurrences"), F.expr("count_if(position < rules) AS reviews")
+    usage = listed.groupBy("kind", "word").agg(
+        F.expr("count_if(position >= distinct_hits) AS occurrences"),
+        F.expr("count_if(position < distinct_hits) AS reviews"),
     )
-    numbered = [(*rule, number) for rule, number in numbers.items()]
-    listed = literal_table(reviews.sparkSession, numbered, "kind string, word string, number int")
-    return listed.join(usage, "number", "left").drop("number").fillna(0)
+    rules = [*(("slang", word) for word in lexicon.slang), *(("stopword", word) for word in lexicon.stopwords)]
+    every_rule = literal_table(reviews.sparkSession, rules, "kind string, word string")
+    return every_rule.join(usage, ["kind", "word"], "left").fillna(0)
 
 
 def vocabulary_coverage(results: DataFrame, text: TextSettings, vocabulary: Vocabulary) -> DataFrame:

@@ -8,7 +8,7 @@ from aspectflow.functions.clock import floor_minute, month_of, seconds_between
 from aspectflow.models.classifiers import Model
 from aspectflow.models.scoring import predict
 from aspectflow.operators.messages import topic_reviews
-from aspectflow.operators.sequences import with_previous
+from aspectflow.operators.sequences import merge_spans, with_previous
 from aspectflow.operators.trends import dated
 from aspectflow.schema import NOT_MENTIONED, POSITION, PRED_COLUMNS
 
@@ -36,7 +36,8 @@ def offset_gaps(deliveries: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
     offsets = deliveries.groupBy(*POSITION).agg(F.min("sent_at").alias("resumed_at"))
     blocks = [F.shiftright("topic_offset", bits) for bits in (12, 28)]
-    neighbours = with_previous(offsets, "topic_offset", blocks, ["topic_partition"])
+    points = offsets.withColumn("end", offsets.topic_offset)
+    neighbours = with_previous(points, "topic_offset", blocks, ["topic_partition"])
     return neighbours.where("topic_offset > previous + 1").selectExpr(
         "topic_partition",
         "previous + 1 AS first_missing",
@@ -46,17 +47,23 @@ def offset_gaps(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def scoring_outages(results: DataFrame, min_seconds: float = 3600) -> DataFrame:
-    """The stretches of more than ``min_seconds`` in which nothing was stored."""
+def scoring_outages(results: DataFrame, min_minutes: int = 60) -> DataFrame:
+    """The stretches of more than ``min_minutes`` in which nothing was stored.
+
+    None can lie within a clock minute, so the times of a minute, however many, are reduced to its first and last.
+    """
+    if min_minutes < 1:
+        raise ValueError("an outage lasts at least a minute")
     times = dated(results).groupBy(F.col("processed_at").alias("resumed_at")).agg(F.count("*").alias("resumed_rows"))
-    neighbours = with_previous(times, "resumed_at", [floor_minute("resumed_at"), month_of("resumed_at")])
+    minutes = merge_spans(times.withColumn("end", times.resumed_at), "resumed_at", [floor_minute("resumed_at")])
+    neighbours = with_previous(minutes, "resumed_at", [month_of("resumed_at")])
     gaps = neighbours.select(
         F.col("previous").alias("stopped_at"),
         "resumed_at",
         seconds_between("previous", "resumed_at").alias("gap_seconds"),
         "resumed_rows",
     )
-    return gaps.where(F.col("gap_seconds") > min_seconds)
+    return gaps.where(F.col("gap_seconds") > 60 * min_minutes)
 
 
 def failed_batches(results: DataFrame, model: Model | None, min_rows: int = 5) -> DataFrame:

@@ -59,13 +59,13 @@ def production_model(versions: DataFrame, store: ModelStore) -> tuple[str | None
 
 def resolve_roles(versions: DataFrame, store: ModelStore) -> DataFrame:
     """The newest candidate and the production row, each with whether its model is there. An empty registry raises."""
-    if versions.isEmpty():
-        raise RegistryError("the registry holds no candidate")
     candidate = latest_candidate(versions).withColumn("role", F.lit("candidate"))
     roles = candidate.unionByName(production_version(versions).withColumn("role", F.lit("production")))
-    return roles.join(store.inventory(), "model_path", "left").select(
-        "role", "version", "model_path", "created_at", F.col("is_network").isNotNull().alias("loads")
-    )
+    paths = {row.model_path for row in roles.select("model_path").collect()}
+    if not paths:
+        raise RegistryError("the registry holds no candidate")
+    loads = F.col("model_path").isin(store.present(paths))
+    return roles.select("role", "version", "model_path", "created_at", loads.alias("loads"))
 
 
 def with_run_figures(versions: DataFrame) -> DataFrame:

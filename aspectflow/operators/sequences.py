@@ -1,25 +1,27 @@
 """Looking back along a sequence that is too long for one task."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(points: DataFrame, position: str, blocks: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``previous``, the next lower ``position`` among the distinct points with the same ``keys``.
+def merge_spans(spans: DataFrame, start: str, groups: Sequence[Column | str]) -> DataFrame:
+    """One span per group: its row with the lowest ``start``, reaching to the highest ``end``."""
+    aggregates = [(F.max(name) if name == "end" else F.min_by(name, start)).alias(name) for name in spans.columns]
+    return spans.groupBy(*groups).agg(F.struct(*aggregates).alias("span")).select("span.*")
 
-    A plain ``lag`` would sort each sequence in a single task. Here ``blocks`` cut it into ever coarser ranges, each
-    a rising function of the position. Neighbours are found within the finest blocks. Only a block's first point,
-    together with the position of its last, moves on to the next level. The first point of all is left out.
+
+def with_previous(spans: DataFrame, start: str, blocks: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``previous``, the ``end`` of the span before each span with the same ``keys``. The first is left out.
+
+    Spans do not overlap, and may be single points. A plain ``lag`` would sort each sequence in one task. Here
+    ``blocks`` cut it into ever coarser ranges, each a rising function of ``start``. Neighbours are found within the
+    finest blocks, and each block then moves on to the next level as a single span.
     """
-    spans = points.withColumn("span_end", F.col(position))
-    found = None
-    for block in (*([block] for block in blocks), []):
-        in_order = Window.partitionBy(*keys, *block).orderBy(position)
-        level = spans.select(*points.columns, F.lag("span_end").over(in_order).alias("previous"))
-        found = level if found is None else found.unionByName(level)
-        first = F.min_by(F.struct(*points.columns), position).alias("first")
-        spans = spans.groupBy(*keys, *block).agg(first, F.max("span_end").alias("span_end"))
-        spans = spans.select("first.*", "span_end")
-    return found.where(F.col("previous").isNotNull())
+    levels = []
+    for groups in (*([*keys, block] for block in blocks), keys):
+        levels.append(spans.withColumn("previous", F.lag("end").over(Window.partitionBy(*groups).orderBy(start))))
+        spans = merge_spans(spans, start, groups)
+    return reduce(DataFrame.union, levels).where(F.col("previous").isNotNull()).drop("end")

@@ -29,7 +29,7 @@ def accuracy_by_review_length(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure all saved linear models and rank them per aspect."""
     store = ModelStore.from_tables(spark, data_dir)
-    models = store.find_all(row.model_path for row in store.inventory().where("NOT is_network").collect())
+    models = store.find_all(row.model_path for row in store.imported.inventory().where("NOT is_network").collect())
     return evaluation.model_leaderboard(read_texts(spark, data_dir, "test_reviews"), models)
 
 

@@ -13,20 +13,13 @@ from aspectflow.jobs.training import train_and_register
 from aspectflow.models.store import ModelStore
 from aspectflow.operators import logged, metrics
 from aspectflow.operators import registry as versions
-from aspectflow.plans.defaults import CHALLENGER, REPORT_TIME
+from aspectflow.plans.defaults import CANDIDATE_DIR, CHALLENGER, PROMOTION_REQUESTS, REPORT_TIME
 from aspectflow.schema import METRIC_COLUMNS
 from aspectflow.sources.registry import FolderRegistry, Registry, RegistryError
 from aspectflow.sources.tables import read_table, read_texts
 
 logger = logging.getLogger(__name__)
 
-CANDIDATE_DIR = "models/candidates"
-PROMOTION_REQUESTS = (
-    "models/candidates/model_v_20240121_020011",
-    "models/candidates/model_v_20240107_020037",
-    "models/unknown",
-)
-
 
 def _registry_copy(spark: SparkSession, data_dir: str, output: str) -> Registry:
     registry = FolderRegistry(spark, f"{output}/registry")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from aspectflow.cluster import new_work_folder
 from aspectflow.jobs.training import RECIPES, Recipe, fit_and_save, train_logistic, train_model, train_with_history
+from aspectflow.models.folders import load_model, read_saved_model, save_model
 from aspectflow.models.scoring import aspect_probabilities
-from aspectflow.models.store import load_model, read_saved_model, save_model
 from aspectflow.sources.tables import read_table, read_texts
 from aspectflow.training import cross_validation, naive_bayes
 from aspectflow.training.examples import training_side

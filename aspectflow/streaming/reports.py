@@ -43,7 +43,7 @@ def maintain_sentiment_trend(
     """Keep the dashboard's trend measures over sliding windows."""
     windows = results.groupBy(F.window("processed_at", length, slide)).agg(*trend_measures())
     trend = windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
-    return run.start(trend, upsert_sink(table, ["window_start"], day_of("window_start")), "update")
+    return run.start(trend, upsert_sink(table, ["window_start"], month_of("window_start")), "update")
 
 
 def maintain_latest_complaints(

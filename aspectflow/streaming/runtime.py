@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aspectflow.cluster import is_local
 from aspectflow.sources.snapshots import SnapshotTable, upsert_by
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -51,8 +52,12 @@ class StreamRun:
         """Start a query. With ``large_state``, for state that grows with the traffic, it is kept off the heap."""
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
+        spark, settings = stream.sparkSession, dict(_STATE_ON_DISK if large_state else {})
+        if is_local(spark):
+            # Adaptive execution merges neither stateful nor cached partitions, and 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query copies the session's settings when it starts.
-        with _session_defaults(stream.sparkSession, _STATE_ON_DISK if large_state else {}):
+        with _session_defaults(spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
 

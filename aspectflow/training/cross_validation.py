@@ -141,7 +141,7 @@ def cross_validate_smoothing(
     reviews = featured.withColumns({"fold": hash_bucket("review_id", folds), "packed": pack("features")})
     counts = materialize(_token_counts(reviews))
     frequent, rare = _frequent_and_rare(counts, folds)
-    models = share(labelled.sparkSession, _fit(reviews, counts, frequent, folds, np.array(smoothings)))
+    models = share(labelled.sparkSession.sparkContext, _fit(reviews, counts, frequent, folds, np.array(smoothings)))
 
     @F.arrow_udf("array<array<array<double>>>")
     def held_out(fold: pa.Array, packed: pa.Array, rare_counts: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ def test_an_unknown_aspect_is_refused(spark):
 
 def test_neighbours_are_found_across_blocks(spark):
     positions = sorted(random.Random(0).sample(range(-3_000, 3_000), 150))
-    points = literal_table(spark, [(position,) for position in positions], "position int")
+    points = literal_table(spark, [(position, position) for position in positions], "position int, end int")
     neighbours = with_previous(points, "position", [F.shiftright("position", bits) for bits in (5, 9)])
     assert_same_rows(neighbours, zip(positions[1:], positions))
 

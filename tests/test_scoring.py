@@ -11,10 +11,13 @@ from onnxruntime.capi.onnxruntime_pybind11_state import InvalidArgument
 from pyspark.errors import PythonException
 
 from aspectflow.functions.lexicon import Lexicon
+from aspectflow.models.artifacts import ArtifactTables
 from aspectflow.models.classifiers import ModelLoadError, WeightTable
 from aspectflow.models.features import TextSettings
+from aspectflow.models.folders import load_model, save_model
 from aspectflow.models.scoring import aspect_probabilities, score_reviews
-from aspectflow.models.store import ModelStore, load_model, save_model
+from aspectflow.models.store import ModelStore
+from aspectflow.operators.corpus import vocabulary_coverage
 from aspectflow.operators.evaluation import evaluate_model
 from aspectflow.plans import evaluation, scoring
 from aspectflow.plans.defaults import NETWORK, REPORT_TIME, STALE_NETWORK
@@ -84,7 +87,8 @@ def test_by_default_the_first_inference_error_stops_the_job(reviews, store):
 )
 def test_a_broken_model_does_not_load(spark, network, reason):
     artifact = {"model_path": "broken", "max_length": 4, "vocab": VOCAB, "network_file": network}
-    models = ModelStore(table(spark, "model_artifacts", [artifact]), table(spark, "model_weights", []))
+    imported = ArtifactTables(table(spark, "model_artifacts", [artifact]), table(spark, "model_weights", []))
+    models = ModelStore(spark, imported)
     with pytest.raises(ModelLoadError, match=reason):
         models.load("broken")
     assert models.find("broken") is None
@@ -100,12 +104,22 @@ def test_a_saved_model_keeps_its_answers_and_its_text_settings(spark, reviews, s
     assert np.array_equal(probabilities(reviews, loaded), probabilities(reviews, model))
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(reviews, store, request):
-    expected = probabilities(reviews, store.load(NOISY_MODEL))
+def test_a_model_in_a_folder_is_found_like_an_imported_one(spark, odd_dir, store, tmp_path):
+    saved = str(tmp_path)
+    save_model(spark, store.load(NOISY_MODEL), saved)
+    assert store.present([saved, WEIGHTLESS_MODEL, NETWORK, "models/gone"]) == [saved, NETWORK]
+    results = read_table(spark, odd_dir, "scored_reviews")
+    encoders = store.encoder(saved), store.encoder(NOISY_MODEL)
+    assert_same_rows(*(vocabulary_coverage(results, encoder.text, encoder.vocabulary) for encoder in encoders))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(spark, reviews, store, tmp_path, request):
+    in_memory = store.load(NOISY_MODEL)
+    save_model(spark, in_memory, str(tmp_path))
     request.getfixturevalue("nothing_fits")
-    model = store.load(NOISY_MODEL)
-    assert isinstance(model, WeightTable)
-    assert probabilities(reviews, model) == pytest.approx(expected)
+    for model in (store.load(NOISY_MODEL), store.load(str(tmp_path))):
+        assert isinstance(model, WeightTable)
+        assert probabilities(reviews, model) == pytest.approx(probabilities(reviews, in_memory))
 
 
 def test_the_preview_counts_the_networks_opinions_in_the_last_thirty_days(spark, data_dir):

@@ -13,8 +13,8 @@ from pyspark.ml.feature import CountVectorizer
 
 from aspectflow.jobs.training import RECIPES, Recipe, fit_and_save, train_logistic
 from aspectflow.models.features import IdBatch, TextSettings
+from aspectflow.models.folders import load_model
 from aspectflow.models.scoring import aspect_probabilities
-from aspectflow.models.store import load_model
 from aspectflow.operators.evaluation import evaluate_model
 from aspectflow.plans import registry, text, training
 from aspectflow.schema import ASPECTS, CODES, LABEL_COLUMNS, METRIC_COLUMNS
