@@ -5,6 +5,9 @@ In an epoch, every shard improves its own copy of the model by mini-batch AdaGra
 shard however many rows there are.
 """
 
+# Functions travel to the workers by value. Unevaluated annotations keep them from taking ``Examples`` along.
+from __future__ import annotations
+
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol

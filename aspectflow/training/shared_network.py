@@ -4,6 +4,9 @@ Token embeddings pass through a convolution over three neighbouring tokens, whic
 max-pooling, dropout and a dense layer (Kim, 2014). It is saved as ONNX and served like any imported network.
 """
 
+# Functions travel to the workers by value. Unevaluated annotations keep them from taking ``Examples`` along.
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 import numpy as np

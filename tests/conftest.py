@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -18,20 +19,20 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        {
-            # A failed task gets a second try, as on a cluster.
-            "spark.master": "local[4, 2]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={scratch}/derby.log",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": f"{scratch}/shared",
-            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-            "spark.ui.showConsoleProgress": "false",
-            # A zone with daylight saving, to show that no result depends on the session's zone.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    settings = {
+        # A failed task gets a second try, as on a cluster.
+        "spark.master": "local[4, 2]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": f"{scratch}/shared",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving, to show that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started outside the repository, the Python workers cannot import the package, just like those of a cluster.
+    with chdir(scratch):
+        session = build_session(settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
