@@ -21,8 +21,17 @@ _SHOWN_ROWS = 50
 _REFUSALS = (UsageError, MissingColumnsError, DataNotReadyError, ModelLoadError, RegistryError, FileNotFoundError)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one sub-command for every ``Command`` of the command modules."""
     parser = argparse.ArgumentParser("aspectflow", description="Aspect-based sentiment analysis of product reviews.")
+    parser.add_argument("--conf", action="append", type=_setting, metavar="KEY=VALUE", help="a Spark setting")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for module in (scoring, reports, models):
         for name, command in vars(module).items():
@@ -41,7 +50,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
     try:
-        report = args.run(Inputs(spark or build_session(), args))
+        report = args.run(Inputs(spark or build_session(dict(args.conf or [])), args))
     except _REFUSALS as error:
         logger.error("%s", error)
         return 1

@@ -53,6 +53,7 @@ class Inputs:
         return spread(read_checked(self.spark, self.args.reviews, schema.LABELLED_REVIEWS), "review_id")
 
     def result_database(self) -> ResultDatabase | None:
+        """The database table that ``--results`` names; None if it names a folder."""
         if not self.args.results.startswith(_IN_DATABASE):
             return None
         return ResultDatabase(Database.from_session(self.spark), self.args.results.removeprefix(_IN_DATABASE))

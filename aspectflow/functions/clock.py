@@ -20,6 +20,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def time_literal(moment: datetime) -> Column:
+    """A moment as a constant timestamp without a zone."""
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
@@ -28,14 +29,17 @@ def day_of(time: str) -> Column:
 
 
 def month_of(time: str) -> Column:
+    """The first day of a time's month."""
     return F.trunc(day_of(time), "month")
 
 
 def floor_hour(time: str) -> Column:
+    """The start of a time's clock hour."""
     return day_of(time).cast("timestamp_ntz") + F.hour(time) * F.expr("INTERVAL 1 HOUR")
 
 
 def floor_minute(time: str) -> Column:
+    """The start of a time's clock minute."""
     return day_of(time).cast("timestamp_ntz") + (F.hour(time) * 60 + F.minute(time)) * F.expr("INTERVAL 1 MINUTE")
 
 
@@ -55,4 +59,5 @@ def minute_text(time: str) -> Column:
 
 
 def seconds_between(earlier: str, later: str) -> Column:
+    """The seconds from one time to another, with their fraction."""
     return (F.col(later) - F.col(earlier)).cast("decimal(20, 6)").cast("double")

@@ -38,7 +38,10 @@ def parse_message(payload: Column) -> Column:
 
 
 def message_id(partition: Column, offset: Column) -> Column:
-    """A result id that follows from the position alone, so that a replayed message keeps its id."""
+    """A result id that follows from the position alone, so that a replayed message keeps its id.
+
+    Partition and offset are packed side by side. A position that is too large for that gets a negative hash.
+    """
     fits = partition.between(0, MAX_TOPIC_PARTITIONS - 1) & offset.between(0, 2**OFFSET_BITS - 1)
     packed = F.shiftleft(partition.cast("bigint"), OFFSET_BITS) + offset
-    return F.when(fits, packed).otherwise(F.raise_error("a topic position does not fit into a 64-bit id"))
+    return F.when(fits, packed).otherwise(F.xxhash64(partition, offset).bitwiseOR(-(2**63)))

@@ -24,6 +24,7 @@ class ModelLoadError(RuntimeError):
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities from scores, along the last axis."""
     odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return odds / odds.sum(axis=-1, keepdims=True)
 
@@ -53,12 +54,14 @@ class LinearModel:
     bias: np.ndarray = field(default_factory=lambda: np.zeros(OUTPUTS))
 
     def scores(self, batch: IdBatch) -> np.ndarray:
+        """Scores by review, aspect and code."""
         return (batch.sum_of(self.weights) + usable_bias(self.bias)).reshape(-1, *HEADS)
 
     def probabilities(self, scores: np.ndarray) -> np.ndarray:
         return softmax(scores)
 
     def to_table(self, spark: SparkSession) -> "WeightTable":
+        """The same model as a table, for saving."""
         rows = token_table(self.vocab).append_column("weights", nested_lists(self.weights.astype(np.float64)))
         return WeightTable(self.text, spark.createDataFrame(rows), self.bias)
 
@@ -72,6 +75,7 @@ class WeightTable:
     bias: np.ndarray = field(default_factory=lambda: np.zeros(OUTPUTS))
 
     def in_memory(self) -> LinearModel:
+        """Fetch the model. The caller has checked its size."""
         rows = self.table.select("token_id", "token", "weights").toArrow()
         vocab = token_list(rows)
         weights = np.zeros((len(vocab), OUTPUTS))
@@ -112,9 +116,11 @@ class NetworkModel:
 
     @cached_property
     def session(self) -> Any:
+        """The inference session, which a worker opens at its first batch and then keeps."""
         return self._open()
 
     def scores(self, batch: IdBatch) -> np.ndarray:
+        """The network's outputs by review, aspect and code."""
         name = self.session.get_inputs()[0].name
         inputs = (chunk.padded(self.text.max_length) for chunk in batch.chunks(_NETWORK_CHUNK_ROWS))
         return np.concatenate([np.stack(self.session.run(None, {name: ids}), axis=1) for ids in inputs], dtype=float)

@@ -62,10 +62,12 @@ class Vocabulary:
 
     @classmethod
     def measure(cls, table: DataFrame) -> Self:
+        """Check a stored table against the broadcast limit."""
         table = table.select("token", "token_id")
         return cls(table, fits_broadcast(table))
 
     def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it fits."""
         return F.broadcast(self.table) if self.fits_broadcast else self.table
 
 
@@ -105,6 +107,7 @@ class IdBatch:
         return len(self.offsets) - 1
 
     def rows(self, start: int, stop: int) -> Self:
+        """The reviews from ``start`` up to ``stop``."""
         offsets = self.offsets[start : stop + 1]
         return type(self)(self.ids[offsets[0] : offsets[-1]], offsets - offsets[0])
 
@@ -140,6 +143,7 @@ class IdBatch:
         return maxima
 
     def padded(self, length: int) -> np.ndarray:
+        """One row of ``length`` ids per review, padded on the right."""
         matrix = np.full((len(self), length), PADDING_ID, np.int64)
         owners = self.owners()
         matrix[owners, np.arange(len(self.ids)) - self.offsets[owners]] = self.ids
@@ -147,6 +151,7 @@ class IdBatch:
 
 
 def pack(features: Column | str) -> Column:
+    """A list of features as the one string in which it crosses to Python."""
     return F.array_join(features, _SEPARATOR)
 
 

@@ -6,7 +6,7 @@ scoring is a single map stage. A weight table too large for that is joined to th
 
 import functools
 import itertools
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Literal
 
 import numpy as np
@@ -44,6 +44,10 @@ def _share_model(context: SparkContext, model: LinearModel | NetworkModel) -> Br
     return share(context, model)
 
 
+def _best_codes(scores: np.ndarray) -> np.ndarray:
+    return scores.argmax(axis=-1).astype(np.int32) - 1
+
+
 def _scores_or_errors(model: LinearModel | NetworkModel, batch: IdBatch) -> Iterator[tuple[np.ndarray, str | None]]:
     """Each review's scores and error. If the batch fails, its reviews are tried one by one.
 
@@ -90,7 +94,7 @@ def predict_packed(
             scores, errors = _scores_with_fallback(local, batch)
         else:
             scores, errors = local.scores(batch), [None] * len(batch)
-        codes = nested_lists(scores.argmax(axis=2).astype(np.int32) - 1)
+        codes = nested_lists(_best_codes(scores))
         if probabilities:
             probs = nested_lists(local.probabilities(scores))
         else:
@@ -106,11 +110,12 @@ def _softmax(scores: Column) -> Column:
     return F.transform(odds, lambda one: one / F.aggregate(odds, F.lit(0.0), lambda total, other: total + other))
 
 
-def _predict_by_join(rows: DataFrame, model: WeightTable, features: str, name: str) -> DataFrame:
+def _predict_by_join(rows: DataFrame, model: WeightTable) -> DataFrame:
+    """Add ``prediction`` by joining every entry of ``features`` to its weights and adding them up per row."""
     keyed = number_rows(rows)
     weights = model.table.select("token", "token_id", "weights")
     sums = (
-        join_frequent_keys(explode_tokens(keyed, features, ["row_key"]), weights, ["token"], F.asc("token_id"))
+        join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), weights, ["token"], F.asc("token_id"))
         .groupBy("row_key")
         .agg(
             F.count("*").alias("known"),
@@ -119,27 +124,17 @@ def _predict_by_join(rows: DataFrame, model: WeightTable, features: str, name: s
     )
     unknown_row = weights.where(F.col("token_id") == UNKNOWN_ID).first()
     unknown_weights = unknown_row.weights if unknown_row else [0.0] * OUTPUTS
-    unknown = F.size(features) - F.coalesce("known", F.lit(0))
+    unknown = F.size("features") - F.coalesce("known", F.lit(0))
     flat = [
         F.expr(f"coalesce(sums[{output}], 0)") + unknown * unknown_weights[output] + bias
         for output, bias in enumerate(usable_bias(model.bias).tolist())
     ]
     scores = F.array(*(F.array(*flat[start : start + HEADS[1]]) for start in range(0, OUTPUTS, HEADS[1])))
     prediction = F.struct(decode_scores("scores"), F.transform("scores", _softmax), F.lit(None)).cast(_PREDICTION)
-    scored = keyed.join(sums, "row_key", "left").withColumn("scores", scores).withColumn(name, prediction)
+    scored = keyed.join(sums, "row_key", "left").withColumn("scores", scores).withColumn("prediction", prediction)
     return scored.drop("row_key", "known", "sums", "scores")
 
 
-def _apply(
-    tokenized: DataFrame, model: Model, name: str, probabilities: bool = False, on_error: OnError = "raise"
-) -> DataFrame:
-    rows = model.text.with_features(tokenized)
-    if isinstance(model, WeightTable):
-        return _predict_by_join(rows, model, "features", name).drop("features")
-    prediction = predict_packed(rows.sparkSession, model, pack("features"), probabilities, on_error)
-    return rows.withColumn(name, prediction).drop("features")
-
-
 def predict(
     reviews: DataFrame, model: Model | None, probabilities: bool = False, on_error: OnError = "raise"
 ) -> DataFrame:
@@ -153,7 +148,11 @@ def predict(
     if model is None:
         absent = {"tokens": F.lit(None).cast("array<string>"), "prediction": F.lit(None).cast(_PREDICTION)}
         return reviews.where(F.lit(False)).withColumns(absent)
-    return _apply(model.text.with_tokens(reviews), model, "prediction", probabilities, on_error)
+    rows = model.text.with_features(model.text.with_tokens(reviews))
+    if isinstance(model, WeightTable):
+        return _predict_by_join(rows, model).drop("features")
+    prediction = predict_packed(rows.sparkSession, model, pack("features"), probabilities, on_error)
+    return rows.withColumn("prediction", prediction).drop("features")
 
 
 def score_reviews(reviews: DataFrame, model: Model | None, on_error: OnError = "raise") -> DataFrame:
@@ -169,15 +168,38 @@ def aspect_probabilities(reviews: DataFrame, model: Model | None, key: str = "re
     return predict(reviews, model, probabilities=True).select(key, by_aspect)
 
 
+def _codes_of_each(spark: SparkSession, models: Sequence[LinearModel | NetworkModel], features: Column) -> Column:
+    """One list of codes per in-memory model, for packed features that all of them take."""
+    shared = share(spark.sparkContext, models)
+
+    @F.arrow_udf("array<array<int>>")
+    def predict_batch(packed: pa.Array) -> pa.Array:
+        distinct = packed.dictionary_encode()
+        scores = (model.scores(IdBatch.look_up(distinct.dictionary, model.vocab)) for model in shared.value)
+        return nested_lists(np.stack([_best_codes(of_model) for of_model in scores], axis=1)).take(distinct.indices)
+
+    return predict_batch(features)
+
+
 def predict_with_each(reviews: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add ``codes``, a map from each model's name to its eight codes, in one pass over the reviews.
 
-    Models that follow each other with the same lexicon share their tokens.
+    Models with the same lexicon share their tokens, and those with the same text settings one call to Python.
     """
-    rows, lexicon, entries = reviews, None, []
-    for number, (name, model) in enumerate(models.items()):
-        if model.text.lexicon != lexicon:
-            rows, lexicon = model.text.with_tokens(rows), model.text.lexicon
-        rows = _apply(rows, model, f"prediction_{number}")
-        entries += [F.lit(name), F.col(f"prediction_{number}.codes")]
-    return rows.select(*reviews.columns, F.create_map(*entries).cast("map<string, array<int>>").alias("codes"))
+    ordered = sorted(models, key=lambda name: (repr(models[name].text.lexicon), repr(models[name].text)))
+    rows, lexicon, codes = reviews, None, {}
+    for number, (text, group) in enumerate(itertools.groupby(ordered, lambda name: models[name].text)):
+        if text.lexicon != lexicon:
+            rows, lexicon = text.with_tokens(rows), text.lexicon
+        rows, in_memory = text.with_features(rows), []
+        for name in group:
+            if isinstance(models[name], WeightTable):
+                rows = _predict_by_join(rows, models[name]).withColumnRenamed("prediction", f"joined_{len(codes)}")
+                codes[name] = F.col(f"joined_{len(codes)}.codes")
+            else:
+                codes[name] = F.col(f"group_{number}")[len(in_memory)]
+                in_memory.append(models[name])
+        if in_memory:
+            rows = rows.withColumn(f"group_{number}", _codes_of_each(rows.sparkSession, in_memory, pack("features")))
+    by_name = F.map_from_arrays(F.lit(list(codes)), F.array(*codes.values()))
+    return rows.select(*reviews.columns, by_name.cast("map<string, array<int>>").alias("codes"))

@@ -21,10 +21,12 @@ RUN_FIGURES = {"training_samples": "bigint", "validation_samples": "bigint", "ep
 
 
 def version_name(trained_at: datetime) -> str:
+    """``v_yyyyMMdd_HHmmss``, from the run's time in UTC."""
     return f"v_{as_utc(trained_at):%Y%m%d_%H%M%S}"
 
 
 def candidate_path(model_dir: str, trained_at: datetime) -> str:
+    """Where the model of a run is saved."""
     return f"{model_dir.rstrip('/')}/model_{version_name(trained_at)}"
 
 

@@ -111,8 +111,9 @@ def _theme_sums(state: tuple[_TermSpace, np.ndarray], batches: Iterator[pa.Recor
 
 
 def _fit_centres(complaints: DataFrame, space: _TermSpace, themes: int, iterations: int) -> np.ndarray:
-    """Unit-length centres by aspect, theme and axis."""
-    rows, partitions = complaints.select("aspect_no", "ids"), complaints.rdd.getNumPartitions()
+    """Unit-length centres by aspect, theme and axis. A pass yields one vector per core, not one per input split."""
+    partitions = complaints.sparkSession.sparkContext.defaultParallelism
+    rows = complaints.select("aspect_no", "ids").coalesce(partitions)
     products = sum_partitions(rows, partitions, _term_products, space).reshape(-1, space.width, space.width)
     centres = np.array([_first_centres(of_aspect, themes) for of_aspect in products])
     for _ in range(iterations):

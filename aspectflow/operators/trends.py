@@ -16,6 +16,7 @@ from aspectflow.schema import ASPECTS
 
 
 def dated(results: DataFrame) -> DataFrame:
+    """The results that have a time."""
     return results.where(F.col("processed_at").isNotNull())
 
 

@@ -16,5 +16,5 @@ _SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Create or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
+    """Create or join a session. Master, memory and shuffle width come from ``settings`` or Spark's defaults."""
     return SparkSession.builder.appName("aspectflow").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

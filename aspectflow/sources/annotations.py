@@ -65,6 +65,7 @@ def check_headers(review_files: DataFrame) -> DataFrame:
 
 
 def refused_files(review_files: DataFrame) -> DataFrame:
+    """``check_headers`` for the files that are not usable."""
     return check_headers(review_files).where(F.col("status") != "ok")
 
 

@@ -23,6 +23,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def reads_files(rows: DataFrame) -> bool:
     return len(rows._jdf.inputFiles()) > 0
 

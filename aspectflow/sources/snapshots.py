@@ -81,17 +81,19 @@ class SnapshotTable:
     ) -> None:
         """Replace the stored rows by ``combine(stored, changes)``, in only the periods that ``changes`` touch.
 
-        ``period`` gives a row's day, month or similar coarse range; without it the table is one period.
+        ``period`` gives a row's day, month or similar coarse range; without it the table is one period. The rows are
+        aggregates, so each period is small and becomes one file.
         """
-        base = self.current()
+        base, nothing = self.current(), changes.limit(0)
         if period is None:
-            stored = self.read(base) if base.number else changes.limit(0)
-            self.replace(combine(stored, changes), base, **properties)
-            return
-        with cached(changes):
-            touched = [row[0] for row in changes.select(_period_name(period)).distinct().collect()]
-            stored = self.read(base, touched) if base.folders.keys() & set(touched) else changes.limit(0)
-            self.replace_periods(combine(stored, changes), period, base, **properties)
+            self.replace(combine(self.read(base) if base.number else nothing, changes), base, **properties)
+        elif not base.folders:
+            self.replace_periods(combine(nothing, changes).repartition(period), period, base, **properties)
+        else:
+            with cached(changes):
+                touched = {row[0] for row in changes.select(_period_name(period)).distinct().collect()}
+                stored = self.read(base, touched) if base.folders.keys() & touched else nothing
+                self.replace_periods(combine(stored, changes).repartition(period), period, base, **properties)
 
     def replace_periods(self, rows: DataFrame, period: Column, base: Snapshot | None = None, **properties: Any) -> None:
         """Replace every period that has a row in ``rows``; the files of the others are left as they are."""

@@ -39,6 +39,7 @@ def read_checked(spark: SparkSession, path: str, expected: StructType) -> DataFr
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the tables in ``SCHEMAS``, under its schema."""
     if name in _CHECKED_ON_READ:
         return read_checked(spark, table_path(data_dir, name), SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -72,4 +73,5 @@ def stream_parquet(spark: SparkSession, path: str, layout: StructType, max_files
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """One of the tables in ``SCHEMAS``, as ``stream_parquet`` streams it."""
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], max_files)

@@ -41,6 +41,7 @@ class KafkaTopic:
         writer.options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}).save()
 
     def read(self) -> DataFrame:
+        """All messages that the topic still holds."""
         return from_kafka_records(self.spark.read.format("kafka").options(**self.source_options()).load())
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
@@ -83,6 +84,7 @@ class FolderTopic:
         files.append_parquet(messages.select(*MESSAGES.names), self.path)
 
     def read(self) -> DataFrame:
+        """All deliveries so far."""
         return self.spark.read.schema(MESSAGES).parquet(self.path)
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:

@@ -64,6 +64,7 @@ def maintain_latest_complaints(
 
 
 def alert_log(spark: SparkSession, path: str) -> KeyedFolder:
+    """The table of alerts, which holds each minute and aspect once."""
     layout = table_schema(minute_start=TimestampNTZType(), aspect=StringType(), complaints_seen=LongType())
     return KeyedFolder(spark, path, layout, ["minute_start", "aspect"], bucket=month_of("minute_start"))
 
@@ -78,7 +79,8 @@ def raise_complaint_alerts(results: DataFrame, log: KeyedFolder, run: StreamRun,
 
     def write(alerts: DataFrame, _: int) -> None:
         with cached(alerts):
-            log.append(alerts)
+            # A stateful query runs without adaptive execution, which would otherwise merge the few alerts' files.
+            log.insert(log.unseen(alerts).repartition(log.bucket))
 
     minutes = tally(dated(results), [floor_minute("processed_at").alias("minute_start")], ["negative"])
     due = minutes.where(F.col("negative") >= threshold)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aspectflow.cluster import is_local
+from aspectflow.sources import files
 from aspectflow.sources.snapshots import SnapshotTable, upsert_by
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -52,14 +53,24 @@ class StreamRun:
         """Start a query. With ``large_state``, for state that grows with the traffic, it is kept off the heap."""
         trigger = {"availableNow": True} if self.drain else {"processingTime": self.interval}
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).trigger(**trigger)
-        spark, settings = stream.sparkSession, dict(_STATE_ON_DISK if large_state else {})
-        if is_local(spark):
-            # Adaptive execution merges neither stateful nor cached partitions, and 200 would swamp one machine.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings = {**self._local_settings(stream.sparkSession), **(_STATE_ON_DISK if large_state else {})}
         # A query copies the session's settings when it starts.
-        with _session_defaults(spark, settings):
+        with _session_defaults(stream.sparkSession, settings):
             return writer.start(checkpointLocation=self.checkpoint)
 
+    def _local_settings(self, spark: SparkSession) -> dict[str, str]:
+        """What suits a stream that runs on one machine and keeps its checkpoint there."""
+        if not is_local(spark) or not files.is_on_local_disk(spark, self.checkpoint):
+            return {}
+        return {
+            # Adaptive execution merges neither stateful nor cached partitions, and the default of 200 is too many.
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            # On a local disk, the default manager starts several processes for every file that it renames.
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
+        }
+
 
 def upsert_sink(table: SnapshotTable, keys: list[str], period: Column) -> BatchSink:
     """Store the totals that an aggregation emits in update mode. A replay writes the same totals again."""

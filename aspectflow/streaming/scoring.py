@@ -75,6 +75,7 @@ class Scorer:
     clock: Callable[[], datetime] = utc_now
 
     def start(self, deliveries: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Score a stream in the layout ``schema.MESSAGES``."""
         return run.start(deliveries, lambda batch, _: self.score_batch(batch))
 
     def score_batch(self, deliveries: DataFrame) -> None:

@@ -41,6 +41,7 @@ def maintain_event_time_sentiment(
 
 
 def send_log(spark: SparkSession, path: str) -> KeyedFolder:
+    """The table of sends, which holds each time and text once."""
     layout = StructType([MESSAGES["sent_at"], RESULTS["review"], *(MESSAGES[name] for name in POSITION)])
     return KeyedFolder(spark, path, layout, ["sent_at", "review"], bucket=day_of("sent_at"))
 

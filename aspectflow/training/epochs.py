@@ -35,13 +35,16 @@ class Learner(Protocol):
 
     learning_rate: float
 
-    def initial_parameters(self, examples: Examples, random: np.random.Generator) -> Parameters: ...
+    def initial_parameters(self, examples: Examples, random: np.random.Generator) -> Parameters:
+        """The named arrays that training starts from."""
 
     def gradients(
         self, parameters: Parameters, batch: IdBatch, targets: np.ndarray, random: np.random.Generator
-    ) -> list[Gradient]: ...
+    ) -> list[Gradient]:
+        """The gradient of a mini-batch's summed cross-entropy. It runs inside a task."""
 
-    def to_model(self, parameters: Parameters, examples: Examples) -> LinearModel | NetworkModel: ...
+    def to_model(self, parameters: Parameters, examples: Examples) -> LinearModel | NetworkModel:
+        """The model that the parameters stand for."""
 
 
 def output_errors(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -128,6 +131,7 @@ def epoch_report(examples: Examples, model: LinearModel | NetworkModel, epoch: i
 
 
 def sample_counts(examples: Examples) -> list[Column]:
+    """The number of reviews on each side, as constant columns."""
     return [
         F.lit(examples.training_samples).cast("bigint").alias("training_samples"),
         F.lit(examples.validation_samples).cast("bigint").alias("validation_samples"),

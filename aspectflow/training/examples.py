@@ -31,6 +31,7 @@ def holdout_split(labelled: DataFrame, key: str = "review_id", fraction: float =
 
 
 def training_side(labelled: DataFrame) -> DataFrame:
+    """The reviews that may be fitted."""
     return holdout_split(labelled).where(F.col("side") == TRAIN)
 
 

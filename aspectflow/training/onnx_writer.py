@@ -52,6 +52,7 @@ class Graph:
         return name
 
     def apply(self, operator: str, *inputs: str | np.ndarray, name: str = "", **attributes: int | list[int]) -> str:
+        """Add an operator. An input is the name of an earlier value, or an array that becomes a constant."""
         sources = [source if isinstance(source, str) else self.constant(source) for source in inputs]
         name = name or f"{operator.lower()}_{len(self._fields)}"
         node = _field(1, *sources) + _field(2, name) + _field(4, operator)

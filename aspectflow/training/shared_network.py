@@ -23,6 +23,8 @@ _WINDOW = 3
 
 @dataclass(frozen=True)
 class SharedNetworkLearner:
+    """A ``Learner`` for the network, with the sizes of its layers."""
+
     embedding_size: int = 32
     filters: int = 128
     hidden_size: int = 64
@@ -91,6 +93,7 @@ class SharedNetworkLearner:
         return NetworkModel(examples.text, examples.vocab, self.to_onnx(parameters, examples.text.max_length))
 
     def to_onnx(self, parameters: Parameters, max_length: int) -> bytes:
+        """The forward pass over padded ids, in which padding does not count towards any maximum."""
         graph = Graph()
         ids = graph.input("input_ids", INT64, ["batch", max_length])
         embedded = graph.apply("Transpose", graph.apply("Gather", parameters["embedding"], ids), perm=[0, 2, 1])

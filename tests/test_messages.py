@@ -3,8 +3,6 @@
 import json
 from datetime import datetime
 
-import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
@@ -57,12 +55,13 @@ def test_a_message_holds_only_the_review_and_decodes_to_it_again(spark):
     assert rows(decode_messages(payloads).select("review")) == [(text or "",) for text in texts]
 
 
-def test_ids_tell_positions_apart_and_never_wrap(spark):
-    positions = literal_table(spark, [(0, 2**48 - 1), (1, 0), (2**15 - 1, 2**48 - 1)], "partition int, offset bigint")
-    ids = positions.select(message_id(F.col("partition"), F.col("offset")))
-    assert rows(ids) == [(2**48 - 1,), (2**48,), (2**63 - 1,)]
-    with pytest.raises(SparkRuntimeException, match="does not fit"):
-        positions.select(message_id(F.col("partition"), F.col("offset") + 1)).collect()
+def test_ids_tell_positions_apart_however_large_they_are(spark):
+    packed = {(0, 2**48 - 1): 2**48 - 1, (1, 0): 2**48, (2**15 - 1, 2**48 - 1): 2**63 - 1}
+    oversized = [(0, 2**48), (0, 2**63 - 1), (2**15, 0), (2**31 - 1, 2**63 - 1), (-1, 0), (0, -1)]
+    positions = literal_table(spark, [*packed, *oversized], "partition int, offset bigint")
+    ids = [row_id for (row_id,) in rows(positions.select(message_id(F.col("partition"), F.col("offset"))))]
+    assert ids[: len(packed)] == list(packed.values())
+    assert len({row_id for row_id in ids if row_id < 0}) == len(oversized)
 
 
 def test_a_folder_topic_continues_its_offsets(spark, tmp_path):

@@ -15,12 +15,12 @@ from aspectflow.models.artifacts import ArtifactTables
 from aspectflow.models.classifiers import ModelLoadError, WeightTable
 from aspectflow.models.features import TextSettings
 from aspectflow.models.folders import load_model, save_model
-from aspectflow.models.scoring import aspect_probabilities, score_reviews
+from aspectflow.models.scoring import aspect_probabilities, predict_with_each, score_reviews
 from aspectflow.models.store import ModelStore
 from aspectflow.operators.corpus import vocabulary_coverage
 from aspectflow.operators.evaluation import evaluate_model
 from aspectflow.plans import evaluation, scoring
-from aspectflow.plans.defaults import NETWORK, REPORT_TIME, STALE_NETWORK
+from aspectflow.plans.defaults import NETWORK, REPORT_TIME, SERVED_MODEL, STALE_NETWORK
 from aspectflow.schema import ASPECTS, MissingColumnsError
 from aspectflow.sources.tables import read_table
 from tests import brute_force
@@ -122,6 +122,21 @@ def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(spark, revi
         assert probabilities(reviews, model) == pytest.approx(probabilities(reviews, in_memory))
 
 
+def test_models_of_every_kind_answer_together_as_they_do_alone(spark, reviews, store):
+    good = store.load(GOOD_MODEL)
+    models = {
+        "linear": good,
+        "network": store.load(NETWORK),
+        "same length as the network": store.load(SERVED_MODEL),
+        "joined": store.load(NOISY_MODEL).to_table(spark),
+        "other lexicon": replace(good, text=TextSettings(lexicon=Lexicon("ahnuvix"))),
+    }
+    together = dict(predict_with_each(reviews, models).select("review_id", "codes").collect())
+    for name, model in models.items():
+        alone = {row["review_id"]: codes_of(row) for row in records(score_reviews(reviews, model))}
+        assert {review_id: codes[name] for review_id, codes in together.items()} == alone
+
+
 def test_the_preview_counts_the_networks_opinions_in_the_last_thirty_days(spark, data_dir):
     network, start = brute_force.Network(data_dir, NETWORK), REPORT_TIME - timedelta(days=30)
     recent = [row for row in stored(data_dir, "scored_reviews") if row["processed_at"] and row["processed_at"] >= start]

@@ -85,6 +85,11 @@ def test_an_interrupted_stream_ends_with_the_batch_result(run_interrupted, odd_d
     assert_matches_sql(run_interrupted(getattr(streams, name), *streamed), odd_dir, getattr(streams_sql, name.upper()))
 
 
+def test_a_live_report_has_one_file_per_day(spark, odd_dir):
+    counts = streams.stream_dashboard_counts(spark, odd_dir)
+    assert len(counts.inputFiles()) == counts.selectExpr("date(minute_start)").distinct().count()
+
+
 def test_every_message_is_scored_or_rejected_exactly_once(spark, run_interrupted, odd_dir, tmp_path):
     scored = records(run_interrupted(streams.score_review_stream, "review_messages"))
     network = brute_force.Network(odd_dir, NETWORK)

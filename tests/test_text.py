@@ -1,4 +1,4 @@
-"""Words, tokens, vocabularies and id sequences."""
+"""Words, tokens, vocabularies and id sequences. The garbled texts here are made up for the tests."""
 
 import sys
 
