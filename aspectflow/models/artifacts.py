@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import broadcast_limit, materialize
+from aspectflow.models.batches import FIRST_TOKEN_ID
 from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, Model, NetworkModel, WeightTable
-from aspectflow.models.features import FIRST_TOKEN_ID, Encoder, TextSettings, Vocabulary, vocabulary_table
+from aspectflow.models.features import Encoder, TextSettings, Vocabulary, vocabulary_table
 from aspectflow.schema import ASPECTS, WEIGHT_COLUMNS
 
 

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from aspectflow.models.features import IdBatch, TextSettings, token_list, token_table
+from aspectflow.models.batches import IdBatch
+from aspectflow.models.features import TextSettings, token_list, token_table
 from aspectflow.schema import ASPECTS, CODES
 
 # Weights and scores are laid out by aspect, then by code.

@@ -1,25 +1,22 @@
 """What a model sees of a review: its text settings, its vocabulary and the resulting token ids."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import fits_broadcast, join_frequent_keys, materialize, share
 from aspectflow.functions.lexicon import VIETNAMESE, Lexicon
 from aspectflow.functions.text import tokens, word_pairs
+from aspectflow.models.batches import FIRST_TOKEN_ID, UNKNOWN_ID, IdBatch, pack
 
-PADDING_ID, UNKNOWN_ID, FIRST_TOKEN_ID = 0, 1, 2
 VOCABULARY_SIZE = 10_000
 
-# Features cross to Python joined into one string per review, which is cheaper than a list. None holds a tab.
-_SEPARATOR = "\t"
-
 
 @dataclass(frozen=True)
 class TextSettings:
@@ -80,86 +77,6 @@ class Encoder:
     exists: bool = True
 
 
-@dataclass(frozen=True)
-class IdBatch:
-    """The token ids of several reviews inside a task, end to end; review ``i`` spans ``offsets[i:i + 2]``."""
-
-    ids: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def from_arrow(cls, lists: pa.ListArray) -> Self:
-        offsets = lists.offsets.to_numpy()
-        return cls(lists.flatten().to_numpy(), offsets - offsets[0])
-
-    @classmethod
-    def look_up(cls, packed: pa.Array, vocab: pa.Array) -> Self:
-        """Give each feature of ``pack`` its last position in ``vocab``, or the unknown id."""
-        features = pc.split_pattern(pc.if_else(pc.equal(packed, ""), None, packed), _SEPARATOR)
-        from_end = pc.index_in(features.flatten(), value_set=vocab[::-1])
-        ids = pc.subtract(len(vocab) - 1, from_end).fill_null(UNKNOWN_ID)
-        return cls(ids.to_numpy().astype(np.int32), features.offsets.to_numpy())
-
-    def to_arrow(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(self.offsets, self.ids)
-
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
-
-    def rows(self, start: int, stop: int) -> Self:
-        """The reviews from ``start`` up to ``stop``."""
-        offsets = self.offsets[start : stop + 1]
-        return type(self)(self.ids[offsets[0] : offsets[-1]], offsets - offsets[0])
-
-    def chunks(self, size: int) -> Iterator[Self]:
-        return (self.rows(start, start + size) for start in range(0, len(self), size))
-
-    def known(self) -> Self:
-        """The same reviews without their unknown ids."""
-        is_known = self.ids != UNKNOWN_ID
-        return type(self)(self.ids[is_known], np.append(0, np.cumsum(is_known))[self.offsets])
-
-    def owners(self) -> np.ndarray:
-        """For every id, the number of the review it belongs to."""
-        return np.repeat(np.arange(len(self)), np.diff(self.offsets))
-
-    def sum_of(self, table: np.ndarray) -> np.ndarray:
-        """Per review, the sum of the rows of ``table`` that its ids name.
-
-        With the longest reviews first, each step adds one position to all reviews that are long enough to have it.
-        """
-        lengths = np.diff(self.offsets)
-        order = np.argsort(-lengths)
-        starts, sums = self.offsets[order], np.zeros((len(self), *table.shape[1:]), table.dtype)
-        for position, reviews in enumerate(len(self) - np.cumsum(np.bincount(lengths))):
-            sums[:reviews] += table.take(self.ids[starts[:reviews] + position], axis=0)
-        return sums[np.argsort(order)]
-
-    def max_of(self, values: np.ndarray) -> np.ndarray:
-        """Per review, the maximum of ``values``, which has one entry per id; zero for a review without ids."""
-        maxima = np.zeros((len(self), *values.shape[1:]), values.dtype)
-        filled = np.flatnonzero(np.diff(self.offsets))
-        maxima[filled] = np.maximum.reduceat(values, self.offsets[filled])
-        return maxima
-
-    def padded(self, length: int) -> np.ndarray:
-        """One row of ``length`` ids per review, padded on the right."""
-        matrix = np.full((len(self), length), PADDING_ID, np.int64)
-        owners = self.owners()
-        matrix[owners, np.arange(len(self.ids)) - self.offsets[owners]] = self.ids
-        return matrix
-
-
-def pack(features: Column | str) -> Column:
-    """A list of features as the one string in which it crosses to Python."""
-    return F.array_join(features, _SEPARATOR)
-
-
-def unpack(packed: str) -> Column:
-    """The list that ``pack`` joined; null if it was empty."""
-    return F.split(F.nullif(packed, F.lit("")), _SEPARATOR)
-
-
 def vocabulary_table(artifacts: DataFrame) -> DataFrame:
     """``model_path, token, token_id`` from saved token lists. A token listed twice keeps its last position."""
     positions = artifacts.select("model_path", F.posexplode("vocab").alias("position", "token"))

@@ -28,15 +28,15 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
 
 def holds_model(spark: SparkSession, path: str) -> bool:
     """Whether ``save_model`` has completed in a folder."""
-    return "text" in SnapshotTable(spark, path).current().properties
+    return files.is_folder(spark, path) and "text" in SnapshotTable(spark, path).current().properties
 
 
 def read_saved_model(spark: SparkSession, path: str) -> WeightTable | NetworkModel:
     """The model in a folder as it was written, a linear one as its weight table."""
+    if not holds_model(spark, path):
+        raise ModelLoadError(f"no model is saved at {path}")
     folder = SnapshotTable(spark, path)
     snapshot = folder.current()
-    if "text" not in snapshot.properties:
-        raise ModelLoadError(f"no model is saved at {path}")
     text, table = TextSettings.from_dict(snapshot.properties["text"]), folder.read(snapshot)
     if "network" in snapshot.properties:
         network = files.read_bytes(spark, f"{path}/{snapshot.properties['network']}")

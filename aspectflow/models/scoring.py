@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from aspectflow.cluster import join_frequent_keys, share
 from aspectflow.functions.codes import decode_scores, expand_predictions, per_aspect
+from aspectflow.models.batches import UNKNOWN_ID, IdBatch, pack
 from aspectflow.models.classifiers import (
     HEADS,
     OUTPUTS,
@@ -28,7 +29,7 @@ from aspectflow.models.classifiers import (
     nested_lists,
     usable_bias,
 )
-from aspectflow.models.features import UNKNOWN_ID, IdBatch, explode_tokens, number_rows, pack
+from aspectflow.models.features import explode_tokens, number_rows
 
 OnError = Literal["raise", "fallback"]
 

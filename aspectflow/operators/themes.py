@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from aspectflow.cluster import cached, literal_table, materialize, sum_partitions
 from aspectflow.functions.lexicon import VIETNAMESE, Lexicon
 from aspectflow.functions.text import tokens, word_pairs
-from aspectflow.models.features import FIRST_TOKEN_ID, UNKNOWN_ID, IdBatch, explode_tokens, look_up_ids
+from aspectflow.models.batches import FIRST_TOKEN_ID, UNKNOWN_ID, IdBatch
+from aspectflow.models.features import explode_tokens, look_up_ids
 from aspectflow.operators.tallies import tally, top_per_group
 from aspectflow.schema import ASPECTS, NEGATIVE, PRED_COLUMNS
 

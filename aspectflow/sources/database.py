@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from aspectflow.cluster import is_local
 from aspectflow.schema import PRED_COLUMNS, RESULTS
 
 URL_SETTING = "spark.aspectflow.jdbc.url"
@@ -47,6 +49,15 @@ class Database:
         url, max_connections = settings.pop("url"), int(settings.pop("maxConnections", cls.max_connections))
         return cls(spark, url, settings, max_connections)
 
+    @classmethod
+    def embedded(cls, spark: SparkSession, folder: str) -> Self:
+        """A Derby database in a folder on the local disk. It needs no server, but only one process can open it."""
+        if not is_local(spark):
+            raise RuntimeError(f"executors cannot share an embedded database; set {URL_SETTING}")
+        # Derby would otherwise leave a log file in the working directory. Its errors still raise.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        return cls(spark, f"jdbc:derby:{urlparse(folder).path};create=true", max_connections=4)
+
     @property
     def text_type(self) -> str:
         """The column type for text of any length."""

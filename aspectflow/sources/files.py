@@ -5,8 +5,12 @@ import uuid
 from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
+_NO_FILE_SYSTEM = ("UnsupportedFileSystemException", "ClassNotFoundException")
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -19,8 +23,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).isDirectory()
+    """False also for text that is no address on any installed file system. A failing file system still raises."""
+    try:
+        system, location = _locate(spark, path)
+    except IllegalArgumentException:
+        return False
+    except Py4JJavaError as error:
+        if any(cause in error.java_exception.toString() for cause in _NO_FILE_SYSTEM):
+            return False
+        raise
+    return system.isDirectory(location)
 
 
 def is_on_local_disk(spark: SparkSession, path: str) -> bool:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from aspectflow.cluster import broadcast_limit, materialize, share
 from aspectflow.functions.splits import hash_bucket
+from aspectflow.models.batches import FIRST_TOKEN_ID, IdBatch, pack
 from aspectflow.models.classifiers import HEADS, OUTPUTS, nested_lists, softmax, usable_bias
-from aspectflow.models.features import FIRST_TOKEN_ID, IdBatch, TextSettings, explode_tokens, pack
+from aspectflow.models.features import TextSettings, explode_tokens
 from aspectflow.operators.metrics import label_probability, labelled_pairs, pair_loss
 from aspectflow.schema import LABEL_COLUMNS, require_labels
 from aspectflow.training.examples import label_counters, log_shares

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aspectflow.functions.splits import DEFAULT_SEED, TRAIN, VALIDATION
+from aspectflow.models.batches import IdBatch
 from aspectflow.models.classifiers import OUTPUTS, LinearModel, NetworkModel, softmax
-from aspectflow.models.features import IdBatch
 from aspectflow.training.examples import Batches, Examples, log_shares
 
 Parameters = dict[str, np.ndarray]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from aspectflow.cluster import cached, sum_partitions
 from aspectflow.functions.codes import code_to_class, one_hot, per_aspect
 from aspectflow.functions.splits import TRAIN, holdout_side
+from aspectflow.models.batches import IdBatch, pack, unpack
 from aspectflow.models.classifiers import HEADS, LinearModel, NetworkModel
-from aspectflow.models.features import VOCABULARY_SIZE, IdBatch, TextSettings, fit_vocabulary, pack, token_list, unpack
+from aspectflow.models.features import VOCABULARY_SIZE, TextSettings, fit_vocabulary, token_list
 from aspectflow.models.scoring import predict_packed
 from aspectflow.operators.evaluation import scores_with_loss
 from aspectflow.operators.tallies import CODE_COUNTERS, wide_counters

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from aspectflow.cluster import literal_table
 from aspectflow.functions.splits import VALIDATION
+from aspectflow.models.batches import PADDING_ID
 from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, softmax, usable_bias
-from aspectflow.models.features import PADDING_ID
 from aspectflow.schema import ASPECTS
 from aspectflow.training.examples import Batches, Examples, log_shares
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from aspectflow.models.batches import PADDING_ID, IdBatch
 from aspectflow.models.classifiers import HEADS, OUTPUTS, NetworkModel
-from aspectflow.models.features import PADDING_ID, IdBatch
 from aspectflow.schema import ASPECTS
 from aspectflow.training.epochs import ALL_ROWS, Gradient, Parameters, output_errors, starting_bias
 from aspectflow.training.examples import Examples

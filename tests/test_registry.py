@@ -1,7 +1,6 @@
 """Registering, gating and promoting model versions."""
 
 import json
-import uuid
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -36,8 +35,8 @@ def in_folder(spark, tmp_path, original):
 
 
 @pytest.fixture
-def in_database(spark, original):
-    return DatabaseRegistry(Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")).create(original)
+def in_database(spark, tmp_path, original):
+    return DatabaseRegistry(Database.embedded(spark, f"{tmp_path}/database")).create(original)
 
 
 @pytest.fixture(params=["in_folder", "in_database"])

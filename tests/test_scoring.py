@@ -94,6 +94,11 @@ def test_a_broken_model_does_not_load(spark, network, reason):
     assert models.find("broken") is None
 
 
+def test_a_path_that_is_no_address_names_no_model(store):
+    # These paths are made up for the test.
+    assert store.find_all(["", "C:\\models\\old", "unknown://models/old", "s3a://none/old", "http://a.invalid/b"]) == {}
+
+
 @pytest.mark.parametrize("model_path", [NOISY_MODEL, NETWORK])
 def test_a_saved_model_keeps_its_answers_and_its_text_settings(spark, reviews, store, tmp_path, model_path):
     model = store.load(model_path)

@@ -1,6 +1,5 @@
 """The stores: replays add nothing, and a stopped write leaves nothing half done."""
 
-import uuid
 from datetime import datetime, timedelta
 
 import pytest
@@ -33,8 +32,8 @@ def in_folder(spark, tmp_path):
 
 
 @pytest.fixture
-def in_database(spark):
-    return ResultDatabase(Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", max_connections=2))
+def in_database(spark, tmp_path):
+    return ResultDatabase(Database.embedded(spark, f"{tmp_path}/database"))
 
 
 @pytest.fixture(params=["in_folder", "in_database"])

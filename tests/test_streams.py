@@ -149,7 +149,7 @@ def test_a_failed_write_stops_the_stream_and_loses_nothing(scorer, drain, monkey
 
 
 def test_the_stream_can_fall_back_and_write_to_a_database(spark, scorer, store, drain, tmp_path):
-    results = ResultDatabase(Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", max_connections=2))
+    results = ResultDatabase(Database.embedded(spark, f"{tmp_path}/database"))
     drain(replace(scorer, models=fixed_model(store, STALE_NETWORK), results=results, on_error="fallback"))
     assert_same_rows(results.read().select("review"), [(message["review"],) for message in REVIEWS.values()])
 

@@ -12,7 +12,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 
 from aspectflow.jobs.training import RECIPES, Recipe, fit_and_save, train_logistic
-from aspectflow.models.features import IdBatch, TextSettings
+from aspectflow.models.batches import IdBatch
+from aspectflow.models.features import TextSettings
 from aspectflow.models.folders import load_model
 from aspectflow.models.scoring import aspect_probabilities
 from aspectflow.operators.evaluation import evaluate_model
