@@ -61,8 +61,10 @@ def lexicon_rule_usage(reviews: DataFrame, lexicon: Lexicon = VIETNAMESE) -> Dat
 
     A spelling whose replacement is a stopword fires both rules.
     """
+    rules = [*(("slang", word) for word in lexicon.slang), *(("stopword", word) for word in lexicon.stopwords)]
+    with_a_rule = F.filter(words("review", lexicon), lambda word: word.isin([trigger for _, trigger in rules]))
     hits = (
-        reviews.select(words("review", lexicon).alias("words"))
+        reviews.select(with_a_rule.alias("words"))
         .select(
             F.filter("words", lambda word: word.isin(list(lexicon.slang))).alias("slang"),
             F.filter(expand_slang("words", lexicon), lambda word: word.isin(list(lexicon.stopwords))).alias("stopword"),
@@ -77,7 +79,6 @@ def lexicon_rule_usage(reviews: DataFrame, lexicon: Lexicon = VIETNAMESE) -> Dat
         F.expr("count_if(position >= distinct_hits) AS occurrences"),
         F.expr("count_if(position < distinct_hits) AS reviews"),
     )
-    rules = [*(("slang", word) for word in lexicon.slang), *(("stopword", word) for word in lexicon.stopwords)]
     every_rule = literal_table(reviews.sparkSession, rules, "kind string, word string")
     return every_rule.join(usage, ["kind", "word"], "left").fillna(0)
 
