@@ -1,0 +1,69 @@
+"""Sorted work on a whole table, cut into key ranges of equal size so that no task gets all rows of a hot key."""
+
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+MAX_RANGES = 32_768
+_RANGES_PER_TASK = 8
+_SAMPLES_PER_RANGE = 16
+
+
+@dataclass(frozen=True)
+class Ranges:
+    """Cuts through the order of some columns.
+
+    Unlike those of ``repartitionByRange``, they are known to the plan, which can therefore carry a count or an open
+    interval over a cut. They come from a sample and decide only where rows are processed, never what comes out.
+    """
+
+    names: tuple[str, ...]
+    cuts: Column
+    n_cuts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *names: str) -> Self:
+        """A few ranges per shuffle partition, and about ``MAX_RANGES`` at most."""
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        samples = _SAMPLES_PER_RANGE * min(_RANGES_PER_TASK * tasks, MAX_RANGES)
+        keys = rows.select(F.struct(*names).alias("key"))
+        sample = keys.sample(min(1.0, samples / max(keys.count(), 1)), seed=0)
+        in_order = F.sort_array(F.collect_list("key"))
+        cuts = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_RANGE == 0)
+        as_json, n_cuts = sample.agg(F.to_json(cuts), F.size(cuts)).first()
+        return cls(names, F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType)), n_cuts)
+
+    def number(self, *values: Column) -> Column:
+        """The range that holds ``values``, by default the row's own, found by binary search."""
+        values = values or tuple(map(F.col, self.names))
+        key = F.struct(*(value.alias(name) for value, name in zip(values, self.names, strict=True)))
+        steps = F.lit([2**power for power in range(self.n_cuts.bit_length(), -1, -1)])
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(self.cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    def split_keys(self, spark: SparkSession) -> DataFrame:
+        """The values of the first column that may lie in several ranges; one row per cut, marked for broadcast."""
+        return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(self.cuts)).select(self.names[0]))
+
+
+def running_total(rows: DataFrame, group: str, order: list[str], amount: str) -> DataFrame:
+    """Add ``total``: the sum of ``amount`` over the rows of the ``group`` up to this one in the unique ``order``.
+
+    This is a window sum whose groups may be of any size. ``group`` must not be null; a struct of nulls will do.
+    """
+    ranges = Ranges.of(rows, group, *order)
+    ranged = rows.withColumn("range", ranges.number())
+    split = ranged.join(ranges.split_keys(rows.sparkSession), group, "semi")
+    pieces = split.groupBy(group, "range").agg(F.sum(amount).alias("piece"))
+    so_far = F.sum("piece").over(Window.partitionBy(group).orderBy("range"))
+    # Two rows per cut at most.
+    carried = F.broadcast(pieces.select(group, "range", (so_far - F.col("piece")).alias("carried")))
+    in_range = Window.partitionBy("range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.zeroifnull("carried") + F.sum(amount).over(in_range)
+    return ranged.join(carried, [group, "range"], "left").select(*rows.columns, total.alias("total"))
