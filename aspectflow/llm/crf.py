@@ -15,6 +15,7 @@ from aspectflow.llm.hashing import runs
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 _REMEMBERED_STEPS = 8
+_LEAST_SCORE = -1_000
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,9 @@ class ChainModel:
         return sum(self.weights.take(numbers, axis=0) for numbers in features)
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
-        """The best tags of one chain, by Viterbi.
-
-        A token whose scores are so low that no neighbours could make up for them is outside on the best path. Nearly
-        all are, so the search runs only on the short stretches between them, and is still exact.
-        """
+        """The best tags of one chain, by Viterbi. The search is exact, though it skips what cannot be tagged."""
         moves = self.transitions
-        gain = (moves[:, 1:] - moves[:, :1]).max(axis=0) + (moves[1:] - moves[:1]).max(axis=1)
-        starts, ends = runs((scores[:, 0] + gain[0] >= 0) | (scores[:, 1] + gain[1] >= 0))
+        starts, ends = runs(self._may_be_tagged(scores))
         positions = _side_by_side(starts, ends)
         best = np.tile([0.0, -np.inf, -np.inf], (len(starts), 1))
         came_from = []
@@ -51,6 +47,19 @@ class ChainModel:
             current[: len(tokens)] = previous[np.arange(len(tokens)), tags[tokens]]
         return tags
 
+    def _may_be_tagged(self, scores: np.ndarray) -> np.ndarray:
+        """Whether some stretch around a token could, with the best transitions, score more tagged than outside.
+
+        No other token is tagged on the best path, and in prose that rules out nearly all.
+        """
+        gains = self.transitions - self.transitions[OUTSIDE, OUTSIDE]
+        onward = gains[1:, 1:].max(axis=0)
+        at_both_ends = (gains[OUTSIDE, 1:] - onward).max() + gains[1:, OUTSIDE].max()
+        best = np.maximum(scores[:, 0] + onward[0], scores[:, 1] + onward[1]).clip(_LEAST_SCORE)
+        sums = np.cumulative_sum(best, dtype=np.float64, include_initial=True)
+        around = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        return around + at_both_ends > 0
+
 
 def fit_chains(
     features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, n_features: int, penalty: float, iterations: int

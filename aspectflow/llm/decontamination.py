@@ -7,13 +7,15 @@ list, moved back by the term's offset in the phrase, is intersected with the sta
 Terms are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, stored as 64-bit hashes.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import broadcast_if_small, fits_broadcast
-from aspectflow.llm.frames import ascii_lower, let, store, texts_of, without
+from aspectflow.llm.frames import let, store, texts_of, without
 
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _OCCURRENCE = ["phrase", "length", "doc_id", "start"]
 
 
@@ -76,7 +78,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_TERM), 0)
+    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _phrases(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from aspectflow.cluster import new_work_folder
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is ASCII only: the space and the characters from tab to carriage return.
+WORD = r"\S+"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else, so that no key depends on a locale or a Unicode version."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

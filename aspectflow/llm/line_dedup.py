@@ -55,9 +55,9 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, k
 
 def _digests(texts: DataFrame, min_chars: int) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
-    stripped = F.btrim("line", F.lit(_WHITE_SPACE))
-    digest = F.when(F.length(stripped) >= min_chars, F.unhex(F.md5(ascii_lower(stripped))))
-    return lines.select("doc_id", "position", digest.alias("digest"))
+    stripped = lines.withColumn("line", F.btrim("line", F.lit(_WHITE_SPACE)))
+    digest = F.when(F.length("line") >= min_chars, F.unhex(F.md5(ascii_lower(F.col("line")))))
+    return stripped.select("doc_id", "position", digest.alias("digest"))
 
 
 def _occurrences(lines: DataFrame) -> DataFrame:

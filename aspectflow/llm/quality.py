@@ -7,8 +7,9 @@ Bonferroni's correction over the strata. Of the certified levels, the one with t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from aspectflow.llm.frames import WORD, let, store, texts_of, without
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_marks")
 
 _TERMS_AT_ONCE = 4_096
+_LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -112,6 +114,7 @@ def _measure(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
         {
             "words": let(F.regexp_extract_all(text, F.lit(WORD), 0), word_counts),
             "lines": let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), line_counts),
+            "unusual": F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""),
         }
     )
     counts = {
@@ -120,9 +123,9 @@ def _measure(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
         "n_repeat_words": F.col("words")[2],
         "n_lines": F.col("lines")[0],
         "n_dup_lines": F.col("lines")[1],
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
-        "n_marks": F.regexp_count(text, F.lit(r"[\p{Punct}0-9]")),
+        "n_symbols": F.regexp_count("unusual", F.lit("[#*$%&|<>]")),
+        "n_capitals": F.regexp_count("unusual", F.lit("[A-Z]")),
+        "n_marks": F.regexp_count("unusual", F.lit(r"[\p{Punct}0-9]")),
     }
     measured = counted.select("doc_id", "stratum", *(counts[name].cast("long").alias(name) for name in COUNTS))
     is_repetitive = 100 * F.col("n_repeat_words") > policy.max_repeat_percent * F.col("n_words")
@@ -130,19 +133,35 @@ def _measure(docs: DataFrame, policy: QualityPolicy) -> DataFrame:
 
 
 def _repeat_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a three-word window that occurs twice.
 
-    def window_at(start: Column) -> Column:
-        window = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(window.alias("window"), start.alias("start"))
+    Sorting puts equal windows side by side. Numbers sort fastest, so hashes with the window's start in their low half
+    pick the suspects, and only those are sorted as text.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def with_twin(values: Column, are_equal: Callable[[Column, Column], Column]) -> Column:
+        def twins(in_order: Column) -> Column:
+            seconds = F.filter(F.sequence(F.lit(1), F.size(in_order)), lambda at: are_equal(*beside(in_order, at)))
+            return F.flatten(F.transform(seconds, lambda at: F.array(*beside(in_order, at))))
+
+        return let(F.sort_array(values), twins)
+
+    def beside(values: Column, at: Column) -> tuple[Column, Column]:
+        return F.get(values, at - 1), F.get(values, at)
 
-    def repeated_starts(in_order: Column) -> Column:
-        def has_twin(one: Column, index: Column) -> Column:
-            return one["window"].isin(F.get(in_order, index - 1)["window"], F.get(in_order, index + 1)["window"])
+    def hashed(start: Column) -> Column:
+        return F.xxhash64(*window(start)).bitwiseAND(~_LOW_HALF) + start
 
-        return F.filter(in_order, has_twin)["start"]
+    def spelt(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
-    starts = let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at)), repeated_starts)
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    alike = with_twin(hashes, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    suspects = F.array_distinct(F.transform(alike, lambda value: value.bitwiseAND(_LOW_HALF).cast("int")))
+    starts = with_twin(F.transform(suspects, spelt), lambda one, other: one["window"] == other["window"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
