@@ -59,9 +59,10 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def stream_parquet(spark: SparkSession, path: str, layout: StructType, max_files: int | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder's present and future files.
 
-    A micro-batch takes at most ``max_files`` files, or by default about one input split per core.
+    A micro-batch takes at most ``max_files`` files, or by default about one input split per core. A file counts
+    however old its modification time is, as after a backfill; Spark would skip those over a week behind the newest.
     """
-    reader = spark.readStream.schema(layout).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(layout).options(recursiveFileLookup="true", maxFileAge="365000d")
     if max_files is None:
         reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     else:

@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 import random
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -30,11 +31,13 @@ def table(spark: SparkSession, name: str, rows: Sequence[Record]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
-def add_file(folder: Path | str, name: str, rows: Sequence[Record]) -> None:
+def add_file(folder: Path | str, name: str, rows: Sequence[Record], modified: float | None = None) -> None:
     """Add one Parquet file to a table of a data folder, in one step, since a stream may be watching."""
     path = Path(table_path(str(folder), name))
     path.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(name, rows), path / "_draft")
+    if modified is not None:
+        os.utime(path / "_draft", (modified, modified))
     (path / "_draft").rename(path / f"part-{len(list(path.iterdir()))}.parquet")
 
 
