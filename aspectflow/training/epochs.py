@@ -1,8 +1,8 @@
 """Training epoch by epoch across the cluster.
 
 In an epoch, every shard improves its own copy of the model by mini-batch AdaGrad, and the copies are then averaged
-(iterative parameter mixing; McDonald, Hall and Mann, 2010). Examples never move, and an epoch exchanges one model per
-shard however many rows there are.
+(iterative parameter mixing; McDonald, Hall and Mann, 2010). So are AdaGrad's sums, with which the next epoch goes on.
+Examples never move, and an epoch exchanges one model per shard however many rows there are.
 """
 
 # Functions travel to the workers by value. Unevaluated annotations keep them from taking ``Examples`` along.
@@ -81,13 +81,11 @@ class LinearLearner:
         return LinearModel(examples.text, examples.vocab, weights, bias)
 
 
-def _train_shard(state: tuple[Learner, Parameters, int, int, int], batches: Batches) -> np.ndarray:
-    """A shard's number of rows, followed by its parameters after one epoch, weighted by that number."""
-    learner, start, epoch, batch_size, seed = state
-    random = np.random.default_rng([seed, epoch])
-    parameters = {name: values.copy() for name, values in start.items()}
-    squares = {name: np.full_like(values, _INITIAL_SQUARED_GRADIENT) for name, values in start.items()}
-    rate, rows = learner.learning_rate / epoch**0.5, 0
+def _train_shard(state: tuple[Learner, Parameters, Parameters, int, list[int]], batches: Batches) -> np.ndarray:
+    """A shard's number of rows; then its parameters and squared gradients after one epoch, weighted by that number."""
+    learner, *start, batch_size, seed = state
+    parameters, squares = ({name: values.copy() for name, values in arrays.items()} for arrays in start)
+    random, rate, rows = np.random.default_rng(seed), learner.learning_rate, 0
     for batch, targets in batches:
         rows += len(batch)
         for first, chunk in zip(range(0, len(batch), batch_size), batch.chunks(batch_size)):
@@ -95,7 +93,7 @@ def _train_shard(state: tuple[Learner, Parameters, int, int, int], batches: Batc
             for name, touched, gradient in learner.gradients(parameters, chunk, chunk_targets, random):
                 squares[name][touched] = so_far = squares[name][touched] + gradient * gradient
                 parameters[name][touched] -= rate * gradient / np.sqrt(so_far)
-    return rows * np.concatenate([[1.0], *(values.ravel() for values in parameters.values())])
+    return rows * np.concatenate([[1.0], *(values.ravel() for values in [*parameters.values(), *squares.values()])])
 
 
 def train_epochs(
@@ -106,12 +104,16 @@ def train_epochs(
         raise ValueError("epochs and batch_size must be at least 1")
     initial = learner.initial_parameters(examples, np.random.default_rng(seed))
     parameters = {name: values.astype(np.float32) for name, values in initial.items()}
-    cuts = np.cumsum([values.size for values in parameters.values()])
+    squares = {name: np.full_like(values, _INITIAL_SQUARED_GRADIENT) for name, values in parameters.items()}
+    cuts = np.cumsum([values.size for values in initial.values()])
+
+    def named(numbers: np.ndarray) -> Parameters:
+        return {name: part.reshape(like.shape) for (name, like), part in zip(initial.items(), np.split(numbers, cuts))}
+
     for epoch in range(1, epochs + 1):
-        sums = examples.sum_over_shards(_train_shard, (learner, parameters, epoch, batch_size, seed))
+        sums = examples.sum_over_shards(_train_shard, (learner, parameters, squares, batch_size, [seed, epoch]))
         if sums[0]:
-            averages = np.split((sums[1:] / sums[0]).astype(np.float32), cuts)
-            parameters = {name: mean.reshape(old.shape) for (name, old), mean in zip(parameters.items(), averages)}
+            parameters, squares = map(named, np.split((sums[1:] / sums[0]).astype(np.float32), 2))
         yield learner.to_model(parameters, examples)
 
 

@@ -1,5 +1,6 @@
 """From labelled reviews to what a trainer consumes."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from aspectflow.operators.evaluation import scores_with_loss
 from aspectflow.operators.tallies import CODE_COUNTERS, wide_counters
 from aspectflow.schema import CODES, LABEL_COLUMNS, require_labels
 
-_MIN_SHARD_ROWS, _MAX_SHARD_ROWS = 1_250, 1_250_000
+_SINGLE_SHARD_ROWS, _MAX_SHARD_ROWS = 2_500, 1_250_000
 
 Batches = Iterator[tuple[IdBatch, np.ndarray]]
 
@@ -110,10 +111,11 @@ def prepare_examples(
 
     ``vocabulary`` is a table from ``fit_vocabulary``, or the number of ids to give to the most frequent features.
     A hash of the id decides a review's shard and its place there, so a lost shard is rebuilt exactly as it was.
+    The number of shards follows from the number of reviews alone, so every cluster trains the same model. It grows
+    as their square root, which gives a larger table both more shards and more reviews in each.
     """
     reviews = require_labels(labelled).count()
-    cores = labelled.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(cores, reviews // _MIN_SHARD_ROWS + 1), reviews // _MAX_SHARD_ROWS)
+    shards = max(math.ceil(math.sqrt(reviews / _SINGLE_SHARD_ROWS)), reviews // _MAX_SHARD_ROWS, 1)
     shuffled = labelled.repartition(shards, "review_id").sortWithinPartitions(F.xxhash64("review_id"))
     featured = text.with_features(text.with_tokens(holdout_split(shuffled)))
     with cached(featured.select("side", pack("features").alias("packed"), *LABEL_COLUMNS)) as rows:

@@ -19,7 +19,7 @@ from aspectflow.models.scoring import aspect_probabilities
 from aspectflow.operators.evaluation import evaluate_model
 from aspectflow.plans import registry, text, training
 from aspectflow.schema import ASPECTS, CODES, LABEL_COLUMNS, METRIC_COLUMNS
-from aspectflow.sources.tables import read_table
+from aspectflow.sources.tables import read_table, read_texts
 from aspectflow.training.examples import training_side
 from aspectflow.training.shared_network import SharedNetworkLearner
 from tests import brute_force
@@ -101,6 +101,15 @@ def test_neither_validation_rows_nor_row_order_influence_the_model(spark, tmp_pa
     assert np.array_equal(first.weights, second.weights)
 
 
+def test_the_number_of_cores_does_not_influence_the_model(spark, medium_dir, tmp_path, monkeypatch):
+    def weights(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fit_and_save(read_texts(spark, medium_dir, "train_reviews"), f"{tmp_path}/{cores}", Recipe(epochs=2))
+        return load_model(spark, f"{tmp_path}/{cores}").weights
+
+    assert np.array_equal(weights(2), weights(32))
+
+
 def test_logistic_heads_reach_the_minimum_that_mllib_finds(spark, odd_dir):
     report = {row["aspect"]: row for row in records(training.fit_logistic_heads(spark, odd_dir))}
     assert report.keys() == set(ASPECTS)
