@@ -8,6 +8,13 @@ MAX_TOPIC_PARTITIONS = 2 ** (63 - OFFSET_BITS)
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# All that precedes the next number outside a string, and that number if a value may end after it.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"
+)
+_NUMBER_MARK = "#number-5f0c1e7ab39d4c82#"
+
 
 def encode_message(review: Column | str) -> Column:
     """The payload that carries a review; null is sent as the empty string."""
@@ -33,8 +40,17 @@ def parse_object(text: Column, fields: str) -> Column:
 
 
 def parse_message(payload: Column) -> Column:
-    """``struct<review>`` for a payload that is a UTF-8 JSON object, otherwise null."""
-    return parse_object(F.try_validate_utf8(payload.cast("string")), "review: string")
+    """``struct<review>`` for a payload that is a UTF-8 JSON object, otherwise null.
+
+    The parser would round numbers, respell them and refuse very long ones. They pass through it as marked strings.
+    """
+    text = F.regexp_replace(F.try_validate_utf8(payload.cast("string")), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+    def with_bare_numbers(message: Column) -> Column:
+        return message.withField("review", F.regexp_replace(message["review"], f'"?{_NUMBER_MARK}([^"]*)"?', "$1"))
+
+    parsed = F.transform(F.array(text), lambda quoted: parse_object(quoted, "review: string"))
+    return F.transform(parsed, with_bare_numbers)[0]
 
 
 def message_id(partition: Column, offset: Column) -> Column:

@@ -4,7 +4,7 @@ A delivery is a table of whole files (``schema.REVIEW_FILES``), so that every fi
 header. A file is *usable* if its header has all of ``CSV_COLUMNS``, spelt exactly so.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
@@ -28,12 +28,18 @@ def read_csv_files(spark: SparkSession, path: str, dataset: str) -> DataFrame:
 def read_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     """Labelled reviews from CSV files that share one header and may be too large to hold in a row.
 
-    ``review_id`` follows from a record's place in the scan. Raises if a required column is missing.
+    ``review_id`` follows from the file's name and size and the record's number in it, so a review is on the same
+    side of the holdout on any cluster. Raises if a required column is missing.
     """
     cells = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    text, *labels = (require_columns(cells, CSV_COLUMNS)[name] for name in CSV_COLUMNS)
-    return cells.select(
-        F.monotonically_increasing_id().alias("review_id"),
+    require_columns(cells, CSV_COLUMNS)
+    file = F.xxhash64("_metadata.file_name", "_metadata.file_size")
+    # A file with quoted line breaks is never split, so one task reads its records in order.
+    numbered = cells.withColumns({"_file": file, "_place": F.monotonically_increasing_id()})
+    record_no = F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
+    text, *labels = (numbered[name] for name in CSV_COLUMNS)
+    return numbered.select(
+        F.xxhash64("_file", record_no).alias("review_id"),
         text.alias("review"),
         *(parse_code(cell).alias(name) for cell, name in zip(labels, LABEL_COLUMNS)),
     )
@@ -57,8 +63,9 @@ def check_headers(review_files: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     extra = F.size(F.filter(F.coalesce(header, F.array()), lambda name: ~name.isin(*CSV_COLUMNS)))
+    # Filters are not pushed through a generator, so a later condition on the status does not parse the header again.
     return (
-        review_files.withColumn("header", csv_header("content"))
+        review_files.withColumn("header", F.explode(F.array(csv_header("content"))))
         .withColumns({"status": status, "missing_columns": _missing_columns(header), "extra_columns": extra})
         .drop("content", "header")
     )

@@ -10,7 +10,7 @@ from aspectflow.plans import ingest
 from aspectflow.schema import CSV_COLUMNS, MissingColumnsError
 from aspectflow.sources import annotations
 from tests import brute_force
-from tests.support import assert_same_rows, records, rows, stored, table
+from tests.support import assert_same_rows, records, rows, session_settings, stored, table
 
 HEADER = ",".join(CSV_COLUMNS)
 
@@ -83,3 +83,14 @@ def test_a_large_file_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(HEADER.replace("Size", "size") + "\n", "utf-8")
     with pytest.raises(MissingColumnsError, match="Size"):
         annotations.read_reviews_csv(spark, str(tmp_path))
+
+
+def test_the_ids_of_csv_records_do_not_depend_on_the_partitions(spark, tmp_path):
+    for name in "abcdef":
+        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *(f"{name}{n}" for n in range(20))]), "utf-8")
+
+    def ids(partitions):
+        with session_settings(spark, {"spark.sql.files.maxPartitionNum": partitions}):
+            return dict(rows(annotations.read_reviews_csv(spark, str(tmp_path)).select("review_id", "review")))
+
+    assert ids("1") == ids("6") and len(ids("1")) == 120

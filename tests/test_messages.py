@@ -18,7 +18,13 @@ DECODED = {
     b' { "review" : "\\u0111\\u1eb9p \\ud83d\\ude0d" }\n': ("ok", "đẹp 😍"),
     b'{"review":""}': ("ok", ""),
     b'{"review":5}': ("ok", "5"),
-    b'{"review":1.50}': ("ok", "1.5"),
+    b'{"review":1.50}': ("ok", "1.50"),
+    b'{"review":12345678.5 }': ("ok", "12345678.5"),
+    b'{"a":"1,","review":-1e400}': ("ok", "-1e400"),
+    b'{"review":[0.1234567890123456789012,{"a":-0}]}': ("ok", '[0.1234567890123456789012,{"a":-0}]'),
+    b'{"review":"\\" 1, 2}","x":' + b"9" * 1_200 + b"}": ("ok", '" 1, 2}'),
+    b'{"review":01}': ("not_object", None),
+    b'{"review":"a",1:2}': ("not_object", None),
     b'{"review":true}': ("ok", "true"),
     b'{"review":["a",1]}': ("ok", '["a",1]'),
     b'{"review":"first","review":"last"}': ("ok", "last"),
