@@ -2,10 +2,12 @@
 
 A review talks about several aspects, so a complaint is described only by the terms, tokens and word pairs, that are
 typical of complaints about its aspect. All aspects are clustered in the same passes, and complaints never move:
-a pass exchanges one number per aspect, theme and term.
+a pass exchanges one number per aspect, theme and term. Complaints are sparse vectors over all typical terms.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from aspectflow.functions.lexicon import VIETNAMESE, Lexicon
 from aspectflow.functions.text import tokens, word_pairs
 from aspectflow.models.batches import FIRST_TOKEN_ID, UNKNOWN_ID, IdBatch
 from aspectflow.models.features import explode_tokens, look_up_ids
-from aspectflow.operators.tallies import tally, top_per_group
+from aspectflow.operators.tallies import tally
 from aspectflow.schema import ASPECTS, NEGATIVE, PRED_COLUMNS
 
 NO_THEME = 0
@@ -29,97 +31,119 @@ _DAMPING, _MIN_LIFT = 10, 2.0
 _COMPOUND_SHARE = 0.6
 
 
-def _typical_terms(reviews: DataFrame, terms_per_aspect: int) -> DataFrame:
-    """Each aspect's typical terms, by ``position`` from the strongest evidence; ``weight`` is the log of the lift."""
-    rates = tally(reviews, [], ["negative"]).where("negative > 0").selectExpr("aspect", "negative / reviews AS rate")
+def _typical_terms(reviews: DataFrame, min_share: float) -> DataFrame:
+    """Each aspect's typical terms; ``weight`` is the log of the lift.
+
+    A term must be in ``min_share`` of the aspect's complaints. So however many there are, an aspect has at most
+    1 / ``min_share`` times as many terms as an average complaint.
+    """
+    rates = tally(reviews, [], ["negative"]).where("negative > 0")
+    rates = rates.selectExpr("aspect", "negative AS complaints", "negative / reviews AS rate")
     counts = tally(explode_tokens(reviews, "features", PRED_COLUMNS), ["token"], ["negative"]).where("negative > 1")
     lift = (F.col("negative") / F.col("rate") + _DAMPING) / (F.col("reviews") + _DAMPING)
     # The rates have one row per aspect.
-    typical = counts.join(F.broadcast(rates), "aspect").where(lift >= _MIN_LIFT).withColumn("weight", F.ln(lift))
-    evidence = [F.expr("negative * weight * weight").desc(), F.asc("token")]
-    return top_per_group(typical, ["aspect"], evidence, terms_per_aspect)
+    frequent = counts.join(F.broadcast(rates), "aspect").where(F.col("negative") >= min_share * F.col("complaints"))
+    return frequent.where(lift >= _MIN_LIFT).select("aspect", "token", F.ln(lift).alias("weight"))
+
+
+class _Vectors(NamedTuple):
+    """The non-zero entries of some complaints' vectors, which have unit length."""
 
+    count: int
+    owners: np.ndarray
+    axes: np.ndarray
+    values: np.ndarray
 
-def _unit_length(vectors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(vectors, axis=-1, keepdims=True)
-    return vectors / np.where(lengths > 0, lengths, 1)
+    def dot(self, directions: np.ndarray) -> np.ndarray:
+        """For each of the ``directions``, its inner product with every complaint."""
+        return np.array([np.bincount(self.owners, self.values * one[self.axes], self.count) for one in directions])
 
 
 class _TermSpace:
-    """Each aspect's typical terms as the axes of a vector space. Axis 0 stands for all other terms and weighs 0."""
+    """One axis for every typical term of every aspect. Axis 0 stands for all other terms and weighs 0."""
 
     def __init__(self, terms: Sequence[Row]):
         ids = {token: number for number, token in enumerate(sorted({term.token for term in terms}), FIRST_TOKEN_ID)}
         self.vocab = pa.array([None] * FIRST_TOKEN_ID + list(ids), pa.string())
-        self.width = max((term.position for term in terms), default=0) + 1
-        self._axes = np.zeros((len(ASPECTS), len(self.vocab)), int)
-        self._weights = np.zeros((len(ASPECTS), self.width))
-        self._names = np.full(self._weights.shape, "", object)
-        for term in terms:
-            aspect = ASPECTS.index(term.aspect)
-            self._axes[aspect, ids[term.token]] = term.position
-            self._weights[aspect, term.position], self._names[aspect, term.position] = term.weight, term.token
-
-    def vectors(self, aspects: pa.Array, ids: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Per aspect, the places of its complaints in a batch and their unit-length vectors."""
-        for aspect in range(len(ASPECTS)):
-            places = np.flatnonzero(aspects.to_numpy() == aspect)
-            batch = IdBatch.from_arrow(ids.take(places))
-            axes = self._axes[aspect, batch.ids]
-            vectors = np.zeros((len(batch), self.width))
-            vectors[batch.owners(), axes] = self._weights[aspect, axes]
-            yield aspect, places, _unit_length(vectors)
+        self.width = len(terms) + 1
+        self.aspects = np.array([0, *(ASPECTS.index(term.aspect) for term in terms)])
+        self._weights = np.array([0.0, *(term.weight for term in terms)])
+        self._ids = np.array([UNKNOWN_ID, *(ids[term.token] for term in terms)])
+        self._axes = np.zeros((len(ASPECTS), len(self.vocab)), np.int32)
+        self._axes[self.aspects, self._ids] = np.arange(self.width)
+
+    def vectors(self, aspects: pa.Array, ids: pa.Array) -> _Vectors:
+        batch = IdBatch.from_arrow(ids)
+        axes = self._axes[aspects.to_numpy()[batch.owners()], batch.ids]
+        owners, axes = batch.owners()[axes > 0], axes[axes > 0]
+        lengths = np.sqrt(np.bincount(owners, self._weights[axes] ** 2))
+        return _Vectors(len(batch), owners, axes, self._weights[axes] / lengths[owners])
+
+    def unit_length(self, centres: np.ndarray) -> np.ndarray:
+        """Scale each aspect's part of every centre."""
+        lengths = np.sqrt([np.bincount(self.aspects, centre**2)[self.aspects] for centre in centres])
+        return centres / np.where(lengths > 0, lengths, 1)
 
     def describe(self, aspect: int, centre: np.ndarray) -> list[str]:
         """The terms of a centre, heaviest first."""
-        weights = {name: weight for name, weight in zip(self._names[aspect], centre) if weight > 0}
+        axes = np.flatnonzero((self.aspects == aspect) & (centre > 0))
+        weights = dict(zip(self.vocab.take(self._ids[axes]).to_pylist(), centre[axes]))
         parts = [(part, weight) for name, weight in weights.items() if " " in name for part in name.split()]
         covered = {part for part, weight in parts if weight >= _COMPOUND_SHARE * weights.get(part, 0)}
         return sorted(weights.keys() - covered, key=lambda name: (-round(weights[name], 9), name))
 
 
-def _term_products(space: _TermSpace, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    products = np.zeros((len(ASPECTS), space.width, space.width))
+def _term_products(state: tuple[_TermSpace, np.ndarray | None], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Over all complaints, each term's value times that of its aspect's marked term, or without marks its own."""
+    space, marks = state
+    products = np.zeros(space.width)
     for batch in batches:
-        for aspect, _, vectors in space.vectors(*batch.columns):
-            products[aspect] += vectors.T @ vectors
+        vectors = space.vectors(*batch.columns)
+        other = vectors.values if marks is None else vectors.dot(marks[None])[0, vectors.owners]
+        products += np.bincount(vectors.axes, vectors.values * other, space.width)
     return products
 
 
-def _first_centres(products: np.ndarray, themes: int) -> np.ndarray:
+def _first_centres(products: Callable[[np.ndarray | None], np.ndarray], space: _TermSpace, themes: int) -> np.ndarray:
     """Start each theme from the term that the earlier themes explain least, and the terms that occur beside it.
 
-    The centre of ``NO_THEME`` stays zero, so it is nearest only to complaints that share no term with any other.
+    These are the rows of a pivoted Cholesky factor of the terms' products, of which no more is computed. The centre
+    of ``NO_THEME`` stays zero, so it is nearest only to complaints that share no term with any other.
     """
-    centres = np.zeros((themes + 1, len(products)))
+    factor, unexplained = np.zeros((themes + 1, space.width)), products(None)
     for theme in range(1, themes + 1):
-        term = products.diagonal().argmax()
-        if products[term, term] > 1e-6:
-            centres[theme] = products[term].round(9).clip(0)
-            products = products - np.outer(products[term], products[term]) / products[term, term]
-    return _unit_length(centres)
+        pivots = np.array([(unexplained.round(9) * (space.aspects == n)).argmax() for n in range(len(ASPECTS))])
+        pivot = pivots[space.aspects]
+        beside = products(np.arange(space.width) == pivot) - (factor * factor[:, pivot]).sum(axis=0)
+        factor[theme] = np.where(unexplained[pivot] > 1e-6, beside, 0) / np.sqrt(unexplained[pivot].clip(1e-6))
+        unexplained = unexplained - factor[theme] ** 2
+    return space.unit_length(factor.round(9).clip(0))
 
 
 def _theme_sums(state: tuple[_TermSpace, np.ndarray], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     space, centres = state
     sums = np.zeros_like(centres)
     for batch in batches:
-        for aspect, _, vectors in space.vectors(*batch.columns):
-            nearest = (vectors @ centres[aspect].T).argmax(axis=1)
-            sums[aspect] += np.eye(centres.shape[1])[nearest].T @ vectors
-    sums[:, NO_THEME] = 0
+        vectors = space.vectors(*batch.columns)
+        np.add.at(sums, (vectors.dot(centres).argmax(axis=0)[vectors.owners], vectors.axes), vectors.values)
+    sums[NO_THEME] = 0
     return sums
 
 
-def _fit_centres(complaints: DataFrame, space: _TermSpace, themes: int, iterations: int) -> np.ndarray:
-    """Unit-length centres by aspect, theme and axis. A pass yields one vector per core, not one per input split."""
+def _fit_centres(complaints: DataFrame, space: _TermSpace, themes: int, tolerance: float) -> np.ndarray:
+    """Unit-length centres by theme and axis. A pass yields one vector per core, not one per input split."""
     partitions = complaints.sparkSession.sparkContext.defaultParallelism
-    rows = complaints.select("aspect_no", "ids").coalesce(partitions)
-    products = sum_partitions(rows, partitions, _term_products, space).reshape(-1, space.width, space.width)
-    centres = np.array([_first_centres(of_aspect, themes) for of_aspect in products])
-    for _ in range(iterations):
-        centres = _unit_length(sum_partitions(rows, partitions, _theme_sums, (space, centres)).reshape(centres.shape))
-    return centres
+    one_pass = partial(sum_partitions, complaints.select("aspect_no", "ids").coalesce(partitions), partitions)
+    centres = _first_centres(lambda marks: one_pass(_term_products, (space, marks)), space, themes)
+    # An aspect's summed similarity to the nearest centres is bounded and never falls, so this ends.
+    before = np.zeros(1)
+    while True:
+        sums = one_pass(_theme_sums, (space, centres)).reshape(centres.shape)
+        centres = space.unit_length(sums)
+        similarity = np.bincount(space.aspects, (sums * centres).sum(axis=0))
+        if np.all(similarity - before <= tolerance * similarity):
+            return centres
+        before = similarity
 
 
 def _theme_sizes(complaints: DataFrame, space: _TermSpace, centres: np.ndarray) -> DataFrame:
@@ -127,9 +151,7 @@ def _theme_sizes(complaints: DataFrame, space: _TermSpace, centres: np.ndarray)
 
     @F.arrow_udf("struct<theme: int, distance: double>")
     def nearest_centre(aspects: pa.Array, ids: pa.Array) -> pa.Array:
-        similarities = np.zeros((len(aspects), centres.shape[1]))
-        for aspect, places, vectors in space.vectors(aspects, ids):
-            similarities[places] = vectors @ centres[aspect].T
+        similarities = space.vectors(aspects, ids).dot(centres).T.astype(np.float64)
         nearest = [similarities.argmax(axis=1).astype(np.int32), 1 - similarities.max(axis=1).round(2)]
         return pa.StructArray.from_arrays(nearest, ["theme", "distance"])
 
@@ -141,31 +163,31 @@ def _theme_sizes(complaints: DataFrame, space: _TermSpace, centres: np.ndarray)
 def discover_complaint_themes(
     results: DataFrame,
     themes: int = 8,
-    iterations: int = 4,
-    terms_per_aspect: int = 200,
+    tolerance: float = 1e-4,
+    min_share: float = 1e-4,
     words_per_theme: int = 5,
     lexicon: Lexicon = VIETNAMESE,
 ) -> DataFrame:
     """Up to ``themes`` themes per aspect, numbered from the largest, with size, ``typical_words`` and an example.
 
     Theme 0 holds the complaints that fit no theme, so an aspect's ``reviews`` add up to all of its complaints.
-    Nothing is random.
+    Nothing is random. The themes have settled once no aspect's fit improves by more than the relative ``tolerance``.
     """
     reviews = results.withColumn("tokens", tokens("review", lexicon))
     reviews = reviews.withColumn("features", F.array_distinct(F.concat("tokens", word_pairs("tokens"))))
-    space = _TermSpace(_typical_terms(reviews, terms_per_aspect).collect())
+    space = _TermSpace(sorted(_typical_terms(reviews, min_share).collect()))
 
     codes = F.array(*PRED_COLUMNS)
     opinions = look_up_ids(reviews.where(F.array_contains(codes, NEGATIVE)), space.vocab).select(
         "review", F.array_remove("ids", UNKNOWN_ID).alias("ids"), F.posexplode(codes).alias("aspect_no", "code")
     )
     with cached(opinions.where(F.col("code") == NEGATIVE)) as complaints:
-        centres = _fit_centres(complaints, space, themes, iterations)
+        centres = _fit_centres(complaints, space, themes, tolerance)
         sizes = materialize(_theme_sizes(complaints, space, centres))
 
     words = [
-        (number, ASPECTS[number], theme, space.describe(number, centres[number, theme])[:words_per_theme])
-        for number, theme in np.ndindex(centres.shape[:2])
+        (number, ASPECTS[number], theme, space.describe(number, centres[theme])[:words_per_theme])
+        for number, theme in np.ndindex(len(ASPECTS), len(centres))
     ]
     layout = "aspect_no int, aspect string, theme int, typical_words array<string>"
     in_aspect, has_theme = Window.partitionBy("aspect"), F.col("theme") != NO_THEME

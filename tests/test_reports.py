@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +74,14 @@ def test_planted_problems_come_out_as_themes(spark):
     assert all(theme["example"].startswith(theme["typical_words"][0]) for theme in themes[1:])
 
 
+def test_a_small_theme_is_found_behind_hundreds_of_stronger_terms(spark):
+    wordy = " ".join("x" + "".join(letters) for letters in product("bcdglmn", repeat=3))
+    texts = [(wordy, 0)] * 40 + [("tem giả", 0)] * 8 + [("áo đẹp", -1)] * 400
+    results = [{"id": number, "review": text, "pred_others": code} for number, (text, code) in enumerate(texts)]
+    large, small = records(discover_complaint_themes(table(spark, "scored_reviews", results), 2).orderBy("theme"))
+    assert (large["reviews"], small["reviews"], small["typical_words"]) == (40, 8, ["tem giả"])
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "empty_dir"])
 def test_every_complaint_is_in_one_theme(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
