@@ -46,7 +46,7 @@ def align_codes(outputs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 def align_labels(outputs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Like ``align_codes``, with the ``review``, its ``probabilities``, ``confidence`` and ``label_probability``."""
-    joined = outputs.where(is_complete()).dropDuplicates(["review_id", "model_name"]).join(labelled, "review_id")
+    joined = outputs.where(is_complete()).select(*OUTPUT_KEY, "probs").distinct().join(labelled, "review_id")
     return labelled_pairs(joined, [*OUTPUT_KEY, "review"], probabilities="probs").withColumns(
         {
             "pred": likeliest_code(F.col("probabilities")),
@@ -66,16 +66,19 @@ def most_confident_errors(outputs: DataFrame, labelled: DataFrame, limit: int =
 
 def _head_to_head(outputs: DataFrame, labelled: DataFrame, baseline: str, challenger: str) -> DataFrame:
     """The labelled reviews that both models answered in full, with the code lists ``baseline`` and ``challenger``."""
+    # Packed into one integer, two bits each, the codes can be aggregated without a sort.
+    packed = F.expr(" + ".join(f"shiftleft(codes[{index}] + 1, {2 * index})" for index in range(len(ASPECTS))))
 
-    def codes_of(model_name: str) -> Column:
-        return F.first(F.when(F.col("model_name") == model_name, F.col("codes")), ignorenulls=True)
+    def unpacked(role: str) -> Column:
+        return F.array(*(F.expr(f"(shiftright({role}, {2 * index}) & 3) - 1") for index in range(len(ASPECTS))))
 
+    roles = {"baseline": baseline, "challenger": challenger}
     side_by_side = (
         complete_codes(outputs.where(F.col("model_name").isin(baseline, challenger)))
         .groupBy("review_id")
-        .agg(codes_of(baseline).alias("baseline"), codes_of(challenger).alias("challenger"))
+        .agg(*(F.max(F.when(F.col("model_name") == name, packed)).alias(role) for role, name in roles.items()))
     )
-    return side_by_side.dropna().join(labelled, "review_id")
+    return side_by_side.dropna().join(labelled, "review_id").withColumns({role: unpacked(role) for role in roles})
 
 
 def compare_logged_models(outputs: DataFrame, labelled: DataFrame, baseline: str, challenger: str) -> DataFrame:

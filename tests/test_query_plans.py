@@ -72,3 +72,8 @@ def test_a_lookback_skips_the_other_days_of_a_result_folder(spark, odd_dir, tmp_
     folder.append(read_table(spark, odd_dir, "scored_reviews"))
     plan = physical_plan(dashboard.aspect_comparison(folder.read(), 24, REPORT_TIME))
     assert re.search(r"PartitionFilters: .*processed_date#\d+ >= 2024-01-30", plan)
+
+
+@pytest.mark.parametrize("name", ["validation_loss", "confidence_calibration", "compare_logged_models"])
+def test_logged_copies_are_dropped_without_a_sort(plan_of, name):
+    assert "SortAggregate" not in plan_of(name)
