@@ -3,12 +3,15 @@
 import secrets
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
+OWN_MARK = secrets.token_hex(8)
+
 _NO_FILE_SYSTEM = ("UnsupportedFileSystemException", "ClassNotFoundException")
 
 
@@ -35,15 +38,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def is_on_local_disk(spark: SparkSession, path: str) -> bool:
-    system, _ = _locate(spark, path)
-    return system.getUri().getScheme() == "file"
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        system.mkdirs(location)
+
+
+def remove_if_own(spark: SparkSession, path: str) -> bool:
+    """Remove a file or folder if this process made it, which ``OWN_MARK`` in its name proves. Tell whether it did."""
+    system, location = _locate(spark, path)
+    return OWN_MARK in location.getName() and system.delete(location, True)
 
 
 def reads_files(rows: DataFrame) -> bool:
     return len(rows._jdf.inputFiles()) > 0
 
 
+def scanned_paths(rows: DataFrame) -> list[str]:
+    """The files that a scan has listed, fetched from the JVM in one call."""
+    listed = rows.sparkSession._jvm.java.util.Arrays.toString(rows._jdf.inputFiles())
+    return [unquote(uri) for uri in listed[1:-1].split(", ") if uri]
+
+
 def scanned_sizes(rows: DataFrame, max_files: int) -> list[int]:
     """The lengths of the files that a scan reads; empty if they are more than ``max_files``."""
     spark, uris = rows.sparkSession, rows._jdf.inputFiles()
@@ -58,6 +74,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -88,4 +109,4 @@ def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """
     attempt = str(1 + secrets.randbelow(2**30))
     writer = rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.option("mapreduce.output.basename", f"part-{OWN_MARK}").partitionBy(*partition_by).parquet(path)

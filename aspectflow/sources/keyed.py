@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -11,8 +11,11 @@ from aspectflow import schema
 from aspectflow.cluster import literal_table
 from aspectflow.functions.clock import day_of
 from aspectflow.sources import files
+from aspectflow.sources.snapshots import Snapshot, SnapshotTable
 
-_OFFSET_BLOCK_BITS = 22
+COMPACTED = "_compacted/data"
+
+_OFFSET_BLOCK_BITS = 18
 _MAX_BUCKET_LOOKUPS = 1_000
 
 
@@ -21,9 +24,9 @@ class KeyedFolder:
     """An append skips the keys that are already stored, which makes replays and retries harmless.
 
     ``bucket`` is a coarse function of the keys. Rows are filed under it, so that an append opens only the
-    sub-folders its keys can be in, however large the table has grown. Within them, the range of the first key is
-    pushed down to the scan. ``by_day`` also files rows under ``processed_date``, for reports to prune by.
-    There is one writer at a time.
+    sub-folders its keys can be in, however large the table has grown. Each of them is scanned for its own range of
+    keys, so a stray old row widens nothing. ``by_day`` also files rows under ``processed_date``, for reports to prune
+    by and for ``compaction``. There is one appender at a time.
     """
 
     spark: SparkSession
@@ -33,10 +36,27 @@ class KeyedFolder:
     bucket: Column | None = None
     by_day: bool = False
 
+    @property
+    def compactions(self) -> SnapshotTable:
+        """Each snapshot lists the ``live`` compacted files, and the files that were ``replaced``, with the time."""
+        return SnapshotTable(self.spark, f"{self.path}/_compacted")
+
     def read(self) -> DataFrame:
         """All stored rows, with ``processed_date`` if they are filed by day. Raises if nothing was ever appended."""
         return self._scan([self.path])
 
+    def appended_files(self, folders: Sequence[str]) -> list[str]:
+        """The files that appends have left in some folders, named from the table's folder on."""
+        paths = files.scanned_paths(self._read(self.path, folders))
+        depth = len(self._layout()) + 1
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+    def read_files(self, names: Sequence[str]) -> DataFrame:
+        """The rows of some appended or compacted files."""
+        appended = self._read(self.path, [f"{self.path}/{name}" for name in names if not name.startswith(COMPACTED)])
+        compacted = [f"{self.path}/{name}" for name in names if name.startswith(COMPACTED)]
+        return appended.unionByName(self._read(f"{self.path}/{COMPACTED}", compacted))
+
     def append(self, rows: DataFrame) -> None:
         """Store the rows whose keys are new. Within one delivery, keys must be distinct."""
         self.insert(self.unseen(rows))
@@ -45,22 +65,21 @@ class KeyedFolder:
         """The rows whose keys are not stored yet."""
         if not files.exists(self.spark, self.path):
             return rows
-        first_key = self.keys[0]
-        bucket = F.lit(None) if self.bucket is None else self.bucket.cast("string")
-        bounds = [extreme(first_key).cast("string").alias(name) for name, extreme in (("low", F.min), ("high", F.max))]
-        # The total row of the rollup sorts first, and is followed by one row per bucket.
-        touched = rows.rollup(bucket.alias("bucket")).agg(F.grouping_id().alias("is_total"), *bounds)
-        total, *buckets = touched.orderBy(F.desc("is_total")).take(_MAX_BUCKET_LOOKUPS + 2) or [None]
-        if total is None:
+        ranged = [self.schema[key] for key in self.keys if self.schema[key].dataType != StringType()]
+        bounds = [F.array(F.min(key.name), F.max(key.name)).cast("array<string>").alias(key.name) for key in ranged]
+        bucket = F.lit("") if self.bucket is None else self.bucket.cast("string")
+        touched = rows.groupBy(bucket.alias("bucket")).agg(*bounds).orderBy("bucket").take(_MAX_BUCKET_LOOKUPS + 1)
+        if not touched:
             return rows
-        if self.bucket is None or len(buckets) > _MAX_BUCKET_LOOKUPS:
+        if len(touched) > _MAX_BUCKET_LOOKUPS:
+            folders, touched = [self.path], rows.agg(*bounds).collect()
+        elif self.bucket is None:
             folders = [self.path]
         else:
-            candidates = (f"{self.path}/bucket={row.bucket}" for row in buckets)
+            candidates = (f"{self.path}/bucket={row.bucket}" for row in touched)
             folders = [folder for folder in candidates if files.exists(self.spark, folder)]
-        low, high = (F.lit(bound).cast(self.schema[first_key].dataType) for bound in (total.low, total.high))
-        stored = self._scan(folders).where(F.col(first_key).between(low, high)).select(*self.keys)
-        return rows.join(stored, list(self.keys), "left_anti")
+        in_a_range = " OR ".join(" AND ".join(_between(key, row) for key in ranged) or "true" for row in touched)
+        return rows.join(self._scan(folders).where(in_a_range).select(*self.keys), list(self.keys), "left_anti")
 
     def insert(self, rows: DataFrame) -> None:
         """Store rows that ``unseen`` returned. Rebalancing splits a heavy day and merges light ones."""
@@ -75,11 +94,29 @@ class KeyedFolder:
             layout.append((StructField("processed_date", DateType()), day_of("processed_at")))
         return layout
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        # The files are listed first, so that a compaction which ends in between is seen.
+        appended = self._read(self.path, folders)
+        if not self.compactions.current().number:
+            return appended
+        return self.read_files(live_files(self.appended_files(folders), self.compactions.current()))
+
+    def _read(self, base: str, paths: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *(field for field, _ in self._layout())])
-        if not folders:
-            return literal_table(self.spark, [], stored)
-        return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders).drop("bucket")
+        if not paths:
+            return literal_table(self.spark, [], stored).drop("bucket")
+        return self.spark.read.schema(stored).option("basePath", base).parquet(*paths).drop("bucket")
+
+
+def live_files(appended: Sequence[str], compaction: Snapshot) -> list[str]:
+    """The files from which readers get the rows."""
+    replaced = compaction.properties.get("replaced", {})
+    return [*(name for name in appended if name not in replaced), *compaction.properties.get("live", [])]
+
+
+def _between(key: StructField, bounds: Row) -> str:
+    low, high = (f"CAST('{bound}' AS {key.dataType.simpleString()})" for bound in bounds[key.name])
+    return f"{key.name} >= {low} AND {key.name} <= {high}"
 
 
 def result_folder(spark: SparkSession, path: str) -> KeyedFolder:
@@ -90,5 +127,5 @@ def result_folder(spark: SparkSession, path: str) -> KeyedFolder:
 def message_folder(spark: SparkSession, path: str, *fields: StructField, by_day: bool = False) -> KeyedFolder:
     """A table with one row per topic position, holding the position and ``fields``."""
     layout = StructType([*(schema.MESSAGES[name] for name in schema.POSITION), *fields])
-    block = F.shiftright("topic_offset", _OFFSET_BLOCK_BITS)
+    block = F.concat_ws("_", "topic_partition", F.shiftright("topic_offset", _OFFSET_BLOCK_BITS))
     return KeyedFolder(spark, path, layout, ["topic_offset", "topic_partition"], block, by_day)

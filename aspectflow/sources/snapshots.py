@@ -2,7 +2,8 @@
 
 Parquet has no update, and overwriting a folder shows readers half a table. So Spark writes changed rows to a new
 folder, and a small numbered JSON file then names the folders that make up the table. A stop before that file
-appears changes nothing. Old snapshots stay readable.
+appears changes nothing. The newest snapshots stay readable, 100 unless ``KEEP_SETTING`` says otherwise. A job that
+keeps running removes those of its own folders that none of them names.
 """
 
 import json
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from aspectflow.cluster import cached, literal_table
 from aspectflow.sources import files
 
+KEEP_SETTING = "spark.aspectflow.snapshotsKept"
 UNDATED = "undated"
 _WHOLE_TABLE = "all"
 
@@ -38,6 +40,7 @@ class SnapshotTable:
 
     spark: SparkSession
     path: str
+    _last_named_by: dict[str, int] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def current(self) -> Snapshot:
         """The newest snapshot, found without listing the older ones; number 0 if nothing was written yet."""
@@ -70,7 +73,7 @@ class SnapshotTable:
         base = base or self.current()
         folder = self._new_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        self._publish(base, rows.schema, {_WHOLE_TABLE: folder}, properties)
+        self.publish(Snapshot(base.number + 1, rows.schema.jsonValue(), {_WHOLE_TABLE: folder}, properties))
 
     def merge(
         self,
@@ -106,18 +109,24 @@ class SnapshotTable:
             for name in files.list_names(self.spark, f"{self.path}/{folder}")
             if name.startswith("period=")
         }
-        self._publish(base, rows.schema, {**base.folders, **written}, properties)
+        self.publish(Snapshot(base.number + 1, rows.schema.jsonValue(), {**base.folders, **written}, properties))
 
-    def _publish(self, base: Snapshot, schema: StructType, folders: dict[str, str], properties: dict) -> None:
-        snapshot = Snapshot(base.number + 1, schema.jsonValue(), folders, properties)
+    def publish(self, snapshot: Snapshot) -> None:
+        """Make a snapshot the newest. Raises if another writer has taken its number."""
         files.create_file(self.spark, self._snapshot_file(snapshot.number), json.dumps(asdict(snapshot)).encode())
+        for folder in snapshot.folders.values():
+            self._last_named_by[folder.partition("/period=")[0]] = snapshot.number
+        expired = snapshot.number - max(int(self.spark.conf.get(KEEP_SETTING, "100")), 1)
+        for folder in [folder for folder, number in self._last_named_by.items() if number <= expired]:
+            files.remove_if_own(self.spark, f"{self.path}/{folder}")
+            del self._last_named_by[folder]
 
     def _snapshot_file(self, number: int) -> str:
         return f"{self.path}/snapshots/{number:010d}.json"
 
     @staticmethod
     def _new_folder() -> str:
-        return f"data/{uuid.uuid4().hex}"
+        return f"data/{files.OWN_MARK}-{uuid.uuid4().hex}"
 
 
 def _period_name(period: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aspectflow.cluster import cached
-from aspectflow.functions.clock import day_of, floor_hour, month_of
+from aspectflow.functions.clock import floor_hour, hour_number, month_of
 from aspectflow.models.classifiers import Model
 from aspectflow.models.scoring import score_reviews
 from aspectflow.operators.messages import decode_messages, topic_reviews
@@ -43,7 +43,7 @@ def maintain_event_time_sentiment(
 def send_log(spark: SparkSession, path: str) -> KeyedFolder:
     """The table of sends, which holds each time and text once."""
     layout = StructType([MESSAGES["sent_at"], RESULTS["review"], *(MESSAGES[name] for name in POSITION)])
-    return KeyedFolder(spark, path, layout, ["sent_at", "review"], bucket=day_of("sent_at"))
+    return KeyedFolder(spark, path, layout, ["sent_at", "review"], bucket=hour_number("sent_at"))
 
 
 def drop_resends(deliveries: DataFrame, log: KeyedFolder, run: StreamRun) -> StreamingQuery:
