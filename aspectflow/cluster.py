@@ -93,15 +93,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def fits_broadcast(table: DataFrame, one_of: int = 1) -> bool:
-    """Measure a table of scalars and flat numeric lists against the ``broadcast_limit``, which ``one_of`` share."""
+def table_bytes(table: DataFrame) -> int:
+    """The size in memory of a table of scalars and flat numeric lists."""
     row_bytes = F.lit(8 * len(table.columns))
     for field in table.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, ArrayType):
             row_bytes += 8 * F.zeroifnull(F.array_size(field.name))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(table.sparkSession) // one_of
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def fits_broadcast(table: DataFrame, one_of: int = 1) -> bool:
+    """Measure a table against the ``broadcast_limit``, which ``one_of`` tables share."""
+    return table_bytes(table) <= broadcast_limit(table.sparkSession) // one_of
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -109,19 +114,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def join_frequent_keys(
-    rows: DataFrame, table: DataFrame, keys: list[str], most_frequent_first: Column, head_rows: int = 100_000
-) -> DataFrame:
+def join_frequent_keys(rows: DataFrame, table: DataFrame, keys: list[str], head_keys: int = 100_000) -> DataFrame:
     """Inner-join ``rows`` to a stored lookup table on keys whose popularity is skewed, as that of words is.
 
-    A table that fits is broadcast. Otherwise only the keys of its first ``head_rows`` are, so that their rows never
-    move, and the rest, none of which can be hot, go through an ordinary shuffle join.
+    A table that fits is broadcast. Otherwise the keys of ``rows`` are counted, and only the ``head_keys`` most frequent
+    are, so that their rows never move. The rest, none of which can be hot, go through an ordinary shuffle join.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys)
-    frequent = table.orderBy(most_frequent_first, *keys).limit(head_rows).select(*keys)
+    by_count = rows.groupBy(*keys).agg(F.count("*").alias("uses")).orderBy(F.desc("uses"), *keys)
+    frequent = broadcast_if_small(materialize(by_count.limit(head_keys).select(*keys)))
     head = broadcast_if_small(materialize(table.join(frequent, keys, "semi")))
-    return rows.join(head, keys).unionByName(rows.join(head.select(*keys), keys, "left_anti").join(table, keys))
+    return rows.join(head, keys).unionByName(rows.join(frequent, keys, "left_anti").join(table, keys))
 
 
 class _Pickled:

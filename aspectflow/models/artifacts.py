@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aspectflow.cluster import broadcast_limit, materialize
 from aspectflow.models.batches import FIRST_TOKEN_ID
-from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, Model, NetworkModel, WeightTable
+from aspectflow.models.classifiers import HEADS, OUTPUTS, LinearModel, Model, NetworkModel, WeightTable, require_room
 from aspectflow.models.features import Encoder, TextSettings, Vocabulary, vocabulary_table
 from aspectflow.schema import ASPECTS, WEIGHT_COLUMNS
 
@@ -38,22 +38,30 @@ class ArtifactTables:
         fits = row.size <= broadcast_limit(artifact.sparkSession)
         return Encoder(TextSettings(row.max_length), Vocabulary(vocabulary_table(artifact).drop("model_path"), fits))
 
+    def network_bytes(self, paths: Collection[str]) -> dict[str, int]:
+        """The size, vocabulary included, of each network among ``paths``."""
+        networks = self.artifacts.where(F.col("model_path").isin(list(paths)) & F.col("network_file").isNotNull())
+        return dict(networks.select("model_path", _network_bytes()).collect())
+
     def models(self, paths: Collection[str]) -> dict[str, Model]:
         """The models at those ``paths`` that have a network or weights.
 
         Linear ones come into memory only if together they fit a broadcast. A network has to be whole wherever it
-        runs; its file format limits it to 2 GB.
+        runs, so one that does not fit on its own is not fetched, and raises ``ModelTooLargeError``.
         """
-        allowance = broadcast_limit(self.artifacts.sparkSession) // max(len(paths), 1)
-        fits = F.col("network_file").isNotNull() | (_vocab_bytes(bytes_per_token=8 * OUTPUTS) <= allowance)
+        spark, is_network = self.artifacts.sparkSession, F.col("network_file").isNotNull()
+        limit = broadcast_limit(spark)
+        size = F.when(is_network, _network_bytes()).otherwise(_vocab_bytes(bytes_per_token=8 * OUTPUTS) * len(paths))
+        contents = [F.when(size <= limit, F.col(name)).alias(name) for name in ("vocab", "network_file")]
         wanted = self.artifacts.where(F.col("model_path").isin(list(paths)))
-        artifacts = wanted.withColumn("vocab", F.when(fits, F.col("vocab"))).toArrow()
+        artifacts = wanted.select("model_path", "max_length", *contents, _network_bytes().alias("size")).toArrow()
 
         models: dict[str, Model] = {}
         small: dict[str, tuple[TextSettings, pa.Array]] = {}
         for row, vocab in zip(artifacts.drop_columns("vocab").to_pylist(), artifacts["vocab"]):
             path, text = row["model_path"], TextSettings(row["max_length"])
-            if row["network_file"] is not None:
+            if row["size"] is not None:
+                require_room(path, row["size"], limit)
                 models[path] = NetworkModel(text, _with_reserved_ids(vocab.values), row["network_file"])
             elif vocab.is_valid:
                 small[path] = text, _with_reserved_ids(vocab.values)
@@ -92,6 +100,11 @@ def _vocab_bytes(bytes_per_token: int) -> Column:
     return F.expr(f"aggregate(vocab, 0L, (sum, token) -> sum + {bytes_per_token} + zeroifnull(octet_length(token)))")
 
 
+def _network_bytes() -> Column:
+    """Null for a model without a network."""
+    return F.octet_length("network_file") + _vocab_bytes(bytes_per_token=16)
+
+
 def _with_reserved_ids(tokens: pa.Array) -> pa.Array:
     """A copy of a token list that reaches at least to the padding and unknown ids."""
     return pa.concat_arrays([tokens, pa.nulls(max(FIRST_TOKEN_ID - len(tokens), 0), tokens.type)])

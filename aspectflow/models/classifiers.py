@@ -20,6 +20,10 @@ OUTPUTS = HEADS[0] * HEADS[1]
 _NETWORK_CHUNK_ROWS = 16
 
 
+class ModelTooLargeError(RuntimeError):
+    """A network is beyond the broadcast limit. Unlike one that does not load, it is never passed over."""
+
+
 class ModelLoadError(RuntimeError):
     """A model is absent, has lost its weights or is not a usable network."""
 
@@ -131,3 +135,9 @@ class NetworkModel:
 
 
 Model = LinearModel | WeightTable | NetworkModel
+
+
+def require_room(path: str, network_bytes: int, limit: int) -> None:
+    """Refuse a network that, with its vocabulary, is too large to send to every executor."""
+    if network_bytes > limit:
+        raise ModelTooLargeError(f"the network at {path} has {network_bytes} bytes; the broadcast limit is {limit}")

@@ -140,7 +140,7 @@ def encode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.fits_broadcast:
         return look_up_ids(rows, token_list(vocabulary.table.toArrow()))
     keyed, table = number_rows(rows), materialize(vocabulary.table)
-    known = join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), table, ["token"], F.asc("token_id"))
+    known = join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), table, ["token"])
     # A group holds the features of one review, which max_length bounds.
     by_review = known.groupBy("row_key").agg(
         F.map_from_entries(F.collect_list(F.struct("position", "token_id"))).alias("known_ids")

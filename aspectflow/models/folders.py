@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from aspectflow.cluster import fits_broadcast
-from aspectflow.models.classifiers import Model, ModelLoadError, NetworkModel, WeightTable
+from aspectflow.cluster import broadcast_limit, fits_broadcast, table_bytes
+from aspectflow.models.classifiers import Model, ModelLoadError, NetworkModel, WeightTable, require_room
 from aspectflow.models.features import Encoder, TextSettings, Vocabulary, token_list, token_table
 from aspectflow.sources import files
 from aspectflow.sources.snapshots import SnapshotTable
@@ -31,6 +31,14 @@ def holds_model(spark: SparkSession, path: str) -> bool:
     return files.is_folder(spark, path) and "text" in SnapshotTable(spark, path).current().properties
 
 
+def network_bytes(spark: SparkSession, path: str) -> int:
+    """The size, vocabulary included, of the network in a folder; 0 if it holds another model or none."""
+    folder = SnapshotTable(spark, path)
+    if not holds_model(spark, path) or "network" not in (snapshot := folder.current()).properties:
+        return 0
+    return files.size_of(spark, f"{path}/{snapshot.properties['network']}") + table_bytes(folder.read(snapshot))
+
+
 def read_saved_model(spark: SparkSession, path: str) -> WeightTable | NetworkModel:
     """The model in a folder as it was written, a linear one as its weight table."""
     if not holds_model(spark, path):
@@ -39,6 +47,7 @@ def read_saved_model(spark: SparkSession, path: str) -> WeightTable | NetworkMod
     snapshot = folder.current()
     text, table = TextSettings.from_dict(snapshot.properties["text"]), folder.read(snapshot)
     if "network" in snapshot.properties:
+        require_room(path, network_bytes(spark, path), broadcast_limit(spark))
         network = files.read_bytes(spark, f"{path}/{snapshot.properties['network']}")
         return NetworkModel(text, token_list(table.toArrow()), network).checked()
     return WeightTable(text, table, np.array([-np.inf if b is None else b for b in snapshot.properties["bias"]]))
@@ -59,5 +68,7 @@ def load_encoder(spark: SparkSession, path: str) -> Encoder:
 
 def import_network(spark: SparkSession, network_path: str, vocabulary_path: str, text: TextSettings) -> NetworkModel:
     """A network trained elsewhere, from its ONNX file and a JSON file that lists its tokens by id."""
+    size = files.size_of(spark, network_path) + files.size_of(spark, vocabulary_path)
+    require_room(network_path, size, broadcast_limit(spark))
     vocab = pa.array(json.loads(files.read_bytes(spark, vocabulary_path)), pa.string())
     return NetworkModel(text, vocab, files.read_bytes(spark, network_path)).checked()

@@ -116,7 +116,7 @@ def _predict_by_join(rows: DataFrame, model: WeightTable) -> DataFrame:
     keyed = number_rows(rows)
     weights = model.table.select("token", "token_id", "weights")
     sums = (
-        join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), weights, ["token"], F.asc("token_id"))
+        join_frequent_keys(explode_tokens(keyed, "features", ["row_key"]), weights, ["token"])
         .groupBy("row_key")
         .agg(
             F.count("*").alias("known"),

@@ -1,6 +1,6 @@
 """Finding models by the paths that the registry holds."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from typing import Self
@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import literal_table
+from aspectflow.cluster import broadcast_limit, literal_table
 from aspectflow.models import folders
 from aspectflow.models.artifacts import ArtifactTables
 from aspectflow.models.classifiers import Model, ModelLoadError, NetworkModel
@@ -57,6 +57,19 @@ class ModelStore:
                 models[path] = self._ready(path, imported.get(path), one_of=len(paths))
         return models
 
+    def find_in_groups(self, paths: Collection[str]) -> Iterator[dict[str, Model]]:
+        """Like ``find_all``, but loading only as many networks at a time as fit one broadcast together."""
+        imported, limit = self.imported.network_bytes(paths), broadcast_limit(self.spark)
+        group, taken = [], 0
+        for path in sorted(paths):
+            size = imported.get(path) or folders.network_bytes(self.spark, path)
+            if taken and taken + size > limit:
+                yield self.find_all(group)
+                group, taken = [], 0
+            group.append(path)
+            taken += size
+        yield self.find_all(group)
+
     def present(self, paths: Collection[str]) -> list[str]:
         """Those of ``paths`` that have a network or weights, without loading them."""
         listed = self.imported.inventory().where(F.col("model_path").isin(list(paths)))

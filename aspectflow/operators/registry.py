@@ -1,6 +1,7 @@
 """Queries on the model registry (``schema.MODEL_VERSIONS``) and the deployment gate."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -150,18 +151,22 @@ def gate_candidate(
 
 def deployment_decisions(labelled: DataFrame, versions: DataFrame, store: ModelStore) -> DataFrame:
     """What the gate would do with every version, with and without a champion and automatic deployment."""
-    models = store.find_all(row.model_path for row in versions.select("model_path").distinct().collect())
+    loaded, measured = [], []
+    for models in store.find_in_groups([row.model_path for row in versions.select("model_path").distinct().collect()]):
+        loaded += models
+        metrics = evaluate_models(labelled, models)
+        measured.append(materialize(metrics.select("model_path", "avg_accuracy", "avg_f1_score")))
     champion = production_version(versions).first()
     is_champion = F.col("model_path") == F.lit(champion and champion.model_path)
     use_champion = F.col("use_champion")
 
     # One row per model that is loaded.
-    averages = materialize(evaluate_models(labelled, models).select("model_path", "avg_accuracy", "avg_f1_score"))
+    averages = reduce(DataFrame.union, measured)
 
     def gain(measure: str) -> Column:
         return F.when(use_champion, F.col(measure) - averages.where(is_champion).select(F.max(measure)).scalar())
 
-    has_champion, loads = use_champion & F.lit(champion is not None), F.col("model_path").isin(list(models))
+    has_champion, loads = use_champion & F.lit(champion is not None), F.col("model_path").isin(loaded)
     return (
         versions.select("version", "model_path")
         .join(F.broadcast(averages), "model_path", "left")

@@ -36,7 +36,7 @@ def test_a_lookup_table_beyond_the_limit_has_only_its_frequent_keys_broadcast(sp
     lookup = cluster.materialize(spark.range(1_000).select(F.expr("id DIV 2 AS key"), F.col("id").alias("value")))
     limits = {cluster.BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, limits):
-        joined = cluster.join_frequent_keys(rows, lookup, ["key"], F.asc("key"), head_rows=5)
+        joined = cluster.join_frequent_keys(rows, lookup, ["key"], head_keys=5)
         plan = physical_plan(joined)
         assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
         assert_same_rows(joined, rows.join(lookup, "key"))

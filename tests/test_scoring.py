@@ -10,11 +10,12 @@ import pytest
 from onnxruntime.capi.onnxruntime_pybind11_state import InvalidArgument
 from pyspark.errors import PythonException
 
+from aspectflow.cluster import BROADCAST_LIMIT_SETTING
 from aspectflow.functions.lexicon import Lexicon
 from aspectflow.models.artifacts import ArtifactTables
-from aspectflow.models.classifiers import ModelLoadError, WeightTable
+from aspectflow.models.classifiers import ModelLoadError, ModelTooLargeError, WeightTable
 from aspectflow.models.features import TextSettings
-from aspectflow.models.folders import load_model, save_model
+from aspectflow.models.folders import load_model, network_bytes, save_model
 from aspectflow.models.scoring import aspect_probabilities, predict_with_each, score_reviews
 from aspectflow.models.store import ModelStore
 from aspectflow.operators.corpus import vocabulary_coverage
@@ -25,7 +26,7 @@ from aspectflow.schema import ASPECTS, MissingColumnsError
 from aspectflow.sources.tables import read_table
 from tests import brute_force
 from tests.odd_tables import GOOD_MODEL, NOISY_MODEL, VOCAB, WEIGHTLESS_MODEL, cue_network
-from tests.support import assert_same_rows, codes_of, records, rows, stored, table
+from tests.support import assert_same_rows, codes_of, records, rows, session_settings, stored, table
 
 
 @pytest.fixture
@@ -127,6 +128,18 @@ def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(spark, revi
         assert probabilities(reviews, model) == pytest.approx(probabilities(reviews, in_memory))
 
 
+def test_networks_are_loaded_in_groups_that_fit_and_refused_beyond_the_limit(spark, store, tmp_path):
+    saved = str(tmp_path)
+    save_model(spark, store.load(NETWORK), saved)
+    sizes = [store.imported.network_bytes([NETWORK])[NETWORK], network_bytes(spark, saved)]
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(max(sizes))}):
+        assert [list(group) for group in store.find_in_groups([NETWORK, saved, "models/gone"])] == [[saved], [NETWORK]]
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(min(sizes) - 1)}):
+        for path in (NETWORK, saved):
+            with pytest.raises(ModelTooLargeError):
+                store.find(path)
+
+
 def test_models_of_every_kind_answer_together_as_they_do_alone(spark, reviews, store):
     good = store.load(GOOD_MODEL)
     models = {
