@@ -10,7 +10,7 @@ from aspectflow.cli import models, reports, scoring
 from aspectflow.cli.inputs import Inputs, UsageError
 from aspectflow.cli.options import Command
 from aspectflow.jobs.deployment import DataNotReadyError
-from aspectflow.models.classifiers import ModelLoadError
+from aspectflow.models.classifiers import ModelLoadError, ModelTooLargeError
 from aspectflow.schema import MissingColumnsError
 from aspectflow.session import build_session
 from aspectflow.sources.registry import RegistryError
@@ -18,7 +18,15 @@ from aspectflow.sources.registry import RegistryError
 logger = logging.getLogger("aspectflow")
 
 _SHOWN_ROWS = 50
-_REFUSALS = (UsageError, MissingColumnsError, DataNotReadyError, ModelLoadError, RegistryError, FileNotFoundError)
+_REFUSALS = (
+    UsageError,
+    MissingColumnsError,
+    DataNotReadyError,
+    ModelLoadError,
+    ModelTooLargeError,
+    RegistryError,
+    FileNotFoundError,
+)
 
 
 def _setting(text: str) -> tuple[str, str]:

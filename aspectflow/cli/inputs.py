@@ -12,8 +12,9 @@ from aspectflow.cluster import spread
 from aspectflow.functions.clock import as_utc, utc_now
 from aspectflow.jobs.training import RECIPES, Recipe
 from aspectflow.models.store import ModelStore
-from aspectflow.sources import annotations
+from aspectflow.sources import annotations, files
 from aspectflow.sources.database import Database, ResultDatabase
+from aspectflow.sources.keyed import KeyedFolder, result_folder
 from aspectflow.sources.registry import DatabaseRegistry, FolderRegistry, Registry
 from aspectflow.sources.snapshots import SnapshotTable
 from aspectflow.sources.tables import read_checked, stream_parquet
@@ -58,14 +59,28 @@ class Inputs:
             return None
         return ResultDatabase(Database.from_session(self.spark), self.args.results.removeprefix(_IN_DATABASE))
 
+    def result_folder(self) -> KeyedFolder:
+        """The folder that ``--results`` names, as the scorer or as ``store-results`` lays it out."""
+        path = self.args.results
+        names = files.list_names(self.spark, path) if files.exists(self.spark, path) else []
+        is_scorers = any(name.startswith("bucket=") for name in names)
+        return (scoring.scored_message_folder if is_scorers else result_folder)(self.spark, path)
+
     def results(self) -> DataFrame:
         if stored := self.result_database():
             return stored.read()
+        if self._is_compacted():
+            return self.result_folder().read()
         return schema.require_columns(self.spark.read.parquet(self.args.results), schema.RESULTS.names)
 
     def result_stream(self) -> DataFrame:
+        if self._is_compacted() and not files.exists(self.spark, self.args.checkpoint):
+            raise UsageError("a new stream would miss the compacted rows; start live reports before compacting")
         return stream_parquet(self.spark, self.args.results, schema.RESULTS, self.args.max_per_batch)
 
+    def _is_compacted(self) -> bool:
+        return result_folder(self.spark, self.args.results).compactions.current().number > 0
+
     def output_table(self) -> SnapshotTable:
         return SnapshotTable(self.spark, self.args.output)
 

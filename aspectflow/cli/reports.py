@@ -18,17 +18,35 @@ from aspectflow.sources.tables import stream_parquet
 from aspectflow.streaming import accuracy, reports, topic
 
 _LIVE_REPORT = (options.RESULT_FILES, options.OUTPUT, *options.STREAM)
+_LOOKBACK = option("--lookback", f"one of {list(dashboard.LOOKBACK_PRESETS)}; others mean 24 hours", default="24 hours")
 
 
 @command(
     options.RESULTS,
     options.OUTPUT,
     options.AS_OF,
-    option("--lookback", f"one of {list(dashboard.LOOKBACK_PRESETS)}; any other means 24 hours", default="24 hours"),
+    _LOOKBACK,
+    option("--with-texts", "add the texts and labels of the recent reviews", action="store_true"),
 )
 def refresh_dashboard(given: Inputs) -> None:
     """Compute every dashboard panel, replacing the last refresh."""
-    result_jobs.refresh_dashboard(given.results(), given.output_table(), given.args.lookback, given.run_time())
+    results, args = given.result_database() or given.results(), given.args
+    result_jobs.refresh_dashboard(results, given.output_table(), args.lookback, given.run_time(), args.with_texts)
+
+
+@command(
+    option("--results", "jdbc:<table>, a table of the session's database", required=True),
+    options.OUTPUT,
+    _LOOKBACK,
+    option("--seconds", "time between refreshes", type=float, default=10),
+    option("--refreshes", "end after so many refreshes", type=int),
+)
+def live_dashboard(given: Inputs) -> None:
+    """Keep the whole dashboard page current from a result table in a database."""
+    results, args = given.result_database(), given.args
+    if results is None:
+        raise UsageError("--results must name a database table; for a folder, see live-counts")
+    result_jobs.keep_refreshing(results, given.output_table(), args.lookback, args.seconds, args.refreshes)
 
 
 @command(
@@ -49,10 +67,14 @@ def export(given: Inputs) -> None:
     dashboard.label_reviews(given.results()).write.parquet(given.args.output)
 
 
-@command(options.RESULTS, options.OUTPUT)
+@command(
+    options.RESULTS,
+    options.OUTPUT,
+    option("--serial-ids", "ids rise as rows are stored, so earlier days need no check", action="store_true"),
+)
 def merge_daily_summary(given: Inputs) -> None:
-    """Merge the results stored since the last run into the daily summary. Their ids must be serial numbers."""
-    result_jobs.merge_daily_summary(given.results(), given.output_table())
+    """Merge the results stored since the last run into the daily summary."""
+    result_jobs.merge_daily_summary(given.results(), given.output_table(), given.args.serial_ids)
 
 
 @command(*_LIVE_REPORT)

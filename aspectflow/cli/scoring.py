@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 
 from aspectflow import schema
 from aspectflow.cli import options
-from aspectflow.cli.inputs import Inputs
+from aspectflow.cli.inputs import Inputs, UsageError
 from aspectflow.cli.options import command, option
-from aspectflow.jobs import ingest
+from aspectflow.cluster import literal_table
+from aspectflow.jobs import compaction, ingest
 from aspectflow.jobs import results as result_jobs
 from aspectflow.models.scoring import score_reviews
+from aspectflow.sources.files import append_parquet
 from aspectflow.sources.keyed import result_folder
+from aspectflow.sources.snapshots import SnapshotTable
 from aspectflow.sources.tables import read_checked
 from aspectflow.streaming import topic
 
@@ -81,8 +84,41 @@ def store_results(given: Inputs) -> None:
     option("--days", "how many days to go back", type=int, default=7),
 )
 def rescore(given: Inputs) -> None:
-    """Score the last days again, in a copy of the result table that the first run makes."""
+    """Score the last days again, in a copy of the result table that every run brings up to date."""
     _, model = given.model_source()()
     since = given.run_time() - timedelta(days=given.args.days)
     result_jobs.copy_for_rescoring(given.results(), given.output_table())
     result_jobs.rescore_since(given.output_table(), model, since)
+
+
+@command(
+    *options.TOPIC,
+    options.RESULTS,
+    *options.SERVED_MODEL,
+    option("--journal", "folder in which every run lists the messages that it appended", required=True),
+    option("--summary", "daily summary to bring up to date afterwards"),
+)
+def backfill(given: Inputs) -> None:
+    """Score the reviews that were published but never stored, and append them under new serial ids."""
+    results = given.result_database() or given.result_folder()
+    if "topic_offset" in results.read().columns:
+        raise UsageError("this table knows its messages; replay the topic with score-stream and a new checkpoint")
+    _, model = given.model_source()()
+    journal = SnapshotTable(given.spark, given.args.journal)
+    result_jobs.backfill_lost_results(given.topic().read(), results, model, journal)
+    if given.args.summary:
+        result_jobs.merge_daily_summary(results.read(), SnapshotTable(given.spark, given.args.summary))
+
+
+@command(
+    options.RESULT_FILES,
+    option("--rows-per-file", "rows that justify one more file", type=int, default=compaction.ROWS_PER_FILE),
+    option("--grace-hours", "how long readers may still need a replaced file", type=float, default=24),
+    option("--expired", "folder in which to list the replaced files that nobody needs any more", required=True),
+)
+def compact_results(given: Inputs) -> None:
+    """Merge each day's small files, and list the replaced ones whose grace period is over."""
+    store = given.result_folder()
+    compaction.compact(store, given.args.rows_per_file)
+    expired = compaction.remove_replaced(store, timedelta(hours=given.args.grace_hours))
+    append_parquet(literal_table(given.spark, [(path,) for path in expired], "path string"), given.args.expired)

@@ -58,6 +58,11 @@ def minute_text(time: str) -> Column:
     return F.format_string("%s:%02d", hour_text(time), F.minute(time))
 
 
+def microsecond_text(time: str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSSSSS``, or null."""
+    return F.concat(minute_text(time), F.lit(":"), F.lpad(F.date_part(F.lit("SECOND"), time).cast("string"), 9, "0"))
+
+
 def seconds_between(earlier: str, later: str) -> Column:
     """The seconds from one time to another, with their fraction."""
     return (F.col(later) - F.col(earlier)).cast("decimal(20, 6)").cast("double")

@@ -8,6 +8,7 @@ from aspectflow.functions.clock import floor_minute, month_of, seconds_between
 from aspectflow.models.classifiers import Model
 from aspectflow.models.scoring import predict
 from aspectflow.operators.messages import topic_reviews
+from aspectflow.operators.ranges import running_total
 from aspectflow.operators.sequences import merge_spans, with_previous
 from aspectflow.operators.trends import dated
 from aspectflow.schema import NOT_MENTIONED, POSITION, PRED_COLUMNS
@@ -32,6 +33,18 @@ def missing_results(deliveries: DataFrame, results: DataFrame) -> DataFrame:
     return counts.where("missing > 0")
 
 
+def lost_messages(deliveries: DataFrame, results: DataFrame) -> DataFrame:
+    """The messages without a result: of a text that is stored n times, all but the n that were sent first.
+
+    The messages of a stock text are numbered range by range, so they never meet in one task.
+    """
+    digest = F.unhex(F.sha2("review", 256)).alias("digest")
+    messages = materialize(topic_reviews(deliveries).select("*", digest, F.lit(1).alias("one")))
+    stored = materialize(results.groupBy(digest).agg(F.count("*").alias("stored_rows")))
+    numbered = running_total(messages, "digest", ["sent_at", *POSITION], "one").join(stored, "digest", "left")
+    return numbered.where(F.col("total") > F.zeroifnull("stored_rows")).select(*POSITION, "review")
+
+
 def offset_gaps(deliveries: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
     offsets = deliveries.groupBy(*POSITION).agg(F.min("sent_at").alias("resumed_at"))

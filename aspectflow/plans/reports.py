@@ -54,6 +54,11 @@ def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.recent_reviews(read_table(spark, data_dir, "scored_reviews"), limit=20)
 
 
+def labelled_recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the dashboard's table of the 20 most recent reviews, with sentiment words under its headings."""
+    return dashboard.label_reviews(recent_reviews(spark, data_dir))
+
+
 def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise sentiment by hour, by day and overall, for drilling down."""
     return trends.sentiment_rollup(read_table(spark, data_dir, "scored_reviews"))

@@ -1,6 +1,8 @@
 """The queries of ``reports``, for DuckDB."""
 
+from aspectflow.operators.dashboard import ASPECT_HEADINGS
 from aspectflow.plans import sql_fragments as sql
+from aspectflow.schema import PRED_COLUMNS
 
 
 def _within(hours: int | str) -> str:
@@ -98,3 +100,9 @@ LEFT JOIN ({sql.DATED_CODES}) codes
   ON codes.aspect = series.aspect AND processed_at >= hour_end - INTERVAL 24 HOUR AND processed_at < hour_end
 GROUP BY 1, 2
 """
+
+_LABELS = ", ".join(f'{sql.label_of(name)} AS "{heading}"' for name, heading in zip(PRED_COLUMNS, ASPECT_HEADINGS))
+
+LABELLED_RECENT_REVIEWS = f"""
+SELECT position, id, review AS "Review", {_LABELS}, processed_at AS "Time" FROM ({RECENT_REVIEWS})
+"""

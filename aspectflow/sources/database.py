@@ -3,21 +3,23 @@
 from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Self
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import is_local
+from aspectflow.cluster import cached, is_local, literal_table, new_work_folder
+from aspectflow.functions.clock import as_utc
 from aspectflow.schema import PRED_COLUMNS, RESULTS
 
 URL_SETTING = "spark.aspectflow.jdbc.url"
 RESULT_TABLE = "sentiment_analysis"
 
-# No task reads more ids than this, however they cluster.
-_IDS_PER_BLOCK = 2**24
+# A delivery's ids are looked up by ranges, one per block of the smallest of these widths that needs few enough.
+_BLOCK_BITS, _MAX_RANGES = (24, 40, 56), 256
 
 _APPEND_ATTEMPTS = 3
 
@@ -54,6 +56,8 @@ class Database:
         """A Derby database in a folder on the local disk. It needs no server, but only one process can open it."""
         if not is_local(spark):
             raise RuntimeError(f"executors cannot share an embedded database; set {URL_SETTING}")
+        if urlparse(folder).scheme not in ("", "file"):
+            raise RuntimeError(f"an embedded database needs a local folder, not {folder}; set {URL_SETTING}")
         # Derby would otherwise leave a log file in the working directory. Its errors still raise.
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:{urlparse(folder).path};create=true", max_connections=4)
@@ -85,6 +89,11 @@ class Database:
         definitions = ", ".join(f'"{name}" {definition}' for name, definition in columns.items())
         self.execute(f"CREATE TABLE {table} ({definitions})")
 
+    def rename_table(self, table: str, new_name: str) -> None:
+        """Rename a table within its schema."""
+        template = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        self.execute(template.format(table, new_name.rpartition(".")[2]))
+
     def execute(self, statement: str, parameters: Sequence[str] = ()) -> None:
         """Run one statement as a transaction of its own."""
         jvm = self.spark._jvm
@@ -104,60 +113,96 @@ class Database:
 
 @dataclass(frozen=True)
 class ResultDatabase:
-    """The result table, keyed by ``id``. An append skips the ids that are already stored."""
+    """The result table, keyed by ``id``. An append skips the ids that are already stored.
+
+    The table has the eleven result columns. Rows that got fallback codes are listed in ``<table>_failures``.
+    """
 
     database: Database
     table: str = RESULT_TABLE
 
     def read(self) -> DataFrame:
-        """All stored rows, read in parallel by ranges of the primary key."""
-        blocks = (
-            f'(SELECT MIN("id") AS "low", MAX("id") AS "high" '
-            f'FROM (SELECT "id", "id" / {_IDS_PER_BLOCK} AS "block" FROM {self.table}) ids GROUP BY "block") blocks'
+        """All stored rows."""
+        return self._read_where("1 = 1")
+
+    def read_since(self, start: datetime) -> DataFrame:
+        """The rows processed at or after ``start``, as the database selects them."""
+        return self._read_where(f'"processed_at" >= {_timestamp(start)}')
+
+    def read_newest_before(self, start: datetime, limit: int) -> DataFrame:
+        """The newest of the rows that ``read_since`` leaves out; those without a time come last."""
+        newest = (
+            f'SELECT * FROM {self.table} WHERE "processed_at" < {_timestamp(start)} OR "processed_at" IS NULL '
+            f'ORDER BY "processed_at" DESC NULLS LAST, "id" DESC FETCH FIRST {limit:d} ROWS ONLY'
         )
-        return self._read_ranges(self.database.read(blocks).collect())
+        return self.database.read(f"({newest}) newest").to(RESULTS)
 
-    def append(self, rows: DataFrame) -> None:
-        """Store the rows whose ids are new, creating the table if it is missing. Ids must be distinct.
+    def failures(self) -> DataFrame:
+        """``id``, ``model_version`` and ``error_message`` of the rows on which the model failed."""
+        if self.database.has_table(f"{self.table}_failures"):
+            return self.database.read(f"{self.table}_failures")
+        return literal_table(self.database.spark, [], "id bigint, model_version string, error_message string")
 
-        If an executor is lost just after its commit, the retried task runs into its own rows. The append then starts
-        again with the rows that are still missing.
-        """
-        rows = rows.select(*RESULTS.names)
-        pending = rows if self._create_if_missing() else self._unseen(rows)
+    def append(self, rows: DataFrame) -> None:
+        """Store the rows whose ids are new, creating the table if it is missing. Ids must be distinct."""
+        text = self.database.text_type
+        columns = {"review": f"{text} NOT NULL", **dict.fromkeys(PRED_COLUMNS, "INTEGER"), "processed_at": "TIMESTAMP"}
+        if "error_message" not in rows.columns:
+            return self._append(rows, self.table, columns)
+        with cached(rows):
+            # The marks go first, so that no reader takes a failed row for one that mentions nothing.
+            if not (failed := rows.where(F.col("error_message").isNotNull())).isEmpty():
+                marks = [name for name in ("model_version", "error_message") if name in rows.columns]
+                self._append(failed, f"{self.table}_failures", dict.fromkeys(marks, text))
+            self._append(rows, self.table, columns)
+
+    def _append(self, rows: DataFrame, table: str, columns: Mapping[str, str]) -> None:
+        """A task that is retried after its commit runs into its own rows; the rest are then tried again."""
+        pending = rows = rows.select("id", *columns)
+        if self.database.has_table(table):
+            pending = self._unseen(rows, table)
+        else:
+            self.database.create_table(table, {"id": "BIGINT NOT NULL PRIMARY KEY", **columns})
+            if "processed_at" in columns:
+                self.database.execute(f'CREATE INDEX {table.rpartition(".")[2]}_by_time ON {table} ("processed_at")')
         for attempts_left in reversed(range(_APPEND_ATTEMPTS)):
             ordered = pending.repartition(self.database.max_connections, "id").sortWithinPartitions("id")
             try:
-                self.database.insert(ordered, self.table)
+                self.database.insert(ordered, table)
                 return
             except Py4JJavaError as error:
                 if not attempts_left or "duplicate key" not in str(error):
                     raise
-            pending = self._unseen(rows)
-
-    def _unseen(self, rows: DataFrame) -> DataFrame:
-        blocks = rows.groupBy(F.expr(f"id DIV {_IDS_PER_BLOCK}"))
-        ranges = blocks.agg(F.min("id").alias("low"), F.max("id").alias("high")).collect()
-        return rows.join(self._read_ranges(ranges).select("id"), "id", "left_anti")
+            pending = self._unseen(rows, table)
 
-    def _read_ranges(self, blocks: list[Row]) -> DataFrame:
+    def _unseen(self, rows: DataFrame, table: str) -> DataFrame:
+        for bits in _BLOCK_BITS:
+            blocks = rows.groupBy(F.shiftright("id", bits)).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+            if len(ranges := blocks.orderBy("low").take(_MAX_RANGES + 1)) <= _MAX_RANGES:
+                break
         connections = self.database.max_connections
-        pieces = -(-connections // max(len(blocks), 1))
+        pieces = -(-connections // max(len(ranges), 1))
         predicates = []
-        for block in blocks:
+        for block in ranges:
             width = (block.high - block.low) // pieces + 1
             for low in range(block.low, block.high + 1, width):
                 predicates.append(f'"id" BETWEEN {low} AND {min(low + width - 1, block.high)}')
-        return self.database.read(self.table, predicates or ["1 = 0"]).to(RESULTS).coalesce(connections)
+        stored = self.database.read(table, predicates or ["1 = 0"]).select("id").coalesce(connections)
+        return rows.join(stored, "id", "left_anti")
 
-    def _create_if_missing(self) -> bool:
-        if self.database.has_table(self.table):
-            return False
-        columns = {
-            "id": "BIGINT NOT NULL PRIMARY KEY",
-            "review": f"{self.database.text_type} NOT NULL",
-            **dict.fromkeys(PRED_COLUMNS, "INTEGER"),
-            "processed_at": "TIMESTAMP",
-        }
-        self.database.create_table(self.table, columns)
-        return True
+    def _read_where(self, condition: str) -> DataFrame:
+        """Each connection takes the ids of one remainder, which is an even share however the ids cluster."""
+        connections = self.database.max_connections
+        shares = [f'{condition} AND ABS(MOD("id", {connections})) = {share}' for share in range(connections)]
+        return self.database.read(self.table, shares).to(RESULTS)
+
+
+def session_database(spark: SparkSession) -> Database:
+    """The database that the settings name. A local session without them gets a new embedded one."""
+    if spark.conf.get(URL_SETTING, None) is None:
+        return Database.embedded(spark, new_work_folder(spark, "database"))
+    return Database.from_session(spark)
+
+
+def _timestamp(moment: datetime) -> str:
+    return f"CAST('{as_utc(moment).isoformat(' ')}' AS TIMESTAMP)"

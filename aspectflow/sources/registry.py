@@ -1,5 +1,6 @@
 """The stored model registry, in a folder or in a database. Readers see the old rows or the new, never a mix."""
 
+import secrets
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -115,8 +116,11 @@ class DatabaseRegistry(Registry):
             "notes": self._database.text_type,
             "created_at": "TIMESTAMP",
         }
-        self._database.create_table(self._table, columns)
-        self._database.insert(versions, self._table)
+        # Filled under another name, since an empty registry would read as one without a champion.
+        draft = f"{self._table}_{secrets.token_hex(4)}"
+        self._database.create_table(draft, columns)
+        self._database.insert(versions, draft)
+        self._database.rename_table(draft, self._table)
 
     def _promote(self, column: str, value: str) -> None:
         _require_one_match(self.read(), column, value)

@@ -2,6 +2,7 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,7 @@ from aspectflow.plans.defaults import SERVED_MODEL
 from aspectflow.sources.database import URL_SETTING
 from aspectflow.sources.snapshots import SnapshotTable
 from tests.odd_tables import GOOD_MODEL, TABLES, VOCAB, cue_network
-from tests.support import assert_matches_sql, rows, session_settings
+from tests.support import add_file, assert_matches_sql, result_row, rows, session_settings
 
 TRAIN_CSV, TEST_CSV = (TABLES["review_files"][number]["content"] for number in (0, 5))
 
@@ -78,6 +79,30 @@ def test_results_are_stored_summarised_rescored_and_exported(spark, run, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/export").columns == headings.split()
 
 
+def test_a_store_is_backfilled_compacted_and_still_read_whole(spark, run, tmp_path):
+    run("store-results --delivery DATA/scored_reviews.parquet --results @results")
+    topic = f"--topic DATA/review_messages.parquet --models DATA --model {GOOD_MODEL}"
+    run(f"backfill {topic} --results @results --journal @journal --summary @summary")
+    add_file(tmp_path, "scored_reviews", [result_row(-7, None)])
+    run("store-results --delivery @scored_reviews.parquet --results @results")
+    stored = spark.read.parquet(f"{tmp_path}/results").count()
+
+    run("compact-results --results @results --grace-hours 0 --expired @expired")
+    for (path,) in rows(spark.read.parquet(f"{tmp_path}/expired")):
+        Path(path).unlink()
+    run("export --results @results --output @export")
+    assert spark.read.parquet(f"{tmp_path}/export").count() == stored > len(TABLES["scored_reviews"]) + 1
+    run("live-counts --results @results --output @report --checkpoint @state --drain", status=1)
+
+
+def test_the_page_follows_a_database_table(spark, run, tmp_path):
+    with session_settings(spark, {URL_SETTING: f"jdbc:derby:memory:{tmp_path.name};create=true"}):
+        run("store-results --delivery DATA/scored_reviews.parquet --results jdbc:results")
+        run("live-dashboard --results jdbc:results --output @page --seconds 0 --refreshes 2")
+    page = SnapshotTable(spark, f"{tmp_path}/page")
+    assert (page.current().number, page.read().where("measure = 'Review'").count()) == (2, 20)
+
+
 @pytest.mark.parametrize(
     ("line", "statement"),
     [
