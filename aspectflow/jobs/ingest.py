@@ -5,17 +5,22 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from aspectflow.operators.messages import encode_messages
+from aspectflow.schema import table_schema
 from aspectflow.sources.annotations import labelled_records, refused_files
-from aspectflow.sources.files import append_parquet
+from aspectflow.sources.files import append_parquet, make_folder
+from aspectflow.sources.keyed import KeyedFolder
 from aspectflow.sources.tables import write_table
-from aspectflow.sources.topic import Topic
+from aspectflow.sources.topic import FolderTopic, Topic
 from aspectflow.streaming.runtime import StreamRun
 from aspectflow.streaming.scoring import Scorer
 
 logger = logging.getLogger(__name__)
 
+_PUBLISHED_FILE = table_schema(file_id=LongType(), checksum=LongType())
+
 
 def report_refused_files(review_files: DataFrame, path: str) -> int:
     """Add the files that cannot be used, each with the reason, to the table at ``path``; return their number."""
@@ -46,6 +51,28 @@ def publish_and_score(
     run: StreamRun,
     max_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Publish the files and start the scorer, which also picks up whatever was published while it was stopped."""
-    publish_files(review_files, topic, refused_path)
-    return scorer.start(topic.stream(max_per_batch), run)
+    """Start the scorer and publish the files while it runs. One that only drains the topic starts after them.
+
+    The published files are logged with the run's checkpoint, so running it again sends only new or changed ones. A
+    stop between sending and logging sends those files twice.
+    """
+    spark = review_files.sparkSession
+    log = KeyedFolder(spark, f"{run.checkpoint}/published-files", _PUBLISHED_FILE, _PUBLISHED_FILE.names)
+
+    def publish() -> None:
+        fresh = log.unseen(review_files.withColumn("checksum", F.xxhash64("content")))
+        publish_files(fresh.drop("checksum"), topic, refused_path)
+        log.insert(fresh)
+
+    if run.drain:
+        publish()
+        return scorer.start(topic.stream(max_per_batch), run)
+    if isinstance(topic, FolderTopic):
+        make_folder(spark, topic.path)
+    query = scorer.start(topic.stream(max_per_batch), run)
+    try:
+        publish()
+    except BaseException:
+        query.stop()
+        raise
+    return query

@@ -1,11 +1,15 @@
 """The streaming jobs, run until they have worked through a table. Given the same ``output`` again, they resume."""
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aspectflow.cluster import new_work_folder
+from aspectflow.functions.clock import utc_now
 from aspectflow.models.store import ModelStore
 from aspectflow.operators.dashboard import distribution_from_minute_counts
-from aspectflow.plans.defaults import NETWORK, SERVED_MODEL
+from aspectflow.plans.defaults import NETWORK, REPORT_TIME, SERVED_MODEL
 from aspectflow.schema import POSITION, RESULTS
 from aspectflow.sources.keyed import KeyedFolder
 from aspectflow.sources.snapshots import SnapshotTable
@@ -21,13 +25,18 @@ def _drain_into(spark: SparkSession, output: str | None, name: str) -> tuple[str
 
 
 def _score_topic(
-    spark: SparkSession, data_dir: str, output: str | None, max_files: int | None, model_path: str
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    max_files: int | None,
+    model_path: str,
+    clock: Callable[[], datetime] = utc_now,
 ) -> KeyedFolder:
     path, run = _drain_into(spark, output, "results")
     results, rejects = scoring.scored_message_folder(spark, path), scoring.reject_folder(spark, f"{path}-rejected")
     models = scoring.fixed_model(ModelStore.from_tables(spark, data_dir), model_path)
     deliveries = stream_table(spark, data_dir, "review_messages", max_files)
-    scoring.Scorer(models, results, rejects).start(deliveries, run).awaitTermination()
+    scoring.Scorer(models, results, rejects, clock=clock).start(deliveries, run).awaitTermination()
     return results
 
 
@@ -39,15 +48,19 @@ def score_review_stream(
 
 
 def stream_topic_to_dashboard(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_files: int | None = None,
+    as_of: datetime = REPORT_TIME,
 ) -> DataFrame:
     """Run the whole live path: score the topic, count its results by minute, and sum the last 24 hours of counts."""
     output = output or new_work_folder(spark, "live-path")
-    results = _score_topic(spark, data_dir, f"{output}/scoring", max_files, SERVED_MODEL)
+    results = _score_topic(spark, data_dir, f"{output}/scoring", max_files, SERVED_MODEL, lambda: as_of)
     path, run = _drain_into(spark, f"{output}/counting", "minute-counts")
     counts = SnapshotTable(spark, path)
     reports.maintain_dashboard_counts(stream_parquet(spark, results.path, RESULTS), counts, run).awaitTermination()
-    return distribution_from_minute_counts(counts.read_or_empty(reports.MINUTE_COUNTS))
+    return distribution_from_minute_counts(counts.read_or_empty(reports.MINUTE_COUNTS), as_of=as_of)
 
 
 def stream_event_time_sentiment(

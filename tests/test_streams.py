@@ -1,21 +1,28 @@
 """Streams give the same result however their input is batched, across restarts and when a batch is replayed."""
 
 import random
+import time
 from collections import Counter
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from aspectflow.jobs.ingest import publish_and_score
+from aspectflow.models.scoring import score_reviews
 from aspectflow.plans import ingest, streams, streams_sql
-from aspectflow.plans.defaults import NETWORK, STALE_NETWORK
+from aspectflow.plans.defaults import NETWORK, REPORT_TIME, STALE_NETWORK
 from aspectflow.schema import ASPECTS, POSITION
 from aspectflow.sources.database import Database, ResultDatabase
 from aspectflow.sources.keyed import KeyedFolder
 from aspectflow.sources.registry import FolderRegistry
+from aspectflow.sources.snapshots import SnapshotTable
 from aspectflow.sources.tables import read_table, stream_table
+from aspectflow.sources.topic import FolderTopic
+from aspectflow.streaming.reports import maintain_dashboard_counts
 from aspectflow.streaming.runtime import StreamRun
 from aspectflow.streaming.scoring import ProductionFollower, Scorer, fixed_model, reject_folder, scored_message_folder
 from tests import brute_force
@@ -152,6 +159,66 @@ def test_the_stream_can_fall_back_and_write_to_a_database(spark, scorer, store,
     results = ResultDatabase(Database.embedded(spark, f"{tmp_path}/database"))
     drain(replace(scorer, models=fixed_model(store, STALE_NETWORK), results=results, on_error="fallback"))
     assert_same_rows(results.read().select("review"), [(message["review"],) for message in REVIEWS.values()])
+    failed = score_reviews(results.read().select("id", "review"), store.load(STALE_NETWORK), "fallback").dropna()
+    assert_same_rows(results.failures().select("id", "model_version"), failed.select("id", F.lit(STALE_NETWORK)))
+    assert 0 < results.failures().dropna().count() < len(REVIEWS)
+
+
+def test_running_streams_take_a_file_that_is_30_days_older_than_the_others(spark, scorer, tmp_path):
+    def deliver(number, days_old):
+        for name, row in (("review_messages", messages[number]), ("scored_reviews", result_row(number, REPORT_TIME))):
+            add_file(tmp_path, name, [row], modified=time.time() - days_old * 86_400)
+
+    def start(job, name, *arguments):
+        run = StreamRun(f"{tmp_path}/checkpoint-{name}", interval="100 milliseconds")
+        return job(stream_table(spark, str(tmp_path), name), *arguments, run)
+
+    messages, counts = list(REVIEWS.values()), SnapshotTable(spark, f"{tmp_path}/counts")
+    deliver(0, days_old=0)
+    queries = [start(scorer.start, "review_messages"), start(maintain_dashboard_counts, "scored_reviews", counts)]
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        deliver(1, days_old=30)
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert scorer.results.read().count() == 2
+    assert set(rows(counts.read().select("reviews"))) == {(2,)}
+
+
+def test_the_live_path_counts_only_the_last_24_hours(spark, tmp_path):
+    for name in ("model_artifacts", "model_weights"):
+        add_file(tmp_path, name, TABLES[name])
+    for message, minutes_before in zip(REVIEWS.values(), (24 * 60 + 1, 24 * 60, 0)):
+        add_file(tmp_path, "review_messages", [message])
+        as_of = REPORT_TIME - timedelta(minutes=minutes_before)
+        counts = streams.stream_topic_to_dashboard(spark, str(tmp_path), f"{tmp_path}/output", as_of=as_of)
+    assert dict(rows(counts.groupBy("aspect").sum("reviews"))) == dict.fromkeys(ASPECTS, 2)
+
+
+def test_a_consumer_that_stops_during_publishing_resumes_without_doubles(spark, odd_dir, scorer, tmp_path, monkeypatch):
+    def start(review_files, drain):
+        run = StreamRun(f"{tmp_path}/checkpoint", interval="100 milliseconds", drain=drain)
+        return publish_and_score(review_files, topic, f"{tmp_path}/refused", scorer, run)
+
+    def publish_and_lose_the_consumer_midway(_, payloads):
+        monkeypatch.undo()
+        topic.publish(payloads.where("crc32(payload) % 2 = 0"))
+        (consumer,) = spark.streams.active
+        consumer.processAllAvailable()
+        consumer.stop()
+        topic.publish(payloads.where("crc32(payload) % 2 = 1"))
+
+    topic, review_files = FolderTopic(spark, f"{tmp_path}/topic"), read_table(spark, odd_dir, "review_files")
+    monkeypatch.setattr(FolderTopic, "publish", publish_and_lose_the_consumer_midway)
+    start(review_files.where("dataset = 'test'"), drain=False)
+    assert 0 < scorer.results.read().count() < topic.read().count()
+    for _ in range(2):
+        start(review_files, drain=True).awaitTermination()
+        assert scorer.results.read().count() == len(brute_force.csv_records(TABLES["review_files"]))
 
 
 def test_a_running_stream_follows_promotions_and_stops_at_a_broken_model(spark, odd_dir, store, scorer, tmp_path):
