@@ -1,17 +1,22 @@
 """Deciding which model serves: the deployment gate, and the whole retraining run that leads up to it."""
 
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import materialize
+from aspectflow.cluster import literal_table, materialize
 from aspectflow.jobs.training import Recipe, train_and_register
 from aspectflow.models.store import ModelStore
-from aspectflow.operators.registry import gate_candidate, latest_candidate, production_version
+from aspectflow.operators.registry import candidate_path, gate_candidate, latest_candidate, production_version
 from aspectflow.schema import LABEL_COLUMNS
-from aspectflow.sources.annotations import dataset_counts, labelled_records
+from aspectflow.sources.annotations import DATASETS, dataset_counts, labelled_records
 from aspectflow.sources.registry import Registry, RegistryError
+from aspectflow.sources.snapshots import SnapshotTable
+
+logger = logging.getLogger(__name__)
 
 
 class DataNotReadyError(RuntimeError):
@@ -19,37 +24,68 @@ class DataNotReadyError(RuntimeError):
 
 
 def evaluate_and_deploy(
-    labelled: DataFrame, registry: Registry, store: ModelStore, candidate: str | None = None, auto_deploy: bool = False
+    labelled: DataFrame,
+    registry: Registry,
+    store: ModelStore,
+    candidate: str | None = None,
+    auto_deploy: bool = False,
+    record: SnapshotTable | None = None,
 ) -> DataFrame:
     """Measure a candidate against the champion, and promote it if the gate says ``deploy``.
 
     ``candidate`` is a registered version or model path, by default the newest. Both models are measured afresh on
     ``labelled``; stored metrics play no role. Returns the decision, or no row for an empty registry. After a
     deployment the candidate ties with itself, so a rerun changes nothing.
+
+    With a ``record``, the decision is stored before it is carried out. A rerun then returns it again, and promotes
+    only if the champion that was beaten is still in production.
     """
     versions = registry.read()
     is_named = F.lit(candidate is None) | F.lit(candidate).isin(F.col("version"), F.col("model_path"))
     challenger, champion = latest_candidate(versions.where(is_named)).first(), production_version(versions).first()
     if candidate is not None and challenger is None:
         raise RegistryError(f"{candidate} is not registered")
-    decision = materialize(gate_candidate(labelled, challenger, champion, store, auto_deploy))
-    if not decision.where("action = 'deploy'").isEmpty():
+    if record is None:
+        decision = materialize(gate_candidate(labelled, challenger, champion, store, auto_deploy))
+    else:
+        if not record.current().number:
+            record.replace(gate_candidate(labelled, challenger, champion, store, auto_deploy))
+        decision = record.read()
+    verdict = decision.first()
+    if verdict and verdict.action == "deploy" and verdict.production_version == (champion and champion.version):
         registry.promote_version(challenger.version)
     return decision
 
 
+def apply_promotions(registry: Registry, model_paths: Sequence[str]) -> DataFrame:
+    """Promote models in turn. Returns a row per ``request`` with its ``error``, which is null if it was granted."""
+    outcomes = []
+    for number, model_path in enumerate(model_paths, 1):
+        try:
+            registry.promote_path(model_path)
+            outcomes.append((number, model_path, None))
+        except RegistryError as refusal:
+            logger.error("%s", refusal)
+            outcomes.append((number, model_path, str(refusal)))
+    return literal_table(registry.spark, outcomes, "request int, model_path string, error string")
+
+
 def require_records(review_files: DataFrame) -> dict[str, int]:
     """The number of records per dataset. Raises ``DataNotReadyError`` if one has none."""
-    records = {row.dataset: row.records for row in dataset_counts(review_files).collect()}
-    if empty := sorted(dataset for dataset, count in records.items() if count == 0):
+    return _require_both({row.dataset: row.records for row in dataset_counts(review_files).collect()})
+
+
+def _require_both(records: dict[str, int]) -> dict[str, int]:
+    if empty := sorted(dataset for dataset in DATASETS if not records.get(dataset)):
         raise DataNotReadyError(f"no usable records in: {', '.join(empty)}")
     return records
 
 
-def dataset_reviews(review_files: DataFrame, dataset: str) -> DataFrame:
-    """One dataset's records as labelled reviews, with an id that follows from the file and the record's number."""
-    records = labelled_records(review_files.where(F.col("dataset") == dataset))
-    return records.select(F.xxhash64("file_id", "record_no").alias("review_id"), "review", *LABEL_COLUMNS)
+def _typed_reviews(review_files: DataFrame) -> DataFrame:
+    """The records as labelled reviews, parsed once, with an id that follows from the file and the record's number."""
+    records = labelled_records(review_files.where(F.col("dataset").isin(*DATASETS)))
+    review_id = F.xxhash64("file_id", "record_no").alias("review_id")
+    return materialize(records.select("dataset", review_id, "review", *LABEL_COLUMNS))
 
 
 def retrain(
@@ -63,11 +99,15 @@ def retrain(
 ) -> DataFrame:
     """Check the data, train, register, compare the saved candidate with the champion and promote the winner.
 
-    Returns one row about the run. Repeated with the same ``trained_at``, it registers and promotes at most once.
+    Returns one row about the run. Repeated with the same ``trained_at``, it registers and promotes at most once, and
+    gives the same decision.
     """
-    records = require_records(review_files)
-    version = train_and_register(dataset_reviews(review_files, "train"), registry, model_dir, trained_at, recipe)
-    decision = evaluate_and_deploy(dataset_reviews(review_files, "test"), registry, store, version, auto_deploy)
+    reviews = _typed_reviews(review_files)
+    records = _require_both(dict(reviews.groupBy("dataset").count().collect()))
+    train, test = (reviews.where(F.col("dataset") == dataset).drop("dataset") for dataset in DATASETS)
+    version = train_and_register(train, registry, model_dir, trained_at, recipe)
+    record = SnapshotTable(registry.spark, f"{candidate_path(model_dir, trained_at)}/decision")
+    decision = evaluate_and_deploy(test, registry, store, version, auto_deploy, record)
     return decision.select(
         F.col("candidate_version").alias("version"),
         *(F.lit(records[dataset]).cast("bigint").alias(f"{dataset}_records") for dataset in ("train", "test")),

@@ -13,10 +13,5 @@ SERVED_MODEL = "models/served"
 # Model names in the output log.
 BASELINE, CHALLENGER = "baseline", "challenger"
 
-# Where new versions are filed, and the model paths that are up for promotion, in order.
+# Where new versions are filed.
 CANDIDATE_DIR = "models/candidates"
-PROMOTION_REQUESTS = (
-    "models/candidates/model_v_20240121_020011",
-    "models/candidates/model_v_20240107_020037",
-    "models/unknown",
-)

@@ -1,6 +1,5 @@
 """The life of a model version: registered, gated and promoted. Changes go to a copy of the registry."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,13 +12,12 @@ from aspectflow.jobs.training import train_and_register
 from aspectflow.models.store import ModelStore
 from aspectflow.operators import logged, metrics
 from aspectflow.operators import registry as versions
-from aspectflow.plans.defaults import CANDIDATE_DIR, CHALLENGER, PROMOTION_REQUESTS, REPORT_TIME
+from aspectflow.plans.defaults import CANDIDATE_DIR, CHALLENGER, REPORT_TIME
 from aspectflow.schema import METRIC_COLUMNS
-from aspectflow.sources.registry import FolderRegistry, Registry, RegistryError
+from aspectflow.sources.files import append_parquet
+from aspectflow.sources.registry import FolderRegistry, Registry
 from aspectflow.sources.tables import read_table, read_texts
 
-logger = logging.getLogger(__name__)
-
 
 def _registry_copy(spark: SparkSession, data_dir: str, output: str) -> Registry:
     registry = FolderRegistry(spark, f"{output}/registry")
@@ -49,33 +47,27 @@ def deployment_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_model_version(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = REPORT_TIME, attempts: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
-    """Register the logged challenger with its test metrics. Every attempt after the first is refused and logged."""
+    """Register the logged challenger with its test metrics, unless its version is registered already."""
     registry = _registry_copy(spark, data_dir, output or new_work_folder(spark, "register"))
     outputs = read_table(spark, data_dir, "model_outputs").where(F.col("model_name") == CHALLENGER)
     pairs = logged.align_codes(outputs, read_table(spark, data_dir, "test_reviews"))
     summary = metrics.metric_row(metrics.aspect_scores(pairs))
-    entry = materialize(versions.registry_entry(summary, versions.candidate_path(CANDIDATE_DIR, as_of), as_of))
-    for _ in range(attempts):
-        try:
-            registry.register(entry)
-        except RegistryError as refusal:
-            logger.error("%s", refusal)
+    if registry.entry(versions.version_name(as_of)).isEmpty():
+        model_path = versions.candidate_path(CANDIDATE_DIR, as_of)
+        registry.register(materialize(versions.registry_entry(summary, model_path, as_of)))
     return registry.read()
 
 
 def promote_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, requests: Sequence[str] = PROMOTION_REQUESTS
+    spark: SparkSession, data_dir: str, output: str | None = None, requests: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply promotion requests in order, logging each refusal as an error; show the flags before and after."""
-    registry = _registry_copy(spark, data_dir, output or new_work_folder(spark, "promote"))
+    """Apply promotion requests in order and show the flags before and after; ``<output>/requests`` lists refusals."""
+    output = output or new_work_folder(spark, "promote")
+    registry = _registry_copy(spark, data_dir, output)
     before = registry.read().select("version", F.col("is_production").alias("was_production"))
-    for model_path in requests:
-        try:
-            registry.promote_path(model_path)
-        except RegistryError as refusal:
-            logger.error("%s", refusal)
+    append_parquet(deployment.apply_promotions(registry, requests), f"{output}/requests")
     flags = registry.read().join(before, "version")
     return flags.select("version", "model_path", "created_at", "was_production", "is_production")
 

@@ -1,7 +1,6 @@
 """The queries of ``registry`` that SQL can state, for DuckDB. The gate's statements cover linear models only."""
 
 from aspectflow.plans import sql_fragments as sql
-from aspectflow.plans.registry import PROMOTION_REQUESTS
 
 _MEASURED = f"""
 champion AS ({sql.PRODUCTION}),
@@ -55,15 +54,6 @@ FROM (SELECT *, unnest([true, true, false, false]) AS use_champion, unnest([true
       FROM contests)
 """
 
-PROMOTE_MODEL = f"""
-WITH granted AS (
-    SELECT model_path FROM model_versions WHERE model_path IN {PROMOTION_REQUESTS}
-    GROUP BY model_path HAVING count(*) = 1 ORDER BY list_position({list(PROMOTION_REQUESTS)}, model_path) DESC LIMIT 1)
-SELECT version, model_path, created_at, is_production AS was_production,
-       coalesce(model_path = (SELECT model_path FROM granted), is_production) AS is_production
-FROM model_versions
-"""
-
 EVALUATE_AND_DEPLOY = f"""
 WITH {_MEASURED}
 SELECT version AS candidate_version, production_version, candidate_accuracy, candidate_f1, production_accuracy,

@@ -128,6 +128,13 @@ def test_a_logged_model_is_registered_with_its_metrics_and_notes(spark, odd_dir,
             assert entry[name] == pytest.approx(row[measure])
 
 
+def test_refused_promotions_are_listed_beside_the_registry(spark, odd_dir, tmp_path):
+    flags = plans.promote_model(spark, odd_dir, str(tmp_path), [WEIGHTLESS_MODEL, "models/unknown"])
+    assert rows(flags.where("is_production").select("model_path")) == [(WEIGHTLESS_MODEL,)]
+    granted, refused = records(spark.read.parquet(f"{tmp_path}/requests").orderBy("request"))
+    assert granted["error"] is None and "no registered row" in refused["error"]
+
+
 def test_retraining_yields_a_useful_candidate_and_serves_the_winner(spark, medium_dir):
     (run,) = records(plans.retrain_and_promote(spark, medium_dir))
     labelled = brute_force.csv_records(stored(medium_dir, "review_files"))
@@ -153,7 +160,9 @@ def test_a_retraining_that_stopped_after_registering_is_completed_by_a_retry(
         patch.setattr(deployment, "evaluate_and_deploy", stop)
         retrain()
     assert PRODUCTION_VERSION in flagged(in_folder)
-    assert retrain().first().action == "deploy"
+    outcome = retrain().first()
+    assert (outcome.action, outcome.production_version) == ("deploy", PRODUCTION_VERSION)
+    assert retrain().first() == outcome
     assert (in_folder.entry(NEW_VERSION).count(), flagged(in_folder)) == (1, [NEW_VERSION])
 
 
