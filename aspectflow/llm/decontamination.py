@@ -63,7 +63,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     """
     index = build_index(docs)
     matches = find_matches(index, benchmark, window_words, slop)
-    n_words = index.groupBy("doc_id").agg(F.count("*").alias("n_words"))
+    n_words = store(index.groupBy("doc_id").agg(F.count("*").alias("n_words")), "word-counts")
+    discard(index)
     joined = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
     for figures in (n_words, _words_hit(matches.where("shift = 0")), _items_found(matches)):
         joined = joined.join(figures, "doc_id", "left")
@@ -74,7 +75,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
     """The documents in which ``find_matches`` finds nothing."""
-    return without(docs, find_matches(build_index(docs), benchmark, window_words, slop).select("doc_id").distinct())
+    index = build_index(docs)
+    matches = find_matches(index, benchmark, window_words, slop)
+    discard(index)
+    return without(docs, matches.select("doc_id").distinct())
 
 
 def _words(text: Column) -> Column:

@@ -6,7 +6,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aspectflow.cluster import new_work_folder
+from aspectflow.cluster import fits_broadcast, new_work_folder
+from aspectflow.sources import files
 
 # In Java, white space is ASCII only: the space and the characters from tab to carriage return.
 WORD = r"\S+"
@@ -32,7 +33,7 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     size, and lets it split the hot keys of a join with them, which it cannot do right above an aggregation.
     """
     spark = rows.sparkSession
-    path = new_work_folder(spark, name)
+    path = new_work_folder(spark, f"{name}-{files.OWN_MARK}")
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -42,6 +43,13 @@ def store(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``store`` returned in this run and that nothing reads any more."""
+    for table in tables:
+        for folder in {path.rpartition("/")[0] for path in files.scanned_paths(table)}:
+            files.remove_if_own(table.sparkSession, folder)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without an id, and keep the greatest text of an id that repeats.
 
@@ -63,11 +71,16 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
 
 def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each document, packed into the struct ``row``, beside its row of ``decisions`` or nulls. No text is sorted."""
-    packed = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    return packed.join(decisions.hint("shuffle_hash"), "doc_id", "left")
+    return _packed(docs).join(decisions.hint("shuffle_hash"), "doc_id", "left")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``unwanted``, which has a row per id at most."""
-    marks = unwanted.select("doc_id", F.lit(True).alias("is_unwanted"))
-    return with_decisions(docs, marks).where(F.col("is_unwanted").isNull()).select("row.*")
+    """The documents whose ids are not in ``unwanted``. Texts are shuffled only if the ids are too many to broadcast."""
+    ids = store(unwanted.select("doc_id"), "unwanted")
+    # In a hash table an id takes about eight times its own size.
+    strategy = "broadcast" if fits_broadcast(ids, one_of=8) else "shuffle_hash"
+    return _packed(docs).join(ids.hint(strategy), "doc_id", "left_anti").select("row.*")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.llm.frames import ascii_lower, let, store, texts_of, with_decisions
-from aspectflow.llm.ranges import Ranges
+from aspectflow.operators.ranges import Ranges
 
 _WHITE_SPACE = " \t\n\v\f\r"
 

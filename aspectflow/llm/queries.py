@@ -101,6 +101,11 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's token ids, with a loss mask over the assistant's texts."""
+    return chat.format_chats(read(spark, data_dir, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back from their ids and masks, and give counts and digests of what came back."""
     digests = chat.conversation_digests(chat.read_back(chat.format_chats(turns)))

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aspectflow.cluster import share
 from aspectflow.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, fit_chains
-from aspectflow.llm.frames import texts_of
+from aspectflow.llm.frames import one_row_per_id, texts_of
 from aspectflow.llm.hashing import slices
 from aspectflow.llm.secret_examples import Span, plant
 from aspectflow.llm.secret_features import N_FEATURES, features, tokenize
@@ -30,6 +30,9 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "tagged")
 
+# A kind, a start and an end.
+Finding = tuple[str, int, int]
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _FOUND = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
 
@@ -46,13 +49,33 @@ def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            matched, tagged = _matched_spans(batch["text"]), _tagged_spans(batch["text"], shared.value)
-            spans = pa.array(map(_merge, matched, tagged), pa.list_(_SPAN))
+            spans = pa.array(_all_spans(batch["text"], shared.value), pa.list_(_SPAN))
             yield pa.record_batch([batch["doc_id"], spans], schema=_FOUND)
 
     return texts_of(docs).mapInArrow(scan, from_arrow_schema(_FOUND))
 
 
+def redact_secrets(docs: DataFrame, tagger: ChainModel, mask: str = "[SECRET]") -> DataFrame:
+    """The documents with ``mask`` in place of every stretch that ``scan_secrets`` finds. A null text stays null."""
+    shared = share(docs.sparkSession.sparkContext, tagger)
+
+    def masked(text: str, spans: list[Finding]) -> str:
+        kept, reach = [], 0
+        for _, start, end in spans:
+            if start > reach or not kept:
+                kept.append(text[reach:start])
+            reach = max(reach, end)
+        return mask.join([*kept, text[reach:]])
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        pieces = (batch["text"] for batch in slices([pa.record_batch({"text": texts.fill_null("")})]))
+        cleaned = [text for few in pieces for text in map(masked, few.to_pylist(), _all_spans(few, shared.value))]
+        return pa.array(cleaned, texts.type, mask=texts.is_null())
+
+    return one_row_per_id(docs).withColumn("text", redact("text"))
+
+
 def fit_tagger(examples: Sequence[tuple[str, list[Span]]], penalty: float = 0.5, iterations: int = 60) -> ChainModel:
     """Fit the tagger to texts with the spans of their secrets. Where spans overlap, they count as one."""
     tokens = tokenize(pa.array([text for text, _ in examples], pa.string()))
@@ -85,8 +108,12 @@ def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = 3_000, excerpt_chars
     return fit_tagger([(text, spans + [span[1:] for span in more]) for (text, spans), more in zip(planted, matched)])
 
 
-def _matched_spans(texts: pa.Array) -> list[list[tuple[str, int, int]]]:
-    found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
+def _all_spans(texts: pa.Array, tagger: ChainModel) -> list[list[Finding]]:
+    return list(map(_merge, _matched_spans(texts), _tagged_spans(texts, tagger)))
+
+
+def _matched_spans(texts: pa.Array) -> list[list[Finding]]:
+    found: list[list[Finding]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         # Arrow's matcher is far faster than Python's, but does not tell where it matched.
         for index in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
@@ -114,7 +141,7 @@ def _tagged_spans(texts: pa.Array, tagger: ChainModel) -> list[list[Span]]:
     return found
 
 
-def _merge(matched: list[tuple[str, int, int]], tagged: list[Span]) -> list[tuple[str, int, int]]:
+def _merge(matched: list[Finding], tagged: list[Span]) -> list[Finding]:
     spans, reach = [], 0
     for kind, start, end in sorted([*matched, *(("tagged", *span) for span in tagged)], key=lambda span: span[1]):
         if kind != "tagged" or end > reach:

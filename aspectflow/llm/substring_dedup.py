@@ -56,7 +56,9 @@ def repeated_spans(docs: DataFrame, min_words: int = 24, max_chunk_words: int =
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("start", "end")))).alias(kind)
 
     merged = _merge_overlaps(spans.repartition("doc_id"))
-    return store(merged.groupBy("doc_id").agg(spans_of("repeated"), spans_of("removed")), "repeated-spans")
+    found = store(merged.groupBy("doc_id").agg(spans_of("repeated"), spans_of("removed")), "repeated-spans")
+    discard(chunks, owners)
+    return found
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.llm.frames import ascii_lower, store
-from aspectflow.llm.ranges import Ranges
+from aspectflow.operators.ranges import Ranges
 
 # Ranges are cut by this much of a key and a salt. The sweep itself compares whole keys.
 _CUT_BYTES = 128

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from aspectflow.llm.command import main
 from aspectflow.llm.frames import store
 from tests.llm import brute_force
 from tests.llm.support import by_id, corpus, odd_texts, prose, stored_texts
@@ -10,7 +11,7 @@ from tests.support import stored
 def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, small_dir):
     items = [tuple(row.values()) for row in stored(small_dir, "benchmark")]
     planted = {1_000: prose(1, 300), 1_001: prose(1, 290), 1_002: f"{prose(2, 80)} {items[0][1]}", 1_003: prose(3, 80)}
-    texts = planted | stored_texts(small_dir) | odd_texts()
+    texts = planted | stored_texts(small_dir) | odd_texts() | dict.fromkeys(range(2_000, 2_010), prose(4, 60))
     docs, outputs = corpus(spark, texts, {key: (None, "a", "b")[key % 3] for key in texts}), []
     columns = docs.columns
     for name, stage in corpus_pipeline.STAGES:
@@ -21,7 +22,8 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, small_dir):
 
     passing = {key for key, text in texts.items() if not brute_force.quality_counts(text)[-1]}
     assert planted.keys() <= good.keys() <= passing and len(good) > 0.8 * len(passing)
-    assert trimmed == {key: "\n".join(lines) for key, lines in brute_force.kept_lines(good).items()} != good
+    assert trimmed == {key: "\n".join(lines) for key, lines in brute_force.kept_lines(good).items() if lines}
+    assert 2_000 in good.keys() - trimmed.keys()
     assert by_id(outputs[1], "n_chars") == {key: len(text) for key, text in trimmed.items()}
     assert distinct.keys() == {component for _, component, _ in brute_force.jaccard_join(trimmed, 5, "0.8").values()}
     assert clean.keys() == {key for key, (_, hit, _) in brute_force.contamination(distinct, items).items() if not hit}
@@ -33,5 +35,6 @@ def test_every_stage_acts_on_all_that_the_one_before_it_kept(spark, small_dir):
 def test_an_empty_corpus_stays_empty(spark, small_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{small_dir}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    main([corpus_pipeline.run], ["--data", str(tmp_path), "--output", f"{tmp_path}/mix"], spark)
+    result = spark.read.parquet(f"{tmp_path}/mix")
     assert result.columns == ["doc_id", "text", "lang", "source", "n_chars"] and result.count() == 0

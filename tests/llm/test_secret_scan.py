@@ -10,9 +10,9 @@ import pytest
 from aspectflow.llm import queries
 from aspectflow.llm.crf import ChainModel, fit_chains
 from aspectflow.llm.secret_examples import plant
-from aspectflow.llm.secret_scan import fit_tagger_to_corpus, scan_secrets
+from aspectflow.llm.secret_scan import fit_tagger_to_corpus, redact_secrets, scan_secrets
 from tests.llm.brute_force import pattern_spans
-from tests.llm.support import by_id, corpus, odd_texts, prose, stored_texts
+from tests.llm.support import assert_passes_columns_on, by_id, corpus, odd_texts, prose, stored_texts
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,13 @@ def test_a_key_of_several_tokens_is_one_span_in_code_points(spark, tagger):
     assert scan(spark, {1: f"😀 é {key} end"}, tagger) == {1: [("tagged", 4, 4 + len(key))]}
 
 
+def test_redaction_masks_overlapping_spans_once(spark, tagger):
+    texts = {1: f"{'0a' * 10} é token = '{'3f' * 20}' end", 2: None, 3: "plain words"}
+    redacted = redact_secrets(corpus(spark, texts), tagger)
+    assert by_id(redacted, "text") == texts | {1: "[SECRET] é token = '[SECRET]' end"}
+    assert_passes_columns_on(redacted)
+
+
 def test_an_empty_corpus(spark):
     assert scan(spark, {}, fit_tagger_to_corpus(corpus(spark, {}), n_examples=50)) == {}
 
