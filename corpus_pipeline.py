@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aspectflow.llm import decontamination, jaccard, line_dedup, mixing, quality
-from aspectflow.llm.frames import store
+from aspectflow.llm.command import main
+from aspectflow.llm.frames import WORD, discard, store
 from aspectflow.llm.queries import SOURCE_WEIGHTS, read, read_documents
 
 
@@ -18,8 +19,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share, and count the characters again."""
-    return line_dedup.drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Remove the lines that ten or more documents share, then the documents without a word left; recount the rest."""
+    trimmed = line_dedup.drop_common_lines(docs)
+    return trimmed.where(F.col("text").rlike(WORD)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +50,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
+    docs, written = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
+        discard(*written)
+        written = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    main([run])
