@@ -55,9 +55,8 @@ def reads_files(rows: DataFrame) -> bool:
 
 
 def scanned_paths(rows: DataFrame) -> list[str]:
-    """The files that a scan has listed, fetched from the JVM in one call."""
-    listed = rows.sparkSession._jvm.java.util.Arrays.toString(rows._jdf.inputFiles())
-    return [unquote(uri) for uri in listed[1:-1].split(", ") if uri]
+    """The files that a scan has listed."""
+    return list(map(unquote, rows._jdf.inputFiles()))
 
 
 def scanned_sizes(rows: DataFrame, max_files: int) -> list[int]:
