@@ -12,22 +12,37 @@ in a million shares its count with another. A count is never too low.
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-# A task needs about 40 times this much memory. Rows stay well filled while the corpus is below 20,000 batches.
+from aspectflow.llm.hashing import slices
+
+# A task needs about 20 times this much memory. Rows stay well filled while the corpus is below 20,000 batches.
 BATCH_BYTES = 4 * 2**20
 
 _KEY_BITS = 40
 _MAX_SHARDS = 2 ** (64 - _KEY_BITS)
+_LAST_KEY = np.uint64(2**_KEY_BITS - 1)
 _ROW_BYTES = 64
+_EXPLODED = pa.schema({"shard": pa.int64(), "batch": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
+
+
+class Hashed(NamedTuple):
+    """The ``hashes`` of some documents, and whatever tells where each came from."""
 
-HashesOf = Callable[[pa.Table], np.ndarray]
-CountOf = Callable[[np.ndarray], np.ndarray]
+    hashes: np.ndarray
+    layout: np.ndarray
+
+
+HashesOf = Callable[[pa.RecordBatch], Hashed]
+Finish = Callable[[pa.RecordBatch, Hashed, np.ndarray], pa.RecordBatch]
 
 
 def deal_batches(texts: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
@@ -41,31 +56,37 @@ def explode_keys(batches: DataFrame, hashes_of: HashesOf, shards: int) -> DataFr
     """The distinct hashes of every batch, and how often it holds each, by shard."""
 
     def explode(batch: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_to_keys(hashes_of(batch), shards), return_counts=True)
-        shard = (keys >> _KEY_BITS).astype(np.int64)
-        starts = np.flatnonzero(np.diff(shard, prepend=-1))
-        return pa.table(
-            {
-                "shard": shard[starts],
-                "batch": np.full(len(starts), batch["batch"][0].as_py()),
-                "keys": _pack(map(_gaps, np.split(keys, starts)[1:])),
-                "counts": _pack(np.split(counts, starts)[1:]),
-            }
-        )
-
-    return batches.groupBy("batch").applyInArrow(explode, "shard long, batch long, keys binary, counts binary")
+        keys = np.concatenate([_to_keys(hashes_of(rows).hashes, shards) for rows in slices(batch.to_batches())])
+        keys.sort()
+        cells, start = {"shard": [], "keys": [], "counts": []}, 0
+        compressor = _compressor()
+        while start < len(keys):
+            end = keys.searchsorted(keys[start] | _LAST_KEY, side="right")
+            distinct, counts = _distinct(keys[start:end])
+            cells["shard"].append(int(keys[start]) >> _KEY_BITS)
+            cells["keys"].append(_pack(_gaps(distinct), compressor))
+            cells["counts"].append(_pack(counts, compressor))
+            start = end
+        return pa.table({**cells, "batch": pa.repeat(batch["batch"][0], len(cells["shard"]))}, _EXPLODED)
+
+    return batches.groupBy("batch").applyInArrow(explode, from_arrow_schema(_EXPLODED))
 
 
 def count_table(exploded: DataFrame, min_count: int = 1) -> DataFrame:
     """Add up the batches' counts: one row per shard, with the keys that occur at least ``min_count`` times."""
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys, slots = np.unique(np.concatenate(list(map(np.cumsum, _unpack(shard["keys"])))), return_inverse=True)
-        totals = np.bincount(slots, np.concatenate(list(_unpack(shard["counts"]))))
-        kept = totals >= min_count
-        return pa.table(
-            {"shard": shard["shard"][:1], "keys": _pack([_gaps(keys[kept])]), "counts": _pack([totals[kept]])}
-        )
+        lists = list(map(np.cumsum, _unpack(shard["keys"])))
+        keys = np.concatenate(lists)
+        keys.sort()
+        keys, totals = _distinct(keys)
+        # That has counted a key once per batch, which for most keys is all there is.
+        for listed, counts in zip(lists, _unpack(shard["counts"])):
+            repeated = np.flatnonzero(counts > 1)
+            totals[keys.searchsorted(listed[repeated])] += counts[repeated].view(np.int64) - 1
+        kept, compressor = np.flatnonzero(totals >= min_count), _compressor()
+        packed = {"keys": [_pack(_gaps(keys[kept]), compressor)], "counts": [_pack(totals[kept], compressor)]}
+        return pa.table({"shard": shard["shard"][:1], **packed})
 
     return exploded.groupBy("shard").applyInArrow(add_up, "shard long, keys binary, counts binary")
 
@@ -74,69 +95,98 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
     """Left-join the exploded keys to a count table, shard by shard. Only the counts travel on, in key order."""
 
     def look_up(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-        # A last key that none exceeds gives every search a slot to end at.
-        keys = np.concatenate([*map(np.cumsum, _unpack(shard["keys"])), np.array([2**64 - 1], np.uint64)])
-        counts = np.concatenate([*_unpack(shard["counts"]), np.zeros(1, np.uint64)])
-
-        def counts_for(gaps: np.ndarray) -> np.ndarray:
-            asked = np.cumsum(gaps)
-            slots = np.searchsorted(keys, asked)
-            return counts[slots] * (keys[slots] == asked)
-
-        found = _pack(map(counts_for, _unpack(wanted["keys"])))
-        return pa.table({"batch": wanted["batch"], "shard": wanted["shard"], "counts": found})
+        count_of = _lookup(np.cumsum(_unpack_all(shard["keys"])), _unpack_all(shard["counts"]))
+        compressor = _compressor()
+        found = [_pack(count_of(np.cumsum(gaps)), compressor) for gaps in _unpack(wanted["keys"])]
+        return pa.table({"batch": wanted["batch"], "shard": wanted["shard"], "counts": pa.array(found, pa.binary())})
 
     by_shard = exploded.groupBy("shard").cogroup(table.groupBy("shard"))
     return by_shard.applyInArrow(look_up, "batch long, shard long, counts binary")
 
 
 def map_with_counts(
-    batches: DataFrame, joined: DataFrame, shards: int, finish: Callable[[pa.Table, CountOf], pa.Table], schema: str
+    batches: DataFrame, hashes_of: HashesOf, joined: DataFrame, shards: int, finish: Finish, schema: pa.Schema
 ) -> DataFrame:
-    """Run ``finish(batch, count_of)`` on every batch.
+    """Run ``finish(rows, hashed, counts)`` on a few documents at a time, with the joined count of each of their hashes.
 
-    ``count_of`` takes all the hashes that were exploded from the batch, in any order, and gives the count of each.
+    Hashing the texts again is cheaper than shuffling the place of every n-gram there and back.
     """
 
     def apply(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        counts = np.concatenate([*_unpack(answers.sort_by("shard")["counts"]), np.zeros(0, np.uint64)]).view(np.int64)
-
-        def count_of(hashes: np.ndarray) -> np.ndarray:
-            order, repeats = group_equal(_to_keys(hashes, shards))
-            found = np.empty(len(hashes), np.int64)
-            found[order] = np.repeat(counts, repeats)
+        pieces = [(rows, hashes_of(rows)) for rows in slices(batch.to_batches())]
+        keys = np.empty(sum(len(hashed.hashes) for _, hashed in pieces), np.uint64)
+        bounds = np.cumsum([0, *(len(hashed.hashes) for _, hashed in pieces)])
+        for (_, hashed), (start, end) in zip(pieces, pairwise(bounds)):
+            keys[start:end] = _to_keys(hashed.hashes, shards)
+        keys.sort()
+        counts = _unpack_all(answers.sort_by("shard")["counts"])
+        is_counted = _is_first(keys)
+        is_counted[is_counted.copy()] = counts > 0
+        count_of = _lookup(keys[is_counted], counts[counts > 0])
+
+        def in_given_order(hashes: np.ndarray) -> np.ndarray:
+            wanted, found = _to_keys(hashes, shards), np.empty(len(hashes), np.int64)
+            ascending = wanted.argsort()
+            found[ascending] = count_of(wanted[ascending])
             return found
 
-        return finish(batch, count_of)
+        return pa.Table.from_batches([finish(rows, hashed, in_given_order(hashed.hashes)) for rows, hashed in pieces])
 
-    return batches.groupBy("batch").cogroup(joined.groupBy("batch")).applyInArrow(apply, schema)
+    return batches.groupBy("batch").cogroup(joined.groupBy("batch")).applyInArrow(apply, from_arrow_schema(schema))
 
 
 def group_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts ``values``, and the length of each stretch of equal values in that order."""
-    order = np.argsort(values)
-    values = values[order]
-    is_last = np.ones(len(values), bool)
-    is_last[:-1] = values[1:] != values[:-1]
-    return order, np.diff(np.flatnonzero(is_last), prepend=-1)
+    order = values.argsort()
+    return order, _distinct(values[order])[1]
+
+
+def _is_first(ascending: np.ndarray) -> np.ndarray:
+    is_first = np.ones(len(ascending), bool)
+    np.not_equal(ascending[1:], ascending[:-1], out=is_first[1:])
+    return is_first
+
+
+def _distinct(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    firsts = np.flatnonzero(_is_first(ascending))
+    return ascending[firsts], _gaps(np.concatenate([firsts, [len(ascending)]]))[1:]
+
+
+def _lookup(keys: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The function from ascending keys to their counts, which are 0 for those not listed."""
+
+    def count_of(wanted: np.ndarray) -> np.ndarray:
+        slots = keys[:-1].searchsorted(wanted)
+        return counts[slots] * (keys[slots] == wanted)
+
+    return count_of if len(keys) else np.zeros_like
 
 
 def _to_keys(hashes: np.ndarray, shards: int) -> np.ndarray:
-    shard = (hashes >> _KEY_BITS) * np.uint64(shards) // np.uint64(_MAX_SHARDS)
-    return (shard << _KEY_BITS) | (hashes & np.uint64(2**_KEY_BITS - 1))
+    """Scale the leading bits of each hash down to the number of its shard."""
+    shard = (hashes >> _KEY_BITS) * np.uint64(shards) >> (64 - _KEY_BITS)
+    return (shard << _KEY_BITS) | (hashes & _LAST_KEY)
 
 
 def _gaps(ascending: np.ndarray) -> np.ndarray:
-    return np.diff(ascending, prepend=np.uint64(0))
+    gaps = ascending.copy()
+    gaps[1:] -= ascending[:-1]
+    return gaps
+
+
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=1)
 
 
-def _pack(lists: Iterable[np.ndarray]) -> pa.Array:
-    """Compress lists of numbers. Bytes of equal rank are stored together, so that leading zeros cost nothing."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    planes = (numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes() for numbers in lists)
-    return pa.array(list(map(compress, planes)), pa.binary())
+def _pack(numbers: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Compress a list of numbers. Bytes of equal rank are stored together, so that leading zeros cost nothing."""
+    return compressor.compress(numbers.view(np.uint8).reshape(-1, 8).T.copy())
 
 
 def _unpack(packed: pa.ChunkedArray) -> Iterator[np.ndarray]:
     for planes in map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()):
-        yield np.column_stack(np.frombuffer(planes, np.uint8).reshape(8, -1)).view("<u8").ravel()
+        yield np.column_stack(np.frombuffer(planes, np.uint8).reshape(8, -1)).view(np.uint64).ravel()
+
+
+def _unpack_all(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint64), *_unpack(packed)])

@@ -10,11 +10,11 @@ import xxhash
 
 _LONG_WORD_BYTES = 32
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**17
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into about a megabyte of ``text`` each, which bounds the arrays made from them."""
+    """Cut batches between rows into so little ``text`` that the arrays made from it stay in the processor's cache."""
     for batch in batches:
         passed = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _SLICE_BYTES
         starts = np.flatnonzero(np.diff(passed, prepend=-1))
@@ -32,7 +32,7 @@ def join_texts(texts: pa.Array | pa.ChunkedArray, gap: bytes) -> tuple[bytes, np
 def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and exclusive ends of the stretches of true ``flags``."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+    return edges[::2].copy(), edges[1::2].copy()
 
 
 def find_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -43,21 +43,29 @@ def find_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one map in which every input bit affects every output bit."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values
+
+
+_SEEDS_BY_LENGTH = scramble(np.arange(_LONG_WORD_BYTES + 1, dtype=np.uint64))
 
 
 def hash_pieces(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash stretches of ``data``: the short ones all together, eight bytes at a time, and the long ones singly."""
     eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
     lengths = ends - starts
-    hashes = scramble(lengths.astype(np.uint64))
-    for done in range(0, _LONG_WORD_BYTES, 8):
-        more = np.flatnonzero(lengths > done) if done else slice(None)
-        block = eight_bytes_at[starts[more] + done] & _LOW_BYTES[np.minimum(lengths[more] - done, 8)]
+    block = eight_bytes_at[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes, more = scramble(_SEEDS_BY_LENGTH.take(lengths, mode="clip") ^ block), np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[more] - done
+        block = eight_bytes_at[starts[more] + done] & _LOW_BYTES.take(left, mode="clip")
         hashes[more] = scramble(hashes[more] ^ block)
-    for index in np.flatnonzero(lengths > _LONG_WORD_BYTES):
+        more = more[left > 8]
+    for index in more:
         hashes[index] = xxhash.xxh3_64_intdigest(data[starts[index] : ends[index]])
     return hashes
 

@@ -13,6 +13,7 @@ Shingles are compared by 64-bit hashes.
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -93,26 +94,32 @@ def _is_similar[T: (Column, np.ndarray)](overlap: T, both_sizes: T, least: Fract
     return overlap * least.denominator >= (both_sizes - overlap) * least.numerator
 
 
-def _shingle_sets(batch: pa.Table, shingle_words: int) -> list[np.ndarray]:
-    words, bounds = hash_words(batch["text"])
+def _shingle_sets(rows: pa.RecordBatch, shingle_words: int) -> counting.Hashed:
+    """The documents' sets end to end, and their sizes."""
+    words, bounds = hash_words(rows["text"])
     *_, shingles = hash_ngrams(words, bounds, shingle_words)
-    whole = (shingles[start:end][min(shingle_words, end - start) - 1 :] for start, end in pairwise(bounds))
-    return [np.unique_counts(hashes).values for hashes in whole]
+    is_member = np.zeros(len(shingles), bool)
+    for start, end in pairwise(bounds.tolist()):
+        if start < end:
+            first = min(start + shingle_words, end) - 1
+            shingles[first:end].sort()
+            is_member[first] = True
+            is_member[first + 1 : end] = shingles[first + 1 : end] != shingles[first : end - 1]
+    members = np.flatnonzero(is_member)
+    return counting.Hashed(shingles[members], np.diff(members.searchsorted(bounds)))
 
 
 def _profiles(
     texts: DataFrame, shingle_words: int, least: Fraction, frequency_classes: Sequence[int], batch_bytes: int
 ) -> DataFrame:
     """A row per document. Only those that can have a link get more than their id and size."""
-
-    def hashes_of(batch: pa.Table) -> np.ndarray:
-        return np.concatenate(_shingle_sets(batch, shingle_words))
+    hashes_of = partial(_shingle_sets, shingle_words=shingle_words)
 
     def describe(shingles: np.ndarray, frequencies: np.ndarray) -> dict:
         n_shared = np.count_nonzero(frequencies > 1)
         if n_shared == 0 or n_shared * least.denominator < len(shingles) * least.numerator:
             return {}
-        rarest_first = np.lexsort((shingles, frequencies))[-n_shared:]
+        rarest_first = frequencies.argsort(kind="stable")[-n_shared:]
         shared = shingles[rarest_first]
         return {
             "n_shared": n_shared,
@@ -122,19 +129,17 @@ def _profiles(
             "arity_counts": np.bincount(np.searchsorted(frequency_classes, frequencies[rarest_first]) + 1),
         }
 
-    def profile(batch: pa.Table, count_of: counting.CountOf) -> pa.Table:
-        sets = _shingle_sets(batch, shingle_words)
-        counts = np.split(count_of(np.concatenate(sets)), np.cumsum(list(map(len, sets))))
+    def profile(rows: pa.RecordBatch, sets: counting.Hashed, counts: np.ndarray) -> pa.RecordBatch:
         described = [
-            {"doc_id": doc_id, "n_shingles": len(shingles), **describe(shingles, frequencies)}
-            for doc_id, shingles, frequencies in zip(batch["doc_id"].to_pylist(), sets, counts)
+            {"doc_id": doc_id, "n_shingles": end - start, **describe(sets.hashes[start:end], counts[start:end])}
+            for doc_id, (start, end) in zip(rows["doc_id"].to_pylist(), pairwise([0, *sets.layout.cumsum().tolist()]))
         ]
-        return pa.Table.from_pylist(described, _PROFILES)
+        return pa.RecordBatch.from_pylist(described, _PROFILES)
 
     batches, shards = counting.deal_batches(texts, batch_bytes)
     exploded = counting.explode_keys(batches, hashes_of, shards)
     joined = counting.join_counts(exploded, counting.count_table(exploded, min_count=2))
-    return counting.map_with_counts(batches, joined, shards, profile, from_arrow_schema(_PROFILES).toDDL())
+    return counting.map_with_counts(batches, hashes_of, joined, shards, profile, _PROFILES)
 
 
 def _one_per_twin_key(profiles: DataFrame) -> DataFrame:

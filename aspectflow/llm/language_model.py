@@ -14,6 +14,7 @@ and a repeated id is counted and scored once.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from aspectflow.llm import counting
 from aspectflow.llm.frames import store, texts_of
 from aspectflow.llm.hashing import hash_ngrams, hash_words
 
-_SCORES = "doc_id long, n_words long, n_unknown long, n_backed_off long, log10_score double"
+_TOO_LONG = 1
+_COUNTED = ("doc_id", "n_words", "n_unknown", "n_backed_off")
+_SCORES = pa.schema({**dict.fromkeys(_COUNTED, pa.int64()), "log10_score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -61,31 +64,23 @@ def score_against_rest(
     return _score(batches, exploded, model, backoff, leave_own_out=True)
 
 
-@dataclass(frozen=True)
-class _Ngrams:
-    """Row n holds the n-gram that ends at each word. The empty n-gram of row 0 counts the words themselves."""
-
-    hashes: np.ndarray
-    exists: np.ndarray
-    doc: np.ndarray
+def _ngrams(rows: pa.RecordBatch, order: int) -> counting.Hashed:
+    """For n from 0 to ``order``, the n-gram that ends at each word; and each document's number of words.
 
-
-def _ngrams(batch: pa.Table, order: int) -> _Ngrams:
-    words, bounds = hash_words(batch["text"])
-    doc = np.repeat(np.arange(len(batch)), np.diff(bounds))
-    exists = np.arange(order + 1)[:, None] <= np.arange(len(words)) - bounds[doc] + 1
-    return _Ngrams(np.stack([np.zeros_like(words), *hash_ngrams(words, bounds, order)]), exists, doc)
+    The empty n-gram counts the words themselves. Near the start of a text, ``_TOO_LONG`` fills the places.
+    """
+    words, bounds = hash_words(rows["text"])
+    lengths = np.diff(bounds)
+    hashes = np.stack([np.zeros_like(words), *hash_ngrams(words, bounds, order)])
+    for place in range(order - 1):
+        hashes[place + 2 :, bounds[:-1][lengths > place] + place] = _TOO_LONG
+    return counting.Hashed(hashes.ravel(), lengths)
 
 
 def _explode(batches: DataFrame, order: int, shards: int) -> DataFrame:
     if order < 1:
         raise ValueError("order must be at least 1")
-
-    def hashes_of(batch: pa.Table) -> np.ndarray:
-        ngrams = _ngrams(batch, order)
-        return ngrams.hashes[ngrams.exists]
-
-    return counting.explode_keys(batches, hashes_of, shards)
+    return counting.explode_keys(batches, partial(_ngrams, order=order), shards)
 
 
 def _score(
@@ -93,41 +88,25 @@ def _score(
 ) -> DataFrame:
     order = model.order
 
-    def sum_per_document(batch: pa.Table, count_of: counting.CountOf) -> pa.Table:
-        ngrams = _ngrams(batch, order)
-        found = count_of(ngrams.hashes[ngrams.exists])
-        counts = np.zeros(ngrams.hashes.shape, np.int64)
-        counts[ngrams.exists] = found
+    def sum_per_document(rows: pa.RecordBatch, ngrams: counting.Hashed, counts: np.ndarray) -> pa.RecordBatch:
+        hashes, counts = ngrams.hashes.reshape(order + 1, -1), counts.reshape(order + 1, -1)
+        doc, exists = np.repeat(np.arange(len(rows)), ngrams.layout), hashes != _TOO_LONG
         if leave_own_out:
-            _subtract_own(counts, ngrams)
-        frequency, matched = _longest_known(counts)
-        steps_back = ngrams.exists[1:].sum(axis=0) - matched
-
-        def total(values: np.ndarray | None, kind: type = np.int64) -> np.ndarray:
-            return np.bincount(ngrams.doc, values, len(batch)).astype(kind)
-
-        return pa.table(
-            {
-                "doc_id": batch["doc_id"],
-                "n_words": total(None),
-                "n_unknown": total(matched == 0),
-                "n_backed_off": total(steps_back > 0),
-                "log10_score": total(np.log10(frequency) + steps_back * np.log10(backoff), np.float64),
-            }
-        )
-
-    joined = counting.join_counts(exploded, model.counts)
-    scores = counting.map_with_counts(batches, joined, model.shards, sum_per_document, _SCORES)
+            counts[0] -= ngrams.layout[doc]
+            for of_length, grams in zip(counts[1:], hashes[1:]):
+                together, repeats = counting.group_equal(grams + doc.view(np.uint64))
+                of_length[together] -= np.repeat(repeats, repeats)
+        frequency, matched = _longest_known(counts.clip(0) * exists)
+        steps_back = exists[1:].sum(axis=0) - matched
+        by_word = (matched == 0, steps_back > 0, np.log10(frequency) + steps_back * np.log10(backoff))
+        sums = [np.bincount(doc, values, len(rows)) for values in by_word]
+        return pa.record_batch([rows["doc_id"], ngrams.layout, *sums], schema=_SCORES)
+
+    joined, hashes_of = counting.join_counts(exploded, model.counts), partial(_ngrams, order=order)
+    scores = counting.map_with_counts(batches, hashes_of, joined, model.shards, sum_per_document, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _subtract_own(counts: np.ndarray, ngrams: _Ngrams) -> None:
-    for row, hashes in zip(counts, ngrams.hashes):
-        order, repeats = counting.group_equal(hashes + ngrams.doc.view(np.uint64))
-        row[order] -= np.repeat(repeats, repeats)
-    np.maximum(counts, 0, out=counts)
-
-
 def _longest_known(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the relative frequency and the length of the longest counted n-gram that ends in it."""
     frequency, matched = 1 / (counts[0] + 1), np.zeros(counts.shape[1], np.int64)
