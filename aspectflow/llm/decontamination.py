@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import broadcast_if_small, fits_broadcast
-from aspectflow.llm.frames import let, store, texts_of, without
+from aspectflow.llm.frames import discard, let, store, texts_of, without
 
 _SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
 _OCCURRENCE = ["phrase", "length", "doc_id", "start"]

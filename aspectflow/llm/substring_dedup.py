@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aspectflow.llm.frames import let, store, texts_of, with_decisions
+from aspectflow.llm.frames import discard, let, store, texts_of, with_decisions
 from aspectflow.llm.hashing import find_words, join_texts, scramble, slices
 
 _GEAR_BYTES = 16
