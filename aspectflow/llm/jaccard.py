@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aspectflow.llm import counting
 from aspectflow.llm.components import smallest_reachable
-from aspectflow.llm.frames import store, texts_of, without
+from aspectflow.llm.frames import discard, store, texts_of, without
 from aspectflow.llm.hashing import hash_ngrams, hash_words
 from aspectflow.llm.signatures import prefix_signatures
 
@@ -80,6 +80,7 @@ def jaccard_join(
     verified = store(_verify(_meetings(blocks), least), "verified")
 
     linked = linkable.join(store(_outcomes(twins, verified, least), "twin-links"), "twin_key", "left")
+    discard(twins, blocks, verified)
     everything = linked.unionByName(profiles.where(F.col("twin_key").isNull()), allowMissingColumns=True)
     component = F.coalesce("component_id", "doc_id").alias("component_id")
     return everything.select("doc_id", "n_shingles", component, F.zeroifnull("n_links").alias("n_links"))
@@ -120,13 +121,16 @@ def _profiles(
         if n_shared == 0 or n_shared * least.denominator < len(shingles) * least.numerator:
             return {}
         rarest_first = frequencies.argsort(kind="stable")[-n_shared:]
-        shared = shingles[rarest_first]
+        shared, frequencies = shingles[rarest_first], frequencies[rarest_first]
+        # A rare edit or a stock line must not decide the block, or a large group would crumble into many small ones.
+        median = frequencies[n_shared // 2]
+        is_typical = (2 * frequencies > median) & (frequencies < 2 * median)
         return {
             "n_shared": n_shared,
             "twin_key": xxhash.xxh3_128_digest(shared, seed=len(shingles)),
-            "min_hash": shared.view(np.int64).min(),
+            "min_hash": shared[is_typical].view(np.int64).min(),
             "shared": shared.tobytes(),
-            "arity_counts": np.bincount(np.searchsorted(frequency_classes, frequencies[rarest_first]) + 1),
+            "arity_counts": np.bincount(np.searchsorted(frequency_classes, frequencies) + 1),
         }
 
     def profile(rows: pa.RecordBatch, sets: counting.Hashed, counts: np.ndarray) -> pa.RecordBatch:
