@@ -97,6 +97,7 @@ def rescore(given: Inputs) -> None:
     *options.SERVED_MODEL,
     option("--journal", "folder in which every run lists the messages that it appended", required=True),
     option("--summary", "daily summary to bring up to date afterwards"),
+    option("--least-id", "lowest new id, beyond those that other writers will use", type=int, default=2**62),
 )
 def backfill(given: Inputs) -> None:
     """Score the reviews that were published but never stored, and append them under new serial ids."""
@@ -105,7 +106,7 @@ def backfill(given: Inputs) -> None:
         raise UsageError("this table knows its messages; replay the topic with score-stream and a new checkpoint")
     _, model = given.model_source()()
     journal = SnapshotTable(given.spark, given.args.journal)
-    result_jobs.backfill_lost_results(given.topic().read(), results, model, journal)
+    result_jobs.backfill_lost_results(given.topic().read(), results, model, journal, given.args.least_id)
     if given.args.summary:
         result_jobs.merge_daily_summary(results.read(), SnapshotTable(given.spark, given.args.summary))
 
