@@ -9,7 +9,7 @@ from aspectflow.llm.frames import store
 def smallest_reachable(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each ``node`` that reaches a smaller one, with the smallest as its ``root``.
 
-    The number of rounds is logarithmic even for a chain. A step is a partial aggregation and a join whose hot keys
+    The number of steps is logarithmic even for a chain. Each one is a partial aggregation and a join whose hot keys
     Spark can split, so the neighbours of a node never meet in one task.
     """
     ordered = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))

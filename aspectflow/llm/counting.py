@@ -6,14 +6,14 @@ n-grams into *shards* by hash, and one row holds all distinct n-grams that a bat
     batches (batch, doc_id, text) -> exploded (shard, batch, keys, counts) -> count table (shard, keys, counts)
 
 There are as many shards as batches, so both have a bounded size. However common an n-gram is, its shard gets it only
-once from each batch. Inside its shard an n-gram is known by 40 bits of its hash; at the default batch size, about one
-in a million shares its count with another. A count is never too low.
+once from each batch. Inside its shard an n-gram is known by 40 or more bits of its hash, so that about one in a
+million shares its count with another. A count is never too low.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aspectflow.llm.hashing import slices
 
-# A task needs about 20 times this much memory. Rows stay well filled while the corpus is below 20,000 batches.
-BATCH_BYTES = 4 * 2**20
+# A task needs about 20 times its batch in memory.
+MIN_BATCH_BYTES, MAX_BATCH_BYTES = 4 * 2**20, 128 * 2**20
 
-_KEY_BITS = 40
-_MAX_SHARDS = 2 ** (64 - _KEY_BITS)
-_LAST_KEY = np.uint64(2**_KEY_BITS - 1)
-_ROW_BYTES = 64
+_TEXT_BYTES_PER_ROW = 200
+_BYTES_PER_DOCUMENT = 64
+_SPARE_KEY_BITS = 17
 _EXPLODED = pa.schema({"shard": pa.int64(), "batch": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 
 
@@ -41,29 +40,53 @@ class Hashed(NamedTuple):
     layout: np.ndarray
 
 
+class Shards(NamedTuple):
+    """How many shards there are. A *key* is a shard's number followed by ``key_bits`` bits of a hash."""
+
+    number: int
+    key_bits: int
+
+    @classmethod
+    def for_corpus(cls, total_bytes: int, batch_bytes: int | None = None) -> Self:
+        """One per batch. Beyond some 80 GB, batches grow as the root of the corpus, which keeps the rows filled."""
+        filling = min(max(math.isqrt(total_bytes * _TEXT_BYTES_PER_ROW), MIN_BATCH_BYTES), MAX_BATCH_BYTES)
+        number = max(math.ceil(total_bytes / (batch_bytes or filling)), 1)
+        wanted_bits = max(batch_bytes or 0, filling).bit_length() + _SPARE_KEY_BITS
+        return cls(number, min(wanted_bits, 64 - number.bit_length()))
+
+    @property
+    def last_key(self) -> np.uint64:
+        return np.uint64(2**self.key_bits - 1)
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Scale the leading bits of each hash down to the number of its shard."""
+        shard = (hashes >> self.key_bits) * np.uint64(self.number) >> (64 - self.key_bits)
+        return (shard << self.key_bits) | (hashes & self.last_key)
+
+
 HashesOf = Callable[[pa.RecordBatch], Hashed]
 Finish = Callable[[pa.RecordBatch, Hashed, np.ndarray], pa.RecordBatch]
 
 
-def deal_batches(texts: DataFrame, batch_bytes: int) -> tuple[DataFrame, int]:
-    """Give every text a ``batch`` that depends on its id alone. Also returns the number of batches."""
-    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    n_batches = min(math.ceil(total / batch_bytes), _MAX_SHARDS)
-    return texts.select(F.pmod(F.xxhash64("doc_id"), n_batches).alias("batch"), "doc_id", "text"), n_batches
+def deal_batches(texts: DataFrame, batch_bytes: int | None) -> tuple[DataFrame, Shards]:
+    """Give every text a ``batch`` that depends on its id alone, and choose as many shards as there are batches."""
+    total = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT)).first()[0] or 0
+    shards = Shards.for_corpus(total, batch_bytes)
+    return texts.select(F.pmod(F.xxhash64("doc_id"), shards.number).alias("batch"), "doc_id", "text"), shards
 
 
-def explode_keys(batches: DataFrame, hashes_of: HashesOf, shards: int) -> DataFrame:
+def explode_keys(batches: DataFrame, hashes_of: HashesOf, shards: Shards) -> DataFrame:
     """The distinct hashes of every batch, and how often it holds each, by shard."""
 
     def explode(batch: pa.Table) -> pa.Table:
-        keys = np.concatenate([_to_keys(hashes_of(rows).hashes, shards) for rows in slices(batch.to_batches())])
+        keys = np.concatenate([shards.keys(hashes_of(rows).hashes) for rows in slices(batch.to_batches())])
         keys.sort()
         cells, start = {"shard": [], "keys": [], "counts": []}, 0
         compressor = _compressor()
         while start < len(keys):
-            end = keys.searchsorted(keys[start] | _LAST_KEY, side="right")
+            end = keys.searchsorted(keys[start] | shards.last_key, side="right")
             distinct, counts = _distinct(keys[start:end])
-            cells["shard"].append(int(keys[start]) >> _KEY_BITS)
+            cells["shard"].append(int(keys[start]) >> shards.key_bits)
             cells["keys"].append(_pack(_gaps(distinct), compressor))
             cells["counts"].append(_pack(counts, compressor))
             start = end
@@ -105,7 +128,7 @@ def join_counts(exploded: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def map_with_counts(
-    batches: DataFrame, hashes_of: HashesOf, joined: DataFrame, shards: int, finish: Finish, schema: pa.Schema
+    batches: DataFrame, hashes_of: HashesOf, joined: DataFrame, shards: Shards, finish: Finish, schema: pa.Schema
 ) -> DataFrame:
     """Run ``finish(rows, hashed, counts)`` on a few documents at a time, with the joined count of each of their hashes.
 
@@ -117,7 +140,7 @@ def map_with_counts(
         keys = np.empty(sum(len(hashed.hashes) for _, hashed in pieces), np.uint64)
         bounds = np.cumsum([0, *(len(hashed.hashes) for _, hashed in pieces)])
         for (_, hashed), (start, end) in zip(pieces, pairwise(bounds)):
-            keys[start:end] = _to_keys(hashed.hashes, shards)
+            keys[start:end] = shards.keys(hashed.hashes)
         keys.sort()
         counts = _unpack_all(answers.sort_by("shard")["counts"])
         is_counted = _is_first(keys)
@@ -125,7 +148,7 @@ def map_with_counts(
         count_of = _lookup(keys[is_counted], counts[counts > 0])
 
         def in_given_order(hashes: np.ndarray) -> np.ndarray:
-            wanted, found = _to_keys(hashes, shards), np.empty(len(hashes), np.int64)
+            wanted, found = shards.keys(hashes), np.empty(len(hashes), np.int64)
             ascending = wanted.argsort()
             found[ascending] = count_of(wanted[ascending])
             return found
@@ -162,12 +185,6 @@ def _lookup(keys: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], np.n
     return count_of if len(keys) else np.zeros_like
 
 
-def _to_keys(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Scale the leading bits of each hash down to the number of its shard."""
-    shard = (hashes >> _KEY_BITS) * np.uint64(shards) >> (64 - _KEY_BITS)
-    return (shard << _KEY_BITS) | (hashes & _LAST_KEY)
-
-
 def _gaps(ascending: np.ndarray) -> np.ndarray:
     gaps = ascending.copy()
     gaps[1:] -= ascending[:-1]

@@ -57,7 +57,7 @@ def jaccard_join(
     threshold: float = 0.8,
     frequency_classes: Sequence[int] = (32, 1_024),
     block_size: int = 512,
-    batch_bytes: int = counting.BATCH_BYTES,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more; a tie links.
 
@@ -111,7 +111,7 @@ def _shingle_sets(rows: pa.RecordBatch, shingle_words: int) -> counting.Hashed:
 
 
 def _profiles(
-    texts: DataFrame, shingle_words: int, least: Fraction, frequency_classes: Sequence[int], batch_bytes: int
+    texts: DataFrame, shingle_words: int, least: Fraction, frequency_classes: Sequence[int], batch_bytes: int | None
 ) -> DataFrame:
     """A row per document. Only those that can have a link get more than their id and size."""
     hashes_of = partial(_shingle_sets, shingle_words=shingle_words)

@@ -2,6 +2,7 @@
 
 The model is a count table partitioned by hash. Scoring explodes the documents into n-grams, joins them to that table
 and sums per document; nothing is broadcast or collected. Words are separated by ASCII white space, A-Z lower-cased.
+``batch_bytes`` fixes how much text a task takes at once; by default it follows the size of the corpus.
 
 A word's score is the relative frequency of the longest known n-gram that ends in it, times ``backoff`` for each word
 of context given up. An unknown word backs off once more, to 1 / (words counted + 1). Both scorers return:
@@ -35,18 +36,18 @@ class NgramModel:
     """The counts of all n-grams of up to ``order`` words, in a table with one row for each of its ``shards``."""
 
     counts: DataFrame
-    shards: int
+    shards: counting.Shards
     order: int
 
 
-def fit_ngram_model(docs: DataFrame, order: int = 3, batch_bytes: int = counting.BATCH_BYTES) -> NgramModel:
+def fit_ngram_model(docs: DataFrame, order: int = 3, batch_bytes: int | None = None) -> NgramModel:
     """Count every n-gram of a corpus, typically one of trusted text."""
     batches, shards = counting.deal_batches(texts_of(docs), batch_bytes)
     return NgramModel(store(counting.count_table(_explode(batches, order, shards)), "ngram-counts"), shards, order)
 
 
 def score_with_model(
-    docs: DataFrame, model: NgramModel, backoff: float = 0.4, batch_bytes: int = counting.BATCH_BYTES
+    docs: DataFrame, model: NgramModel, backoff: float = 0.4, batch_bytes: int | None = None
 ) -> DataFrame:
     """Score every document under a model of another corpus."""
     batches, _ = counting.deal_batches(texts_of(docs), batch_bytes)
@@ -54,7 +55,7 @@ def score_with_model(
 
 
 def score_against_rest(
-    docs: DataFrame, order: int = 3, backoff: float = 0.4, batch_bytes: int = counting.BATCH_BYTES
+    docs: DataFrame, order: int = 3, backoff: float = 0.4, batch_bytes: int | None = None
 ) -> DataFrame:
     """Score every document under the model of all other documents. Copies vouch for each other, so drop them first."""
     batches, shards = counting.deal_batches(texts_of(docs), batch_bytes)
@@ -77,7 +78,7 @@ def _ngrams(rows: pa.RecordBatch, order: int) -> counting.Hashed:
     return counting.Hashed(hashes.ravel(), lengths)
 
 
-def _explode(batches: DataFrame, order: int, shards: int) -> DataFrame:
+def _explode(batches: DataFrame, order: int, shards: counting.Shards) -> DataFrame:
     if order < 1:
         raise ValueError("order must be at least 1")
     return counting.explode_keys(batches, partial(_ngrams, order=order), shards)

@@ -2,9 +2,11 @@ import math
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
 from aspectflow.llm import queries
+from aspectflow.llm.counting import MAX_BATCH_BYTES, Shards
 from aspectflow.llm.language_model import fit_ngram_model, score_against_rest, score_with_model
 from tests.llm.brute_force import backoff_score, ngram_counts
 from tests.llm.support import by_id, corpus, odd_texts, stored_texts
@@ -52,3 +54,11 @@ def test_texts_and_ngrams_are_shuffled_once_each(spark, small_dir):
     scores.collect()
     plan = scores._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("ReusedExchange") == 2 and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("total_bytes", [1, 10**9, 10**12, 10**14])
+def test_shards_stay_bounded_and_their_rows_filled_at_any_size(total_bytes):
+    shards = Shards.for_corpus(total_bytes)
+    assert total_bytes / shards.number <= MAX_BATCH_BYTES and total_bytes / shards.number**2 >= min(total_bytes, 150)
+    extremes = shards.keys(np.array([0, 2**64 - 1], np.uint64)) >> shards.key_bits
+    assert extremes.tolist() == [0, shards.number - 1]
