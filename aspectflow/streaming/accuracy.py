@@ -16,11 +16,17 @@ from aspectflow.streaming.runtime import StreamRun, is_merged
 
 
 def _drop_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication has no partial step; this keeps a flood of copies from reaching one task."""
+    """Drop the copies within a batch and of the batch before, so that a flood of one key leaves a task only once.
+
+    Streaming deduplication has no partial step of its own.
+    """
+    previous = None
     for batch in batches:
         numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
         firsts = numbered.group_by(OUTPUT_KEY, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+        fresh = firsts.join(previous, OUTPUT_KEY, join_type="left anti", use_threads=False) if previous else firsts
+        yield batch.take(fresh["row_min"].combine_chunks())
+        previous = firsts
 
 
 def maintain_live_accuracy(

@@ -6,10 +6,12 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aspectflow import cluster
 from aspectflow.models.features import TextSettings
+from aspectflow.operators.ranges import Ranges, running_total
 from aspectflow.sources.tables import read_table
 from aspectflow.training.epochs import LinearLearner, train_epochs
 from aspectflow.training.examples import prepare_examples
@@ -61,3 +63,11 @@ def test_training_gives_the_same_model_after_its_cached_shards_are_lost(spark, m
         (rebuilt,) = train_epochs(examples, LinearLearner(), epochs=1)
     assert examples.shards > 1
     assert rebuilt.weights == pytest.approx(kept.weights)
+
+
+def test_a_running_total_is_exact_although_its_hot_group_is_split(spark):
+    rows = spark.range(3_000).selectExpr("struct(if(id % 3 = 0, NULL, id % 50)) AS key", "id", "id % 7 AS amount")
+    in_one_task = rows.withColumn("total", F.sum("amount").over(Window.partitionBy("key").orderBy("id")))
+    assert_same_rows(running_total(rows, "key", ["id"], "amount"), in_one_task)
+    sizes = rows.groupBy(Ranges.of(rows, "key", "id").number()).count()
+    assert sizes.agg(F.max("count")).first()[0] < 300

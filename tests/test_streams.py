@@ -27,7 +27,17 @@ from aspectflow.streaming.runtime import StreamRun
 from aspectflow.streaming.scoring import ProductionFollower, Scorer, fixed_model, reject_folder, scored_message_folder
 from tests import brute_force
 from tests.odd_tables import NEWEST_VERSION, PRODUCTION_VERSION, TABLES, WEIGHTLESS_MODEL
-from tests.support import add_file, assert_matches_sql, assert_same_rows, codes_of, records, result_row, rows, stored
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    codes_of,
+    records,
+    result_row,
+    rows,
+    session_settings,
+    stored,
+)
 
 MESSAGES = TABLES["review_messages"]
 REVIEWS = brute_force.topic_reviews(MESSAGES)
@@ -92,6 +102,11 @@ def test_an_interrupted_stream_ends_with_the_batch_result(run_interrupted, odd_d
     assert_matches_sql(run_interrupted(getattr(streams, name), *streamed), odd_dir, getattr(streams_sql, name.upper()))
 
 
+def test_live_accuracy_is_the_same_when_copies_fall_into_different_arrow_batches(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_matches_sql(streams.stream_live_accuracy(spark, odd_dir), odd_dir, streams_sql.STREAM_LIVE_ACCURACY)
+
+
 def test_a_live_report_has_one_file_per_day(spark, odd_dir):
     counts = streams.stream_dashboard_counts(spark, odd_dir)
     assert len(counts.inputFiles()) == counts.selectExpr("date(minute_start)").distinct().count()
