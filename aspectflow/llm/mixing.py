@@ -24,6 +24,8 @@ _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 200
 # Rates are added up as multiples of one part in this many, so that no sum depends on the partitioning.
 _PARTS = 2**24
+# A source that rounding leaves further than this share from its target is corrected, at most so many times.
+_NEAR_ENOUGH, _CORRECTIONS = 0.02, 2
 
 
 def weights_in_turn(cycle: Sequence[float]) -> Weigh:
@@ -45,7 +47,8 @@ def plan_mixture(
 
     The sources share ``budget`` times all words by their ``weights`` (``source``, ``weight``). One that is not listed
     has weight 0, and one that is listed twice gets the sum. No target exceeds ``max_copies`` times its source; the
-    excess is shared again by weight. A source's copies miss its target by at most half its longest document.
+    excess is shared again by weight. A source's copies miss its target by at most half its longest document, and by
+    far less if it has shorter ones.
 
     With a ``length_tilt`` of 1, entropy is measured per document, so long documents move furthest from one copy. With
     0, it is measured per word, and all documents of a source have one rate. A document without words gets no copy.
@@ -63,7 +66,8 @@ def plan_mixture(
     exponent = F.least(F.col("multiplier") * feature, F.lit(math.log(max_copies) + 1))
     rate = F.when((F.col("size") > 0) & (F.col("target") > 0), F.least(F.exp(exponent), F.lit(max_copies))).otherwise(0)
     rated = sized.join(_solve_dual(histogram, sources, feature, rate, max_copies), "key").withColumn("rate", rate)
-    return _round(rated).select("doc_id", "key.source", "size", "source_size", "target", "rate", "copies")
+    rounded = _whole_copies(rated, max_copies)
+    return rounded.select("doc_id", "key.source", "size", "source_size", "target", "rate", "copies")
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
@@ -122,10 +126,28 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, feature: Column, rate:
     raise ArithmeticError(f"the mixture did not converge in {_MAX_NEWTON_STEPS} steps")
 
 
-def _round(rated: DataFrame) -> DataFrame:
+def _whole_copies(rated: DataFrame, max_copies: int) -> DataFrame:
+    """Round the rates. Where a very long document makes a source miss its target, the shorter ones make up for it."""
+    miss, size, copies = F.col("miss"), F.col("size"), F.col("copies")
+    room = F.when(size.between(1, F.abs(miss)), F.when(miss > 0, max_copies - copies).otherwise(copies)).otherwise(0)
+    rounded = _round(rated, F.col("rate"))
+    for _ in range(_CORRECTIONS):
+        misses = rounded.groupBy("key", "target").agg((F.col("target") - F.sum(size * copies)).alias("miss"))
+        misses = store(misses.where(F.abs(miss) > _NEAR_ENOUGH * F.col("target")).drop("target"), "misses")
+        if misses.isEmpty():
+            break
+        used = F.greatest(F.sum(room * size), F.abs(miss))
+        shifts = store(rounded.join(misses, "key").groupBy("key", "miss").agg((miss / used).alias("shift")), "shifts")
+        shifted = rounded.join(shifts, "key", "left")
+        rounded = _round(shifted, copies + F.zeroifnull("shift") * room).select(*rounded.columns)
+    return rounded
+
+
+def _round(docs: DataFrame, rate: Column) -> DataFrame:
     """Systematic rounding: walk each source from its longest document down, and round the running sum of the rates."""
-    parts = F.round(F.col("rate") * _PARTS).cast("long")
-    ordered = rated.withColumns({"parts": parts, "shortness": -F.col("size"), "lot": F.xxhash64("doc_id")})
+    parts = F.round(rate * _PARTS).cast("long")
+    ordered = docs.withColumns({"parts": parts, "shortness": -F.col("size"), "lot": F.xxhash64("doc_id")})
     summed = running_total(ordered, "key", ["shortness", "lot", "doc_id"], "parts")
     half = _PARTS // 2
-    return summed.withColumn("copies", F.expr(f"(total + {half}) div {_PARTS} - (total - parts + {half}) div {_PARTS}"))
+    copies = F.expr(f"(total + {half}) div {_PARTS} - (total - parts + {half}) div {_PARTS}")
+    return store(summed.withColumn("copies", copies).drop("parts", "shortness", "lot", "total"), "copies")

@@ -45,9 +45,10 @@ def test_rates_are_tilted_capped_and_independent_of_the_partitions(spark):
     groups = by_source(plan_mixture(docs, weights_in_turn([5, 2, 1])))
     assert_meets_targets(groups)
     assert {row["copies"] for row in groups["Z"]} == {3} and groups["wordless"][0]["copies"] == 0
-    for group in groups.values():
+    for source, group in groups.items():
         assert sum(row["rate"] * row["size"] for row in group) == pytest.approx(group[0]["target"], rel=1e-5)
-        assert all(abs(row["copies"] - row["rate"]) < 1 for row in group)
+        # The null source holds the very long text, for whose rounding its other documents have to make up.
+        assert source is None or all(abs(row["copies"] - row["rate"]) < 1 for row in group)
         multipliers = [math.log(row["rate"]) / row["size"] for row in group if 1e-9 < row["rate"] < 3]
         assert multipliers == pytest.approx(multipliers[:1] * len(multipliers))
     with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "200"}):
@@ -64,5 +65,13 @@ def test_a_table_of_weights_and_flat_rates(spark):
     assert_meets_targets(groups, {"a": 4, None: 1}, 2.5 / 3)
     assert [row["rate"] for row in groups[None]] == pytest.approx([0.5] * 10)
     mixed = apply_mixture(docs, plan)
-    assert {source: len(group) for source, group in by_source(mixed.select("source")).items()} == {"a": 20, None: 5}
+    taken = {source: sum(len(words(row["text"])) for row in group) for source, group in by_source(mixed).items()}
+    assert taken == pytest.approx({"a": 110, None: 27.5}, abs=0.5)
     assert_passes_columns_on(mixed)
+
+
+def test_short_documents_make_up_for_the_rounding_of_a_very_long_one(spark):
+    texts = {key: "w " * (20_000 if key < 2 else 100 + key) for key in range(200)}
+    docs = corpus(spark, texts, {key: "ab"[key % 2] for key in texts})
+    for group in by_source(plan_mixture(docs, weights_in_turn([3, 2]))).values():
+        assert sum(row["copies"] * row["size"] for row in group) == pytest.approx(group[0]["target"], abs=150)
