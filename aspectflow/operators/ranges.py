@@ -60,9 +60,9 @@ def running_total(rows: DataFrame, group: str, order: list[str], amount: str) ->
     ranges = Ranges.of(rows, group, *order)
     ranged = rows.withColumn("range", ranges.number())
     split = ranged.join(ranges.split_keys(rows.sparkSession), group, "semi")
-    pieces = split.groupBy(group, "range").agg(F.sum(amount).alias("piece"))
+    # There are two pieces per cut at most, which one task adds up and all others are sent.
+    pieces = split.groupBy(group, "range").agg(F.sum(amount).alias("piece")).repartition(1)
     so_far = F.sum("piece").over(Window.partitionBy(group).orderBy("range"))
-    # Two rows per cut at most.
     carried = F.broadcast(pieces.select(group, "range", (so_far - F.col("piece")).alias("carried")))
     in_range = Window.partitionBy("range", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.zeroifnull("carried") + F.sum(amount).over(in_range)
