@@ -9,6 +9,7 @@ its rules in each of them. Neither side is broadcast, so a list of many millions
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aspectflow.cluster import broadcast_if_small
 from aspectflow.llm.frames import ascii_lower, store
 from aspectflow.operators.ranges import Ranges
 
@@ -29,10 +30,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     without ``://``, has an empty host and path. Rows equal in id, host and path give one row, and a null id is an id
     like any other. A rule without a host is ignored, a null path fits all, and every verdict but ``allow`` blocks.
     """
-    parts = r"://([^/?#]*)([^?#]*)"
-    url = F.coalesce("url", F.lit(""))
-    host, path = ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
-    addresses = pages.select("page_id", host.alias("host"), path.alias("path"))
+    addresses = pages.select(*_address())
     rules = store(_canonical_rules(rules), "url-rules")
 
     domains = rules.select(_host_key("host").alias("key"), F.col("host").alias("entry")).distinct()
@@ -47,6 +45,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     return best.select(*addresses.columns, "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 
+def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+    """The pages that ``judge_urls`` allows, with all their columns and repeats. Each row goes by its own URL.
+
+    The pages themselves are shuffled only if the blocked addresses are too many to broadcast.
+    """
+    blocked = judge_urls(pages, rules, default).where("verdict != 'allow'").drop("rule", "verdict")
+    unwanted = broadcast_if_small(store(blocked, "blocked-pages")).select(F.struct("*").alias("address"))
+    packed = pages.select(F.struct(*_address()).alias("address"), F.struct("*").alias("row"))
+    return packed.join(unwanted, "address", "left_anti").select("row.*")
+
+
+def _address() -> list[Column]:
+    parts = r"://([^/?#]*)([^?#]*)"
+    url = F.coalesce("url", F.lit(""))
+    host, path = ascii_lower(F.regexp_extract(url, parts, 1)), F.regexp_extract(url, parts, 2)
+    return [F.col("page_id"), host.alias("host"), path.alias("path")]
+
+
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     path = F.coalesce("path", F.lit("")).alias("path")
     verdict = F.when(F.every(F.col("verdict").eqNullSafe("allow")), "allow").otherwise("block").alias("verdict")

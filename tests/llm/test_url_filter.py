@@ -3,7 +3,7 @@ from random import Random
 
 from aspectflow.cluster import literal_table
 from aspectflow.llm import queries
-from aspectflow.llm.url_filter import judge_urls
+from aspectflow.llm.url_filter import drop_blocked, judge_urls
 from tests.llm.support import lower
 from tests.support import assert_same_rows, physical_plan, stored
 
@@ -69,3 +69,13 @@ def test_odd_urls_and_rules(spark):
 def test_empty_tables(spark):
     assert judge(spark, [], queries.URL_RULES).count() == 0
     assert_same_rows(judge(spark, [(1, "x://a/b")], []), [(1, "a", "/b", None, "allow")])
+
+
+def test_blocked_rows_go_and_all_others_stay_as_they_are(spark):
+    allowed = [(1, "http://a.example/", 1, "x"), (1, "http://a.example/", 1, "x"), (None, None, 2, None)]
+    blocked = [(1, "http://a.example/ads/", 3, "y"), (None, "http://B.a.example/ads/1", 4, "z")]
+    pages = literal_table(spark, allowed + blocked, "page_id long, url string, row int, host string")
+    rules = literal_table(spark, [("a.example", "/ads/", "block")], "host string, path string, verdict string")
+    kept = drop_blocked(pages, rules)
+    assert kept.columns == pages.columns
+    assert list(map(tuple, kept.orderBy("row").collect())) == allowed
