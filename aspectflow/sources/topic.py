@@ -5,16 +5,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType
 
 from aspectflow.functions.clock import time_literal, utc_now
 from aspectflow.functions.messages import MAX_TOPIC_PARTITIONS
-from aspectflow.schema import MESSAGES
+from aspectflow.schema import MESSAGES, table_schema
 from aspectflow.sources import files
 from aspectflow.sources.tables import stream_parquet
 
 # monotonically_increasing_id() keeps a row's number within its task in this many low bits.
 _ROW_NUMBER_BITS = 33
 
+_FILE_ENDS = table_schema(file_name=StringType(), topic_partition=IntegerType(), next_offset=LongType())
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rename the columns of Spark's Kafka source, giving the record time in UTC."""
@@ -78,8 +81,7 @@ class FolderTopic:
         )
         if files.exists(self.spark, self.path):
             # At most MAX_TOPIC_PARTITIONS rows.
-            ends = self.read().groupBy("topic_partition").agg((F.max("topic_offset") + 1).alias("next_offset"))
-            messages = messages.join(F.broadcast(ends), "topic_partition", "left")
+            messages = messages.join(F.broadcast(self._next_offsets()), "topic_partition", "left")
             messages = messages.withColumn("topic_offset", F.expr("topic_offset + coalesce(next_offset, 0)"))
         files.append_parquet(messages.select(*MESSAGES.names), self.path)
 
@@ -91,5 +93,20 @@ class FolderTopic:
         """Follow the folder from its oldest file, at most ``max_per_batch`` files at a time."""
         return stream_parquet(self.spark, self.path, MESSAGES, max_per_batch)
 
+    def _next_offsets(self) -> DataFrame:
+        """Where each topic partition goes on. A file is read for this once; its ends are then kept in a hidden log.
+
+        The log outlives the files, so their offsets, and the result ids made of them, are not used again.
+        """
+        log, reader = f"{self.path}/_log/ends", self.spark.read.schema(_FILE_ENDS)
+        files.make_folder(self.spark, log)
+        # A name per file, as in the folder's own listing.
+        logged = {row.file_name for row in reader.parquet(log).select("file_name").distinct().collect()}
+        if fresh := [path for path in files.scanned_paths(self.read()) if path.rpartition("/")[2] not in logged]:
+            messages = self.spark.read.schema(MESSAGES).parquet(*fresh).select("*", "_metadata.file_name")
+            next_offset = (F.max("topic_offset") + 1).alias("next_offset")
+            files.append_parquet(messages.groupBy("file_name", "topic_partition").agg(next_offset), log)
+        return reader.parquet(log).groupBy("topic_partition").agg(F.max("next_offset").alias("next_offset"))
+
 
 Topic = KafkaTopic | FolderTopic

@@ -78,6 +78,27 @@ def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
     assert sorted(rows(topic.read().select(*POSITION))) == [(part, offset) for part in (0, 1) for offset in range(6)]
 
 
+def test_a_folder_topic_reads_each_file_for_its_offsets_only_once(spark, tmp_path):
+    folder = tmp_path / "review topic"
+    topic = FolderTopic(spark, str(folder))
+    payloads = encode_messages(spark.range(0, 6, numPartitions=2).select(F.lit("same").alias("review")))
+    topic.publish(payloads)
+    oldest = {path: path.read_bytes() for path in folder.glob("*.parquet")}
+    topic.publish(payloads)
+    # Corrupted on purpose: a publisher that read these files again would fail.
+    for path, content in oldest.items():
+        path.write_bytes(bytes(len(content)))
+    topic.publish(payloads)
+    for path, content in oldest.items():
+        path.write_bytes(content)
+
+    positions = [(part, offset) for part in (0, 1) for offset in range(9)]
+    assert oldest and sorted(rows(topic.read().select(*POSITION))) == positions
+    writer = topic.stream().writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/streamed").awaitTermination()
+    assert sorted(rows(spark.read.parquet(f"{tmp_path}/streamed").select(*POSITION))) == positions
+
+
 def test_kafka_is_read_from_its_start_and_may_have_lost_offsets(spark):
     assert KafkaTopic(spark, "broker:9092", "reviews", {"minPartitions": "64"}).source_options(10) == {
         "kafka.bootstrap.servers": "broker:9092",
