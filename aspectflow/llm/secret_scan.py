@@ -37,19 +37,21 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _FOUND = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: ChainModel, whole_matches: bool = False) -> DataFrame:
     """Per document: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``), by start and then as in ``KINDS``.
 
     Positions count code points, and the end is exclusive. Spans of different patterns may overlap. A tagged span is
     added unless it lies within that of a pattern. A null text has no spans. A row without an id is left out, and a
     repeated id is scanned once.
+
+    The span of an assignment is its value. With ``whole_matches`` it starts at the name, such as ``token``.
     """
     # The tagger has N_FEATURES rows, however much it was trained on.
     shared = share(docs.sparkSession.sparkContext, tagger)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            spans = pa.array(_all_spans(batch["text"], shared.value), pa.list_(_SPAN))
+            spans = pa.array(_all_spans(batch["text"], shared.value, whole_matches), pa.list_(_SPAN))
             yield pa.record_batch([batch["doc_id"], spans], schema=_FOUND)
 
     return texts_of(docs).mapInArrow(scan, from_arrow_schema(_FOUND))
@@ -108,17 +110,18 @@ def fit_tagger_to_corpus(docs: DataFrame, n_examples: int = 3_000, excerpt_chars
     return fit_tagger([(text, spans + [span[1:] for span in more]) for (text, spans), more in zip(planted, matched)])
 
 
-def _all_spans(texts: pa.Array, tagger: ChainModel) -> list[list[Finding]]:
-    return list(map(_merge, _matched_spans(texts), _tagged_spans(texts, tagger)))
+def _all_spans(texts: pa.Array, tagger: ChainModel, whole_matches: bool = False) -> list[list[Finding]]:
+    return list(map(_merge, _matched_spans(texts, whole_matches), _tagged_spans(texts, tagger)))
 
 
-def _matched_spans(texts: pa.Array) -> list[list[Finding]]:
+def _matched_spans(texts: pa.Array, whole_matches: bool = False) -> list[list[Finding]]:
+    group = 0 if whole_matches else 1
     found: list[list[Finding]] = [[] for _ in range(len(texts))]
     for kind, (pattern, least) in PATTERNS.items():
         # Arrow's matcher is far faster than Python's, but does not tell where it matched.
         for index in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             matches = re.finditer(pattern, texts[index].as_py(), re.ASCII)
-            found[index] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[index] += [(kind, *match.span(group)) for match in matches if len(match[1]) >= least]
     return found
 
 

@@ -112,9 +112,9 @@ def mixture_targets(sizes: dict, weights: dict, budget: float = 1.0) -> dict:
         capped |= above
 
 
-def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str | None, assign_group: int = 2) -> list[tuple[str, int, int]]:
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = (("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
+    rules = (("assign", assign, assign_group, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16))
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules

@@ -34,7 +34,7 @@ def test_the_query_keeps_every_pattern_span_and_adds_little_to_prose(spark, medi
     found = queries.secret_spans(spark, medium_dir)
     figures = by_id(found, "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_tagged")
     for key, text in stored_texts(medium_dir).items():
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, assign_group=0)
         listed = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         assert figures[key][:4] == (*counts, sha256(",".join(listed).encode()).hexdigest())
@@ -42,6 +42,22 @@ def test_the_query_keeps_every_pattern_span_and_adds_little_to_prose(spark, medi
     assert sum(row[5] > 0 for row in figures.values()) <= 0.005 * len(figures)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = [
+        ("😀é PassWord' : 'abcdefghijkl'", (1, 0, 0), "assign:3:28"),
+        ("api_key=" + "0" * 16, (1, 0, 1), "assign:0:24,hex:8:24"),
+        ("my_token = AKIA" + "Z" * 14, (1, 1, 0), "assign:3:29,access:11:29"),
+        ("password = abcdefghijk", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = corpus(spark, {key: text for key, (text, _, _) in enumerate(cases)})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    figures = by_id(queries.secret_spans(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    for key, (_, counts, listed) in enumerate(cases):
+        assert ",".join(span for span in figures[key][4].split(",") if not span.startswith("tagged")) == listed
+        assert figures[key][:4] == (*counts, sha256(listed.encode()).hexdigest())
+
+
 def test_pattern_bounds_code_points_and_odd_texts(spark, tagger):
     samples = ["😀é PassWord' : 'abcdefghijkl", "token=abcdefghijk", "ſecret=abcdefghijklm", "token=token=abcdefgh"]
     samples += ["AKIA" + "A" * 13, "xAKIA" + "A" * 14, "a" * 15, "é" + "a" * 16 + "G", "api_key=" + "0" * 16]
