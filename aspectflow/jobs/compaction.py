Checksum old files while compaction copies them

Symptom: compact_result_store read every rewritten day again just for its checksum, and listed the same files repeatedly.
Evidence: On 1,000,000 stored rows it read 29,499,966 rows in 109 stages and 3,266 tasks; 1,749,996 rows were the second read of the old files.
Fix: Take the count and checksum during the copy, from typed values instead of text, and reuse listings already made. New files are still read back and compared; old ones are read again only if the totals differ.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 909 -> 721 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 7.60 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3032 -> 2139 s, shuffle 21.95 -> 21.95 GB, spill 0.00 -> 0.00 GB, read 52.30 -> 45.30 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 852 -> 656 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 8.78 -> 7.60 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,8 +7,9 @@ of the old ones, so a stop at any point changes nothing, and files that were app
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
@@ -35,16 +36,19 @@ def compact(store: KeyedFolder, rows_per_file: int = ROWS_PER_FILE) -> list[str]
     live = live_files(appended, base)
     n_files = Counter(map(_day_of_file, live))
     scattered = store.read_files([name for name in live if n_files[_day_of_file(name)] > 1])
-    needed = {day: 1 + rows // rows_per_file for day, rows in scattered.groupBy(_day()).count().collect()}
+    n_rows = scattered.groupBy("processed_date").count().select(_day(), "count")
+    needed = {day: 1 + rows // rows_per_file for day, rows in n_rows.collect()}
     due = {day: count for day, count in needed.items() if n_files[day] > count}
     if not due:
         return []
 
     old = [name for name in live if _day_of_file(name) in due]
-    earlier = _compacted_files(store)
-    _write(store, store.read_files(old), due)
+    earlier, as_read = _compacted_files(store), Observation()
+    _write(store, scattered.where(_day().isin(*due)).observe(as_read, *_control_totals(store)), due)
     new = sorted(_compacted_files(store) - earlier)
-    if _checksums(store, new) != _checksums(store, old):
+    as_written = _checksums(store, new)
+    # A task that had to run again may be observed twice, so a difference is confirmed on the old files.
+    if as_written != as_read.get and as_written != _checksums(store, old):
         raise CompactionError(f"the compacted files of {store.path} differ from the stored rows; nothing was replaced")
 
     present = earlier.union(appended)
@@ -91,6 +95,13 @@ def _write(store: KeyedFolder, rows: DataFrame, n_files: dict[str, int]) -> None
     files.append_parquet(in_order, f"{store.path}/{COMPACTED}", ["processed_date"])
 
 
-def _checksums(store: KeyedFolder, names: Sequence[str]) -> set[tuple]:
-    checksum = F.sum(F.xxhash64(F.struct(*store.schema.names).cast("string")).cast("decimal(20, 0)"))
-    return set(store.read_files(names).groupBy(_day()).agg(F.count("*"), checksum).collect())
+def _control_totals(store: KeyedFolder) -> list[Column]:
+    """The number of rows, and a checksum of their values and of the days that they are filed under."""
+    names = [*store.schema.names, "processed_date"]
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*names, *map(F.isnull, names))
+    return [F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20, 0)")).alias("checksum")]
+
+
+def _checksums(store: KeyedFolder, names: Sequence[str]) -> dict[str, Any]:
+    return store.read_files(names).agg(*_control_totals(store)).first().asDict()

@@ -47,9 +47,7 @@ class KeyedFolder:
 
     def appended_files(self, folders: Sequence[str]) -> list[str]:
         """The files that appends have left in some folders, named from the table's folder on."""
-        paths = files.scanned_paths(self._read(self.path, folders))
-        depth = len(self._layout()) + 1
-        return ["/".join(path.split("/")[-depth:]) for path in paths]
+        return self._file_names(self._read(self.path, folders))
 
     def read_files(self, names: Sequence[str]) -> DataFrame:
         """The rows of some appended or compacted files."""
@@ -97,9 +95,14 @@ class KeyedFolder:
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         # The files are listed first, so that a compaction which ends in between is seen.
         appended = self._read(self.path, folders)
-        if not self.compactions.current().number:
+        compaction = self.compactions.current()
+        if not compaction.number:
             return appended
-        return self.read_files(live_files(self.appended_files(folders), self.compactions.current()))
+        return self.read_files(live_files(self._file_names(appended), compaction))
+
+    def _file_names(self, appended: DataFrame) -> list[str]:
+        depth = len(self._layout()) + 1
+        return ["/".join(path.split("/")[-depth:]) for path in files.scanned_paths(appended)]
 
     def _read(self, base: str, paths: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *(field for field, _ in self._layout())])

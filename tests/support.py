@@ -4,7 +4,8 @@ import io
 import math
 import os
 import random
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -87,6 +88,21 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read(spark: SparkSession, action: Callable[[], Any]) -> int:
+    """How many rows the tasks of an action take from their sources."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting the rows read")
+    try:
+        action()
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets the stages that it skipped.
+    return sum(status.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Compare in any order, allowing for floating-point noise."""
 

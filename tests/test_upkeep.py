@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from aspectflow.cluster import literal_table
@@ -23,7 +24,7 @@ from aspectflow.sources.snapshots import KEEP_SETTING, SnapshotTable, upsert_by
 from aspectflow.streaming.scoring import Scorer, fixed_model, reject_folder, scored_message_folder
 from aspectflow.streaming.topic import send_log
 from tests.odd_tables import GOOD_MODEL
-from tests.support import assert_same_rows, physical_plan, result_row, rows, session_settings, table
+from tests.support import assert_same_rows, physical_plan, result_row, rows, rows_read, session_settings, table
 
 DAY = timedelta(days=1)
 
@@ -180,3 +181,57 @@ def test_compaction_keeps_every_row_through_stops_appends_and_replays(spark, fol
     folder.append(delivery(1))
     assert set(compaction.files_by_day(folder).values()) == {1}
     assert_holds(3)
+
+
+@pytest.fixture
+def scattered(spark, folder):
+    """Store two deliveries with null ids, texts, codes and times and a row that comes twice, and return their rows."""
+    first = [result_row(1, REPORT_TIME, 1) | {"pred_price": None}, result_row(None, None, None, None)]
+    second = [*[result_row(2, REPORT_TIME, 0, "")] * 2, result_row(3, None, 2, None)]
+    for delivery in (first, [], second):
+        folder.append(table(spark, "scored_reviews", delivery))
+    return rows(table(spark, "scored_reviews", first + second))
+
+
+def test_compaction_checks_the_old_rows_as_it_copies_them(spark, folder, scattered):
+    # They are counted, copied and read back.
+    assert rows_read(spark, lambda: compaction.compact(folder)) == 3 * len(scattered)
+    assert compaction.files_by_day(folder) == {"2024-01-31": 1, "undated": 1}
+    assert_same_rows(folder.read().select(*RESULTS.names), scattered)
+
+
+def test_compaction_leaves_a_day_that_needs_its_files(folder, scattered):
+    assert compaction.compact(folder, rows_per_file=3) == ["undated"]
+    assert compaction.files_by_day(folder) == {"2024-01-31": 2, "undated": 1}
+    assert_same_rows(folder.read().select(*RESULTS.names), scattered)
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize(
+    "damage",
+    [
+        {"pred_price": "pred_shipping", "pred_shipping": "pred_price"},
+        {"review": "coalesce(review, '')"},
+        {"processed_date": "date_add(processed_date, 1)"},
+    ],
+)
+def test_compaction_refuses_files_with_a_moved_null_another_text_or_another_day(folder, scattered, monkeypatch, damage):
+    append, changes = files.append_parquet, {name: F.expr(value) for name, value in damage.items()}
+    monkeypatch.setattr(files, "append_parquet", lambda new, *place: append(new.withColumns(changes), *place))
+    with pytest.raises(compaction.CompactionError):
+        compaction.compact(folder)
+    assert_same_rows(folder.read().select(*RESULTS.names), scattered)
+
+
+def test_compaction_accepts_sound_files_although_a_task_was_observed_twice(folder, scattered, monkeypatch):
+    once = Observation.get.fget
+    twice = property(lambda observation: {name: 2 * total for name, total in once(observation).items()})
+    monkeypatch.setattr(Observation, "get", twice)
+    assert compaction.compact(folder) == ["2024-01-31", "undated"]
+
+
+def test_reading_a_compacted_store_lists_its_folder_once(folder, scattered, monkeypatch):
+    compaction.compact(folder)
+    read, listed = KeyedFolder._read, []
+    monkeypatch.setattr(KeyedFolder, "_read", lambda *given: listed.extend(given[-1]) or read(*given))
+    assert folder.read().count() == len(scattered) and listed.count(folder.path) == 1
