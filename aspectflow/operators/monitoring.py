@@ -36,13 +36,18 @@ def missing_results(deliveries: DataFrame, results: DataFrame) -> DataFrame:
 def lost_messages(deliveries: DataFrame, results: DataFrame) -> DataFrame:
     """The messages without a result: of a text that is stored n times, all but the n that were sent first.
 
-    The messages of a stock text are numbered range by range, so they never meet in one task.
+    Both inputs are read once, before this returns. Only the texts with fewer results than messages are numbered, and
+    that range by range, so the messages of a stock text never meet in one task.
     """
     digest = F.unhex(F.sha2("review", 256)).alias("digest")
     messages = materialize(topic_reviews(deliveries).select("*", digest, F.lit(1).alias("one")))
-    stored = materialize(results.groupBy(digest).agg(F.count("*").alias("stored_rows")))
-    numbered = running_total(messages, "digest", ["sent_at", *POSITION], "one").join(stored, "digest", "left")
-    return numbered.where(F.col("total") > F.zeroifnull("stored_rows")).select(*POSITION, "review")
+    both = messages.select("digest", "one").unionByName(results.select(digest), allowMissingColumns=True)
+    published, stored_rows = F.count("one").alias("published"), F.count_if(F.isnull("one")).alias("stored_rows")
+    counts = both.groupBy("digest").agg(published, stored_rows)
+    # Spark splits a hot key of the join only if no aggregation shares its stage.
+    lacking = materialize(counts.where("published > stored_rows").drop("published"))
+    numbered = running_total(materialize(messages.join(lacking, "digest")), "digest", ["sent_at", *POSITION], "one")
+    return numbered.where("total > stored_rows").select(*POSITION, "review")
 
 
 def offset_gaps(deliveries: DataFrame) -> DataFrame:

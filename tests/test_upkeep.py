@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aspectflow.cluster import literal_table
 from aspectflow.jobs import compaction
 from aspectflow.jobs import results as jobs
-from aspectflow.operators import dashboard
+from aspectflow.operators import dashboard, monitoring
 from aspectflow.operators.trends import daily_summary
 from aspectflow.plans.defaults import REPORT_TIME
 from aspectflow.schema import RESULTS
@@ -149,6 +149,43 @@ def test_a_stopped_backfill_is_completed_and_a_further_one_adds_nothing(spark, f
     assert folder.read().count() == 601
 
 
+def test_a_backfill_reads_the_stored_results_once(spark, folder, store, tmp_path):
+    model, journal = store.load(GOOD_MODEL), SnapshotTable(spark, f"{tmp_path}/journal")
+    folder.append(results_at(spark, [REPORT_TIME] * 1_000))
+    deliveries = messages(spark, (0, 1, "tốt"), (0, 2, "rẻ"))
+    assert 1_000 <= rows_read(spark, lambda: jobs.backfill_lost_results(deliveries, folder, model, journal)) < 2_000
+    assert rows(folder.read().where("id >= 1000").select("id", "review")) == [(1_000, "rẻ")]
+
+
+@pytest.mark.parametrize(
+    ("stored", "texts", "first_id"),
+    [([], [], 5), ([], ["rẻ"], 5), ([(7, "tốt")], [], 8), ([(None, "a"), (7, "b"), (7, "b"), (9, None)], ["rẻ"], 10)],
+)
+def test_a_backfill_starts_above_every_id_of_an_empty_or_odd_store(
+    spark, folder, store, tmp_path, stored, texts, first_id
+):
+    model, journal = store.load(GOOD_MODEL), SnapshotTable(spark, f"{tmp_path}/journal")
+    folder.append(table(spark, "scored_reviews", [result_row(key, None, review=text) for key, text in stored]))
+    deliveries = messages(spark, *((0, offset, text) for offset, text in enumerate(texts)))
+    assert jobs.backfill_lost_results(deliveries, folder, model, journal, least_id=5) == first_id
+    assert rows(folder.read().where(F.col("id") >= first_id).select("review")) == [(text,) for text in texts]
+
+
+def test_only_the_messages_of_texts_that_lack_a_result_are_numbered(spark, monkeypatch):
+    def record_and_number(given, *columns):
+        numbered.extend(text for (text,) in rows(given.select("review")))
+        return number(given, *columns)
+
+    number, numbered = monitoring.running_total, []
+    monkeypatch.setattr(monitoring, "running_total", record_and_number)
+    sent = ["whole", "whole", "spare", "short", "short", "short", "", None]
+    deliveries = messages(spark, *[(0, offset, text) for offset, text in enumerate(sent)] * 2)
+    stored = [(1, "whole"), (1, "whole"), (2, "spare"), (3, "spare"), (None, "short"), (4, None)]
+    results = table(spark, "scored_reviews", [result_row(key, None, review=text) for key, text in stored])
+    assert_same_rows(monitoring.lost_messages(deliveries, results), [(0, 3, "short"), (0, 4, "short"), (0, 6, "")])
+    assert sorted(numbered) == ["", "short", "short", "short"]
+
+
 def test_compaction_keeps_every_row_through_stops_appends_and_replays(spark, folder, monkeypatch):
     def delivery(number):
         return results_at(spark, [REPORT_TIME, None, REPORT_TIME - (number + 1) * DAY], first_id=10 * number)
